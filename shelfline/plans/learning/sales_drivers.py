@@ -1,0 +1,64 @@
+"""What moves sales: price and visibility within a format, and the item apart from the outlet."""
+
+from pyspark.sql import DataFrame
+
+from shelfline.catalogue import SALES
+from shelfline.functions.missing import finite, positive
+from shelfline.functions.numbers import ratio
+from shelfline.functions.sql import derive, named
+from shelfline.functions.statistics import varies
+from shelfline.operators.effects import crossed_effects
+
+MIN_REGRESSION_ROWS = 10
+# Price and visibility count as collinear when one explains all but this share of the other's variance.
+COLLINEAR_BELOW = 1e-12
+
+EFFECT_PENALTY = 5.0
+EFFECT_TOLERANCE = 0.0009
+
+
+def sales_regression(history: DataFrame) -> DataFrame:
+    """Per outlet format, the least-squares fit of sales on price and visibility.
+
+    With two regressors the normal equations have a closed form, so one aggregation fits all formats.
+    """
+    points = history.select("outlet_type", *named(
+        p=positive("item_mrp"), v=positive("item_visibility"), s=finite(SALES)
+    )).dropna()
+    moments = points.groupBy("outlet_type").agg(*named(
+        row_count="count(*)",
+        mean_p="avg(p)", mean_v="avg(v)", mean_s="avg(s)",
+        pp="var_pop(p)", vv="var_pop(v)", pv="covar_pop(p, v)",
+        ps=f"IF({varies('s')}, covar_pop(p, s), 0D)",
+        vs=f"IF({varies('s')}, covar_pop(v, s), 0D)",
+        ss=f"IF({varies('s')}, var_pop(s), NULL)",
+        regressors_vary=f"{varies('p')} AND {varies('v')}",
+    )).where(f"row_count >= {MIN_REGRESSION_ROWS}")
+    determinant = "pp * vv - pv * pv"
+    unique = f"IF(regressors_vary AND {determinant} > {COLLINEAR_BELOW}D * pp * vv, {determinant}, NULL)"
+    fitted = derive(
+        moments, price_coef=ratio("ps * vv - vs * pv", unique), visibility_coef=ratio("vs * pp - ps * pv", unique)
+    )
+    return fitted.selectExpr(
+        "outlet_type",
+        "row_count",
+        "mean_s - price_coef * mean_p - visibility_coef * mean_v AS intercept",
+        "price_coef",
+        "visibility_coef",
+        f"{ratio('price_coef * ps + visibility_coef * vs', 'ss')} AS r_squared",
+    )
+
+
+def item_outlet_effects(history: DataFrame) -> DataFrame:
+    """How far each item and each outlet lifts log sales above the mean, allowing for the other.
+
+    The penalty pulls an effect towards zero as if it had five more observations of exactly average sales.
+    """
+    observations = history.select(
+        "item_identifier", "outlet_identifier", *named(log_sales=f"ln({positive(SALES)})")
+    ).dropna()
+    items, outlets = crossed_effects(
+        observations, "item_identifier", "outlet_identifier", "log_sales", EFFECT_PENALTY, EFFECT_TOLERANCE
+    )
+    both = items.selectExpr("'item' AS entity", "*").unionByName(outlets.selectExpr("'outlet' AS entity", "*"))
+    return both.withColumnRenamed("level", "entity_id")
