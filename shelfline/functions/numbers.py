@@ -45,6 +45,12 @@ def significant(number: str, digits: int) -> str:
     return f"try_cast(format_string('%.{digits - 1}e', {number}) AS double)"
 
 
+def magnitude_step(number: str, per_doubling: int) -> str:
+    """A finite number's step on a logarithmic scale. A greater number never has a lower step."""
+    # No double but zero, which has no logarithm, is closer to zero than 2 ** -1074.
+    return f"bigint(sign({number}) * coalesce(log2(abs({number})) + 1075, 0) * {per_doubling})"
+
+
 def dollars(amount: str) -> str:
     """An amount as whole dollars with thousands separators, such as -$1,234."""
     return f"concat(IF(round({amount}) < 0, '-$', '$'), format_number(abs(round({amount})), 0))"

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.sql import named
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import materialize, materialize_and_measure
 
 # A lookup travels inside the plan only within these bounds, which come to at most 4 MB.
 INLINE_ENTRIES = 128
 INLINE_TEXT_BYTES = 16 * 1024
+# A table is worth sending to every executor up to this size if that spares a far larger one its shuffle.
+BROADCAST_BYTES = 256 * 2**20
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +29,14 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
 
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Store a table of text and numbers, and mark it for broadcast if its measured size is within the limit."""
+    texts = [f"coalesce(octet_length({column}), 0)" for column, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{16 * len(table.columns)}L", *texts])
+    stored, measured = materialize_and_measure(table, size=f"coalesce(sum({row_bytes}), 0)")
+    return F.broadcast(stored) if measured["size"] <= limit else stored
+
+
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is absent from `known`, a table that may be far larger than they are.
 

@@ -8,10 +8,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfline.functions.sql import literal, named
+from shelfline.functions.numbers import magnitude_step
+from shelfline.functions.sql import derive, literal, named
+from shelfline.operators.joins import attach
 from shelfline.operators.ordered import OrderedGroups
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+# Neighbouring buckets of values are about half a percent apart.
+BUCKETS_PER_DOUBLING = 128
 
 
 def value_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -25,7 +29,7 @@ def quantiles_of(ranks: DataFrame, by: Sequence[str], value: str, shares: Mappin
     """From `value_ranks`: per group, each named quantile, interpolated at position share * (n - 1)."""
     quantiles = {}
     for name, share in shares.items():
-        position = f"{literal(float(share))} * (total_copies - 1)"
+        position = _position(share)
         low = f"double(min({value}) FILTER (WHERE running_copies > floor({position})))"
         high = f"double(min({value}) FILTER (WHERE running_copies > ceil({position})))"
         step = f"max({position} - floor({position}))"
@@ -34,5 +38,24 @@ def quantiles_of(ranks: DataFrame, by: Sequence[str], value: str, shares: Mappin
 
 
 def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
-    """The named quantiles of each group that has a non-null value."""
-    return quantiles_of(value_ranks(rows, by, value), by, value, shares)
+    """The named quantiles of each group that has a value. Values must be finite or null.
+
+    This gives the result of `quantiles_of` without shuffling every distinct value. A first pass counts the
+    rows in narrow buckets, and a second ranks only the values of the buckets in which a quantile falls.
+    """
+    bucketed = rows.select(*by, value, *named(bucket=magnitude_step(value, BUCKETS_PER_DOUBLING)))
+    buckets = value_ranks(bucketed, by, "bucket")
+    holds_quantile = " OR ".join(
+        f"running_copies > floor({position}) AND running_copies - copies <= ceil({position})"
+        for position in map(_position, shares.values())
+    )
+    wanted = buckets.where(holds_quantile).selectExpr(
+        *by, "bucket", "running_copies - copies AS rows_below", "total_copies AS group_rows"
+    )
+    in_bucket = value_ranks(attach(bucketed, wanted, [*by, "bucket"]), [*by, "rows_below", "group_rows"], value)
+    in_group = derive(in_bucket, running_copies="rows_below + running_copies", total_copies="group_rows")
+    return quantiles_of(in_group, by, value, shares)
+
+
+def _position(share: float) -> str:
+    return f"{literal(float(share))} * (total_copies - 1)"

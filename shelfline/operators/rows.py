@@ -17,21 +17,32 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str], coun
     return derive(rows, place=place).where(f"place <= {count}")
 
 
-def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return top_per_group(rows, by, order, 1).drop("place")
+def latest_row(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's whole row with the greatest values in the columns `order`."""
+    others = [column for column in rows.columns if column not in by]
+    chosen = _choose(rows, by, f"max_by(struct({', '.join(others)}), struct({', '.join(order)}))")
+    return chosen.selectExpr(*(column if column in by else f"chosen.{column}" for column in rows.columns))
 
 
-def least_values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group, the values of the row that is least by `columns` in their order, nulls last.
+def least_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per group, the numeric columns `order` of the row that is least by them, nulls last."""
+    # A struct sorts nulls first, so the greatest of the negated rows is the least with nulls last.
+    chosen = _choose(rows, by, f"max(struct({', '.join(f'-{column} AS {column}' for column in order)}))")
+    return chosen.selectExpr(*by, *(f"-chosen.{column} AS {column}" for column in order))
 
-    Each column is a minimum over only the columns up to it. A reader that needs just the leading
-    ones therefore does not scan or shuffle the rest.
+
+def least_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], varying: str) -> DataFrame:
+    """Per group, the columns `order` of the row that is least by them, text by code point and nulls last.
+
+    This is for groups whose rows mostly agree except in the numeric column `varying`. A hash aggregation
+    first reduces each group to its few variants, so only those have to be sorted.
     """
-    minima = {columns[0]: f"min({columns[0]})"}
-    for length, column in enumerate(columns[1:], start=2):
-        prefix = ", ".join(f"{name} IS NULL, {name}" for name in columns[:length])
-        minima[column] = f"min(struct({prefix})).{column}"
-    return rows.groupBy(*by).agg(*named(**minima))
+    labels = [column for column in order if column != varying]
+    variants = rows.groupBy(*by, *labels).agg(*named(**{varying: f"min({varying})"}))
+    if not labels:
+        return variants
+    chosen = _choose(variants, by, f"min(struct({', '.join(f'{column} IS NULL, {column}' for column in order)}))")
+    return chosen.selectExpr(*by, *(f"chosen.{column}" for column in order))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -42,9 +53,18 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
     """One row with the columns of frames that have at most one row each; null for an empty frame."""
     together = union_all(frames)
-    return together.agg(*named(**{column: f"max({column})" for column in together.columns}))
+    return together.selectExpr(*(f"max({column}) AS {column}" for column in together.columns))
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """The rows and one that is null throughout, which keeps stacked groups alive for an empty table."""
     return rows.unionByName(rows.sparkSession.range(0, 1, numPartitions=1).drop("id"), allowMissingColumns=True)
+
+
+def _choose(rows: DataFrame, by: Sequence[str], aggregate: str) -> DataFrame:
+    """One struct `chosen` per group. Each task chooses before the shuffle, so a hot group costs nothing.
+
+    Spark aggregates structs by sorting, and is fast only while the first eight bytes of the keys differ.
+    Identifiers tend to begin alike, so their hash goes first.
+    """
+    return rows.groupBy(*named(key_hash=f"xxhash64({', '.join(by)})"), *by).agg(*named(chosen=aggregate))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfline.catalogue import LISTING
 from shelfline.functions.sql import named
 from shelfline.operators.joins import without_known
-from shelfline.operators.rows import first_per_group
+from shelfline.operators.rows import latest_row
 from shelfline.sources.scratch import materialize, materialize_and_measure
 from shelfline.sources.store import Draft
 
@@ -15,7 +15,7 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def latest_per_listing(changes: DataFrame) -> DataFrame:
-    return first_per_group(changes, LISTING, [f"{column} DESC" for column in CHANGE_ORDER])
+    return latest_row(changes, LISTING, CHANGE_ORDER)
 
 
 def append_newer(draft: Draft, ledger: str, changes: DataFrame, remember: Sequence[str] = ()) -> DataFrame:

@@ -21,12 +21,15 @@ LEDGER_TABLE = "applied_changes"
 QUARANTINE_TABLE = "quarantined_changes"
 
 
-def merge_into_raw(changes: DataFrame, store: Store) -> DataFrame:
-    """Let each listing's latest change replace or remove all its raw rows. Returns the merged table."""
+def merge_into_raw(changes: DataFrame, store: Store, initial: DataFrame | None = None) -> DataFrame:
+    """Let each listing's latest change replace or remove all its raw rows. Returns the merged table.
+
+    A store that has no raw table yet starts as a copy of `initial`.
+    """
     with store.update() as draft:
         applied = _record(draft, derive(changes, usable=HAS_IDENTIFIERS))
         upserts = applied.where(f"NOT {IS_DELETE}").select(*CATALOGUE_COLUMNS, "change_id")
-        draft.replace_matching(RAW_TABLE, applied.select(*LISTING), upserts)
+        draft.replace_matching(RAW_TABLE, applied.select(*LISTING), upserts, initial)
     return draft.read(RAW_TABLE)
 
 

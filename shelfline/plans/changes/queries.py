@@ -1,30 +1,33 @@
-"""Entry points for catalogue changes. They take a warehouse folder, or use a new one."""
+"""Entry points for catalogue changes.
+
+The merges go on from the tables of the given warehouse folder. Where it has none yet, or no folder is
+given, they start from the catalogue in the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
 from shelfline.plans.changes import history, merge
 from shelfline.plans.cleaning.repairs import Cleaner
-from shelfline.plans.loading.ingest import store_catalogue
-from shelfline.plans.marts.build import build_marts
+from shelfline.plans.marts.build import MART_TABLES, build_marts
 from shelfline.plans.marts.models import FACT_GRAIN, POTENTIAL
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
 
 def merge_listing_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the catalogue, merge the changes into it, and return it with the change that set each row."""
-    store = open_store(spark, warehouse, "raw")
-    store_catalogue(read_table(spark, data_dir, "raw_sales"), store)
-    merged = merge.merge_into_raw(read_table(spark, data_dir, "listing_changes"), store)
+    """Merge the changes into the stored raw table, and return it with the change that set each row."""
+    changes, raw = read_table(spark, data_dir, "listing_changes"), read_table(spark, data_dir, "raw_sales")
+    merged = merge.merge_into_raw(changes, open_store(spark, warehouse, "raw"), initial=raw)
     return merged.select(*CATALOGUE_COLUMNS, "change_id")
 
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the marts, merge the changes into the stored facts, and return the facts' main columns."""
+    """Merge the changes into the stored fact table, and return its main columns."""
     raw, store = read_table(spark, data_dir, "raw_sales"), open_store(spark, warehouse, "marts")
     cleaner = Cleaner.learn(raw)
-    build_marts(cleaner.clean(raw), store)
+    if not set(MART_TABLES).issubset(store.snapshot().tables):
+        build_marts(cleaner.clean(raw), store)
     merged = merge.merge_into_facts(read_table(spark, data_dir, "listing_changes"), cleaner, store)
     return merged.select(*FACT_GRAIN, "price_tier", "item_mrp", "item_shelf_fraction", POTENTIAL, "change_id")
 

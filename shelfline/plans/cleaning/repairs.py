@@ -13,14 +13,17 @@ from shelfline.functions.retail import fat_label
 from shelfline.functions.sql import derive, literal, named
 from shelfline.functions.statistics import approximate_quantiles, commonest
 from shelfline.operators.joins import Lookup
-from shelfline.operators.ranks import exact_quantiles
+from shelfline.operators.ranks import quantiles_of, value_ranks
 from shelfline.session import in_parallel
 
 
 def median_weights(raw: DataFrame) -> DataFrame:
-    """Each category's median weight, which a few weights keyed in grams do not disturb."""
-    weights = raw.select("item_type", *named(weight=finite("item_weight")))
-    return exact_quantiles(weights, ["item_type"], "weight", {"median_weight": 0.5})
+    """Each category's median weight, which a few weights keyed in grams do not disturb.
+
+    Pack weights repeat so often that one pass reduces the catalogue to a small table of counts.
+    """
+    ranks = value_ranks(raw.select("item_type", *named(weight=finite("item_weight"))), ["item_type"], "weight")
+    return quantiles_of(ranks, ["item_type"], "weight", {"median_weight": 0.5})
 
 
 def approximate_median_weights(raw: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def segment_totals(star: Star, *attributes: str) -> DataFrame:
     """Items and fact totals per combination of product attributes, by default category and price tier."""
     attributes = attributes or ("item_category", "price_tier")
     per_item = star.facts.groupBy("item_id").agg(*named(**_FACT_TOTALS))
-    labelled = per_item.join(star.products.select("item_id", *attributes), "item_id")
+    labelled = per_item.join(star.products(*attributes), "item_id")
     return labelled.groupBy(*attributes).agg(*named(**_ROLLED_UP))
 
 

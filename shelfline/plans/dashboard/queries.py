@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, clean
+from shelfline.plans.cleaning.repairs import clean
 from shelfline.plans.dashboard import insights, metrics, serving, views
 from shelfline.plans.marts.build import build_marts
 from shelfline.plans.marts.star import read_star
@@ -38,7 +38,7 @@ def shelf_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price, breadth, potential and mean shelf for each format, city tier and size."""
-    return metrics.outlet_profile(read_star(spark, data_dir, (VISIBILITY, SIZE)))
+    return metrics.outlet_profile(read_star(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def category_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_sku_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price tier's share of the distinct items."""
-    return views.tier_sku_share(views.items_per_tier(read_star(spark, data_dir, repairs=())))
+    return views.tier_sku_share(views.items_per_tier(read_star(spark, data_dir)))
 
 
 def dashboard_insights(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -100,5 +100,5 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = read_star(spark, data_dir, (VISIBILITY, SIZE))
+    star = read_star(spark, data_dir)
     return insights.findings(metrics.segment_totals(star), metrics.outlet_profile(star))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from shelfline.functions.sql import literal, named
 from shelfline.operators.rows import union_all
 from shelfline.plans.dashboard import insights, metrics
-from shelfline.plans.marts.star import Star
+from shelfline.plans.marts.star import StoredStar
 from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Snapshot, Store
 
 
 def refresh_dashboard(marts: Snapshot, store: Store) -> dict[str, DataFrame]:
     """Compute the seven datasets from one version of the marts and publish them as one version."""
-    star = Star.stored(marts)
+    star = StoredStar(marts)
     segments = materialize(metrics.segment_totals(star))
     datasets = {
         "executive_kpis": metrics.executive_kpis(star, segments),

@@ -48,7 +48,7 @@ def top_category_segments(revenue_by_category: DataFrame, count: int = LEADING_C
 
 def items_per_tier(star: Star) -> DataFrame:
     """Distinct listed items per price tier. It needs no fact measures, unlike the tier breakdown."""
-    listed = star.products.join(star.pairs.select("item_id").distinct(), "item_id", "left_semi")
+    listed = star.products("price_tier").join(star.pairs.select("item_id").distinct(), "item_id", "left_semi")
     return listed.groupBy("price_tier").agg(*named(skus="count(*)"))
 
 

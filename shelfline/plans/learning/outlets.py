@@ -28,7 +28,8 @@ def outlet_segments(star: Star, count: int = SEGMENTS) -> DataFrame:
         share: ratio(f"count_if(price_tier = {literal(tier)})", "count(*)")
         for share, tier in zip(TIER_SHARES, PRICE_TIERS)
     }
-    points = materialize(star.facts_with("price_tier").groupBy("outlet_id").agg(*named(**shares)))
+    listings = star.label(star.pairs.distinct(), "price_tier")
+    points = materialize(listings.groupBy("outlet_id").agg(*named(**shares)))
     axes = ", ".join(TIER_SHARES)
     largest = f"least(array_position(array({axes}), greatest({axes})), {count})"
     return refine_clusters(points, TIER_SHARES, largest, count, SEGMENT_TOLERANCE).withColumnRenamed(

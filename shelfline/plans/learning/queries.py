@@ -30,7 +30,7 @@ def predict_listing_sales(spark: SparkSession, data_dir: str, warehouse: str | N
 
 def outlet_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of outlets by their mix of Budget, Mid-Range and Premium listings."""
-    return outlets.outlet_segments(read_star(spark, data_dir, repairs=()))
+    return outlets.outlet_segments(read_star(spark, data_dir))
 
 
 def predict_outlet_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
-from shelfline.functions.sql import named
+from shelfline.functions.sql import derive, literal, named
 from shelfline.operators.rows import union_all
-from shelfline.session import in_parallel
 from shelfline.sources.delivery import IS_ACCEPTED, IS_DATA_LINE, parse_lines
 from shelfline.sources.store import Draft, Store
 
@@ -48,46 +47,18 @@ def load_delivery(lines: DataFrame, store: Store) -> LoadTotals:
 
 
 def append_lines(lines: DataFrame, draft: Draft) -> LoadTotals:
-    """Add good lines to the raw table and the others to the quarantine, and log each file.
-
-    The log compares the lines of the source with the rows read back from both tables.
-    """
-    parsed = parse_lines(lines)
-    written = in_parallel(lines.sparkSession, {
-        "loaded": lambda: draft.append(RAW_TABLE, parsed.where(IS_ACCEPTED).select(*RAW_COLUMNS)),
-        "rejected": lambda: draft.append(REJECTED_TABLE, parsed.where(f"NOT {IS_ACCEPTED}").select(*REJECTED_COLUMNS)),
-    })
-    tallies = union_all([
-        lines.where(IS_DATA_LINE).selectExpr("file_name", "true AS in_source"),
-        written["loaded"].selectExpr("file_name", "true AS loaded", "item_mrp"),
-        written["rejected"].selectExpr("file_name", "true AS rejected"),
-    ])
-    per_file = tallies.groupBy("file_name").agg(*named(
-        source_rows="count(in_source)",
-        loaded_rows="count(loaded)",
-        rejected_rows="count(rejected)",
-        mrp_total="sum(item_mrp)",
-        status="IF(count(loaded) = count(in_source), 'complete', 'partial')",
-    ))
-    counts = draft.append(LOAD_LOG_TABLE, per_file).agg(*named(
-        source_rows="coalesce(sum(source_rows), 0)",
-        loaded_rows="coalesce(sum(loaded_rows), 0)",
-        rejected_rows="coalesce(sum(rejected_rows), 0)",
-        unbalanced_files="count_if(loaded_rows + rejected_rows <> source_rows)",
-    )).collect()[0]
-    if counts.unbalanced_files:
-        raise ReconciliationError(f"{counts.unbalanced_files} files have lines that were neither loaded nor rejected")
-    totals = LoadTotals(counts.source_rows, counts.loaded_rows, counts.rejected_rows)
+    """Add good lines to the raw table and the others to the quarantine, parsing each line once."""
+    routed = derive(
+        parse_lines(lines),
+        target=f"IF({IS_ACCEPTED}, {literal(RAW_TABLE)}, {literal(REJECTED_TABLE)})",
+        line_text=f"IF({IS_ACCEPTED}, NULL, line_text)",
+    )
+    written = draft.append_routed(routed, "target", {RAW_TABLE: RAW_COLUMNS, REJECTED_TABLE: REJECTED_COLUMNS})
+    totals = _reconcile(lines, written[RAW_TABLE], written[REJECTED_TABLE], draft)
     log.info("Load %s: %d of %d lines", totals.status, totals.loaded_rows, totals.source_rows)
     return totals
 
 
-def store_catalogue(raw: DataFrame, store: Store) -> None:
-    """Start a raw store from rows that are already in a table."""
-    with store.update(from_scratch=True) as draft:
-        draft.replace(RAW_TABLE, raw)
-
-
 def stored_catalogue(store: Store) -> DataFrame:
     """The eleven catalogue columns of a raw store."""
     return store.read(RAW_TABLE).select(*CATALOGUE_COLUMNS)
@@ -99,3 +70,30 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
     return rejected.groupBy("file_name", "reject_reason").agg(*named(
         line_count="count(*)", first_line_no="min(line_no)"
     ))
+
+
+def _reconcile(lines: DataFrame, loaded: DataFrame, rejected: DataFrame, draft: Draft) -> LoadTotals:
+    """Log each file's data lines beside the rows read back from both tables, and require them to add up."""
+    tallies = union_all([
+        lines.where(IS_DATA_LINE).selectExpr("file_name", "true AS in_source"),
+        loaded.selectExpr("file_name", "true AS loaded", "item_mrp"),
+        rejected.selectExpr("file_name", "true AS rejected"),
+    ])
+    per_file = tallies.groupBy("file_name").agg(*named(
+        source_rows="count(in_source)",
+        loaded_rows="count(loaded)",
+        rejected_rows="count(rejected)",
+        mrp_total="sum(item_mrp)",
+        status="IF(count(loaded) = count(in_source), 'complete', 'partial')",
+    ))
+    overall = Observation()
+    draft.append(LOAD_LOG_TABLE, per_file.observe(overall, *named(
+        source_rows="coalesce(sum(source_rows), 0)",
+        loaded_rows="coalesce(sum(loaded_rows), 0)",
+        rejected_rows="coalesce(sum(rejected_rows), 0)",
+        unbalanced_files="count_if(loaded_rows + rejected_rows <> source_rows)",
+    )))
+    totals = overall.get
+    if unbalanced := totals.pop("unbalanced_files"):
+        raise ReconciliationError(f"{unbalanced} files have lines that were neither loaded nor rejected")
+    return LoadTotals(**totals)

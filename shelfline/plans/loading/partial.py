@@ -35,22 +35,24 @@ def diff_delivery(raw: DataFrame, lines: DataFrame) -> DataFrame:
     return compared.where("NOT (diff_kind = 'changed' AND old_price <=> new_price AND old_visibility <=> new_visibility)")
 
 
-def replace_outlets(lines: DataFrame, store: Store) -> DataFrame:
+def replace_outlets(lines: DataFrame, store: Store, initial: DataFrame | None = None) -> DataFrame:
     """Replace the stored rows of every outlet that the delivery covers, and report on each outlet.
 
     Files without such an outlet are not rewritten. Lines that are bad or name no outlet are quarantined.
+    A store that has no raw table yet starts as a copy of `initial`.
     """
     reason = "coalesce(reject_reason, IF(outlet_identifier IS NULL, 'no outlet', NULL))"
     parsed = materialize(derive(
         parse_lines(lines), reject_reason=reason, line_text=f"IF({reason} IS NULL, NULL, line_text)"
     ))
     new = parsed.where(IS_ACCEPTED).select(*RAW_COLUMNS)
+    rejected = parsed.where(f"NOT {IS_ACCEPTED}").select(*REJECTED_COLUMNS)
     covered = materialize(new.select("outlet_identifier").distinct())
     with store.update() as draft:
-        before = draft.read(RAW_TABLE)
+        before = draft.read(RAW_TABLE) if RAW_TABLE in draft or initial is None else initial
         in_parallel(store.spark, {
-            "rows": lambda: draft.replace_matching(RAW_TABLE, covered, new),
-            "rejects": lambda: draft.replace(REJECTED_TABLE, parsed.where(f"NOT {IS_ACCEPTED}").select(*REJECTED_COLUMNS)),
+            "rows": lambda: draft.replace_matching(RAW_TABLE, covered, new, initial),
+            "rejects": lambda: draft.replace(REJECTED_TABLE, rejected),
         })
     return _outlet_report(before, draft.read(RAW_TABLE), covered)
 

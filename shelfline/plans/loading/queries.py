@@ -34,10 +34,9 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_delivered_outlets(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the catalogue, replace the outlets that the delivery covers, and report on every outlet."""
-    store = open_store(spark, warehouse, "raw")
-    ingest.store_catalogue(read_table(spark, data_dir, "raw_sales"), store)
-    return partial.replace_outlets(read_table(spark, data_dir, "catalog_lines"), store)
+    """Replace the delivery's outlets in the stored raw table, which starts as the catalogue, and report on all."""
+    lines, raw = read_table(spark, data_dir, "catalog_lines"), read_table(spark, data_dir, "raw_sales")
+    return partial.replace_outlets(lines, open_store(spark, warehouse, "raw"), initial=raw)
 
 
 def union_listing_sources(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfline.plans.cleaning.gate import clean_and_publish, gate_report
 from shelfline.plans.dashboard import metrics
 from shelfline.plans.loading.ingest import RAW_TABLE, load_delivery, stored_catalogue
 from shelfline.plans.marts.build import build_marts
-from shelfline.plans.marts.star import Star
+from shelfline.plans.marts.star import StoredStar
 from shelfline.plans.quality.model_tests import run_model_tests
 from shelfline.session import in_parallel
 from shelfline.sources.delivery import read_delivery
@@ -36,7 +36,7 @@ def full_refresh(spark: SparkSession, input_folder: str, warehouse: str, as_of_y
 
     if gate.passed:
         models = build_marts(gate.rows, marts, as_of_year)
-        star = Star.stored(marts.snapshot())
+        star = StoredStar(marts.snapshot())
         outcome = in_parallel(spark, {
             "tests": lambda: run_model_tests(models),
             "kpis": lambda: metrics.executive_kpis(star, metrics.segment_totals(star)).collect()[0].asDict(),

@@ -53,6 +53,13 @@ def build_marts(clean: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR) ->
     return {STAGING_VIEW: staged, "dim_product": products, "dim_outlet": outlets, "fact_sales": facts}
 
 
+def replace_facts(facts: DataFrame, store: Store) -> DataFrame:
+    """Publish a rebuilt fact table beside the stored dimensions. The record of merged changes starts over."""
+    with store.update() as marts:
+        marts.drop(*(table for table in marts.tables if table not in MART_TABLES))
+        return marts.replace("fact_sales", described(facts))
+
+
 def build_report(built: Mapping[str, DataFrame]) -> DataFrame:
     """Per model: how it is kept, and its rows, items, outlets and summed prices."""
     return union_all([_model_summary(name, rows) for name, rows in built.items()])

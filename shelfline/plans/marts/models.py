@@ -12,13 +12,17 @@ from shelfline.catalogue import AS_OF_YEAR
 from shelfline.functions import retail
 from shelfline.functions.sql import derive
 from shelfline.operators.joins import attach
-from shelfline.operators.rows import first_per_group, least_values
+from shelfline.operators.rows import least_numbers, least_row
 
 FACT_GRAIN = ("item_id", "outlet_id")
 IS_LISTING = "item_id IS NOT NULL AND outlet_id IS NOT NULL"
-FACT_MEASURES = ("item_mrp", "item_shelf_fraction", "item_weight_kg")
 POTENTIAL = "weighted_revenue_potential"
 
+# The columns by which the rows of an item, an outlet and a listing are compared, most important first.
+PRODUCT_ORDER = ("item_mrp", "item_category", "fat_content", "item_weight_kg")
+OUTLET_ORDER = ("outlet_type", "outlet_tier", "outlet_size", "outlet_year_opened", "outlet_age_years")
+FACT_MEASURES = ("item_mrp", "item_shelf_fraction", "item_weight_kg")
+
 
 def stg_sales(clean: DataFrame, as_of_year: int = AS_OF_YEAR, keep: Sequence[str] = ()) -> DataFrame:
     """Clean rows with business names, fixed-point measures and the outlet's age, plus the columns `keep`."""
@@ -39,15 +43,12 @@ def stg_sales(clean: DataFrame, as_of_year: int = AS_OF_YEAR, keep: Sequence[str
     )
 
 
-def dim_product(staged: DataFrame) -> DataFrame:
-    """One row per item, taken from its cheapest listing."""
-    items = least_values(staged, ["item_id"], ["item_mrp", "item_category", "fat_content", "item_weight_kg"])
-    return items.selectExpr(
+def dim_product(staged: DataFrame, order: Sequence[str] = PRODUCT_ORDER) -> DataFrame:
+    """One row per item, taken from its cheapest listing. A shorter `order` leaves the later columns out."""
+    return least_row(staged, ["item_id"], order, varying="item_mrp").selectExpr(
         f"{retail.surrogate_key('item_id')} AS product_key",
         "item_id",
-        "item_category",
-        "fat_content",
-        "item_weight_kg",
+        *(column for column in order if column != "item_mrp"),
         "item_mrp",
         f"{retail.price_tier('item_mrp')} AS price_tier",
     )
@@ -55,10 +56,7 @@ def dim_product(staged: DataFrame) -> DataFrame:
 
 def dim_outlet(staged: DataFrame) -> DataFrame:
     """One row per outlet."""
-    attributes = ["outlet_type", "outlet_tier", "outlet_size", "outlet_year_opened", "outlet_age_years"]
-    # An outlet's rows are nearly all alike, so hashing them away first leaves little to sort.
-    variants = staged.select("outlet_id", *attributes).distinct()
-    return least_values(variants, ["outlet_id"], attributes).selectExpr(
+    return least_row(staged, ["outlet_id"], OUTLET_ORDER, varying="outlet_year_opened").selectExpr(
         f"{retail.surrogate_key('outlet_id')} AS outlet_key",
         "outlet_id",
         "outlet_type",
@@ -72,8 +70,7 @@ def dim_outlet(staged: DataFrame) -> DataFrame:
 
 def listings(staged: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
     """One row per item and outlet, the least by `measures`, with its potential."""
-    rows = staged.where(IS_LISTING).select(*FACT_GRAIN, *measures)
-    return with_potential(first_per_group(rows, FACT_GRAIN, [f"{measure} NULLS LAST" for measure in measures]))
+    return with_potential(least_numbers(staged.where(IS_LISTING), FACT_GRAIN, measures))
 
 
 def with_potential(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ from shelfline.catalogue import AS_OF_YEAR
 from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, WEIGHT, clean
 from shelfline.plans.marts import build, models
 from shelfline.plans.marts.descriptions import described
+from shelfline.plans.marts.star import DerivedStar
+from shelfline.session import in_parallel
+from shelfline.sources.scratch import materialize
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
@@ -31,9 +34,14 @@ def dim_outlet(
 
 def fact_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the fact table alone: one row per listing, with its keys and revenue potential."""
-    staged = models.stg_sales(clean(read_table(spark, data_dir, "raw_sales"), (WEIGHT, VISIBILITY)))
-    facts = models.fact_sales(staged, models.dim_product(staged), models.dim_outlet(staged))
-    return open_store(spark, warehouse, "marts").publish("fact_sales", described(facts))
+    raw = read_table(spark, data_dir, "raw_sales")
+    star = DerivedStar(raw)
+    inputs = in_parallel(spark, {
+        "staged": lambda: models.stg_sales(clean(raw, (WEIGHT, VISIBILITY))),
+        "products": lambda: star.products("product_key", "price_tier"),
+        "outlets": lambda: materialize(star.outlets("outlet_key", "outlet_type_rank")),
+    })
+    return build.replace_facts(models.fact_sales(**inputs), open_store(spark, warehouse, "marts"))
 
 
 def build_marts(

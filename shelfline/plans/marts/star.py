@@ -1,54 +1,43 @@
 """The star schema as the analyses see it: read from the stored marts, or derived from raw rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.joins import attach
-from shelfline.operators.rows import least_values
-from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, Repair, clean
+from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, clean
 from shelfline.plans.marts import models
+from shelfline.session import in_parallel
+from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Snapshot
 from shelfline.sources.tables import read_table
 
 PRODUCT_ATTRIBUTES = ("item_category", "price_tier")
-OUTLET_ATTRIBUTES = ("outlet_type", "outlet_tier", "outlet_size")
 
 
-@dataclass(frozen=True)
-class Star:
-    """Facts and their two dimensions.
+class Star(ABC):
+    """Facts and their two dimensions."""
 
-    `pairs` has the item_id and outlet_id of every fact, possibly repeated. Counting distinct items or
-    outlets from it spares a derived star the shuffle that picks one row per listing.
-    """
+    spark: SparkSession
+
+    @property
+    @abstractmethod
+    def facts(self) -> DataFrame:
+        """One row per listing: item_id, outlet_id, price, shelf fraction and potential."""
+
+    @property
+    @abstractmethod
+    def pairs(self) -> DataFrame:
+        """The item_id and outlet_id of every fact, possibly repeated."""
 
-    facts: DataFrame
-    products: DataFrame
-    outlets: DataFrame
-    pairs: DataFrame
-
-    @classmethod
-    def stored(cls, marts: Snapshot) -> "Star":
-        facts = marts.read("fact_sales")
-        return cls(facts, marts.read("dim_product"), marts.read("dim_outlet"), facts.select(*models.FACT_GRAIN))
-
-    @classmethod
-    def derived(cls, raw: DataFrame, repairs: Sequence[Repair] = (VISIBILITY,)) -> "Star":
-        """The same rows as a full build gives, without the columns that no analysis reads.
-
-        Shelf fraction and potential are present only with the visibility repair, and outlet size only
-        with the size repair, so that no analysis pays for a statistic it does not use.
-        """
-        staged = models.stg_sales(clean(raw, repairs))
-        pairs = staged.where(models.IS_LISTING).select(*models.FACT_GRAIN)
-        measures = ("item_mrp", "item_shelf_fraction")
-        facts = models.listings(staged, measures) if VISIBILITY in repairs else pairs.distinct()
-        products = models.dim_product(staged).select("item_id", *PRODUCT_ATTRIBUTES)
-        attributes = OUTLET_ATTRIBUTES if SIZE in repairs else OUTLET_ATTRIBUTES[:-1]
-        outlets = least_values(staged.select("outlet_id", *attributes).distinct(), ["outlet_id"], attributes)
-        return cls(facts, products, outlets, pairs)
+    @abstractmethod
+    def products(self, *attributes: str) -> DataFrame:
+        """One row per item_id, with these columns of the product dimension."""
+
+    @abstractmethod
+    def outlets(self, *attributes: str) -> DataFrame:
+        """One row per outlet_id, with these columns of the outlet dimension."""
 
     def facts_with(self, *attributes: str) -> DataFrame:
         """The facts with these dimension attributes."""
@@ -57,14 +46,76 @@ class Star:
     def label(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes to rows that have an item_id or outlet_id, joining only the dimensions needed."""
         absent = [attribute for attribute in attributes if attribute not in rows.columns]
-        dimensions = (("item_id", self.products, PRODUCT_ATTRIBUTES), ("outlet_id", self.outlets, OUTLET_ATTRIBUTES))
-        for key, dimension, offered in dimensions:
-            wanted = [attribute for attribute in absent if attribute in offered]
-            if wanted:
-                rows = attach(rows, dimension.select(key, *wanted), [key])
+        if of_product := [attribute for attribute in absent if attribute in PRODUCT_ATTRIBUTES]:
+            rows = attach(rows, self.products(*of_product), ["item_id"])
+        if of_outlet := [attribute for attribute in absent if attribute not in PRODUCT_ATTRIBUTES]:
+            rows = attach(rows, self.outlets(*of_outlet), ["outlet_id"])
         return rows
 
 
-def read_star(spark: SparkSession, data_dir: str, repairs: Sequence[Repair] = (VISIBILITY,)) -> Star:
+class StoredStar(Star):
+    """One version of the published marts."""
+
+    def __init__(self, marts: Snapshot):
+        self.spark = marts.store.spark
+        self._marts = marts
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self._marts.read("fact_sales")
+
+    @property
+    def pairs(self) -> DataFrame:
+        return self.facts.select(*models.FACT_GRAIN)
+
+    def products(self, *attributes: str) -> DataFrame:
+        return self._marts.read("dim_product").select("item_id", *attributes)
+
+    def outlets(self, *attributes: str) -> DataFrame:
+        return self._marts.read("dim_outlet").select("outlet_id", *attributes)
+
+
+class DerivedStar(Star):
+    """The rows that a full build would give, computed from the raw catalogue as far as they are asked for.
+
+    Weights and fat labels are left out, since no analysis reads them.
+    """
+
+    def __init__(self, raw: DataFrame):
+        self.spark = raw.sparkSession
+        self._raw = raw
+        # Identifiers, categories, prices, formats and city tiers are the same before and after cleaning.
+        self._unrepaired = models.stg_sales(raw)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        staged = models.stg_sales(clean(self._raw, (VISIBILITY,)))
+        return models.listings(staged, ("item_mrp", "item_shelf_fraction"))
+
+    @property
+    def pairs(self) -> DataFrame:
+        return self._unrepaired.where(models.IS_LISTING).select(*models.FACT_GRAIN)
+
+    def products(self, *attributes: str) -> DataFrame:
+        order = ("item_mrp", "item_category") if "item_category" in attributes else ("item_mrp",)
+        return models.dim_product(self._unrepaired, order).select("item_id", *attributes)
+
+    def outlets(self, *attributes: str) -> DataFrame:
+        needs_size = not {"outlet_key", "outlet_type", "outlet_type_rank", "outlet_tier"}.issuperset(attributes)
+        staged = models.stg_sales(clean(self._raw, (SIZE,))) if needs_size else self._unrepaired
+        return models.dim_outlet(staged).select("outlet_id", *attributes)
+
+    def facts_with(self, *attributes: str) -> DataFrame:
+        """The outlets are stored first. Spark then knows their size, and spares the facts a shuffle if it allows."""
+        of_outlet = [attribute for attribute in attributes if attribute not in PRODUCT_ATTRIBUTES]
+        if not of_outlet:
+            return super().facts_with(*attributes)
+        ready = in_parallel(self.spark, {
+            "facts": lambda: self.facts, "outlets": lambda: materialize(self.outlets(*of_outlet))
+        })
+        return self.label(attach(ready["facts"], ready["outlets"], ["outlet_id"]), *attributes)
+
+
+def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star over the raw catalogue in a data folder."""
-    return Star.derived(read_table(spark, data_dir, "raw_sales"), repairs)
+    return DerivedStar(read_table(spark, data_dir, "raw_sales"))

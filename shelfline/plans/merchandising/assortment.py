@@ -21,7 +21,7 @@ def assortment_gaps(star: Star, outlets_per_block: int = OUTLETS_PER_BLOCK) -> D
     few and large, so each is split into blocks of outlets for that join.
     """
     group = ["outlet_type", "outlet_tier"]
-    active = star.outlets.select("outlet_id", *group).dropna().join(
+    active = star.outlets(*group).dropna().join(
         star.pairs.select("outlet_id").distinct(), "outlet_id", "left_semi"
     )
     sizes = active.groupBy(*group).agg(*named(group_outlets="count(*)"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,10 +10,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No result depends on these. They let Spark split hot join keys, and hash a join side of measured size.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -26,9 +29,11 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, Future[T]]:
-    """Run the jobs at the same time, in the caller's job group, and wait until all have ended."""
+    """Run the jobs at the same time, in the caller's job group and context, and wait until all have ended."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        return {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        return {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
 
 
 def in_parallel(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
 from shelfline.catalogue import CATALOGUE, CATALOGUE_COLUMNS
 from shelfline.functions.missing import finite
 from shelfline.functions.sql import derive, literal, literals, named
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.sources.files import Folder
 from shelfline.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
         file_name=_path_below("file_path", Folder(text.sparkSession, folder).uri_path),
         shift=f"{lines_through} - line_count - first_place + 1",
     ))
-    return placed.join(materialize(shifts), piece).select("file_name", *named(
+    return placed.join(broadcast_if_small(shifts), piece).select("file_name", *named(
         line_no="place + shift",
         line_text="IF(endswith(value, char(13)), left(value, length(value) - 1), value)",
     ))
@@ -63,36 +64,32 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their catalogue columns and a reject_reason, which is null for a good line."""
-    # Going through a generator keeps later filters from splitting the line again for each field they use.
-    split = lines.where(IS_DATA_LINE).selectExpr("*", f"explode_outer(array({csv_fields('line_text')})) AS fields")
-    tokens = derive(split, **{
-        column: unquoted(f"get(fields, {position})") for position, column in enumerate(CATALOGUE_COLUMNS)
-    })
-    present = derive(tokens, **{
-        column: f"IF({column} IN ({literals(MISSING_TOKENS)}), NULL, {column})" for column in CATALOGUE_COLUMNS
-    })
+    split = lines.where(IS_DATA_LINE).selectExpr("*", f"{csv_fields('line_text')} AS fields")
+    texts = split.selectExpr("*", *(
+        f"{_unless_missing(f'get(fields, {position})')} AS {column}" for position, column in enumerate(CATALOGUE_COLUMNS)
+    ))
     numeric = [field for field in CATALOGUE if field.dataType != StringType()]
-    typed = derive(present, **{f"parsed_{field.name}": _number(field) for field in numeric})
+    typed = texts.selectExpr("*", *(f"{_number(field)} AS parsed_{field.name}" for field in numeric))
     bad_numbers = " ".join(
-        f"WHEN {field.name} IS NOT NULL AND parsed_{field.name} IS NULL THEN 'bad number in {field.name}'"
-        for field in numeric
+        f"WHEN {name} IS NOT NULL AND {finite(f'double(parsed_{name})')} IS NULL THEN 'bad number in {name}'"
+        for name in (field.name for field in numeric)
     )
     reason = (
         "CASE WHEN fields IS NULL THEN 'unbalanced quotes' "
         f"WHEN size(fields) <> {len(CATALOGUE)} THEN 'wrong field count' {bad_numbers} END"
     )
     values = [f"parsed_{field.name} AS {field.name}" if field in numeric else field.name for field in CATALOGUE]
-    return typed.selectExpr(
-        *lines.columns, f"inline(array(struct({', '.join(values)}, {reason} AS reject_reason)))"
-    )
+    # Going through a generator keeps later filters from parsing the line again for each column they use.
+    return typed.selectExpr(*lines.columns, f"inline(array(struct({', '.join(values)}, {reason} AS reject_reason)))")
 
 
 def csv_fields(line: str) -> str:
-    """The fields of a CSV line, still in their quotes; null if its quotes do not balance."""
+    """The unquoted fields of a CSV line; null if its quotes do not balance."""
+    quoted_fields = f"regexp_extract_all({line} || ',', {literal(f'({_FIELD}),')}, 1)"
     return (
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') """
         f"WHEN {line} || ',' RLIKE {literal(_WELL_QUOTED)} "
-        f"THEN regexp_extract_all({line} || ',', {literal(f'({_FIELD}),')}, 1) END"
+        f"THEN transform({quoted_fields}, field -> {unquoted('field')}) END"
     )
 
 
@@ -100,11 +97,14 @@ def unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
+def _unless_missing(field: str) -> str:
+    return f"IF(array_contains(array({literals(MISSING_TOKENS)}), {field}), NULL, {field})"
+
+
 def _number(field: StructField) -> str:
-    """The field's text as a finite number. A plain cast would also take hexadecimal and suffixes."""
+    """The field's text as a number. A plain cast would also take words, hexadecimal and suffixes."""
     number = f"try_cast({field.name} AS {field.dataType.simpleString()})"
-    checked = finite(number) if field.dataType == DoubleType() else number
-    return f"CASE WHEN {field.name} RLIKE {literal(_NUMBER_FORMS[field.dataType])} THEN {checked} END"
+    return f"CASE WHEN {field.name} RLIKE {literal(_NUMBER_FORMS[field.dataType])} THEN {number} END"
 
 
 def _path_below(file_uri: str, folder_path: str) -> str:

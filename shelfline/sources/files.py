@@ -17,6 +17,10 @@ class Folder:
         """The absolute path, without scheme and host."""
         return self._root.toUri().getPath()
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._fs.mkdirs(self._root)
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         matches = self._fs.globStatus(self._path_of(self._root, pattern))
@@ -39,6 +43,3 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
-
-    def remove_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._root)

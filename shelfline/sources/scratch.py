@@ -6,6 +6,9 @@ size, so that it is broadcast only if it is below Spark's broadcast threshold.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +16,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from shelfline.functions.sql import named
 from shelfline.sources.files import Folder
 
+_scope: ContextVar[list["_OwnFolder"] | None] = ContextVar("scratch_scope", default=None)
+
+
+class _OwnFolder(Folder):
+    """A folder under a new random name. No other kind of folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = f"{shared_folder(spark)}/shelfline-{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._root)
+        self._fs.delete(self._root, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -20,24 +40,33 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/shelfline-{purpose}-{uuid.uuid4().hex}"
+    """An empty folder in the shared folder, which lasts until the application ends."""
+    folder = _OwnFolder(spark, purpose)
+    folder.create()
+    folder.remove_on_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and read them back. The copy is removed when the application ends."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows now and read them back.
+
+    The copy lasts until the enclosing `scratch_scope` ends or, without one, the application.
+    """
+    folder = _OwnFolder(rows.sparkSession, "scratch")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    try:
+        rows.write.parquet(folder.path)
+    finally:
+        folder.remove_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -45,3 +74,16 @@ def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**measures)))
     return stored, observation.get
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a long-running job does not pile up copies."""
+    folders: list[_OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()

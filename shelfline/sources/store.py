@@ -1,14 +1,14 @@
 """Folders of Parquet tables that change together or not at all.
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes to a
-new folder instead, and a small numbered manifest, created last, names the files that make up each
-table. A job that stops early has changed nothing that readers see. Nothing is ever deleted, so earlier
-versions stay readable. A store takes one writer at a time.
+Overwriting a Parquet folder deletes the old rows before the new ones exist. Here Spark writes to a new
+folder instead, and a small numbered manifest, created last, names the files that make up each table. A job
+that stops early has changed nothing that readers see. Nothing is ever deleted, so earlier versions stay
+readable. A store takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -22,6 +22,7 @@ from shelfline.sources.scratch import new_folder
 from shelfline.sources.tables import small_table
 
 MANIFESTS = "_versions"
+SMALL_FILE_BYTES = 8 * 2**20
 
 
 class Snapshot:
@@ -39,12 +40,22 @@ class Snapshot:
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """The table's rows. One that was never written is an error, or empty if a schema is given."""
         if table in self:
-            return self._scan(self.tables[table]["paths"], StructType.fromJson(self.tables[table]["schema"]))
+            return self._scan(self._paths(table), StructType.fromJson(self.tables[table]["schema"]))
         if if_absent is None:
             raise LookupError(f"{self.store.path} has no table {table}")
         return small_table(self.store.spark, [], if_absent)
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+    def create_views(self) -> None:
+        """Let `spark.sql` read every table under its name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
+
+    def _paths(self, table: str) -> list[str]:
+        return self.tables[table]["paths"] if table in self else []
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return small_table(self.store.spark, [], schema)
         return self.store.spark.read.schema(schema).parquet(*(f"{self.store.path}/{path}" for path in paths))
 
 
@@ -59,31 +70,63 @@ class Draft(Snapshot):
         """Replace several tables at the same time."""
         return in_parallel(self.store.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
 
+    def drop(self, *tables: str) -> None:
+        """Leave tables out of this version. Their files stay, for the earlier versions."""
+        for table in tables:
+            self.tables.pop(table, None)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Create the table or add to it. Returns the added rows as stored."""
-        return self._write(table, rows, kept=self.tables[table]["paths"] if table in self else [])
+        return self._write(table, rows, kept=self._paths(table))
 
-    def replace_matching(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+    def append_routed(self, rows: DataFrame, route: str, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+        """In one pass, add each row to the table that its column `route` names.
+
+        `columns` lists the tables with the columns that each keeps. Returns the added rows by table.
+        """
+        folder = uuid.uuid4().hex
+        rows.write.partitionBy(route).parquet(f"{self.store.path}/{folder}")
+        added = {}
+        for table, names in columns.items():
+            path = f"{folder}/{route}={table}"
+            # Spark makes no folder for a table that received no row.
+            Folder(self.store.spark, f"{self.store.path}/{path}").create()
+            schema = StructType([rows.schema[name] for name in names])
+            added[table] = self._add(table, schema, self._paths(table), path)
+        return added
+
+    def replace_matching(self, table: str, keys: DataFrame, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """Remove the stored rows that equal a row of `keys` in its columns, and add `rows`.
 
-        Only the files that hold such a key are rewritten. `rows` may bring new columns.
+        Only the files that hold such a key are rewritten. `rows` may bring new columns. A table that does
+        not exist yet starts from the rows `initial`, which saves writing them twice.
         """
-        if table not in self:
-            self.replace(table, rows)
-            return
+        if table in self:
+            stored = self.read(table)
+            matches = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+            touched, kept = _files_with_and_without(stored, matches)
+            affected = self._scan(touched, stored.schema)
+        else:
+            affected, kept = rows.limit(0) if initial is None else initial, []
+        survivors = affected.join(keys, keys.columns, "left_anti").select(*affected.columns)
+        self._write(table, survivors.unionByName(rows, allowMissingColumns=True), kept)
+
+    def compact(self, table: str) -> None:
+        """Merge the small files that many small writes leave behind. The rows stay the same."""
         stored = self.read(table)
-        matches = stored.selectExpr(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        touched = {_relative(row.file_path) for row in matches.select("file_path").distinct().collect()}
-        untouched = sorted({_relative(file) for file in stored.inputFiles()} - touched)
-        affected = self._scan(sorted(touched), stored.schema) if touched else stored.limit(0)
-        survivors = affected.join(keys, keys.columns, "left_anti").select(*stored.columns)
-        self._write(table, survivors.unionByName(rows, allowMissingColumns=True), kept=untouched)
-
-    def _write(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+        in_large_files = stored.where(f"_metadata.file_size >= {SMALL_FILE_BYTES}").select("_metadata.file_path")
+        large, small = _files_with_and_without(stored, in_large_files)
+        if len(small) > 1:
+            self._write(table, self._scan(small, stored.schema).hint("rebalance"), kept=large)
+
+    def _write(self, table: str, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         path = f"{table}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.store.path}/{path}")
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "paths": [*kept, path]}
-        return self._scan([path], rows.schema)
+        return self._add(table, rows.schema, kept, path)
+
+    def _add(self, table: str, schema: StructType, kept: Sequence[str], path: str) -> DataFrame:
+        self.tables[table] = {"schema": schema.jsonValue(), "paths": [*kept, path]}
+        return self._scan([path], schema)
 
 
 class Store:
@@ -103,6 +146,7 @@ class Store:
         return Snapshot(self, manifest["version"], manifest["tables"], manifest["notes"])
 
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
+        """A table of the latest version."""
         return self.snapshot().read(table, if_absent)
 
     @contextmanager
@@ -125,14 +169,20 @@ class Store:
 
 
 def open_store(spark: SparkSession, warehouse: str | None, name: str) -> Store:
-    """The store `name` of a warehouse folder. Without one, a new store in the shared folder."""
-    return Store(spark, f"{warehouse or new_folder(spark, 'warehouse')}/{name}")
+    """The store `name` of a warehouse folder. Without one, a store that lasts until the application ends."""
+    return Store(spark, f"{warehouse}/{name}" if warehouse else new_folder(spark, name))
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
+def _files_with_and_without(stored: DataFrame, chosen_rows: DataFrame) -> tuple[list[str], list[str]]:
+    """The table's files that the column file_path of `chosen_rows` names, and all its other files."""
+    chosen = {_relative(row.file_path) for row in chosen_rows.select("file_path").distinct().collect()}
+    return sorted(chosen), sorted({_relative(file) for file in stored.inputFiles()} - chosen)
+
+
 def _relative(file: str) -> str:
-    """A data file's path within its store: table, write and file name."""
+    """A data file's path within its store, where every file lies two folders deep."""
     return "/".join(file.split("/")[-3:])
