@@ -1,6 +1,9 @@
 """The business rules for labels, prices, shelf space and keys."""
 
+from decimal import Decimal
+
 from shelfline.catalogue import FAT_LABEL_FIXES, MID_RANGE_FROM, OUTLET_TYPES, PREMIUM_FROM, PRICE_TIERS
+from shelfline.functions.missing import finite
 from shelfline.functions.numbers import fixed_point
 from shelfline.functions.sql import literal, literals
 
@@ -30,11 +33,13 @@ def potential(rounded_price: str, rounded_shelf: str) -> str:
 
 def price_tier(rounded_price: str) -> str:
     """The tier of a price. Whatever is not below a limit is Premium, a missing price included."""
-    budget, mid_range, premium = map(literal, PRICE_TIERS)
-    return (
-        f"CASE WHEN {rounded_price} < {MID_RANGE_FROM} THEN {budget} "
-        f"WHEN {rounded_price} < {PREMIUM_FROM} THEN {mid_range} ELSE {premium} END"
-    )
+    return _tier(rounded_price, MID_RANGE_FROM, PREMIUM_FROM)
+
+
+def own_price_tier(mrp: str) -> str:
+    """The tier that an unrounded price has once it is rounded to cents; null unless it is finite."""
+    mid_range_from, premium_from = (float(limit - Decimal("0.005")) for limit in (MID_RANGE_FROM, PREMIUM_FROM))
+    return f"IF({finite(mrp)} IS NULL, NULL, {_tier(mrp, mid_range_from, premium_from)})"
 
 
 def outlet_type_rank(outlet_type: str) -> str:
@@ -54,3 +59,11 @@ def seconds_between(earlier: str, later: str) -> str:
 def utc_day(moment: str) -> str:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({moment}) / 86400D)))"
+
+
+def _tier(amount: str, mid_range_from: float, premium_from: float) -> str:
+    budget, mid_range, premium = map(literal, PRICE_TIERS)
+    return (
+        f"CASE WHEN {amount} < {literal(mid_range_from)} THEN {budget} "
+        f"WHEN {amount} < {literal(premium_from)} THEN {mid_range} ELSE {premium} END"
+    )

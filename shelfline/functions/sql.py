@@ -43,3 +43,11 @@ def stacked(entries: Sequence[Mapping[str, str]]) -> str:
 def partition_by(columns: Sequence[str]) -> str:
     """The PARTITION BY clause of a window; empty without columns."""
     return f"PARTITION BY {', '.join(columns)}" if columns else ""
+
+
+def key_hash(columns: Sequence[str]) -> str:
+    """A hash of a key, to put in front of it wherever Spark sorts by that key.
+
+    Spark's sort is fast only while the first eight bytes differ, and identifiers tend to begin alike.
+    """
+    return f"xxhash64({', '.join(columns)})"

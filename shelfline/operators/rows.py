@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shelfline.functions.sql import derive, named, partition_by
+from shelfline.functions.sql import derive, key_hash, named, partition_by
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -13,7 +13,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str], coun
 
     Spark applies the limit before the shuffle as well, so a hot group sends at most `count` rows per task.
     """
-    place = f"row_number() OVER ({partition_by(by)} ORDER BY {', '.join(order)})"
+    place = f"row_number() OVER ({partition_by([key_hash(by), *by])} ORDER BY {', '.join(order)})"
     return derive(rows, place=place).where(f"place <= {count}")
 
 
@@ -62,9 +62,5 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
 
 
 def _choose(rows: DataFrame, by: Sequence[str], aggregate: str) -> DataFrame:
-    """One struct `chosen` per group. Each task chooses before the shuffle, so a hot group costs nothing.
-
-    Spark aggregates structs by sorting, and is fast only while the first eight bytes of the keys differ.
-    Identifiers tend to begin alike, so their hash goes first.
-    """
-    return rows.groupBy(*named(key_hash=f"xxhash64({', '.join(by)})"), *by).agg(*named(chosen=aggregate))
+    """One struct `chosen` per group. Each task chooses before the shuffle, so a hot group costs nothing."""
+    return rows.groupBy(*named(key_hash=key_hash(by)), *by).agg(*named(chosen=aggregate))

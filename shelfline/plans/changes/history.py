@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalogue import HAS_IDENTIFIERS, IS_DELETE, LISTING
 from shelfline.functions.missing import finite
-from shelfline.functions.retail import price, price_tier
+from shelfline.functions.retail import own_price_tier, price
 from shelfline.functions.sql import derive, named
 from shelfline.operators.ordered import OrderedGroups
 from shelfline.plans.changes.ledger import CHANGE_ORDER
@@ -35,9 +35,7 @@ def price_events(changes: DataFrame) -> DataFrame:
 
 def tier_crossings(events: DataFrame) -> DataFrame:
     """The price events, each given once, whose tier differs from that of the event directly before."""
-    # A price too large to round is Premium by default, so the negative ones are brought within range.
-    tiered = derive(events, rounded=price("greatest(price, 0D)"))
-    tiered = derive(tiered, tier=f"IF(price IS NULL, NULL, {price_tier('rounded')})").drop("rounded")
+    tiered = derive(events, tier=own_price_tier("price"))
     ordered = OrderedGroups.of(tiered, LISTING, CHANGE_ORDER).with_previous("before", ["price", "tier"])
     return ordered.rows.where("tier <> before.tier").select("change_id", *LISTING, "changed_at", *named(
         old_price="before.price", new_price="price", old_tier="before.tier", new_tier="tier"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfline.catalogue import HAS_IDENTIFIERS
-from shelfline.functions.sql import literal, named, stacked
+from shelfline.functions.sql import key_hash, literal, named, stacked
 from shelfline.functions.statistics import distinct_sketch
 from shelfline.operators.rows import with_blank_row
 from shelfline.sources.store import Store
@@ -16,11 +16,11 @@ BREADTH_BITS = 14
 
 def add_rows(rows: DataFrame, store: Store, from_scratch: bool = False) -> None:
     """Summarise new catalogue rows per outlet and add the summaries to the store."""
-    sketches = rows.where(HAS_IDENTIFIERS).groupBy(*SCOPES).agg(*named(
+    sketches = rows.where(HAS_IDENTIFIERS).groupBy(*named(key_hash=key_hash(SCOPES)), *SCOPES).agg(*named(
         row_count="count(*)", items=distinct_sketch("item_identifier", BREADTH_BITS)
     ))
     with store.update(from_scratch) as draft:
-        draft.append(SKETCH_TABLE, sketches)
+        draft.append(SKETCH_TABLE, sketches.drop("key_hash"))
 
 
 def estimate_breadth(store: Store) -> DataFrame:

@@ -6,9 +6,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField
 
-from shelfline.functions.missing import known
+from shelfline.functions.missing import filled_text, known
 from shelfline.functions.numbers import rounded_ratio
-from shelfline.functions.sql import derive, literal, literals, named, stacked
+from shelfline.functions.sql import derive, literal, literals, named, quoted, stacked
 from shelfline.functions.statistics import (
     approximate_quantiles,
     commonest,
@@ -17,7 +17,7 @@ from shelfline.functions.statistics import (
     sample_skewness,
 )
 from shelfline.operators.ranks import QUARTILES, exact_quantiles
-from shelfline.operators.rows import side_by_side, with_blank_row
+from shelfline.operators.rows import side_by_side, union_all, with_blank_row
 from shelfline.sources.tables import small_table
 
 HISTOGRAM_BINS = 40
@@ -76,14 +76,18 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 
 def describe_text(rows: DataFrame) -> DataFrame:
     """Count, exact distinct count and most frequent value of each text column."""
-    values = {field.name: known(field) for field in _fields(rows, StringType)}
-    counts = _melt(with_blank_row(rows), values).groupBy("column_name", "value").count()
-    return counts.groupBy("column_name").agg(*named(
-        value_count="sum(IF(value IS NULL, 0, count))",
-        distinct_count="count(value)",
-        top_value=commonest("value", "count"),
-        top_count="max(count) FILTER (WHERE value IS NOT NULL)",
-    ))
+    def summary(field: StructField) -> DataFrame:
+        counts = rows.groupBy(*named(value=quoted(field.name))).count()
+        return counts.selectExpr(f"{filled_text('value')} AS value", "count").agg(*named(
+            column_name=literal(field.name),
+            value_count="coalesce(sum(count) FILTER (WHERE value IS NOT NULL), 0)",
+            distinct_count="count(value)",
+            top_value=commonest("value", "count"),
+            top_count="max(count) FILTER (WHERE value IS NOT NULL)",
+        ))
+
+    # Each branch scans only its own column, so together they read the table once.
+    return union_all([summary(field) for field in _fields(rows, StringType)])
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:

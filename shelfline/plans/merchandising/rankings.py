@@ -1,9 +1,6 @@
 """Ranking items and outlets by potential, and slicing potential every way."""
 
-from collections.abc import Sequence
-from itertools import combinations
-
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from shelfline.catalogue import SALES
 from shelfline.functions.missing import finite
@@ -30,7 +27,8 @@ _TOTAL_POTENTIAL = f"cast(coalesce(sum({POTENTIAL}), 0) AS decimal(38, 4))"
 def top_items_per_outlet(star: Star, count: int = TOP_ITEMS) -> DataFrame:
     """Each outlet's listings with the highest potential; ties go to the least item."""
     facts = star.facts.where(f"{POTENTIAL} IS NOT NULL")
-    leaders = top_per_group(facts, ["outlet_id"], [f"{POTENTIAL} DESC", "item_id"], count)
+    # Doubles compare far faster than wide decimals, which then only have to settle the ties.
+    leaders = top_per_group(facts, ["outlet_id"], [f"double({POTENTIAL}) DESC", f"{POTENTIAL} DESC", "item_id"], count)
     return star.label(leaders, "price_tier").select("outlet_id", "place", "item_id", "price_tier", POTENTIAL)
 
 
@@ -68,26 +66,33 @@ def abc_classes(star: Star) -> DataFrame:
 def potential_cube(star: Star) -> DataFrame:
     """Facts, distinct items and potential for all 16 subsets of category, price tier, format and city tier.
 
-    An item has one category and one price tier, so item counts add up along those two. Only the two outlet
-    attributes need the facts repeated: four times instead of sixteen.
+    A distinct count in a cube would shuffle every fact sixteen times. Instead each item is credited to
+    just one of its cells per format, per city tier and overall, after which item counts simply add up.
     """
     of_item, of_outlet = ("item_category", "price_tier"), ("outlet_type", "outlet_tier")
-    facts = star.facts_with(*of_outlet)
-    per_item = _subtotals(facts, of_outlet, fixed=["item_id"]).agg(*named(
-        outlet_level="grouping_id()", fact_count="count(*)", potential=f"sum({POTENTIAL})"
+    item_cells = star.facts_with(*of_outlet).groupBy("item_id", *of_outlet).agg(*named(
+        fact_count="count(*)", potential=f"sum({POTENTIAL})"
     ))
-    cells = star.label(per_item, *of_item).groupBy(*of_item, *of_outlet, "outlet_level").agg(*named(
-        fact_count="sum(fact_count)", skus="count(*)", potential="sum(potential)"
+    # These windows hold one row per format and city tier, however many outlets list the item.
+    credited = derive(
+        item_cells.repartition("item_id"),
+        first_overall="row_number() OVER (PARTITION BY item_id ORDER BY outlet_type, outlet_tier) = 1",
+        first_of_type="row_number() OVER (PARTITION BY item_id, outlet_type ORDER BY outlet_tier) = 1",
+        first_of_tier="row_number() OVER (PARTITION BY item_id, outlet_tier ORDER BY outlet_type) = 1",
+    )
+    cells = credited.join(star.products(*of_item), "item_id").groupBy(*of_item, *of_outlet).agg(*named(
+        fact_count="sum(fact_count)",
+        potential="sum(potential)",
+        items="array(count(*), count_if(first_of_type), count_if(first_of_tier), count_if(first_overall))",
     ))
-    cube = _subtotals(cells, of_item, fixed=[*of_outlet, "outlet_level"]).agg(*named(
-        item_level="grouping_id()",
+    # The last two bits of the grouping id say which outlet attributes are left out, and so which count applies.
+    cube = cells.cube(*of_item, *of_outlet).agg(*named(
+        rolled_up="int(grouping_id())",
         fact_count="sum(fact_count)",
-        skus="sum(skus)",
+        skus="sum(items[int(grouping_id() & 3)])",
         total_potential="cast(coalesce(sum(potential), 0) AS decimal(38, 4))",
     ))
-    return cube.selectExpr(
-        "int(4 * item_level + outlet_level) AS rolled_up", *of_item, *of_outlet, "fact_count", "skus", "total_potential"
-    )
+    return cube.select("rolled_up", *of_item, *of_outlet, "fact_count", "skus", "total_potential")
 
 
 def potential_vs_sales(star: Star, history: DataFrame) -> DataFrame:
@@ -112,9 +117,3 @@ def potential_vs_sales(star: Star, history: DataFrame) -> DataFrame:
         pearson=correlation("double(potential)", "sales"),
         spearman=correlation("potential_rank", "sales_rank"),
     ))
-
-
-def _subtotals(rows: DataFrame, columns: Sequence[str], fixed: Sequence[str]) -> GroupedData:
-    """Group by `fixed` and every subset of `columns`. `grouping_id()` has one bit per column left out."""
-    subsets = [subset for size in range(len(columns) + 1) for subset in combinations(columns, size)]
-    return rows.groupingSets([[*fixed, *subset] for subset in subsets], *fixed, *columns)

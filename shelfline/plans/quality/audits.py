@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalogue import CATALOGUE_COLUMNS, CITY_TIERS, FAT_LABELS, HAS_IDENTIFIERS, LISTING, OUTLET_TYPES
 from shelfline.functions.missing import filled_text, finite
-from shelfline.functions.retail import fat_label, price, price_tier
-from shelfline.functions.sql import derive, literal, named, stacked
+from shelfline.functions.retail import fat_label, own_price_tier
+from shelfline.functions.sql import derive, key_hash, literal, named, stacked
 from shelfline.functions.statistics import commonest
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.rows import union_all
 from shelfline.plans.quality.checks import AcceptedValues, NotNull, failing_checks, orphans
 from shelfline.sources.store import Store
@@ -22,8 +23,13 @@ ROW_CHECKS = (*(NotNull("clean_sales", column) for column in CATALOGUE_COLUMNS),
 
 
 def repeated_listings(raw: DataFrame) -> DataFrame:
-    """The item and outlet pairs with more than one row, and whether those rows agree."""
-    versions = raw.where(HAS_IDENTIFIERS).groupBy(*named(
+    """The item and outlet pairs with more than one row, and whether those rows agree.
+
+    Few pairs repeat, so a narrow pass over their hashes first rules out the rest.
+    """
+    rows = derive(raw.where(HAS_IDENTIFIERS), pair_hash=key_hash(LISTING))
+    suspects = broadcast_if_small(rows.groupBy("pair_hash").count().where("count > 1").drop("count"))
+    versions = rows.join(suspects, "pair_hash", "left_semi").groupBy(*named(
         item_id="item_identifier",
         outlet_id="outlet_identifier",
         price=finite("item_mrp"),
@@ -72,11 +78,10 @@ def quarantine(cleaned: DataFrame, store: Store) -> DataFrame:
 
 def dimension_conflicts(raw: DataFrame) -> DataFrame:
     """The attributes on which the rows of one item or outlet disagree, with the commonest value."""
-    priced = derive(raw, price=price("item_mrp"))
-    items = _conflicts(priced, "item", "item_identifier", {
+    items = _conflicts(raw, "item", "item_identifier", {
         "item_type": "item_type",
         "item_fat_content": fat_label("item_fat_content"),
-        "price_tier": f"IF(price IS NULL, NULL, {price_tier('price')})",
+        "price_tier": own_price_tier("item_mrp"),
     })
     outlets = _conflicts(raw, "outlet", "outlet_identifier", {
         "outlet_type": "outlet_type",

@@ -16,6 +16,7 @@ from shelfline.catalogue import (
 from shelfline.functions import retail
 from shelfline.functions.missing import filled_text, finite
 from shelfline.functions.sql import literals, named
+from shelfline.operators.joins import attach
 from shelfline.operators.rows import union_all
 from shelfline.plans.changes import history
 from shelfline.plans.changes.ledger import CHANGE_ORDER, append_newer, append_unseen
@@ -28,6 +29,12 @@ CLEAN_CHANGES_TABLE = "clean_changes"
 TIER_TOTALS_TABLE = "tier_totals"
 DAILY_QUALITY_TABLE = "daily_quality"
 CROSSINGS_TABLE = "tier_crossings"
+LATE_CHANGES_TABLE = "late_changes"
+
+# What the jobs remember from one batch to the next.
+_STATES_TABLE = "listing_states"
+_SEEN_TABLE = "seen_changes"
+_EVENTS_TABLE = "price_events"
 
 LATE_AFTER_SECONDS = 3600
 TOO_LATE_FOR_ALERTS_SECONDS = 24 * 3600
@@ -81,7 +88,7 @@ def start_crossing_alerts(changes: DataFrame, store: Store, pace: Pace = Pace())
 def _update_tier_totals(states: DataFrame, draft: Draft) -> None:
     """Add each listing's new state to the totals, and take out the state that it supersedes."""
     state = ("is_live", "outlet_tier", "price_tier", "potential")
-    applied = append_newer(draft, "listing_states", states, remember=state)
+    applied = append_newer(draft, _STATES_TABLE, states, remember=state)
     movements = [
         rows.where("is_live").selectExpr(
             "outlet_tier", "price_tier", f"{sign}L AS listing_count", f"{sign} * potential AS total_potential"
@@ -97,7 +104,7 @@ def _update_tier_totals(states: DataFrame, draft: Draft) -> None:
 
 def _update_daily_quality(flagged: DataFrame, draft: Draft) -> None:
     """Count every row of the batch as a redelivery, less one for each change seen for the first time."""
-    first_seen = append_unseen(draft, "seen_changes", flagged)
+    first_seen = append_unseen(draft, _SEEN_TABLE, flagged)
     increments = [
         flagged.selectExpr("change_day", "1L AS redeliveries"),
         first_seen.selectExpr(
@@ -117,10 +124,11 @@ def _update_crossings(changes: DataFrame, draft: Draft) -> None:
     can be corrected or withdrawn.
     """
     too_late = f"{_DELAY} > {TOO_LATE_FOR_ALERTS_SECONDS}"
+    has_history = _EVENTS_TABLE in draft
     new_events = in_parallel(draft.store.spark, {
-        "events": partial(append_unseen, draft, "price_events", history.price_events(changes.where(f"NOT {too_late}"))),
-        "late": partial(append_unseen, draft, "late_changes", changes.where(too_late)),
+        "events": partial(append_unseen, draft, _EVENTS_TABLE, history.price_events(changes.where(f"NOT {too_late}"))),
+        "late": partial(append_unseen, draft, LATE_CHANGES_TABLE, changes.where(too_late)),
     })["events"]
     touched = new_events.select(*LISTING).distinct()
-    events = draft.read("price_events").join(touched, list(LISTING), "left_semi")
+    events = attach(draft.read(_EVENTS_TABLE), touched, LISTING, "left_semi") if has_history else new_events
     draft.replace_matching(CROSSINGS_TABLE, touched, history.tier_crossings(events))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfline.catalogue import LISTING_CHANGES
+from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import Draft, Store
 
 # Spark otherwise skips files that are a week older than the newest one it has seen.
@@ -15,10 +16,14 @@ NO_AGE_LIMIT = "36500d"
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. Without `interval`, such as '1 minute', it stops once it has caught up."""
+    """How a stream runs. Without `interval`, such as '1 minute', it stops once it has caught up.
+
+    After every `compact_every` batches it merges the small files that they have written.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    compact_every: int = 50
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream.option("maxFileAge", NO_AGE_LIMIT)
@@ -41,10 +46,14 @@ def start_updates(
     and then skips it. The checkpoint lies inside the store, so that the two always move together.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.snapshot().notes.get("batch_id", -1):
-            with store.update() as draft:
-                apply(batch, draft)
-                draft.notes["batch_id"] = batch_id
+        if batch_id <= store.snapshot().notes.get("batch_id", -1):
+            return
+        with scratch_scope(), store.update() as draft:
+            apply(batch, draft)
+            draft.notes["batch_id"] = batch_id
+            if (batch_id + 1) % pace.compact_every == 0:
+                for table in list(draft.tables):
+                    draft.compact(table)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{store.path}/_checkpoint")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
