@@ -1,6 +1,7 @@
 """Moving between Python values, SQL expressions and columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,11 @@ def stacked(entries: Sequence[Mapping[str, str]]) -> str:
     return f"stack({len(entries)}, {values}) AS ({', '.join(entries[0])})"
 
 
+def ascii_lower(text: str) -> str:
+    """The text with A to Z in lower case. Other letters stay, so the result does not depend on a locale."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def partition_by(columns: Sequence[str]) -> str:
     """The PARTITION BY clause of a window; empty without columns."""
     return f"PARTITION BY {', '.join(columns)}" if columns else ""

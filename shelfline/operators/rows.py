@@ -47,7 +47,9 @@ def least_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], varying:
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    first, *others = frames
+    # A frame straight from `spark.range` is typed as one number, and only gains columns after a select.
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), others, first.selectExpr("*"))
 
 
 def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:

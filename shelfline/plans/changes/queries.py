@@ -7,7 +7,7 @@ given, they start from the catalogue in the data folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
-from shelfline.plans.changes import history, merge
+from shelfline.plans.changes import history, merge, trend
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.plans.marts.build import MART_TABLES, build_marts
 from shelfline.plans.marts.models import FACT_GRAIN, POTENTIAL
@@ -36,3 +36,9 @@ def listing_price_history(spark: SparkSession, data_dir: str, warehouse: str | N
     """Store and return the validity periods of each listing's price, which a full refresh loses."""
     periods = history.price_periods(read_table(spark, data_dir, "listing_changes"))
     return open_store(spark, warehouse, "history").publish("price_periods", periods)
+
+
+def potential_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's live listings and total potential at the end of each day on which a listing changed."""
+    raw, changes = read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "listing_changes")
+    return trend.potential_by_day(raw, changes)

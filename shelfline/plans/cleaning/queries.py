@@ -55,6 +55,12 @@ def approx_weight_imputation(spark: SparkSession, data_dir: str, warehouse: str
     return report.selectExpr("item_type", "known_rows", "median_weight AS fill_weight", "filled_rows")
 
 
+def weight_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far filled weights are from what other outlets report for the same items, per category."""
+    raw = read_table(spark, data_dir, "raw_sales")
+    return reports.weight_fill_accuracy(raw, WEIGHT.learn(raw))
+
+
 def fat_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each spelling of the fat label occurs in the sales extract, and whether cleaning fixes it."""
     return reports.fat_label_counts(read_table(spark, data_dir, "sales_history"))

@@ -7,7 +7,8 @@ from shelfline.functions.missing import filled_text, finite, positive
 from shelfline.functions.numbers import ratio
 from shelfline.functions.retail import fat_label
 from shelfline.functions.sql import derive, literal, literals, named
-from shelfline.operators.joins import Lookup
+from shelfline.operators.joins import Lookup, attach
+from shelfline.operators.ranks import quantiles_of, value_ranks
 from shelfline.plans.cleaning.repairs import VISIBILITY, Cleaner
 
 
@@ -23,6 +24,23 @@ def weight_report(rows: DataFrame, medians: Lookup) -> DataFrame:
     ))
 
 
+def weight_fill_accuracy(rows: DataFrame, medians: Lookup) -> DataFrame:
+    """Per category: how far its median is, on the rows that it fills, from the median weight that other rows
+    report for the same item. Rows whose item has no known weight anywhere cannot be checked."""
+    item = ["item_identifier"]
+    weights = rows.select(*item, "item_type", *named(weight=finite("item_weight")))
+    ranks = value_ranks(weights.where("item_identifier IS NOT NULL"), item, "weight")
+    gaps = weights.where("weight IS NULL").groupBy(*item, "item_type").count()
+    filled = medians.add_to(gaps).where("median_weight IS NOT NULL")
+    compared = attach(filled, quantiles_of(ranks, item, "weight", {"own_weight": 0.5}), item, "left")
+    checked = "sum(IF(own_weight IS NULL, 0, count))"
+    return compared.groupBy("item_type", "median_weight").agg(*named(
+        filled_rows="sum(count)",
+        checked_rows=checked,
+        mean_error_kg=ratio("sum(count * abs(median_weight - own_weight))", checked),
+    ))
+
+
 def size_report(rows: DataFrame, sizes: Lookup) -> DataFrame:
     """Per outlet format: the size that fills gaps, the rows that support it and the rows that receive it."""
     counts = rows.groupBy("outlet_type", "outlet_size").count()

@@ -6,28 +6,45 @@ from pyspark.sql import DataFrame
 
 from shelfline.functions.sql import literal, named
 from shelfline.operators.rows import union_all
-from shelfline.plans.dashboard import insights, metrics
+from shelfline.plans.dashboard import insights, metrics, views
 from shelfline.plans.marts.star import StoredStar
-from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Snapshot, Store
 
+# The exact totals by category and price tier, which four of the datasets share.
+SEGMENTS_TABLE = "segment_totals"
+
 
 def refresh_dashboard(marts: Snapshot, store: Store) -> dict[str, DataFrame]:
     """Compute the seven datasets from one version of the marts and publish them as one version."""
     star = StoredStar(marts)
-    segments = materialize(metrics.segment_totals(star))
-    datasets = {
-        "executive_kpis": metrics.executive_kpis(star, segments),
-        "price_tier_breakdown": metrics.price_tier_breakdown(segments),
-        "shelf_by_category": metrics.shelf_by_category(segments),
-        "shelf_scatter": metrics.shelf_scatter(star),
-        "outlet_profile": metrics.outlet_profile(star),
-        "revenue_by_category": metrics.revenue_by_category(segments),
-        "tier_by_outlet": metrics.tier_by_outlet(star),
-    }
     with store.update(from_scratch=True) as draft:
         draft.notes["marts_version"] = marts.version
-        return draft.replace_all(datasets)
+        segments = draft.replace(SEGMENTS_TABLE, metrics.segment_totals(star))
+        return draft.replace_all({
+            "executive_kpis": metrics.executive_kpis(star, segments),
+            "price_tier_breakdown": metrics.price_tier_breakdown(segments),
+            "shelf_by_category": metrics.shelf_by_category(segments),
+            "shelf_scatter": metrics.shelf_scatter(star),
+            "outlet_profile": metrics.outlet_profile(star),
+            "revenue_by_category": metrics.revenue_by_category(segments),
+            "tier_by_outlet": metrics.tier_by_outlet(star),
+        })
+
+
+def chart_tables(dashboard: Snapshot) -> dict[str, DataFrame]:
+    """The charts' own tables and the findings, derived from a stored dashboard without touching the marts."""
+    segments, outlets, revenue = map(dashboard.read, (SEGMENTS_TABLE, "outlet_profile", "revenue_by_category"))
+    findings = insights.findings(segments, outlets)
+    return {
+        "outlet_type_totals": views.outlet_type_totals(outlets),
+        "tier_outlet_pivot": views.tier_outlet_pivot(dashboard.read("tier_by_outlet")),
+        "top_ten_categories": views.top_categories(revenue),
+        "top_category_segments": views.top_category_segments(revenue),
+        "category_efficiency": metrics.category_efficiency(segments),
+        "tier_sku_share": views.tier_sku_share(dashboard.read("price_tier_breakdown")),
+        "dashboard_insights": findings,
+        "insight_sentences": insights.sentences(findings),
+    }
 
 
 def publish_insights(findings: DataFrame, store: Store) -> DataFrame:

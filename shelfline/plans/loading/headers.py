@@ -1,11 +1,9 @@
 """Checking the headers of a delivery. The load binds fields by position and never looks at them."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
-from shelfline.functions.sql import literal, literals, named
+from shelfline.functions.sql import ascii_lower, literal, literals, named
 from shelfline.sources.delivery import unquoted
 
 # A comma and the name after it. Unlike a data line, a header with a stray quote is still taken apart.
@@ -18,9 +16,9 @@ def check_headers(lines: DataFrame) -> DataFrame:
     header = f"nullif(regexp_replace(line_text, {literal(_BYTE_ORDER_MARK)}, ''), '')"
     fields = f"regexp_extract_all(',' || {header}, {literal(_NAME)}, 1)"
     name = f"""IF(length(field) > 1 AND endswith(field, '"'), {unquoted("field")}, field)"""
-    lower_case = f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    names = f"coalesce(transform({fields}, field -> {ascii_lower(name)}), array())"
     files = lines.select("file_name").distinct().join(lines.where("line_no = 1"), "file_name", "left")
-    headers = files.select("file_name", *named(names=f"coalesce(transform({fields}, field -> {lower_case}), array())"))
+    headers = files.select("file_name", *named(names=names))
 
     expected = f"array({literals(CATALOGUE_COLUMNS)})"
     return headers.select("file_name", *named(

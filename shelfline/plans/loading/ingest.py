@@ -23,6 +23,7 @@ REJECTED_COLUMNS = ("file_name", "line_no", "line_text", "reject_reason")
 LOAD_LOG_SCHEMA = (
     "file_name string, source_rows bigint, loaded_rows bigint, rejected_rows bigint, mrp_total double, status string"
 )
+_STATUS = "IF(loaded_rows = source_rows, 'complete', 'partial')"
 
 
 class ReconciliationError(Exception):
@@ -64,6 +65,16 @@ def stored_catalogue(store: Store) -> DataFrame:
     return store.read(RAW_TABLE).select(*CATALOGUE_COLUMNS)
 
 
+def load_log(store: Store, group: str = "file_name") -> DataFrame:
+    """One row per file that had a data line: what was loaded, what was rejected, and a control total.
+
+    Where an export comes in several parts, `group` is an expression over file_name that gives them one name.
+    """
+    logged = store.read(LOAD_LOG_TABLE, if_absent=LOAD_LOG_SCHEMA)
+    sums = {column: f"sum({column})" for column in ("source_rows", "loaded_rows", "rejected_rows", "mrp_total")}
+    return derive(logged.groupBy(*named(file_name=group)).agg(*named(**sums)), status=_STATUS)
+
+
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """Per file and reason: the lines that a load would reject, and the first of them to look at."""
     rejected = parse_lines(lines).where(f"NOT {IS_ACCEPTED}")
@@ -84,10 +95,9 @@ def _reconcile(lines: DataFrame, loaded: DataFrame, rejected: DataFrame, draft:
         loaded_rows="count(loaded)",
         rejected_rows="count(rejected)",
         mrp_total="sum(item_mrp)",
-        status="IF(count(loaded) = count(in_source), 'complete', 'partial')",
     ))
     overall = Observation()
-    draft.append(LOAD_LOG_TABLE, per_file.observe(overall, *named(
+    draft.append(LOAD_LOG_TABLE, derive(per_file, status=_STATUS).observe(overall, *named(
         source_rows="coalesce(sum(source_rows), 0)",
         loaded_rows="coalesce(sum(loaded_rows), 0)",
         rejected_rows="coalesce(sum(rejected_rows), 0)",

@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.catalogue import AS_OF_YEAR, CATALOGUE
 from shelfline.functions.sql import literal, named
 from shelfline.operators.rows import union_all
+from shelfline.plans.cleaning.gate import CLEAN_TABLE
 from shelfline.plans.marts import models
 from shelfline.plans.marts.descriptions import described
 from shelfline.session import run_together
-from shelfline.sources.store import Store
+from shelfline.sources.store import Store, open_store
 from shelfline.sources.tables import require_schema
 
 STAGING_VIEW = "stg_sales"
@@ -41,6 +42,7 @@ def build_marts(clean: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR) ->
     """
     staged = expose_staging(clean, as_of_year)
     with store.update(from_scratch=True) as marts:
+        marts.notes["as_of_year"] = as_of_year
         dimensions = run_together(store.spark, {
             "dim_product": lambda: marts.replace("dim_product", described(models.dim_product(staged))),
             "dim_outlet": lambda: marts.replace("dim_outlet", described(models.dim_outlet(staged))),
@@ -53,6 +55,14 @@ def build_marts(clean: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR) ->
     return {STAGING_VIEW: staged, "dim_product": products, "dim_outlet": outlets, "fact_sales": facts}
 
 
+def stored_models(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The four models of a warehouse that has been built, by name. The staging view is registered again."""
+    marts = open_store(spark, warehouse, "marts").snapshot()
+    clean = open_store(spark, warehouse, "clean").read(CLEAN_TABLE)
+    staged = expose_staging(clean, marts.notes.get("as_of_year", AS_OF_YEAR))
+    return {STAGING_VIEW: staged, **{table: marts.read(table) for table in MART_TABLES}}
+
+
 def replace_facts(facts: DataFrame, store: Store) -> DataFrame:
     """Publish a rebuilt fact table beside the stored dimensions. The record of merged changes starts over."""
     with store.update() as marts:

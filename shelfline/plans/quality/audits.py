@@ -11,7 +11,7 @@ from shelfline.functions.sql import derive, key_hash, literal, named, stacked
 from shelfline.functions.statistics import commonest
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.rows import union_all
-from shelfline.plans.quality.checks import AcceptedValues, NotNull, failing_checks, orphans
+from shelfline.plans.quality.checks import AcceptedValues, NotNull, failed_labels, fails_any, orphans
 from shelfline.sources.store import Store
 
 LABEL_CHECKS = (
@@ -69,8 +69,8 @@ def unaccepted_labels(rows: DataFrame) -> DataFrame:
 
 def quarantine(cleaned: DataFrame, store: Store) -> DataFrame:
     """Publish the passing and the failing rows as two tables. Returns the latter, with `failed_tests`."""
-    fails = f"coalesce({' OR '.join(check.is_violated for check in ROW_CHECKS)}, false)"
-    failing = derive(cleaned.where(fails), failed_tests=failing_checks(ROW_CHECKS))
+    fails = fails_any(ROW_CHECKS)
+    failing = derive(cleaned.where(fails), failed_tests=failed_labels(ROW_CHECKS))
     with store.update() as draft:
         written = draft.replace_all({"passed_rows": cleaned.where(f"NOT {fails}"), "quarantined_rows": failing})
     return written["quarantined_rows"]

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame
 
 from shelfline.functions.sql import derive, literal, literals, named, stacked
 from shelfline.operators.rows import union_all
+from shelfline.sources.tables import small_table
+
+CHECK_KEY = ("model", "column_name", "test_name")
 
 
 @dataclass(frozen=True)
 class Check:
+    """A test of one column of one model."""
+
     name: ClassVar[str]
     model: str
     column: str
 
+    @property
+    def key(self) -> dict[str, str]:
+        return dict(zip(CHECK_KEY, (self.model, self.column, self.name)))
+
 
 @dataclass(frozen=True)
 class NotNull(Check):
@@ -55,62 +64,76 @@ class Relationship(Check):
     parent: str
 
 
+# The checks that a single row can fail on its own.
+RowCheck = NotNull | AcceptedValues
+
+
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check, with its number of failures. A failing check never stops another.
+    """One row per check, with its number of failures. A failing check never stops another."""
+    counts_rows = f"test_name IN ({literals([NotNull.name, Relationship.name])})"
+    found = failing_values(models, checks).select(*CHECK_KEY, *named(failures=f"IF({counts_rows}, row_count, 1)"))
+    declared = small_table(
+        found.sparkSession, (check.key for check in checks), ", ".join(f"{column} string" for column in CHECK_KEY)
+    )
+    totals = union_all([found, declared]).groupBy(*CHECK_KEY).agg(*named(failures="coalesce(sum(failures), 0)"))
+    return derive(totals, passed="failures = 0")
+
 
-    All not-null and accepted-value checks of a model share a single scan.
+def failing_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check and value that fails it: the `failing_value` as text and its `row_count`.
+
+    All row checks of a model share a single scan.
     """
-    on_rows: dict[str, list[NotNull | AcceptedValues]] = {}
-    results = []
+    row_checks: dict[str, list[RowCheck]] = {}
+    found = []
     for check in checks:
-        rows = models[check.model]
-        if isinstance(check, Unique):
-            repeated = _value_counts(rows, check.column).where("row_count > 1")
-            results.append(repeated.agg(*named(**_result(check, "count(*)"))))
-        elif isinstance(check, Relationship):
-            missing = orphans(rows, models[check.parent], check.column)
-            results.append(missing.agg(*named(**_result(check, "coalesce(sum(row_count), 0)"))))
+        if isinstance(check, RowCheck):
+            row_checks.setdefault(check.model, []).append(check)
+            continue
+        if isinstance(check, Relationship):
+            values = orphans(models[check.model], models[check.parent], check.column)
         else:
-            on_rows.setdefault(check.model, []).append(check)
-    results += [_run_on_rows(models[model], model_checks) for model, model_checks in on_rows.items()]
-    return derive(union_all(results), passed="failures = 0")
+            values = value_counts(models[check.model], check.column).where("row_count > 1")
+        found.append(values.select(*named(**_failure(check)), "row_count"))
+    return union_all([*found, *(_failing_in_rows(models[model], checks) for model, checks in row_checks.items())])
+
+
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values of a column, each with its row_count."""
+    return rows.where(f"{column} IS NOT NULL").groupBy(column).agg(*named(row_count="count(*)"))
 
 
 def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The child's non-null values of a column that the parent never has, each with its row_count."""
-    return _value_counts(child, column).join(parent.select(column).distinct(), column, "left_anti")
+    return value_counts(child, column).join(parent.select(column).distinct(), column, "left_anti")
+
+
+def fails_any(checks: Sequence[RowCheck]) -> str:
+    """Whether a row fails at least one of the checks; never null."""
+    return f"coalesce({' OR '.join(check.is_violated for check in checks)}, false)"
 
 
-def failing_checks(checks: Sequence[NotNull | AcceptedValues]) -> str:
+def failed_labels(checks: Sequence[RowCheck]) -> str:
     """For one row, the sorted labels of the checks that it fails, such as 'not_null:item_mrp'."""
     labels = sorted((f"{check.name}:{check.column}", check.is_violated) for check in checks)
     return f"array_compact(array({', '.join(f'IF({failed}, {literal(label)}, NULL)' for label, failed in labels)}))"
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(f"{column} IS NOT NULL").groupBy(column).agg(*named(row_count="count(*)"))
-
-
-def _run_on_rows(rows: DataFrame, checks: Sequence[NotNull | AcceptedValues]) -> DataFrame:
-    """Group by the offending values first. Good rows all fall into one group, which leaves the distinct
-    counts almost nothing to do."""
-    offenders, null_counts, failures = {}, {"row_count": "count(*)"}, {}
+def _failing_in_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """Count the failing rows by how they fail, which leaves only a few patterns to unfold into checks."""
+    pattern = {}
     for number, check in enumerate(checks):
-        alias = f"check_{number}"
+        pattern[f"failed_{number}"] = check.is_violated
         if isinstance(check, AcceptedValues):
-            offenders[alias] = f"IF({check.is_violated}, {check.column}, NULL)"
-            failures[alias] = f"count(DISTINCT {alias})"
-        else:
-            null_counts[alias] = f"count_if({check.is_violated})"
-            failures[alias] = f"coalesce(sum({alias}), 0)"
-    totals = rows.groupBy(*named(**offenders)).agg(*named(**null_counts)).agg(*named(**failures))
-    return totals.selectExpr(stacked([_result(check, alias) for check, alias in zip(checks, failures)]))
-
-
-def _result(check: Check, failures: str) -> dict[str, str]:
-    return {
-        "model": literal(check.model),
-        "column_name": literal(check.column),
-        "test_name": literal(check.name),
-        "failures": failures,
-    }
+            pattern[f"value_{number}"] = f"IF({check.is_violated}, {check.column}, NULL)"
+    patterns = rows.where(fails_any(checks)).groupBy(*named(**pattern)).count()
+    unfolded = patterns.selectExpr("count", stacked([
+        {**_failure(check, f"value_{n}" if f"value_{n}" in pattern else "NULL"), "failed": f"failed_{n}"}
+        for n, check in enumerate(checks)
+    ]))
+    return unfolded.where("failed").groupBy(*CHECK_KEY, "failing_value").agg(*named(row_count="sum(count)"))
+
+
+def _failure(check: Check, value: str | None = None) -> dict[str, str]:
+    names = {column: literal(name) for column, name in check.key.items()}
+    return {**names, "failing_value": f"string({value or check.column})"}

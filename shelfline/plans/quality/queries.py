@@ -5,16 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.catalogue import CATALOGUE_COLUMNS
 from shelfline.plans.cleaning.repairs import clean
 from shelfline.plans.marts.build import build_marts
-from shelfline.plans.quality import audits
-from shelfline.plans.quality.model_tests import run_model_tests
+from shelfline.plans.quality import audits, suspects
+from shelfline.plans.quality.checks import failing_values
+from shelfline.plans.quality.model_tests import MODEL_TESTS, run_model_tests
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models in a folder of their own and run the 52 declared tests on them."""
-    models = build_marts(clean(read_table(spark, data_dir, "raw_sales")), open_store(spark, None, "marts"))
-    return run_model_tests(models).results
+    return run_model_tests(_trial_build(spark, data_dir)).results
+
+
+def model_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values behind every failing model test, each with the number of rows that hold it."""
+    return failing_values(_trial_build(spark, data_dir), MODEL_TESTS)
 
 
 def dq_unique_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +48,17 @@ def dq_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = No
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rows of an item or outlet disagree, so that the dimension's choice of one row matters."""
     return audits.dimension_conflicts(read_table(spark, data_dir, "raw_sales"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers and labels that differ from their usual spelling only in case or outer spaces."""
+    return suspects.spelling_variants(read_table(spark, data_dir, "raw_sales"))
+
+
+def suspect_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and prices at least five times off their item's median, such as grams keyed as kilograms."""
+    return suspects.suspect_measures(read_table(spark, data_dir, "raw_sales"))
+
+
+def _trial_build(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return build_marts(clean(read_table(spark, data_dir, "raw_sales")), open_store(spark, None, "marts"))

@@ -7,7 +7,7 @@ WITH items AS (
              WHEN item_fat_content = 'reg' THEN 'Regular' ELSE item_fat_content END AS item_fat_content,
         CASE WHEN price < 70 THEN 'Budget' WHEN price < 140 THEN 'Mid-Range' WHEN price >= 140 THEN 'Premium' END
             AS price_tier
-    FROM (SELECT *, try_cast(item_mrp::VARCHAR AS DECIMAL(12, 2)) AS price FROM raw_known)
+    FROM (SELECT *, try_cast(item_mrp::VARCHAR AS DECIMAL(38, 2)) AS price FROM raw_known)
 ), outlets AS (
     SELECT outlet_identifier AS entity_id, outlet_type, outlet_location_type, outlet_size,
         outlet_establishment_year::VARCHAR AS outlet_establishment_year

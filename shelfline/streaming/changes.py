@@ -4,14 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfline.catalogue import (
+    CATALOGUE,
     CATALOGUE_COLUMNS,
     FAT_LABEL_FIXES,
     FAT_LABELS,
     HAS_IDENTIFIERS,
     IS_DELETE,
     LISTING,
+    LISTING_CHANGES,
 )
 from shelfline.functions import retail
 from shelfline.functions.missing import filled_text, finite
@@ -31,6 +34,20 @@ DAILY_QUALITY_TABLE = "daily_quality"
 CROSSINGS_TABLE = "tier_crossings"
 LATE_CHANGES_TABLE = "late_changes"
 
+# The columns of the result tables, which do not exist until a first file has arrived.
+_RESULT_SCHEMAS = {
+    CLEAN_CHANGES_TABLE: StructType([LISTING_CHANGES["change_id"], LISTING_CHANGES["changed_at"], *CATALOGUE]),
+    TIER_TOTALS_TABLE: "outlet_tier string, price_tier string, listing_count bigint, total_potential decimal(38, 4)",
+    DAILY_QUALITY_TABLE: (
+        "change_day date, change_count bigint, redeliveries bigint, late_count bigint, delete_count bigint, "
+        "missing_weight bigint, missing_size bigint, zero_visibility bigint, bad_fat_label bigint"
+    ),
+    CROSSINGS_TABLE: (
+        "change_id bigint, item_identifier string, outlet_identifier string, changed_at timestamp, "
+        "old_price double, new_price double, old_tier string, new_tier string"
+    ),
+}
+
 # What the jobs remember from one batch to the next.
 _STATES_TABLE = "listing_states"
 _SEEN_TABLE = "seen_changes"
@@ -85,6 +102,11 @@ def start_crossing_alerts(changes: DataFrame, store: Store, pace: Pace = Pace())
     return start_updates(changes, store, _update_crossings, pace)
 
 
+def result_table(store: Store, table: str) -> DataFrame:
+    """The current rows of one of the four result tables. It may be read while its job is running."""
+    return store.read(table, if_absent=_RESULT_SCHEMAS[table])
+
+
 def _update_tier_totals(states: DataFrame, draft: Draft) -> None:
     """Add each listing's new state to the totals, and take out the state that it supersedes."""
     state = ("is_live", "outlet_tier", "price_tier", "potential")

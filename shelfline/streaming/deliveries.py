@@ -1,9 +1,8 @@
 """Loading CSV files as they arrive."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.plans.loading.ingest import LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, append_lines
+from shelfline.plans.loading.ingest import append_lines
 from shelfline.sources.delivery import number_lines, scan_text
 from shelfline.sources.store import Store
 from shelfline.streaming.runner import Pace, start_updates
@@ -13,8 +12,3 @@ def start_file_ingest(folder: str, store: Store, pace: Pace = Pace()) -> Streami
     """Append each new file below the folder to the raw table once, quarantining its bad lines."""
     text = scan_text(pace.reader(store.spark), folder)
     return start_updates(text, store, lambda batch, draft: append_lines(number_lines(batch, folder), draft), pace)
-
-
-def load_log(store: Store) -> DataFrame:
-    """One row per file that had a data line: what was loaded, what was rejected, and a control total."""
-    return store.read(LOAD_LOG_TABLE, LOAD_LOG_SCHEMA)

@@ -17,28 +17,28 @@ def stream_clean_changes(spark: SparkSession, data_dir: str, warehouse: str | No
     cleaner = Cleaner.learn(read_table(spark, data_dir, "raw_sales"))
     store = open_store(spark, warehouse, "clean_changes")
     changes.start_cleaning(_arrivals(spark, data_dir), cleaner, store).awaitTermination()
-    return store.read(changes.CLEAN_CHANGES_TABLE)
+    return changes.result_table(store, changes.CLEAN_CHANGES_TABLE)
 
 
 def stream_tier_potential(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Live listings and their potential by city tier and price tier."""
     store = open_store(spark, warehouse, "tier_totals")
     changes.start_tier_totals(_arrivals(spark, data_dir), store).awaitTermination()
-    return store.read(changes.TIER_TOTALS_TABLE)
+    return changes.result_table(store, changes.TIER_TOTALS_TABLE)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily counts of late, repeated and dirty changes."""
     store = open_store(spark, warehouse, "change_quality")
     changes.start_quality_monitor(_arrivals(spark, data_dir), store).awaitTermination()
-    return store.read(changes.DAILY_QUALITY_TABLE)
+    return changes.result_table(store, changes.DAILY_QUALITY_TABLE)
 
 
 def stream_tier_crossings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """An alert for each price change that moved a listing into another price tier."""
     store = open_store(spark, warehouse, "alerts")
     changes.start_crossing_alerts(_arrivals(spark, data_dir), store).awaitTermination()
-    return store.read(changes.CROSSINGS_TABLE)
+    return changes.result_table(store, changes.CROSSINGS_TABLE)
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

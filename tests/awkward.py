@@ -6,7 +6,7 @@ from typing import Any
 from tests.helpers import HEADER, INF, NAN, change, csv_line, listing, numbered
 
 # A vertical bar lets two different listings share a key, and the last two sort differently in UTF-16.
-ITEMS = [*(f"I{number}" for number in range(24)), "i1", "I1 ", "", "NaN", "A|B", "A", None, "￮", "\U0001f6d2"]
+ITEMS = [*(f"I{number}" for number in range(24)), "i1", "I1 ", "", "NaN", "A|B", "A", None, "\uffee", "\U0001f6d2"]
 OUTLETS = ["O0"] * 6 + [*(f"O{number}" for number in range(1, 9)), "B|C", "C", None]
 CHOICES = {
     "item_weight": [1.25, 2.5, 2.5, 7.0625, 1.0005, 9.0, 14800.0, 0.0, -3.0, None, None, NAN, INF],
@@ -78,7 +78,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
 
     files = {
         "good.csv": [HEADER.upper(), *ODD_GOOD_LINES],
-        "mixed+ é%.csv": ["﻿" + HEADER, *with_repeats([line() for _ in range(25)] + BAD_LINES)],
+        "mixed+ é%.csv": ["\ufeff" + HEADER, *with_repeats([line() for _ in range(25)] + BAD_LINES)],
         "header_only.csv": [HEADER + ",Item_Type"],
         "no_header.csv": ["", csv_line(outlet="O9")],
         "reordered.csv": [",".join(f'"{name}"' for name in reversed(HEADER.split(",")))],

@@ -3,18 +3,21 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
-from shelfline.sources.tables import INPUT_SCHEMAS
+from shelfline.sources.tables import INPUT_SCHEMAS, small_table
 
 NAN = float("nan")
 INF = float("inf")
@@ -80,6 +83,16 @@ def write_tables(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], table: str = "raw_sales") -> DataFrame:
+    """Rows with the schema of one of the input tables."""
+    return small_table(spark, rows, INPUT_SCHEMAS[table])
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    names = StructType.fromDDL(schema).fieldNames()
+    return small_table(spark, (dict(zip(names, row)) for row in rows), schema)
+
+
 def records(rows: DataFrame) -> list[dict[str, Any]]:
     return rows.toArrow().to_pylist()
 
@@ -89,6 +102,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows.select(*columns) if columns else rows)), key=_order)
 
 
+def by_key(rows: DataFrame, key: str) -> dict[Any, dict[str, Any]]:
+    return {row[key]: row for row in records(rows)}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
