@@ -14,7 +14,7 @@ from shelfline.sources.scratch import materialize, materialize_and_measure
 INLINE_ENTRIES = 128
 INLINE_TEXT_BYTES = 16 * 1024
 # A table is worth sending to every executor up to this size if that spares a far larger one its shuffle.
-BROADCAST_BYTES = 256 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,6 +12,8 @@ from shelfline.sources.scratch import materialize, materialize_and_measure
 from shelfline.sources.store import Draft
 
 CHANGE_ORDER = ("changed_at", "change_id")
+# Every so many versions a ledger sheds its superseded changes, so that it grows only with the listings.
+PRUNE_EVERY = 100
 
 
 def latest_per_listing(changes: DataFrame) -> DataFrame:
@@ -27,6 +29,8 @@ def append_newer(draft: Draft, ledger: str, changes: DataFrame, remember: Sequen
     candidates = latest_per_listing(changes)
     if ledger in draft:
         candidates = materialize(candidates)
+        if draft.version % PRUNE_EVERY == 0:
+            draft.replace(ledger, latest_per_listing(draft.read(ledger)))
     recorded = draft.read(ledger, candidates.schema).join(candidates.select(*LISTING), list(LISTING), "left_semi")
     in_force = latest_per_listing(recorded).select(
         *LISTING, *named(superseded=f"struct({', '.join([*CHANGE_ORDER, *remember])})")

@@ -145,8 +145,8 @@ def histograms(rows: DataFrame, series: Mapping[str, str], bins: int = HISTOGRAM
 def correlation_matrix(rows: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, over the rows that have both values."""
     upper = _correlations(rows, list(combinations_with_replacement(numeric_values(rows), 2)))
-    both_orders = "array_distinct(array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b)))"
-    return upper.selectExpr(f"inline({both_orders})", "pair_count", "correlation")
+    both_orders = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
+    return upper.selectExpr(f"inline(array_distinct({both_orders}))", "pair_count", "correlation")
 
 
 def correlation_with(rows: DataFrame, target: str) -> DataFrame:

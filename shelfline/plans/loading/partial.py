@@ -32,7 +32,8 @@ def diff_delivery(raw: DataFrame, lines: DataFrame) -> DataFrame:
         old_visibility="min(visibility) FILTER (WHERE NOT is_new)",
         new_visibility="min(visibility) FILTER (WHERE is_new)",
     ))
-    return compared.where("NOT (diff_kind = 'changed' AND old_price <=> new_price AND old_visibility <=> new_visibility)")
+    unchanged = "diff_kind = 'changed' AND old_price <=> new_price AND old_visibility <=> new_visibility"
+    return compared.where(f"NOT ({unchanged})")
 
 
 def replace_outlets(lines: DataFrame, store: Store, initial: DataFrame | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def assortment_gaps(star: Star, outlets_per_block: int = OUTLETS_PER_BLOCK) -> D
     expected = derive(outlets, block=f"int(pmod(xxhash64(outlet_id), {blocks}))").join(
         derive(common, block=f"explode(sequence(0, {blocks} - 1))"), [*group, "group_outlets", "block"]
     )
-    listed = star.pairs.join(common.select("item_id"), "item_id", "left_semi").distinct()
+    listed = attach(star.pairs, common.select("item_id"), ["item_id"], "left_semi").distinct()
     return expected.join(listed, list(FACT_GRAIN), "left_anti").select(
         "outlet_id", "item_id", "group_outlets", "listing_outlets", "expected_potential"
     )

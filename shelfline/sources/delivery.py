@@ -22,6 +22,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL", "None")
 IS_DATA_LINE = "line_no > 1 AND line_text <> ''"
 IS_ACCEPTED = "reject_reason IS NULL"
 
+# The list of pieces has a row per 128 MB of text, so this much is enough for some 100 TB in large files.
+_PIECE_LIST_BYTES = 256 * 2**20
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 _WELL_QUOTED = rf"\A(?:(?:{_FIELD}),)*+\z"
@@ -56,7 +59,7 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
         file_name=_path_below("file_path", Folder(text.sparkSession, folder).uri_path),
         shift=f"{lines_through} - line_count - first_place + 1",
     ))
-    return placed.join(broadcast_if_small(shifts), piece).select("file_name", *named(
+    return placed.join(broadcast_if_small(shifts, _PIECE_LIST_BYTES), piece).select("file_name", *named(
         line_no="place + shift",
         line_text="IF(endswith(value, char(13)), left(value, length(value) - 1), value)",
     ))
@@ -66,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their catalogue columns and a reject_reason, which is null for a good line."""
     split = lines.where(IS_DATA_LINE).selectExpr("*", f"{csv_fields('line_text')} AS fields")
     texts = split.selectExpr("*", *(
-        f"{_unless_missing(f'get(fields, {position})')} AS {column}" for position, column in enumerate(CATALOGUE_COLUMNS)
+        f"{_unless_missing(f'get(fields, {index})')} AS {column}" for index, column in enumerate(CATALOGUE_COLUMNS)
     ))
     numeric = [field for field in CATALOGUE if field.dataType != StringType()]
     typed = texts.selectExpr("*", *(f"{_number(field)} AS parsed_{field.name}" for field in numeric))

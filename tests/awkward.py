@@ -11,7 +11,9 @@ OUTLETS = ["O0"] * 6 + [*(f"O{number}" for number in range(1, 9)), "B|C", "C", N
 CHOICES = {
     "item_weight": [1.25, 2.5, 2.5, 7.0625, 1.0005, 9.0, 14800.0, 0.0, -3.0, None, None, NAN, INF],
     "item_fat_content": ["Low Fat", "Regular", "Regular", "LF", "low fat", "reg", "LOW FAT", "", " ", None],
-    "item_visibility": [0.0018, 0.0019, 0.00005, 0.125, 0.125, 0.25, 0.5, 1.0, 3.5, -0.03125, 0.0, -0.0, None, NAN, -INF],
+    "item_visibility": [
+        0.0018, 0.0019, 0.00005, 0.125, 0.125, 0.25, 0.5, 1.0, 3.5, -0.03125, 0.0, -0.0, None, NAN, -INF,
+    ],
     "item_type": [*"ABCDEFGHIJKL", "Tea", "tea", "Téa", 'Tins, 9"', "it's \\ odd", "x" * 2000, " ", "NaN", None],
     "outlet_establishment_year": [1985, 1999, 1999, 2030, None],
     "outlet_size": ["Small", "Medium", "High", "N/A", "", "  ", "NaN", None],

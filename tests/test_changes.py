@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
-from shelfline.plans.changes import history, merge, queries, trend
+from shelfline.plans.changes import history, ledger, merge, queries, trend
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.plans.loading.ingest import RAW_TABLE
 from shelfline.plans.marts import queries as marts
@@ -33,7 +33,8 @@ def overlapping_batches(spark, tables):
     return [frame(spark, batch, "listing_changes") for batch in (changes[:120], changes[200:], changes[80:220])]
 
 
-def test_merging_in_batches_equals_merging_at_once(spark, store, tables, folder):
+def test_merging_in_batches_equals_merging_at_once(spark, store, tables, folder, monkeypatch):
+    monkeypatch.setattr(ledger, "PRUNE_EVERY", 3)
     for batch in overlapping_batches(spark, tables):
         merged = merge.merge_into_raw(batch, store, initial=frame(spark, tables["raw_sales"]))
     expected = run_sql(statement("merge_listing_changes"), folder)

@@ -19,9 +19,8 @@ def test_the_steps_from_files_to_a_queried_dashboard(tmp_path, capsys):
     assert run("load", "--input", write_files(tmp_path / "in", {"a.csv": DELIVERY}))[0] == 0
     assert run("clean")[0] == run("build", "--as-of-year", "2077")[0] == run("check")[0] == 0
     assert "Premium items hold the most potential, $1,500" in run("dashboard")[1]
-    assert "Tea:77" in run(
-        "sql", "SELECT item_category || ':' || outlet_age_years FROM top_ten_categories JOIN stg_sales USING (item_category)"
-    )[1]
+    joined = "SELECT item_category || ':' || outlet_age_years FROM top_ten_categories NATURAL JOIN stg_sales"
+    assert "Tea:77" in run("sql", joined)[1]
 
     kiosk = write_files(tmp_path / "kiosk", {"b.csv": [HEADER, csv_line(outlet="O2", outlet_type="Kiosk")]})
     assert "added" in run("load", "--mode", "outlets", "--input", kiosk)[1]

@@ -11,7 +11,9 @@ from tests.helpers import assert_same_rows, frame, listing, run_sql, tuples, wri
 
 SENTENCES = {
     "price tiers": "Premium items hold the most potential, $4,500, while Budget items make up 50% of the catalogue.",
-    "outlets": "The strongest group of outlets is Grocery Store in Tier 1 cities, with $4,515 of potential from 3 items.",
+    "outlets": (
+        "The strongest group of outlets is Grocery Store in Tier 1 cities, with $4,515 of potential from 3 items."
+    ),
     "shelf space": "Jam gets the most shelf space per listing and Tins the least.",
     "categories": "Jam leads with $4,500 of potential, and Jam yields the most per item.",
 }
@@ -74,5 +76,6 @@ def test_estimated_kpis_are_close_in_their_counts_and_exact_otherwise(spark, tmp
     odd_rows = awkward_tables(seed=7)["raw_sales"] if items else []
     folder = write_tables(tmp_path, raw_sales=[*odd_rows, *(listing(f"N{n}", f"O{n % 900}") for n in range(items))])
     (exact,) = run_sql(statement("executive_kpis"), folder).to_pylist()
-    counts = {name: pytest.approx(exact[name], rel=0.03) for name in ("total_skus", "total_outlets", "total_categories")}
-    assert queries.approx_executive_kpis(spark, folder).first().asDict() == exact | counts
+    counts = ("total_skus", "total_outlets", "total_categories")
+    expected = exact | {name: pytest.approx(exact[name], rel=0.03) for name in counts}
+    assert queries.approx_executive_kpis(spark, folder).first().asDict() == expected

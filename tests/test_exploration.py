@@ -11,7 +11,8 @@ from tests.helpers import NAN, assert_same_rows, by_key, frame, listing, run_sql
 
 
 def test_quartiles_are_interpolated_and_gaps_ignored(spark):
-    rows = table_of(spark, "`a.b c` double, empty int, label string", [(x, None, "x") for x in (1, 2, 4, 10, NAN, None)])
+    values = (1, 2, 4, 10, NAN, None)
+    rows = table_of(spark, "`a.b c` double, empty int, label string", [(value, None, "x") for value in values])
     assert tuples(profile.describe_numeric(rows)) == [
         ("a.b c", 4, 4.25, pytest.approx(4.0311288741), 1.0, 1.75, 3.0, 5.5, 10.0), ("empty", 0, *[None] * 7),
     ]

@@ -51,7 +51,8 @@ def test_a_derived_star_equals_the_stored_one(spark, store):
 
 
 def test_a_derived_star_scans_only_the_columns_that_it_is_asked_for(spark):
-    scanned = re.findall("ReadSchema: struct<(.*)>", plan_of(read_star(spark, data_dir("sf0.001")).facts_with("price_tier")))
+    facts = read_star(spark, data_dir("sf0.001")).facts_with("price_tier")
+    scanned = re.findall("ReadSchema: struct<(.*)>", plan_of(facts))
     assert sorted(re.findall(r"(\w+):", columns) for columns in scanned) == [
         ["item_identifier", "item_mrp"],
         ["item_identifier", "item_visibility", "item_type", "item_mrp", "outlet_identifier"],

@@ -26,7 +26,10 @@ def test_rebalanced_shelves_equal_those_found_by_bisection(either_session, tmp_p
     chance = random.Random(1)
     folder = write_tables(tmp_path, raw_sales=[
         *awkward_tables(seed=11)["raw_sales"],
-        *(listing(f"N{n}", "big", item_mrp=chance.uniform(1, 300), item_visibility=chance.random()) for n in range(400)),
+        *(
+            listing(f"N{number}", "big", item_mrp=chance.uniform(1, 300), item_visibility=chance.random())
+            for number in range(400)
+        ),
         listing("I1", "alone"),
         # Both end at a limit, so a whole range of factors fits.
         listing("I1", "capped", item_mrp=1.0, item_visibility=0.2),
