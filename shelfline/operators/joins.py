@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, when one key may hold most of the rows."""
+"""Joins that stay balanced when one key holds most of the rows."""
 
 import json
 from collections.abc import Sequence
@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.sql import named
+from shelfline.functions.sql import derive, named
+from shelfline.session import shuffle_tasks
 from shelfline.sources.scratch import materialize, materialize_and_measure
 
 # A lookup travels inside the plan only within these bounds, which come to at most 4 MB.
@@ -29,6 +30,20 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, blocks: str) -> DataFrame:
+    """An inner join whose output, not its input, is large for some keys, which adaptive execution cannot see.
+
+    A key's left rows are spread over blocks by a hash of `spread_by`, and its right rows go to every block.
+    `blocks` is an expression that both sides evaluate alike for a key. More blocks than tasks gain nothing.
+    """
+    tasks, block = shuffle_tasks(left.sparkSession), [*keys, "_block"]
+    count = f"int(least(ceil({blocks}), {tasks}))"
+    # Naming the number of tasks keeps Spark from merging the blocks again because their input is small.
+    spread = derive(left, _block=f"int(pmod(xxhash64({spread_by}), {count}))").repartition(tasks, *block)
+    repeated = derive(right, _block=f"explode(sequence(0, {count} - 1))")
+    return spread.join(repeated, block).drop("_block")
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Store a table of text and numbers, and mark it for broadcast if its measured size is within the limit."""
     texts = [f"coalesce(octet_length({column}), 0)" for column, kind in table.dtypes if kind == "string"]

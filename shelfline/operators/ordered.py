@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.sql import derive, named, partition_by
 from shelfline.operators.joins import attach
+from shelfline.session import shuffle_tasks
 from shelfline.sources.scratch import materialize, materialize_and_measure
 
 # A group of up to this many rows is never worth cutting.
@@ -38,7 +39,7 @@ class OrderedGroups:
         spark = rows.sparkSession
         by, order = tuple(by), tuple(order)
         stored, measured = materialize_and_measure(derive(rows, **{_SLICE: str(_UNCUT)}), row_count="count(*)")
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(spark)
         small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
         fair_share = max(small, measured["row_count"] // tasks)
         if measured["row_count"] <= fair_share:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.functions.numbers import ratio
 from shelfline.functions.sql import derive, literal, named
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, salted_join
 from shelfline.sources.scratch import materialize
 
 # The share of the longest safe suffix that is left out of the join. Below 1, a candidate needs many shared
@@ -59,14 +59,13 @@ def _candidates(members: DataFrame, threshold: float, sets_per_block: int) -> Da
     """The pairs that their shared prefix elements, plus a whole suffix, could lift to the threshold."""
     prefixes = materialize(_prefixes(members, threshold))
     rare = attach(members.where("frequency > 1"), prefixes, ["owner"]).where("frequency <= prefix_end")
-    blocks = f"int(ceil(frequency / {sets_per_block}))"
     profile = "struct(size, prefix_end, suffix)"
-    lefts = rare.select("element", *named(left="owner", a=profile, block=f"int(pmod(xxhash64(owner), {blocks}))"))
-    rights = rare.select("element", *named(right="owner", b=profile, block=f"explode(sequence(0, {blocks} - 1))"))
+    lefts = rare.select("element", "frequency", *named(left="owner", a=profile))
+    rights = rare.select("element", "frequency", *named(right="owner", b=profile))
 
     # A hair below the threshold, so that rounding never costs a pair. The final check is exact.
     bar = literal(threshold * (1 - 1e-9))
-    meetings = lefts.join(rights, ["element", "block"]).where(
+    meetings = salted_join(lefts, rights, ["element", "frequency"], "left", f"frequency / {sets_per_block}").where(
         f"left < right AND least(a.size, b.size) >= {bar} * greatest(a.size, b.size)"
     )
     pairs = meetings.groupBy("left", "right").agg(*named(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.catalogue import PRICE_TIERS
 from shelfline.functions.numbers import percent
-from shelfline.functions.sql import named
+from shelfline.functions.sql import literal, named, stacked
 from shelfline.plans.marts.star import Star
 
 LEADING_CATEGORIES = 10
@@ -18,6 +18,7 @@ _TOTAL = "coalesce(sum(total_potential), 0D)"
 
 
 def outlet_type_totals(outlet_profile: DataFrame) -> DataFrame:
+    """Potential per outlet format."""
     formats = outlet_profile.where("outlet_type IS NOT NULL").groupBy("outlet_type")
     return formats.agg(*named(total_potential=_TOTAL))
 
@@ -29,21 +30,16 @@ def tier_outlet_pivot(tier_by_outlet: DataFrame) -> DataFrame:
     return table.toDF("outlet_tier", *(tier.lower().replace("-", "_") for tier in PRICE_TIERS))
 
 
-def category_totals(revenue_by_category: DataFrame) -> DataFrame:
-    categories = revenue_by_category.where("item_category IS NOT NULL").groupBy("item_category")
-    return categories.agg(*named(total_potential=_TOTAL))
-
-
 def top_categories(revenue_by_category: DataFrame, count: int = LEADING_CATEGORIES) -> DataFrame:
     """The categories with the highest potential, numbered from 1; ties go to the least name."""
-    leaders = category_totals(revenue_by_category).orderBy(F.desc("total_potential"), "item_category").limit(count)
-    place = "row_number() OVER (ORDER BY total_potential DESC, item_category)"
-    return leaders.selectExpr(f"{place} AS place", "item_category", "total_potential")
+    in_order = "array_sort(collect_list(struct(-total_potential, item_category, total_potential)))"
+    numbered = _leaders(revenue_by_category, count).selectExpr(f"posexplode({in_order}) AS (position, leader)")
+    return numbered.selectExpr("position + 1 AS place", "leader.item_category", "leader.total_potential")
 
 
 def top_category_segments(revenue_by_category: DataFrame, count: int = LEADING_CATEGORIES) -> DataFrame:
     """The price-tier rows of the leading categories."""
-    return revenue_by_category.join(top_categories(revenue_by_category, count), "item_category", "left_semi")
+    return revenue_by_category.join(_leaders(revenue_by_category, count), "item_category", "left_semi")
 
 
 def items_per_tier(star: Star) -> DataFrame:
@@ -53,5 +49,16 @@ def items_per_tier(star: Star) -> DataFrame:
 
 
 def tier_sku_share(tiers: DataFrame) -> DataFrame:
-    """Each tier's percentage of the items, from at most three rows of price_tier and skus."""
-    return tiers.select("price_tier", "skus", *named(sku_pct=percent("skus", "sum(skus) OVER ()")))
+    """Each tier's percentage of the items, from one row of price_tier and skus per tier."""
+    skus = {f"skus_{n}": f"sum(skus) FILTER (WHERE price_tier = {literal(tier)})" for n, tier in enumerate(PRICE_TIERS)}
+    shares = tiers.agg(*named(all_skus="sum(skus)", **skus)).selectExpr(stacked([
+        {"price_tier": literal(tier), "skus": column, "sku_pct": percent(column, "all_skus")}
+        for tier, column in zip(PRICE_TIERS, skus)
+    ]))
+    return shares.where("skus IS NOT NULL")
+
+
+def _leaders(revenue_by_category: DataFrame, count: int) -> DataFrame:
+    categories = revenue_by_category.where("item_category IS NOT NULL").groupBy("item_category")
+    totals = categories.agg(*named(total_potential=_TOTAL))
+    return totals.orderBy(F.desc("total_potential"), "item_category").limit(count)

@@ -32,6 +32,8 @@ class ReconciliationError(Exception):
 
 @dataclass(frozen=True)
 class LoadTotals:
+    """The data lines of a delivery, and what became of them."""
+
     source_rows: int
     loaded_rows: int
     rejected_rows: int
@@ -48,14 +50,20 @@ def load_delivery(lines: DataFrame, store: Store) -> LoadTotals:
 
 
 def append_lines(lines: DataFrame, draft: Draft) -> LoadTotals:
-    """Add good lines to the raw table and the others to the quarantine, parsing each line once."""
+    """Add good lines to the raw table and the others to the quarantine, parsing each line once.
+
+    The data lines are counted on their way in, and must equal the rows read back from the two tables.
+    """
+    source = Observation()
     routed = derive(
-        parse_lines(lines),
+        parse_lines(lines.observe(source, *named(data_lines=f"count_if({IS_DATA_LINE})"))),
         target=f"IF({IS_ACCEPTED}, {literal(RAW_TABLE)}, {literal(REJECTED_TABLE)})",
         line_text=f"IF({IS_ACCEPTED}, NULL, line_text)",
     )
     written = draft.append_routed(routed, "target", {RAW_TABLE: RAW_COLUMNS, REJECTED_TABLE: REJECTED_COLUMNS})
-    totals = _reconcile(lines, written[RAW_TABLE], written[REJECTED_TABLE], draft)
+    totals = LoadTotals(source.get["data_lines"], **_log_files(written[RAW_TABLE], written[REJECTED_TABLE], draft))
+    if totals.loaded_rows + totals.rejected_rows != totals.source_rows:
+        raise ReconciliationError(f"The stored rows do not add up to the delivered lines: {totals}")
     log.info("Load %s: %d of %d lines", totals.status, totals.loaded_rows, totals.source_rows)
     return totals
 
@@ -83,27 +91,20 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
     ))
 
 
-def _reconcile(lines: DataFrame, loaded: DataFrame, rejected: DataFrame, draft: Draft) -> LoadTotals:
-    """Log each file's data lines beside the rows read back from both tables, and require them to add up."""
-    tallies = union_all([
-        lines.where(IS_DATA_LINE).selectExpr("file_name", "true AS in_source"),
-        loaded.selectExpr("file_name", "true AS loaded", "item_mrp"),
-        rejected.selectExpr("file_name", "true AS rejected"),
+def _log_files(loaded: DataFrame, rejected: DataFrame, draft: Draft) -> dict[str, int]:
+    """Add a row per file to the load log. Returns the loaded_rows and rejected_rows of all files together."""
+    stored = union_all([
+        loaded.selectExpr("file_name", "true AS is_loaded", "item_mrp"),
+        rejected.selectExpr("file_name", "false AS is_loaded"),
     ])
-    per_file = tallies.groupBy("file_name").agg(*named(
-        source_rows="count(in_source)",
-        loaded_rows="count(loaded)",
-        rejected_rows="count(rejected)",
+    per_file = stored.groupBy("file_name").agg(*named(
+        source_rows="count(*)",
+        loaded_rows="count_if(is_loaded)",
+        rejected_rows="count_if(NOT is_loaded)",
         mrp_total="sum(item_mrp)",
     ))
     overall = Observation()
     draft.append(LOAD_LOG_TABLE, derive(per_file, status=_STATUS).observe(overall, *named(
-        source_rows="coalesce(sum(source_rows), 0)",
-        loaded_rows="coalesce(sum(loaded_rows), 0)",
-        rejected_rows="coalesce(sum(rejected_rows), 0)",
-        unbalanced_files="count_if(loaded_rows + rejected_rows <> source_rows)",
+        loaded_rows="coalesce(sum(loaded_rows), 0)", rejected_rows="coalesce(sum(rejected_rows), 0)"
     )))
-    totals = overall.get
-    if unbalanced := totals.pop("unbalanced_files"):
-        raise ReconciliationError(f"{unbalanced} files have lines that were neither loaded nor rejected")
-    return LoadTotals(**totals)
+    return overall.get

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.functions.numbers import ratio
 from shelfline.functions.sql import derive, named
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, salted_join
 from shelfline.operators.similarity import similar_sets
 from shelfline.plans.marts.models import FACT_GRAIN, POTENTIAL
 from shelfline.plans.marts.star import Star
@@ -32,10 +32,8 @@ def assortment_gaps(star: Star, outlets_per_block: int = OUTLETS_PER_BLOCK) -> D
     ))
     common = materialize(per_item.where("2 * listing_outlets >= group_outlets AND listing_outlets < group_outlets"))
 
-    blocks = f"int(ceil(group_outlets / {outlets_per_block}))"
-    expected = derive(outlets, block=f"int(pmod(xxhash64(outlet_id), {blocks}))").join(
-        derive(common, block=f"explode(sequence(0, {blocks} - 1))"), [*group, "group_outlets", "block"]
-    )
+    blocks = f"group_outlets / {outlets_per_block}"
+    expected = salted_join(outlets, common, [*group, "group_outlets"], "outlet_id", blocks)
     listed = attach(star.pairs, common.select("item_id"), ["item_id"], "left_semi").distinct()
     return expected.join(listed, list(FACT_GRAIN), "left_anti").select(
         "outlet_id", "item_id", "group_outlets", "listing_outlets", "expected_potential"

@@ -94,7 +94,7 @@ def failing_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
             values = orphans(models[check.model], models[check.parent], check.column)
         else:
             values = value_counts(models[check.model], check.column).where("row_count > 1")
-        found.append(values.select(*named(**_failure(check)), "row_count"))
+        found.append(values.select(*named(**_failure(check, check.column)), "row_count"))
     return union_all([*found, *(_failing_in_rows(models[model], checks) for model, checks in row_checks.items())])
 
 
@@ -120,20 +120,19 @@ def failed_labels(checks: Sequence[RowCheck]) -> str:
 
 
 def _failing_in_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """Count the failing rows by how they fail, which leaves only a few patterns to unfold into checks."""
-    pattern = {}
+    """Group by the unaccepted values first. Nearly all rows have none, which leaves few groups to unfold."""
+    unaccepted, counts, failures = {}, {}, []
     for number, check in enumerate(checks):
-        pattern[f"failed_{number}"] = check.is_violated
+        value = "NULL"
         if isinstance(check, AcceptedValues):
-            pattern[f"value_{number}"] = f"IF({check.is_violated}, {check.column}, NULL)"
-    patterns = rows.where(fails_any(checks)).groupBy(*named(**pattern)).count()
-    unfolded = patterns.selectExpr("count", stacked([
-        {**_failure(check, f"value_{n}" if f"value_{n}" in pattern else "NULL"), "failed": f"failed_{n}"}
-        for n, check in enumerate(checks)
-    ]))
-    return unfolded.where("failed").groupBy(*CHECK_KEY, "failing_value").agg(*named(row_count="sum(count)"))
+            value = f"value_{number}"
+            unaccepted[value] = f"IF({check.is_violated}, {check.column}, NULL)"
+        counts[f"rows_{number}"] = f"count_if({check.is_violated})"
+        failures.append({**_failure(check, value), "row_count": f"rows_{number}"})
+    unfolded = rows.groupBy(*named(**unaccepted)).agg(*named(**counts)).selectExpr(stacked(failures))
+    return unfolded.where("row_count > 0").groupBy(*CHECK_KEY, "failing_value").agg(*named(row_count="sum(row_count)"))
 
 
-def _failure(check: Check, value: str | None = None) -> dict[str, str]:
+def _failure(check: Check, value: str) -> dict[str, str]:
     names = {column: literal(name) for column, name in check.key.items()}
-    return {**names, "failing_value": f"string({value or check.column})"}
+    return {**names, "failing_value": f"string({value})"}

@@ -28,6 +28,11 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, Future[T]]:
     """Run the jobs at the same time, in the caller's job group and context, and wait until all have ended."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

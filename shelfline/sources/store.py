@@ -40,7 +40,7 @@ class Snapshot:
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """The table's rows. One that was never written is an error, or empty if a schema is given."""
         if table in self:
-            return self._scan(self._paths(table), StructType.fromJson(self.tables[table]["schema"]))
+            return self._scan(self._paths(table), self._schema(table))
         if if_absent is None:
             raise LookupError(f"{self.store.path} has no table {table}")
         return small_table(self.store.spark, [], if_absent)
@@ -50,6 +50,9 @@ class Snapshot:
         for table in self.tables:
             self.read(table).createOrReplaceTempView(table)
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.tables[table]["schema"])
+
     def _paths(self, table: str) -> list[str]:
         return self.tables[table]["paths"] if table in self else []
 
@@ -125,7 +128,9 @@ class Draft(Snapshot):
         return self._add(table, rows.schema, kept, path)
 
     def _add(self, table: str, schema: StructType, kept: Sequence[str], path: str) -> DataFrame:
-        self.tables[table] = {"schema": schema.jsonValue(), "paths": [*kept, path]}
+        """Make the table its `kept` files and a new folder. A column that only some of them have is null elsewhere."""
+        only_in_kept = [field for field in self._schema(table) if field.name not in schema.names] if kept else []
+        self.tables[table] = {"schema": StructType([*schema, *only_in_kept]).jsonValue(), "paths": [*kept, path]}
         return self._scan([path], schema)
 
 

@@ -18,16 +18,16 @@ NO_AGE_LIMIT = "36500d"
 class Pace:
     """How a stream runs. Without `interval`, such as '1 minute', it stops once it has caught up.
 
-    After every `compact_every` batches it merges the small files that they have written.
+    A backlog is taken `files_per_batch` at a time, which bounds the work that a stop can undo. After every
+    `compact_every` batches the small files that they have written are merged.
     """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     compact_every: int = 50
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.option("maxFileAge", NO_AGE_LIMIT)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        return spark.readStream.options(maxFileAge=NO_AGE_LIMIT, maxFilesPerTrigger=self.files_per_batch)
 
 
 def read_changes(spark: SparkSession, path: str, pace: Pace) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.operators.clustering import refine_clusters
 from shelfline.operators.effects import crossed_effects
-from shelfline.operators.joins import INLINE_TEXT_BYTES, Lookup, attach, broadcast_if_small, without_known
+from shelfline.operators.joins import INLINE_TEXT_BYTES, Lookup, attach, broadcast_if_small, salted_join, without_known
 from shelfline.operators.ordered import OrderedGroups
 from shelfline.operators.ranks import exact_quantiles, quantiles_of, value_ranks
 from shelfline.operators.rows import latest_row, least_numbers, least_row, side_by_side, top_per_group
@@ -127,6 +127,14 @@ def test_attach_lets_spark_split_a_hot_key_even_against_an_aggregate(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_join_spreads_the_output_of_one_key_over_tasks(either_session):
+    left, right = (either_session.range(300).selectExpr("id div 300 AS key", f"id AS {side}") for side in "ab")
+    joined = salted_join(left, right, ["key"], "a", blocks="300 / 10")
+    assert tuples(joined) == tuples(left.join(right, "key"))
+    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(rows for _, rows in tuples(per_task)) < 300 * 300 / 2
+
+
 def test_a_table_is_broadcast_only_within_its_measured_limit(strained):
     rows, table = strained.range(9), strained.range(5).selectExpr("id", "repeat('x', 1000) AS text")
     assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_small(table, limit=6000), "id"))

@@ -102,6 +102,13 @@ def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, tmp_path):
     assert set(tuples(store.read("t"))) == {(4, "new"), *((id, None) for id in range(40) if id not in (3, 4, 5))}
 
 
+def test_an_append_keeps_the_columns_that_it_lacks(spark, store):
+    with store.update() as draft:
+        draft.append("t", spark.range(1).selectExpr("id", "'first' AS note"))
+        draft.append("t", spark.range(1, 2))
+    assert tuples(store.read("t")) == [(0, "first"), (1, None)]
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
     with store.update() as draft:
         for start in (0, 10, 20):
