@@ -37,6 +37,7 @@ def ratio(part: str, total: str) -> str:
 
 
 def percent(part: str, total: str) -> str:
+    """An unrounded percentage; null if the total is zero."""
     return ratio(f"100D * ({part})", total)
 
 

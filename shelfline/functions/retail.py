@@ -15,14 +15,17 @@ def fat_label(label: str) -> str:
 
 
 def price(mrp: str) -> str:
+    """A list price rounded to cents."""
     return fixed_point(mrp, 2)
 
 
 def weight_kg(weight: str) -> str:
+    """A weight rounded to grams."""
     return fixed_point(weight, 3)
 
 
 def shelf_fraction(visibility: str) -> str:
+    """A share of shelf space rounded to four decimals."""
     return fixed_point(visibility, 4)
 
 
@@ -53,6 +56,7 @@ def surrogate_key(*identifiers: str) -> str:
 
 
 def seconds_between(earlier: str, later: str) -> str:
+    """The time between two timestamps, unaffected by changes of the clock."""
     return f"(unix_micros({later}) - unix_micros({earlier})) / 1e6D"
 
 

@@ -22,6 +22,7 @@ def literal(value: str | int | float) -> str:
 
 
 def literals(values: Iterable[str | int | float]) -> str:
+    """Comma-separated constants, for an IN list or an array."""
     return ", ".join(literal(value) for value in values)
 
 

@@ -46,4 +46,5 @@ def distinct_sketch(value: str, bits: int = SKETCH_BITS) -> str:
 
 
 def distinct_estimate(value: str) -> str:
+    """The number of distinct non-null values, from a sketch."""
     return f"coalesce(theta_sketch_estimate({distinct_sketch(value)}), 0)"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shelfline.functions.numbers import ratio
 from shelfline.functions.sql import derive, literal, named
 from shelfline.operators.joins import attach, salted_join
+from shelfline.operators.rows import union_all
 from shelfline.sources.scratch import materialize
 
 # The share of the longest safe suffix that is left out of the join. Below 1, a candidate needs many shared
@@ -31,10 +32,14 @@ def similar_sets(
     members = materialize(attach(distinct, frequencies, ["element"]))
     candidates = materialize(_candidates(members, threshold, sets_per_block))
 
-    of_left = members.selectExpr("owner AS left", "element").join(candidates, "left")
-    of_both = of_left.join(members.selectExpr("owner AS right", "element"), ["right", "element"], "left_semi")
-    overlaps = of_both.groupBy("left", "right", "both_sizes").agg(*named(shared="count(*)"))
-    scored = overlaps.select("left", "right", "shared", *named(similarity=ratio("shared", "both_sizes - shared")))
+    # The shared elements up to `counted_to` are known already, so only the commoner ones are looked up.
+    shareable = members.where("frequency > 1")
+    of_left = shareable.withColumnRenamed("owner", "left").join(candidates, "left").where("frequency > counted_to")
+    of_both = of_left.join(shareable.selectExpr("owner AS right", "element"), ["right", "element"], "left_semi")
+    overlaps = union_all([candidates, of_both.selectExpr("left", "right", "1L AS shared")]).groupBy("left", "right")
+    scored = overlaps.agg(*named(
+        shared="sum(shared)", similarity=ratio("sum(shared)", "max(both_sizes) - sum(shared)")
+    ))
     return scored.where(f"similarity >= {literal(float(threshold))}")
 
 
@@ -69,6 +74,8 @@ def _candidates(members: DataFrame, threshold: float, sets_per_block: int) -> Da
         f"left < right AND least(a.size, b.size) >= {bar} * greatest(a.size, b.size)"
     )
     pairs = meetings.groupBy("left", "right").agg(*named(
+        shared="count(*)",
+        counted_to="max(least(a.prefix_end, b.prefix_end))",
         both_sizes="max(a.size + b.size)",
         at_most="count(*) + max(IF(a.prefix_end <= b.prefix_end, a.suffix, b.suffix))",
     ))

@@ -17,6 +17,7 @@ PRUNE_EVERY = 100
 
 
 def latest_per_listing(changes: DataFrame) -> DataFrame:
+    """Each listing's change that took effect last; within one instant, that with the highest id."""
     return latest_row(changes, LISTING, CHANGE_ORDER)
 
 

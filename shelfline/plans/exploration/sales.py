@@ -26,6 +26,7 @@ def sales_histograms(history: DataFrame) -> DataFrame:
 
 
 def sales_moments(history: DataFrame) -> DataFrame:
+    """One row: the number, mean, exact median and skewness of the sales figures."""
     return profile.moments(history, _SALES).selectExpr(
         "value_count", "mean AS sales_mean", "median AS sales_median", "skewness AS sales_skewness"
     )

@@ -74,6 +74,7 @@ def listings(staged: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> Data
 
 
 def with_potential(rows: DataFrame) -> DataFrame:
+    """Staged rows with their revenue potential."""
     return derive(rows, **{POTENTIAL: retail.potential("item_mrp", "item_shelf_fraction")})
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfline.functions.numbers import ratio
-from shelfline.functions.sql import derive, named
+from shelfline.functions.sql import named
 from shelfline.operators.joins import attach, salted_join
 from shelfline.operators.similarity import similar_sets
 from shelfline.plans.marts.models import FACT_GRAIN, POTENTIAL
@@ -13,6 +13,8 @@ from shelfline.sources.scratch import materialize
 SIMILAR_FROM = 0.5
 OUTLETS_PER_BLOCK = 256
 
+_PEER_GROUP = ("outlet_type", "outlet_tier", "group_outlets")
+
 
 def assortment_gaps(star: Star, outlets_per_block: int = OUTLETS_PER_BLOCK) -> DataFrame:
     """Items that an outlet lacks although at least half the outlets of its format and city tier list them.
@@ -20,22 +22,18 @@ def assortment_gaps(star: Star, outlets_per_block: int = OUTLETS_PER_BLOCK) -> D
     Outlets are paired only with such common items, which gives at most two pairs per fact. The groups are
     few and large, so each is split into blocks of outlets for that join.
     """
-    group = ["outlet_type", "outlet_tier"]
-    active = star.outlets(*group).dropna().join(
-        star.pairs.select("outlet_id").distinct(), "outlet_id", "left_semi"
-    )
-    sizes = active.groupBy(*group).agg(*named(group_outlets="count(*)"))
-    outlets = materialize(attach(active, sizes, group))
+    outlets = materialize(_comparable_outlets(star))
+    # Counting repeated rows too can only overstate an item's outlets, and cheaply rules out nearly all items.
+    mentions = attach(star.pairs, outlets, ["outlet_id"]).groupBy(*_PEER_GROUP, "item_id").count()
+    candidates = materialize(mentions.where("2 * count >= group_outlets").select("item_id"))
+    facts = materialize(attach(star.facts, candidates, ["item_id"], "left_semi").select(*FACT_GRAIN, POTENTIAL))
 
-    per_item = attach(star.facts, outlets, ["outlet_id"]).groupBy(*group, "group_outlets", "item_id").agg(*named(
+    per_item = attach(facts, outlets, ["outlet_id"]).groupBy(*_PEER_GROUP, "item_id").agg(*named(
         listing_outlets="count(*)", expected_potential=ratio(f"sum({POTENTIAL})", f"count({POTENTIAL})")
     ))
-    common = materialize(per_item.where("2 * listing_outlets >= group_outlets AND listing_outlets < group_outlets"))
-
-    blocks = f"group_outlets / {outlets_per_block}"
-    expected = salted_join(outlets, common, [*group, "group_outlets"], "outlet_id", blocks)
-    listed = attach(star.pairs, common.select("item_id"), ["item_id"], "left_semi").distinct()
-    return expected.join(listed, list(FACT_GRAIN), "left_anti").select(
+    common = per_item.where("2 * listing_outlets >= group_outlets AND listing_outlets < group_outlets")
+    expected = salted_join(outlets, common, _PEER_GROUP, "outlet_id", f"group_outlets / {outlets_per_block}")
+    return expected.join(facts, list(FACT_GRAIN), "left_anti").select(
         "outlet_id", "item_id", "group_outlets", "listing_outlets", "expected_potential"
     )
 
@@ -44,3 +42,11 @@ def similar_outlets(raw: DataFrame, threshold: float = SIMILAR_FROM) -> DataFram
     """All pairs of outlets whose shared items make up at least `threshold` of the items in either."""
     pairs = similar_sets(raw, "outlet_identifier", "item_identifier", threshold)
     return pairs.toDF("outlet_a", "outlet_b", "shared_items", "similarity")
+
+
+def _comparable_outlets(star: Star) -> DataFrame:
+    """The outlets with a fact that share a known format and city tier with another, and their group's size."""
+    group = ["outlet_type", "outlet_tier"]
+    active = star.outlets(*group).dropna().join(star.pairs.select("outlet_id").distinct(), "outlet_id", "left_semi")
+    sizes = active.groupBy(*group).agg(*named(group_outlets="count(*)"))
+    return attach(active, sizes.where("group_outlets > 1"), group)

@@ -97,6 +97,7 @@ def csv_fields(line: str) -> str:
 
 
 def unquoted(field: str) -> str:
+    """A CSV field without its enclosing quotes, and with doubled quotes made single."""
     return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 

@@ -24,6 +24,7 @@ class SchemaError(ValueError):
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

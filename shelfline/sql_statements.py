@@ -14,6 +14,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def sql_files(folders: Iterable[Path] = SQL_FOLDERS) -> dict[str, Path]:
+    """The statements' files by name."""
     return {file.stem: file for folder in folders for file in folder.glob("*.sql")}
 
 

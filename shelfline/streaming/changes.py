@@ -25,6 +25,7 @@ from shelfline.plans.changes import history
 from shelfline.plans.changes.ledger import CHANGE_ORDER, append_newer, append_unseen
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.session import in_parallel
+from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Draft, Store
 from shelfline.streaming.runner import Pace, start_updates
 
@@ -151,6 +152,9 @@ def _update_crossings(changes: DataFrame, draft: Draft) -> None:
         "events": partial(append_unseen, draft, _EVENTS_TABLE, history.price_events(changes.where(f"NOT {too_late}"))),
         "late": partial(append_unseen, draft, LATE_CHANGES_TABLE, changes.where(too_late)),
     })["events"]
-    touched = new_events.select(*LISTING).distinct()
-    events = attach(draft.read(_EVENTS_TABLE), touched, LISTING, "left_semi") if has_history else new_events
+    if not has_history:
+        draft.replace(CROSSINGS_TABLE, history.tier_crossings(new_events))
+        return
+    touched = materialize(new_events.select(*LISTING).distinct())
+    events = attach(draft.read(_EVENTS_TABLE), touched, LISTING, "left_semi")
     draft.replace_matching(CROSSINGS_TABLE, touched, history.tier_crossings(events))

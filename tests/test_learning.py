@@ -1,5 +1,4 @@
 import math
-import random
 from collections import Counter, defaultdict
 from hashlib import md5
 from statistics import mean, median
