@@ -22,6 +22,7 @@ from shelfline.registry import QUERIES
 from shelfline.session import start_session
 from shelfline.sources.delivery import read_delivery
 from shelfline.sources.store import open_store
+from shelfline.sources.tables import small_table
 from shelfline.streaming.deliveries import start_file_ingest
 from shelfline.streaming.runner import Pace
 
@@ -96,6 +97,12 @@ def sql(spark: SparkSession, given: Namespace) -> Outcome:
     return spark.sql(given.statement), True
 
 
+def unused(spark: SparkSession, given: Namespace) -> Outcome:
+    """List the folders of a store that only old versions or stopped jobs have used."""
+    folders = open_store(spark, given.warehouse, given.store).unused_folders(given.keep)
+    return small_table(spark, ({"folder": folder} for folder in folders), "folder string"), True
+
+
 def query(spark: SparkSession, given: Namespace) -> Outcome:
     """Run a named query over the Parquet tables in a data folder."""
     options = {name: value for name, value in vars(given).items() if name in ("warehouse", "as_of_year")}
@@ -111,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if given.output:
         rows.write.save(given.output, format=given.format, header=True)
     else:
-        rows.show(given.show, truncate=120)
+        rows.show(given.show, truncate=False)
     return 0 if in_order else 1
 
 
@@ -143,6 +150,9 @@ def _parser() -> ArgumentParser:
     add(check)
     add(dashboard)
     add(sql).add_argument("statement")
+    housekeeping = add(unused)
+    housekeeping.add_argument("store", help="such as raw, clean or marts")
+    housekeeping.add_argument("--keep", type=int, default=2, help="how many versions must stay readable")
 
     names = commands.add_parser("query", help=query.__doc__).add_subparsers(required=True, dest="name", metavar="NAME")
     for name, function in QUERIES.items():

@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these. They let Spark split hot join keys, and hash a join side of measured size.
+# No result depends on any of these.
 SETTINGS = {
+    # Split hot join keys, and hash a join side of measured size instead of sorting both.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spend less on planning and compiling each step. The jobs add no jars that would need isolating.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -21,6 +21,12 @@ class Folder:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._root)
 
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, in order."""
+        matches = self._fs.globStatus(self._path_of(self._root, pattern)) or []
+        prefix = f"{self.uri_path.rstrip('/')}/"
+        return [match.getPath().toUri().getPath().removeprefix(prefix) for match in matches]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         matches = self._fs.globStatus(self._path_of(self._root, pattern))

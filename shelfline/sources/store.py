@@ -172,6 +172,23 @@ class Store:
         with self.update() as draft:
             return draft.replace(table, rows)
 
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The written folders that none of the last `keep` versions reads, for the operator to remove.
+
+        The folders of a job that is still writing are among them, so ask only while the store is idle.
+        """
+        if keep < 1:
+            raise ValueError("The latest version must be kept")
+        latest = self.snapshot().version
+        used = {
+            "/".join(path.split("/")[:2])
+            for version in range(max(latest - keep, 0) + 1, latest + 1)
+            for table in self.snapshot(version).tables.values()
+            for path in table["paths"]
+        }
+        written = Folder(self.spark, self.path).find("[^_]*/[^_.]*")
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+
 
 def open_store(spark: SparkSession, warehouse: str | None, name: str) -> Store:
     """The store `name` of a warehouse folder. Without one, a store that lasts until the application ends."""

@@ -109,6 +109,19 @@ def test_an_append_keeps_the_columns_that_it_lacks(spark, store):
     assert tuples(store.read("t")) == [(0, "first"), (1, None)]
 
 
+def test_only_folders_that_no_kept_version_reads_are_unused(spark, store, stopped):
+    assert store.unused_folders() == []
+    replaced = first_file(store.publish("t", spark.range(4))).parent
+    with store.update(from_scratch=True) as draft:
+        draft.append_routed(spark.range(0, 4, numPartitions=2).selectExpr("id", "'t' AS to"), "to", {"t": ["id"]})
+    with store.update() as draft:
+        draft.replace_matching("t", spark.range(1), spark.range(9, 10))
+    with stopped(), store.update() as draft:
+        abandoned = first_file(draft.replace("t", spark.range(1))).parent
+    assert set(store.unused_folders()) == {str(replaced), str(abandoned)}
+    assert store.unused_folders(keep=3) == [str(abandoned)]
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
     with store.update() as draft:
         for start in (0, 10, 20):
