@@ -46,12 +46,15 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_b
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Store a table of text and numbers, and mark it for broadcast if its measured size is within the limit."""
-    texts = [f"coalesce(octet_length({column}), 0)" for column, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{16 * len(table.columns)}L", *texts])
-    stored, measured = materialize_and_measure(table, size=f"coalesce(sum({row_bytes}), 0)")
+    stored, measured = materialize_and_measure(table, size=_size_in_bytes(table))
     return F.broadcast(stored) if measured["size"] <= limit else stored
 
 
+def broadcast_stored_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """The same for a table that is stored already, and so is cheap to read for measuring."""
+    return F.broadcast(stored) if stored.selectExpr(_size_in_bytes(stored)).first()[0] <= limit else stored
+
+
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is absent from `known`, a table that may be far larger than they are.
 
@@ -91,3 +94,10 @@ class Lookup:
         if isinstance(self.entries, DataFrame):
             return attach(rows, self.entries, [self.key], "left")
         return rows.withColumn(self.value, F.try_element_at(self.entries, self.key))
+
+
+def _size_in_bytes(table: DataFrame) -> str:
+    """An aggregate: about how much memory the table's rows take."""
+    texts = [f"coalesce(octet_length({column}), 0)" for column, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{16 * len(table.columns)}L", *texts])
+    return f"coalesce(sum({row_bytes}), 0)"

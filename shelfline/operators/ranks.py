@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shelfline.functions.numbers import magnitude_step
-from shelfline.functions.sql import derive, literal, named
-from shelfline.operators.joins import attach
+from shelfline.functions.sql import derive, literal, named, partition_by
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.ordered import OrderedGroups
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -44,14 +44,20 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, shares: Mapp
     rows in narrow buckets, and a second ranks only the values of the buckets in which a quantile falls.
     """
     bucketed = rows.select(*by, value, *named(bucket=magnitude_step(value, BUCKETS_PER_DOUBLING)))
-    buckets = value_ranks(bucketed, by, "bucket")
+    # The range of a double has about half a million buckets, which bounds this window. Nulls are counted apart.
+    group = partition_by([*by, "bucket IS NULL"])
+    buckets = derive(
+        bucketed.groupBy(*by, "bucket").agg(*named(copies="count(*)")),
+        running_copies=f"sum(copies) OVER ({group} ORDER BY bucket)",
+        total_copies=f"sum(copies) OVER ({group})",
+    )
     holds_quantile = " OR ".join(
         f"running_copies > floor({position}) AND running_copies - copies <= ceil({position})"
         for position in map(_position, shares.values())
     )
-    wanted = buckets.where(holds_quantile).selectExpr(
+    wanted = broadcast_if_small(buckets.where(holds_quantile).selectExpr(
         *by, "bucket", "running_copies - copies AS rows_below", "total_copies AS group_rows"
-    )
+    ))
     in_bucket = value_ranks(attach(bucketed, wanted, [*by, "bucket"]), [*by, "rows_below", "group_rows"], value)
     in_group = derive(in_bucket, running_copies="rows_below + running_copies", total_copies="group_rows")
     return quantiles_of(in_group, by, value, shares)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalogue import CATALOGUE_COLUMNS, HAS_IDENTIFIERS, IS_DELETE, LISTING
 from shelfline.functions.sql import derive
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small
 from shelfline.plans.changes.ledger import append_newer, append_unseen
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.plans.loading.ingest import RAW_TABLE
@@ -29,7 +29,7 @@ def merge_into_raw(changes: DataFrame, store: Store, initial: DataFrame | None =
     with store.update() as draft:
         applied = _record(draft, derive(changes, usable=HAS_IDENTIFIERS))
         upserts = applied.where(f"NOT {IS_DELETE}").select(*CATALOGUE_COLUMNS, "change_id")
-        draft.replace_matching(RAW_TABLE, applied.select(*LISTING), upserts, initial)
+        draft.replace_matching(RAW_TABLE, broadcast_stored_if_small(applied.select(*LISTING)), upserts, initial)
     return draft.read(RAW_TABLE)
 
 
@@ -41,21 +41,27 @@ def merge_into_facts(changes: DataFrame, cleaner: Cleaner, store: Store) -> Data
     """
     with store.update() as draft:
         products, outlets = draft.read("dim_product"), draft.read("dim_outlet")
-        matched = attach(
-            changes, products.selectExpr("item_id AS item_identifier", "product_key"), ["item_identifier"], "left"
-        )
-        matched = attach(
-            matched, outlets.selectExpr("outlet_id AS outlet_identifier", "outlet_key"), ["outlet_identifier"], "left"
-        )
-        usable = derive(matched, usable="product_key IS NOT NULL AND outlet_key IS NOT NULL")
-        applied = _record(draft, usable.drop("product_key", "outlet_key"))
+        unknown = broadcast_if_small(_unknown_listings(changes, products, outlets))
+        marked = attach(changes, unknown, LISTING, "left").fillna({"usable": True})
+        applied = _record(draft, marked)
 
         staged = models.stg_sales(cleaner.clean(applied.where(f"NOT {IS_DELETE}")), keep=["change_id"])
         facts = models.with_dimension_keys(models.with_potential(staged), products, outlets, keep=["change_id"])
-        draft.replace_matching("fact_sales", applied.select(*LISTING).toDF(*models.FACT_GRAIN), described(facts))
+        changed = broadcast_stored_if_small(applied.select(*LISTING).toDF(*models.FACT_GRAIN))
+        draft.replace_matching("fact_sales", changed, described(facts))
     return draft.read("fact_sales")
 
 
+def _unknown_listings(changes: DataFrame, products: DataFrame, outlets: DataFrame) -> DataFrame:
+    """The changed listings whose item or outlet has no key in its dimension, marked as not `usable`."""
+    listings = changes.select(*LISTING).distinct().toDF(*models.FACT_GRAIN)
+    listings = attach(listings, products.select("item_id", "product_key"), ["item_id"], "left")
+    listings = attach(listings, outlets.select("outlet_id", "outlet_key"), ["outlet_id"], "left")
+    return listings.where("product_key IS NULL OR outlet_key IS NULL").selectExpr(
+        "item_id AS item_identifier", "outlet_id AS outlet_identifier", "false AS usable"
+    )
+
+
 def _record(draft: Draft, changes: DataFrame) -> DataFrame:
     """Quarantine the changes that are not `usable`. Of the others, record and return those that take effect."""
     return in_parallel(draft.store.spark, {

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalogue import CITY_TIERS, HAS_IDENTIFIERS, LISTING, OUTLET_TYPES, SALES
 from shelfline.functions.missing import finite, positive
+from shelfline.functions.numbers import ratio
 from shelfline.functions.retail import surrogate_key
 from shelfline.functions.sql import derive, literal, literals, named
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, broadcast_stored_if_small
 from shelfline.sources.scratch import materialize_and_measure
 from shelfline.sources.store import Draft, Snapshot, Store
 
@@ -93,8 +94,10 @@ class SalesModel:
 def holdout_error(predictions: DataFrame, history: DataFrame) -> DataFrame:
     """One row: the held-out sales figures that have a prediction, and the mean absolute error on them."""
     actual = history.select(*LISTING, *named(sales=finite(SALES))).dropna().where(IS_HELD_OUT)
-    return attach(actual, predictions.where("held_out"), LISTING).agg(*named(
-        test_rows="count(*)", mean_absolute_error="avg(abs(predicted_sales - sales))"
+    figures = actual.groupBy(*LISTING, "sales").count()
+    return attach(figures, predictions.where("held_out"), LISTING).agg(*named(
+        test_rows="coalesce(sum(count), 0)",
+        mean_absolute_error=ratio("sum(count * abs(predicted_sales - sales))", "sum(count)"),
     ))
 
 
@@ -119,9 +122,10 @@ def _fit_effects(residuals: DataFrame, draft: Draft) -> None:
     outlets = draft.replace("outlet_effects", residuals.groupBy("outlet_identifier").agg(*named(
         outlet_effect=f"sum(residual) / (count(*) + {OUTLET_SHRINKAGE})"
     )))
-    draft.replace("item_effects", attach(residuals, outlets, ["outlet_identifier"]).groupBy("item_identifier").agg(
-        *named(item_effect=f"sum(residual - outlet_effect) / (count(*) + {ITEM_SHRINKAGE})")
-    ))
+    by_item = attach(residuals, broadcast_stored_if_small(outlets), ["outlet_identifier"]).groupBy("item_identifier")
+    draft.replace("item_effects", by_item.agg(*named(
+        item_effect=f"sum(residual - outlet_effect) / (count(*) + {ITEM_SHRINKAGE})"
+    )))
 
 
 def _linear(intercept: float | None, weights: dict[str, float], means: dict[str, float]) -> str:

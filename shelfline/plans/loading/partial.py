@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from shelfline.catalogue import HAS_IDENTIFIERS, LISTING
 from shelfline.functions.missing import finite
 from shelfline.functions.sql import derive, named
+from shelfline.operators.joins import broadcast_if_small, broadcast_stored_if_small
 from shelfline.operators.rows import union_all
 from shelfline.plans.loading.ingest import RAW_COLUMNS, RAW_TABLE, REJECTED_COLUMNS, REJECTED_TABLE
 from shelfline.session import in_parallel
@@ -17,7 +18,7 @@ def diff_delivery(raw: DataFrame, lines: DataFrame) -> DataFrame:
     """The listings that a delivery adds, removes or changes in the outlets that it covers."""
     delivered = parse_lines(lines).where(f"{IS_ACCEPTED} AND {HAS_IDENTIFIERS}")
     new = materialize(delivered.select(*LISTING, "item_mrp", "item_visibility"))
-    covered = materialize(new.select("outlet_identifier").distinct())
+    covered = broadcast_if_small(new.select("outlet_identifier").distinct())
     old = raw.where(HAS_IDENTIFIERS).join(covered, "outlet_identifier", "left_semi")
 
     # One aggregation over both sides takes the place of two and a full outer join.
@@ -52,7 +53,7 @@ def replace_outlets(lines: DataFrame, store: Store, initial: DataFrame | None =
     with store.update() as draft:
         before = draft.read(RAW_TABLE) if RAW_TABLE in draft or initial is None else initial
         in_parallel(store.spark, {
-            "rows": lambda: draft.replace_matching(RAW_TABLE, covered, new, initial),
+            "rows": lambda: draft.replace_matching(RAW_TABLE, broadcast_stored_if_small(covered), new, initial),
             "rejects": lambda: draft.replace(REJECTED_TABLE, rejected),
         })
     return _outlet_report(before, draft.read(RAW_TABLE), covered)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.catalogue import AS_OF_YEAR
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, WEIGHT, clean
 from shelfline.plans.marts import build, models
 from shelfline.plans.marts.descriptions import described
 from shelfline.plans.marts.star import DerivedStar
 from shelfline.session import in_parallel
-from shelfline.sources.scratch import materialize
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def fact_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     inputs = in_parallel(spark, {
         "staged": lambda: models.stg_sales(clean(raw, (WEIGHT, VISIBILITY))),
         "products": lambda: star.products("product_key", "price_tier"),
-        "outlets": lambda: materialize(star.outlets("outlet_key", "outlet_type_rank")),
+        "outlets": lambda: broadcast_if_small(star.outlets("outlet_key", "outlet_type_rank")),
     })
     return build.replace_facts(models.fact_sales(**inputs), open_store(spark, warehouse, "marts"))
 

@@ -5,11 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, clean
 from shelfline.plans.marts import models
 from shelfline.session import in_parallel
-from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Snapshot
 from shelfline.sources.tables import read_table
 
@@ -106,12 +105,12 @@ class DerivedStar(Star):
         return models.dim_outlet(staged).select("outlet_id", *attributes)
 
     def facts_with(self, *attributes: str) -> DataFrame:
-        """The outlets are stored first. Spark then knows their size, and spares the facts a shuffle if it allows."""
+        """The outlets are computed and measured first, which spares the facts a shuffle if they are small."""
         of_outlet = [attribute for attribute in attributes if attribute not in PRODUCT_ATTRIBUTES]
         if not of_outlet:
             return super().facts_with(*attributes)
         ready = in_parallel(self.spark, {
-            "facts": lambda: self.facts, "outlets": lambda: materialize(self.outlets(*of_outlet))
+            "facts": lambda: self.facts, "outlets": lambda: broadcast_if_small(self.outlets(*of_outlet))
         })
         return self.label(attach(ready["facts"], ready["outlets"], ["outlet_id"]), *attributes)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.functions.numbers import ratio
 from shelfline.functions.sql import named
-from shelfline.operators.joins import attach, salted_join
+from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small, salted_join
 from shelfline.operators.similarity import similar_sets
 from shelfline.plans.marts.models import FACT_GRAIN, POTENTIAL
 from shelfline.plans.marts.star import Star
@@ -23,12 +23,13 @@ def assortment_gaps(star: Star, outlets_per_block: int = OUTLETS_PER_BLOCK) -> D
     few and large, so each is split into blocks of outlets for that join.
     """
     outlets = materialize(_comparable_outlets(star))
+    groups = broadcast_stored_if_small(outlets)
     # Counting repeated rows too can only overstate an item's outlets, and cheaply rules out nearly all items.
-    mentions = attach(star.pairs, outlets, ["outlet_id"]).groupBy(*_PEER_GROUP, "item_id").count()
-    candidates = materialize(mentions.where("2 * count >= group_outlets").select("item_id"))
+    mentions = attach(star.pairs, groups, ["outlet_id"]).groupBy(*_PEER_GROUP, "item_id").count()
+    candidates = broadcast_if_small(mentions.where("2 * count >= group_outlets").select("item_id"))
     facts = materialize(attach(star.facts, candidates, ["item_id"], "left_semi").select(*FACT_GRAIN, POTENTIAL))
 
-    per_item = attach(facts, outlets, ["outlet_id"]).groupBy(*_PEER_GROUP, "item_id").agg(*named(
+    per_item = attach(facts, groups, ["outlet_id"]).groupBy(*_PEER_GROUP, "item_id").agg(*named(
         listing_outlets="count(*)", expected_potential=ratio(f"sum({POTENTIAL})", f"count({POTENTIAL})")
     ))
     common = per_item.where("2 * listing_outlets >= group_outlets AND listing_outlets < group_outlets")

@@ -66,7 +66,10 @@ def scatter_sample(star: Star, per_stratum: int = SAMPLE_PER_STRATUM) -> DataFra
     facts = star.facts_with(*stratum).where(_HAS_PRICE_AND_SHELF)
     keyed = derive(facts, fact_key=surrogate_key("item_id", "outlet_id"))
     sample = top_per_group(keyed, stratum, ["fact_key", "item_id"], per_stratum)
-    weights = facts.groupBy(*stratum).agg(*named(sample_weight=ratio("count(*)", f"least(count(*), {per_stratum})")))
+    per_item = star.facts.where(_HAS_PRICE_AND_SHELF).groupBy("item_id").count()
+    weights = star.label(per_item, *stratum).groupBy(*stratum).agg(*named(
+        sample_weight=ratio("sum(count)", f"least(sum(count), {per_stratum})")
+    ))
     return attach(sample, weights, stratum).select(
         "item_id", "outlet_id", *stratum, "item_mrp", "item_shelf_fraction", "sample_weight"
     )

@@ -19,13 +19,12 @@ from shelfline.catalogue import (
 from shelfline.functions import retail
 from shelfline.functions.missing import filled_text, finite
 from shelfline.functions.sql import literals, named
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.rows import union_all
 from shelfline.plans.changes import history
 from shelfline.plans.changes.ledger import CHANGE_ORDER, append_newer, append_unseen
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.session import in_parallel
-from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Draft, Store
 from shelfline.streaming.runner import Pace, start_updates
 
@@ -155,6 +154,6 @@ def _update_crossings(changes: DataFrame, draft: Draft) -> None:
     if not has_history:
         draft.replace(CROSSINGS_TABLE, history.tier_crossings(new_events))
         return
-    touched = materialize(new_events.select(*LISTING).distinct())
+    touched = broadcast_if_small(new_events.select(*LISTING).distinct())
     events = attach(draft.read(_EVENTS_TABLE), touched, LISTING, "left_semi")
     draft.replace_matching(CROSSINGS_TABLE, touched, history.tier_crossings(events))
