@@ -20,7 +20,7 @@ def potential_by_day(raw: DataFrame, changes: DataFrame) -> DataFrame:
     and not once per day. Changes are cleaned with its statistics and may add items and outlets.
     """
     cleaner = Cleaner.learn(raw, (VISIBILITY,))
-    facts = models.listings(models.stg_sales(cleaner.clean(raw)), ("item_mrp", "item_shelf_fraction"))
+    facts = models.listings(models.stg_sales(cleaner.clean(raw)), models.POTENTIAL_FACTORS)
     standing = facts.select(*FACT_GRAIN, *named(standing=_state(is_live="true")))
     closing = _closing_states(cleaner.clean(changes.where(HAS_IDENTIFIERS)))
 

@@ -22,6 +22,8 @@ POTENTIAL = "weighted_revenue_potential"
 PRODUCT_ORDER = ("item_mrp", "item_category", "fat_content", "item_weight_kg")
 OUTLET_ORDER = ("outlet_type", "outlet_tier", "outlet_size", "outlet_year_opened", "outlet_age_years")
 FACT_MEASURES = ("item_mrp", "item_shelf_fraction", "item_weight_kg")
+# The leading measures, which are all that potential depends on.
+POTENTIAL_FACTORS = FACT_MEASURES[:2]
 
 
 def stg_sales(clean: DataFrame, as_of_year: int = AS_OF_YEAR, keep: Sequence[str] = ()) -> DataFrame:

@@ -42,6 +42,10 @@ class Star(ABC):
         """The facts with these dimension attributes."""
         return self.label(self.facts, *attributes)
 
+    def facts_of(self, items: DataFrame) -> DataFrame:
+        """The facts of the items named in the column item_id."""
+        return attach(self.facts, items, ["item_id"], "left_semi")
+
     def label(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes to rows that have an item_id or outlet_id, joining only the dimensions needed."""
         absent = [attribute for attribute in attributes if attribute not in rows.columns]
@@ -86,10 +90,13 @@ class DerivedStar(Star):
         # Identifiers, categories, prices, formats and city tiers are the same before and after cleaning.
         self._unrepaired = models.stg_sales(raw)
 
+    @cached_property
+    def _with_shelves(self) -> DataFrame:
+        return models.stg_sales(clean(self._raw, (VISIBILITY,)))
+
     @cached_property
     def facts(self) -> DataFrame:
-        staged = models.stg_sales(clean(self._raw, (VISIBILITY,)))
-        return models.listings(staged, ("item_mrp", "item_shelf_fraction"))
+        return models.listings(self._with_shelves, models.POTENTIAL_FACTORS)
 
     @property
     def pairs(self) -> DataFrame:
@@ -114,6 +121,10 @@ class DerivedStar(Star):
         })
         return self.label(attach(ready["facts"], ready["outlets"], ["outlet_id"]), *attributes)
 
+    def facts_of(self, items: DataFrame) -> DataFrame:
+        """The other items are dropped before the shuffle that picks one row per listing."""
+        return models.listings(attach(self._with_shelves, items, ["item_id"], "left_semi"), models.POTENTIAL_FACTORS)
+
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star over the raw catalogue in a data folder."""

@@ -27,7 +27,7 @@ def assortment_gaps(star: Star, outlets_per_block: int = OUTLETS_PER_BLOCK) -> D
     # Counting repeated rows too can only overstate an item's outlets, and cheaply rules out nearly all items.
     mentions = attach(star.pairs, groups, ["outlet_id"]).groupBy(*_PEER_GROUP, "item_id").count()
     candidates = broadcast_if_small(mentions.where("2 * count >= group_outlets").select("item_id"))
-    facts = materialize(attach(star.facts, candidates, ["item_id"], "left_semi").select(*FACT_GRAIN, POTENTIAL))
+    facts = materialize(star.facts_of(candidates).select(*FACT_GRAIN, POTENTIAL))
 
     per_item = attach(facts, groups, ["outlet_id"]).groupBy(*_PEER_GROUP, "item_id").agg(*named(
         listing_outlets="count(*)", expected_potential=ratio(f"sum({POTENTIAL})", f"count({POTENTIAL})")

@@ -3,8 +3,11 @@ from collections import defaultdict
 
 import pytest
 
-from shelfline.plans.marts.star import DerivedStar, read_star
+from shelfline.plans.cleaning.repairs import clean
+from shelfline.plans.marts.build import build_marts
+from shelfline.plans.marts.star import DerivedStar, StoredStar, read_star
 from shelfline.plans.merchandising import assortment, queries, rankings, shelf
+from shelfline.sources.tables import read_table
 from shelfline.sql_statements import statement
 from tests.awkward import awkward_tables
 from tests.helpers import assert_same_rows, data_dir, frame, listing, run_sql, tuples, write_tables
@@ -66,3 +69,19 @@ def test_gaps_are_the_same_when_groups_are_split_into_blocks(spark):
     folder = data_dir("sf0.01")
     gaps = assortment.assortment_gaps(read_star(spark, folder), outlets_per_block=2)
     assert_same_rows(gaps, run_sql(statement("assortment_gaps"), folder))
+
+
+def test_the_analyses_give_the_same_rows_from_stored_marts(spark, tmp_path, store):
+    folder = write_tables(tmp_path / "data", **awkward_tables(seed=16))
+    build_marts(clean(read_table(spark, folder, "raw_sales")), store)
+    star = StoredStar(store.snapshot())
+    analyses = {
+        "assortment_gaps": assortment.assortment_gaps,
+        "misaligned_listings": shelf.misaligned_listings,
+        "shelf_scatter_sample": shelf.scatter_sample,
+        "top_items_per_outlet": rankings.top_items_per_outlet,
+        "outlet_scorecard": rankings.outlet_scorecard,
+        "potential_cube": rankings.potential_cube,
+    }
+    for name, analysis in analyses.items():
+        assert_same_rows(analysis(star), run_sql(statement(name), folder))
