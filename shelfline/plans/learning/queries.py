@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans.learning import outlets, sales_drivers, sales_model
+from shelfline.plans.learning import outlets, sales_factors, sales_model
 from shelfline.plans.marts.star import read_star
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
@@ -10,12 +10,12 @@ from shelfline.sources.tables import read_table
 
 def sales_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each format, how sales move with price and visibility, the two factors of potential."""
-    return sales_drivers.sales_regression(read_table(spark, data_dir, "sales_history"))
+    return sales_factors.sales_regression(read_table(spark, data_dir, "sales_history"))
 
 
 def item_outlet_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each outlet sells apart from which items it lists, and the reverse."""
-    return sales_drivers.item_outlet_effects(read_table(spark, data_dir, "sales_history"))
+    return sales_factors.item_outlet_effects(read_table(spark, data_dir, "sales_history"))
 
 
 def predict_listing_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

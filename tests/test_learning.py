@@ -6,7 +6,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from shelfline.plans.learning import outlets, queries, sales_drivers
+from shelfline.plans.learning import outlets, queries, sales_factors
 from shelfline.plans.learning.sales_model import SalesModel
 from shelfline.sources.store import open_store
 from shelfline.sql_statements import statement
@@ -40,7 +40,7 @@ def test_a_regression_recovers_an_exact_law_and_gives_up_on_collinear_factors(sp
         for price in map(float, range(1, 11))
         for name, shelf in (("exact", price**2), ("collinear", price / 10))
     ]
-    assert tuples(sales_drivers.sales_regression(frame(spark, rows, "sales_history"))) == [
+    assert tuples(sales_factors.sales_regression(frame(spark, rows, "sales_history"))) == [
         ("collinear", 10, None, None, None, None), ("exact", 10, *map(pytest.approx, (7, 3, -2, 1))),
     ]
 

@@ -1,6 +1,7 @@
 """The corrupted lines in these tests are made up for them."""
 
 import csv
+import gzip
 import io
 
 import pytest
@@ -64,6 +65,11 @@ def test_windows_line_ends_and_a_byte_order_mark_are_not_data(spark, tmp_path, s
     assert records(stored_catalogue(store)) == [listing(), listing()]
 
 
+def test_compressed_files_are_read_too(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(GOOD_DELIVERY).encode()))
+    assert records(read_delivery(spark, str(tmp_path)).orderBy("line_no")) == numbered({"a.csv.gz": GOOD_DELIVERY})
+
+
 def test_a_load_replaces_the_last_one_and_quarantines_bad_lines(spark, store):
     load_delivery(lines_of(spark, old=[HEADER, csv_line("old"), "bad"]), store)
     totals = load_delivery(lines_of(spark, a=[HEADER, csv_line(), "1,2", csv_line()], b=[HEADER]), store)
@@ -82,6 +88,19 @@ def test_a_stopped_load_leaves_the_old_rows_and_a_rerun_loads_once(spark, store,
     assert records(stored_catalogue(store)) == [listing("new")]
 
 
+def test_a_task_that_dies_halfway_is_neither_loaded_nor_counted_twice(spark, store):
+    # Setting a JVM property returns its earlier value, so only the first attempt fails.
+    first_attempt = "java_method('java.lang.System', 'setProperty', 'shelfline.test.attempted', 'yes') = 'null'"
+    lines = spark.range(1, 1002, numPartitions=2).selectExpr(
+        "'a.csv' AS file_name",
+        "id AS line_no",
+        f"IF(id = 900 AND {first_attempt}, raise_error('lost'), '{csv_line()}') AS line_text",
+    )
+    assert load_delivery(lines, store) == LoadTotals(source_rows=1000, loaded_rows=1000, rejected_rows=0)
+    assert stored_catalogue(store).count() == 1000
+    assert not spark.range(1).selectExpr(first_attempt).first()[0]
+
+
 def test_a_load_that_loses_a_line_is_not_published(spark, store, monkeypatch):
     monkeypatch.setattr(ingest, "parse_lines", lambda lines: parse_lines(lines).where("line_no <> 3"))
     with pytest.raises(ingest.ReconciliationError):
