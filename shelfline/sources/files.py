@@ -39,13 +39,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft_name: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._path_of(self._root, draft_name), self._path_of(self._root, name)
-        stream = self._fs.create(draft, False)
+    def create_file(self, name: str, content: bytes) -> None:
+        """Write a new file. An existing one is never replaced."""
+        stream = self._fs.create(self._path_of(self._root, name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str, draft_name: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        self.create_file(draft_name, text.encode())
+        draft, target = self._path_of(self._root, draft_name), self._path_of(self._root, name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
