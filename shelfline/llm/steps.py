@@ -26,6 +26,7 @@ from shelfline.sources.scratch import materialize, materialize_and_measure, new_
 
 # The columns by which results find their way back to a document.
 DOCUMENT = ["doc_key", "text_key"]
+NO_ID = 2**63 - 1
 # How much text array code takes at once. Its working memory is a few dozen times this, or the longest text.
 SLICE_BYTES = 2**20
 # A hot key gets one more task for every so many rows.
@@ -37,6 +38,8 @@ _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_DOCUMENT_KEYS = (f"coalesce(bigint(doc_id), {NO_ID}) AS doc_key", "hash(coalesce(text, '')) AS text_key")
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 Columns = Mapping[str, Any]
@@ -44,13 +47,14 @@ Columns = Mapping[str, Any]
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
     """Each row's doc_id, its text as bytes, the two `DOCUMENT` keys, none of which is null, and more expressions."""
-    return docs.selectExpr(
-        "doc_id",
-        f"coalesce(bigint(doc_id), {2**63 - 1}) AS doc_key",
-        "hash(coalesce(text, '')) AS text_key",
-        "binary(coalesce(text, '')) AS text",
-        *more,
-    )
+    return docs.selectExpr("doc_id", *_DOCUMENT_KEYS, "binary(coalesce(text, '')) AS text", *more)
+
+
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each document whose `DOCUMENT` keys are chosen, one of its rows with all columns."""
+    rows = docs.selectExpr(*_DOCUMENT_KEYS, "struct(*) AS row")
+    first = derive(rows, copy="row_number() OVER (PARTITION BY doc_key, text_key ORDER BY doc_key)").where("copy = 1")
+    return first.join(chosen, DOCUMENT, "left_semi").select("row.*")
 
 
 def map_partitions(
@@ -108,14 +112,23 @@ def checkpoint_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame,
         return materialize_and_measure(rows, **measures)
 
 
-def balanced_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join stored `rows`, of which one key may hold any share, to a table with few rows per key.
+def balanced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows`, of which one key may hold any share, to a table with few rows per key.
 
     The busiest keys are spread over lanes by a hash of `spread_by`. There are as many of them as tasks, which
-    bounds the broadcast and leaves every other key less than one task's share.
+    bounds the broadcast and leaves every other key less than one task's share. The rows are read once more to
+    find them, unless `counts` has each key's `count`.
     """
     tasks = shuffle_tasks(rows.sparkSession)
-    busiest = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_LANE}").orderBy(F.desc("count")).limit(tasks)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    busiest = counts.where(f"count > {ROWS_PER_LANE}").orderBy(F.desc("count")).limit(tasks)
     lanes = busiest.selectExpr(*keys, f"int(least(ceil(count / {ROWS_PER_LANE}), {tasks})) AS _lane")
     lanes = F.broadcast(checkpoint(lanes))
     spread = derive(rows.join(lanes, keys, "left"), _lane=f"pmod(hash({spread_by}), coalesce(_lane, 1))")
