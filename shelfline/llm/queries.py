@@ -8,12 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.llm.arrays import from_lists
+from shelfline.llm.decontamination import find_leaks, split_off_answers
+from shelfline.llm.jaccard_join import near_duplicate_components
 from shelfline.llm.line_dedup import remove_repeated_lines
 from shelfline.llm.long_repeats import remove_long_repeats
 from shelfline.llm.mixing import mix_sources
 from shelfline.llm.steps import Columns, map_partitions
 from shelfline.llm.token_files import write_token_files
 from shelfline.llm.top_k_search import quantise, search_top_k
+from shelfline.llm.toxicity import TOXIC_FROM, ToxicityModel
 from shelfline.llm.unit_dedup import remove_repeated_units
 from shelfline.sources.scratch import new_folder
 from shelfline.sources.tables import table_path
@@ -22,6 +25,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Half of a 50-word passage. Where one is pasted into a line, its first and last clause join other words.
 PASSAGE_WORDS = 25
+# A quarter of the documents, whose labels are kept from the model so that it can be judged on them.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
 _REMOVED_BYTES = "aggregate(removed, 0L, (bytes, span) -> bytes + span.end - span.start)"
 
@@ -61,6 +66,35 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of five-word shingles and the first document that near copies connect it to."""
+    return near_duplicate_components(read_corpus_table(spark, data_dir))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items, as questions and answers."""
+    return split_off_answers(read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds test items, and which."""
+    found = find_leaks(read_corpus_table(spark, data_dir), benchmark_items(spark, data_dir))
+    return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_leaks", "leaks")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return ToxicityModel.fit(read_corpus_table(spark, data_dir), labels)
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is held out, its toxicity score, and the label that the score predicts."""
+    return toxicity_model(spark, data_dir).score(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted"
+    )
+
+
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its source's target and how many of its words the mix takes."""
     return mix_sources(read_corpus_table(spark, data_dir)).usage()
