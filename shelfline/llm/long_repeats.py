@@ -148,22 +148,18 @@ def _cut_again(batch: pa.RecordBatch, texts: Texts, window: int, gram: int) -> C
 
 
 def _key_runs(texts: Texts, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each piece: where its first window starts, one past where its last one starts, and its key."""
-    changes, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for begin in range(0, len(texts.data) - window + 1, _HASH_BLOCK_BYTES):
-        block = _window_keys(texts.data[begin:begin + _HASH_BLOCK_BYTES + window - 1], window, gram)
-        changed = np.flatnonzero(is_run_start(block))
-        changes.append(begin + changed)
-        keys.append(block[changed])
-    changes, keys = np.concatenate(changes), np.concatenate(keys)
-    changes, keys = changes[is_run_start(keys)], keys[is_run_start(keys)]
+    """For each piece: where its first window starts, one past where its last one starts, and its key.
 
+    In periodic text a key outlives the string that gave it, and the windows of one run may repeat each other. Such
+    a run is cut where that first happens, so that its key never counts as unique, and then into equal pieces.
+    """
+    changes, keys, renewals = _key_changes(texts.data, window, gram)
     limits = np.maximum(texts.offsets[1:] - window + 1, texts.offsets[:-1])
     cuts = sorted_set(np.concatenate([changes, texts.offsets, limits]))
+    cuts = sorted_set(np.append(cuts, np.append(renewals, 0)[np.searchsorted(renewals, cuts, "right")]))
     within_a_text = cuts[:-1] < limits[texts.text_at(cuts[:-1])]
     starts, stops = cuts[:-1][within_a_text], cuts[1:][within_a_text]
 
-    # Only periodic text keeps a key for more windows than can hold one string. It is cut into equal pieces.
     most = window - gram + 1
     parts = -((starts - stops) // most)
     starts = np.repeat(starts, parts) + most * ranges(0, parts)
@@ -171,21 +167,34 @@ def _key_runs(texts: Texts, window: int, gram: int) -> tuple[np.ndarray, np.ndar
     return starts, stops, keys[np.searchsorted(changes, starts, "right") - 1]
 
 
-def _window_keys(data: np.ndarray, window: int, gram: int) -> np.ndarray:
-    """The least hash of the strings of `gram` bytes in each window. Both loops double the length they cover."""
+def _key_changes(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows that have a new key, those keys, and the windows that keep a key whose string has just left."""
+    changes, keys, renewals = ([np.empty(0, np.int64)] for _ in range(3))
+    for begin in range(0, len(data) - window + 1, _HASH_BLOCK_BYTES):
+        hashes = _string_hashes(data[begin:begin + _HASH_BLOCK_BYTES + window], gram)
+        least, covered = hashes, gram
+        while covered < window:
+            step = min(covered - gram + 1, window - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        is_new = is_run_start(least)
+        changes.append(begin + np.flatnonzero(is_new))
+        keys.append(least[is_new])
+        renewals.append(begin + 1 + np.flatnonzero(~is_new[1:] & (hashes[:len(least) - 1] == least[:-1])))
+    changes, keys, renewals = map(np.concatenate, (changes, keys, renewals))
+    return changes[is_run_start(keys)], keys[is_run_start(keys)], renewals
+
+
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the string of this length at each position, made by doubling the length that the hashes cover."""
     hashes, covered = overlapping_longs(data)[:len(data) - 7] * GOLDEN_GAMMA, 8
-    while covered < gram:
-        step = min(covered, gram - covered)
+    while covered < length:
+        step = min(covered, length - covered)
         joined = hashes[:-step] >> 29
         joined ^= hashes[:-step]
         joined += hashes[step:]
         joined *= GOLDEN_GAMMA
         hashes, covered = joined, covered + step
-    keys = hashes.view(np.int64)
-    while covered < window:
-        step = min(covered - gram + 1, window - covered)
-        keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-    return keys
+    return hashes.view(np.int64)
 
 
 def _long_matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
