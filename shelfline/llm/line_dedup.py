@@ -117,8 +117,8 @@ class LineIndex:
 
         hashes = derive(_line_hashes(texts, self.min_chars), shard=f"int(pmod(high, {self.shard_count}))")
         lanes = broadcast_stored_if_small(self.shards.select("shard", "lanes"))
-        asked = derive(hashes.join(lanes, "shard"), lane="pmod(hash(doc_key, text_key), lanes)")
-        copies = derive(self.shards, lane="explode(sequence(0, lanes - 1))")
+        asked = derive(hashes.join(lanes, "shard"), lane="pmod(hash(doc_key, text_key), lanes)").drop("lanes")
+        copies = derive(self.shards, shard="shard", lane="explode(sequence(0, lanes - 1))").drop("lanes")
         tasks, lane = shuffle_tasks(texts.sparkSession), ["shard", "lane"]
         repeats = asked.repartition(tasks, *lane).groupBy(*lane).cogroup(copies.groupBy(*lane)).applyInArrow(
             probe, "doc_key long, text_key int, places array<int>"
