@@ -35,11 +35,11 @@ TOXIC_FROM = 0.3
 # A word marks a kind of text if it is this many times as common there as in the other kind.
 _MIN_CONTRAST = 8
 # Calibration chooses among these: the log-likelihood ratio that a word's contrast must reach, and the bytes saved.
-_EVIDENCE_LEVELS = (4.0, 6.0, 9.0, 20.0)
-_SAVINGS_LEVELS = (1, 3, 7)
+_EVIDENCE_LEVELS = (4.0, 6.0, 8.0, 12.0)
+_SAVINGS_LEVELS = (2, 4, 8)
 _FOLDS = 5
 
-_FILLER = bytes(32)
+_FILLER = b"<filler>" * 6
 _COMPRESSION = {"compression_level": -1, "hash_log": 17, "min_match": 7, "target_length": 1, "write_dict_id": 0}
 
 
@@ -160,9 +160,9 @@ def _dictionary(words: np.ndarray, own: np.ndarray, other: np.ndarray, evidence:
 
 
 def _sizes(windows: Sequence[bytes], dictionary: bytes) -> np.ndarray:
-    """The compressed length of each window."""
+    """The compressed length of each window. Codes look random, so a dictionary's entropy tables are left unused."""
     settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, **_COMPRESSION)
-    prepared = zstandard.ZstdCompressionDict(dictionary)
+    prepared = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
@@ -210,7 +210,7 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray, importance: np.ndarr
         margins = features @ weights
         return importance @ (np.logaddexp(0, margins) - labels * margins) + pull * np.sum((weights - prior) ** 2) / 2
 
-    pull, identity = 0.1, np.eye(features.shape[1])
+    pull, identity = 0.02, np.eye(features.shape[1])
     weights = prior = -4 * identity[0]
     for _ in range(30):
         predicted = _sigmoid(features @ weights)
