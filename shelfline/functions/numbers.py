@@ -41,9 +41,15 @@ def percent(part: str, total: str) -> str:
     return ratio(f"100D * ({part})", total)
 
 
-def significant(number: str, digits: int) -> str:
-    """A double cut to so many significant digits."""
-    return f"try_cast(format_string('%.{digits - 1}e', {number}) AS double)"
+def exact_mean(number: str) -> str:
+    """An aggregate: the mean of finite doubles as they are written, whatever the order of the rows.
+
+    The values are added as decimals. Only those that a decimal cannot hold in full are added in floating point.
+    """
+    fits = f"abs({number}) >= 1e-5D AND abs({number}) < 1e6D"
+    exact = f"sum(cast(IF({fits}, {number}, 0D) AS decimal(28, 22)))"
+    count = f"nullif(count({number}), 0)"
+    return f"double({exact} / {count}) + coalesce(sum(IF({fits}, 0D, {number})), 0D) / {count}"
 
 
 def magnitude_step(number: str, per_doubling: int) -> str:

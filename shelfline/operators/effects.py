@@ -8,8 +8,8 @@ the form of Chronopoulos and Gear: one Spark job per step, and only a few sums c
 from pyspark.sql import DataFrame
 
 from shelfline.functions.sql import derive, literal, named
-from shelfline.operators.joins import attach
-from shelfline.sources.scratch import materialize_and_measure
+from shelfline.operators.joins import attach, broadcast_stored_if_small
+from shelfline.sources.scratch import materialize_and_measure, outcome_of
 
 MAX_STEPS = 500
 
@@ -35,8 +35,8 @@ def crossed_effects(
         pull=f"n / (major_n + {ridge})",
     )
 
-    minors = _solve(cells, ridge, tolerance).select("minor", "observations", "effect")
-    explained = attach(cells, minors.select("minor", "effect"), ["minor"])
+    minors = outcome_of(lambda: _solve(cells, ridge, tolerance).select("minor", "observations", "effect"))
+    explained = attach(cells, broadcast_stored_if_small(minors.select("minor", "effect")), ["minor"])
     majors = explained.groupBy("major").agg(*named(
         observations="sum(n)", effect=f"sum(total - n * effect) / (sum(n) + {ridge})"
     ))
@@ -86,7 +86,7 @@ def _solve(cells: DataFrame, ridge: str, tolerance: float) -> DataFrame:
 
 def _with_product(cells: DataFrame, state: DataFrame, ridge: str) -> DataFrame:
     """Add `product`: the system's matrix times the column `guess`, by way of the major factor and back."""
-    spread = attach(cells, state.select("minor", "guess"), ["minor"])
+    spread = attach(cells, broadcast_stored_if_small(state.select("minor", "guess")), ["minor"])
     per_major = spread.groupBy("major").agg(*named(gathered="sum(n * guess)"))
     per_minor = attach(cells, per_major, ["major"]).groupBy("minor").agg(*named(returned="sum(pull * gathered)"))
     joined = state.join(per_minor, "minor")

@@ -1,19 +1,15 @@
 """Joins that stay balanced when one key holds most of the rows."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.sql import derive, named
+from shelfline.functions.sql import derive
 from shelfline.session import shuffle_tasks
-from shelfline.sources.scratch import materialize, materialize_and_measure
+from shelfline.sources.scratch import materialize_and_measure
 
-# A lookup travels inside the plan only within these bounds, which come to at most 4 MB.
-INLINE_ENTRIES = 128
-INLINE_TEXT_BYTES = 16 * 1024
 # A table is worth sending to every executor up to this size if that spares a far larger one its shuffle.
 BROADCAST_BYTES = 64 * 2**20
 
@@ -66,34 +62,18 @@ def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Dat
 
 @dataclass(frozen=True)
 class Lookup:
-    """A value per text key, computed once and then added to any number of frames.
-
-    A handful of entries becomes a constant map in the plan, so the rows are not joined or shuffled at
-    all. Anything larger is stored and joined. A null key never has a value.
-    """
+    """A value per key, computed once and then added to any number of frames. A null key never has a value."""
 
     key: str
-    value: str
-    entries: Column | DataFrame
+    entries: DataFrame
 
     @classmethod
-    def of(cls, table: DataFrame, key: str, value: str, inline_entries: int = INLINE_ENTRIES) -> "Lookup":
-        pairs = table.where(f"{key} IS NOT NULL").select(key, value)
-        fits = " AND ".join(
-            f"coalesce(octet_length({text}) <= {INLINE_TEXT_BYTES} AND is_valid_utf8({text}), true)"
-            for text in (key, f"string({value})")
-        )
-        head = pairs.select(*named(entry=f"IF({fits}, struct({key}, {value}), NULL)")).take(inline_entries + 1)
-        if len(head) > inline_entries or any(row.entry is None for row in head):
-            return cls(key, value, materialize(pairs))
-        kind = f"map<string, {pairs.schema[value].dataType.simpleString()}>"
-        return cls(key, value, F.from_json(F.lit(json.dumps(dict(row.entry for row in head))), kind))
+    def of(cls, table: DataFrame, key: str, value: str) -> "Lookup":
+        return cls(key, broadcast_if_small(table.where(f"{key} IS NOT NULL").select(key, value)))
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows with one more column, named like the value; null where their key has none."""
-        if isinstance(self.entries, DataFrame):
-            return attach(rows, self.entries, [self.key], "left")
-        return rows.withColumn(self.value, F.try_element_at(self.entries, self.key))
+        return attach(rows, self.entries, [self.key], "left")
 
 
 def _size_in_bytes(table: DataFrame) -> str:

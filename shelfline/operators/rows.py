@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import prod
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DecimalType
 
 from shelfline.functions.sql import derive, key_hash, named, partition_by
 
@@ -25,10 +27,26 @@ def latest_row(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
 
 
 def least_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per group, the numeric columns `order` of the row that is least by them, nulls last."""
-    # A struct sorts nulls first, so the greatest of the negated rows is the least with nulls last.
-    chosen = _choose(rows, by, f"max(struct({', '.join(f'-{column} AS {column}' for column in order)}))")
-    return chosen.selectExpr(*by, *(f"-chosen.{column} AS {column}" for column in order))
+    """Per group, the decimal or int columns `order` of the row that is least by them, nulls last.
+
+    The columns become the digits of one wide decimal. Unlike a struct, Spark can take its minimum by hashing.
+    """
+    kinds = {column: rows.schema[column].dataType for column in order}
+    decimals = {column: kind if isinstance(kind, DecimalType) else DecimalType() for column, kind in kinds.items()}
+    if prod(2 * 10**kind.precision for kind in decimals.values()) >= 10**38:
+        raise ValueError(f"{', '.join(order)} do not fit into one decimal")
+    terms, unpacked, weight = [], [], 1
+    for column, kind in reversed(decimals.items()):
+        # A digit counts the column's smallest units from its lowest value up. The highest digit stands for null.
+        limit, unit = 10**kind.precision, f"{10**-kind.scale:.{kind.scale}f}BD"
+        terms.append(f"(coalesce(bigint({column} * {10**kind.scale}BD), {limit}L) + {limit - 1}L) * {weight}BD")
+        units = f"nullif(digit_{column} - {limit - 1}L, {limit}L)"
+        unpacked.append((column, f"packed % {weight * 2 * limit}BD div {weight}BD", f"{units} * {unit}"))
+        weight *= 2 * limit
+    least = rows.groupBy(*by).agg(*named(packed=f"min({' + '.join(terms)})"))
+    return derive(least, **{f"digit_{column}": digit for column, digit, _ in unpacked}).selectExpr(
+        *by, *(f"cast({value} AS {kinds[column].simpleString()}) AS {column}" for column, _, value in unpacked[::-1])
+    )
 
 
 def least_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], varying: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.functions.numbers import ratio
 from shelfline.functions.sql import derive, literal, named
-from shelfline.operators.joins import attach, salted_join
+from shelfline.operators.joins import attach, broadcast_if_small, salted_join
 from shelfline.operators.rows import union_all
 from shelfline.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
 
 def _candidates(members: DataFrame, threshold: float, sets_per_block: int) -> DataFrame:
     """The pairs that their shared prefix elements, plus a whole suffix, could lift to the threshold."""
-    prefixes = materialize(_prefixes(members, threshold))
+    prefixes = broadcast_if_small(_prefixes(members, threshold))
     rare = attach(members.where("frequency > 1"), prefixes, ["owner"]).where("frequency <= prefix_end")
     profile = "struct(size, prefix_end, suffix)"
     lefts = rare.select("element", "frequency", *named(left="owner", a=profile))

@@ -6,41 +6,36 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalogue import LISTING
 from shelfline.functions.sql import named
-from shelfline.operators.joins import without_known
+from shelfline.operators.joins import broadcast_stored_if_small, without_known
 from shelfline.operators.rows import latest_row
+from shelfline.sources.buckets import Buckets
 from shelfline.sources.scratch import materialize, materialize_and_measure
 from shelfline.sources.store import Draft
 
 CHANGE_ORDER = ("changed_at", "change_id")
-# Every so many versions a ledger sheds its superseded changes, so that it grows only with the listings.
-PRUNE_EVERY = 100
 
 
-def latest_per_listing(changes: DataFrame) -> DataFrame:
-    """Each listing's change that took effect last; within one instant, that with the highest id."""
-    return latest_row(changes, LISTING, CHANGE_ORDER)
+def record_newer(draft: Draft, ledger: str, changes: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    """Enter each listing's latest change in the ledger, unless it already has that or a later one.
 
-
-def append_newer(draft: Draft, ledger: str, changes: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
-    """Add to the ledger each listing's latest change, unless it already has that or a later one.
-
-    Returns the added rows. Their struct `superseded` has the `remember` columns of the change that was in
-    force before, if any. Deletes stay in the ledger, so an older change cannot bring a listing back.
+    Returns the entered changes. Their struct `superseded` has the `remember` columns of the change that was in
+    force before, if any. The ledger has one row per listing, and only the changed listings' buckets are touched.
+    Deletes stay in it, so an older change cannot bring a listing back.
     """
-    candidates = latest_per_listing(changes)
+    entry = [*CHANGE_ORDER, *remember]
+    candidates = latest_row(changes, LISTING, CHANGE_ORDER)
+    recorded = candidates.limit(0)
     if ledger in draft:
         candidates = materialize(candidates)
-        if draft.version % PRUNE_EVERY == 0:
-            draft.replace(ledger, latest_per_listing(draft.read(ledger)))
-    recorded = draft.read(ledger, candidates.schema).join(candidates.select(*LISTING), list(LISTING), "left_semi")
-    in_force = latest_per_listing(recorded).select(
-        *LISTING, *named(superseded=f"struct({', '.join([*CHANGE_ORDER, *remember])})")
-    )
-    newer = candidates.join(in_force, list(LISTING), "left").where(
+        recorded = draft.read_matching(ledger, broadcast_stored_if_small(candidates.select(*LISTING)))
+    in_force = recorded.select(*LISTING, *named(superseded=f"struct({', '.join(entry)})"))
+    newer = materialize(candidates.join(in_force, list(LISTING), "left").where(
         "superseded IS NULL OR changed_at > superseded.changed_at "
         "OR changed_at = superseded.changed_at AND change_id > superseded.change_id"
-    )
-    return draft.append(ledger, newer)
+    ))
+    buckets = Buckets.by(draft.store.spark, LISTING)
+    draft.replace_matching(ledger, newer.select(*LISTING), newer.select(*LISTING, *entry), buckets)
+    return newer
 
 
 def append_unseen(draft: Draft, table: str, changes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Merging changes into the stored raw and fact tables instead of reloading them.
 
-A merge publishes the table, its ledger and its quarantine as one version, and rewrites only the files that
+A merge publishes the table, its ledger and its quarantine as one version, and touches only the buckets that
 hold a changed listing. Any batching, order or repetition of the changes ends in the same rows.
 """
 
@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from shelfline.catalogue import CATALOGUE_COLUMNS, HAS_IDENTIFIERS, IS_DELETE, LISTING
 from shelfline.functions.sql import derive
 from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small
-from shelfline.plans.changes.ledger import append_newer, append_unseen
+from shelfline.plans.changes.ledger import append_unseen, record_newer
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.plans.loading.ingest import RAW_TABLE
 from shelfline.plans.marts import models
 from shelfline.plans.marts.descriptions import described
+from shelfline.plans.marts.names import updating_marts
 from shelfline.session import in_parallel
+from shelfline.sources.buckets import Buckets
+from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import Draft, Store
 
 LEDGER_TABLE = "applied_changes"
@@ -26,21 +29,23 @@ def merge_into_raw(changes: DataFrame, store: Store, initial: DataFrame | None =
 
     A store that has no raw table yet starts as a copy of `initial`.
     """
-    with store.update() as draft:
+    with scratch_scope(), store.update() as draft:
         applied = _record(draft, derive(changes, usable=HAS_IDENTIFIERS))
         upserts = applied.where(f"NOT {IS_DELETE}").select(*CATALOGUE_COLUMNS, "change_id")
-        draft.replace_matching(RAW_TABLE, broadcast_stored_if_small(applied.select(*LISTING)), upserts, initial)
+        changed = broadcast_stored_if_small(applied.select(*LISTING))
+        draft.replace_matching(RAW_TABLE, changed, upserts, Buckets.by(store.spark, LISTING), initial)
     return draft.read(RAW_TABLE)
 
 
-def merge_into_facts(changes: DataFrame, cleaner: Cleaner, store: Store) -> DataFrame:
+def merge_into_facts(changes: DataFrame, store: Store) -> DataFrame:
     """Let each listing's latest change set or remove its fact. Returns the merged fact table.
 
-    `cleaner` must be the one that the marts were built with. The dimensions are only read: a change that
+    Changes are cleaned with the fill values stored with the marts. The dimensions are only read: a change that
     names an item or outlet they do not hold is quarantined until the next full build.
     """
-    with store.update() as draft:
-        products, outlets = draft.read("dim_product"), draft.read("dim_outlet")
+    with scratch_scope(), updating_marts(store) as draft:
+        cleaner = Cleaner.read(draft)
+        products, outlets = draft.read("dim_product"), broadcast_stored_if_small(draft.read("dim_outlet"))
         unknown = broadcast_if_small(_unknown_listings(changes, products, outlets))
         marked = attach(changes, unknown, LISTING, "left").fillna({"usable": True})
         applied = _record(draft, marked)
@@ -48,7 +53,7 @@ def merge_into_facts(changes: DataFrame, cleaner: Cleaner, store: Store) -> Data
         staged = models.stg_sales(cleaner.clean(applied.where(f"NOT {IS_DELETE}")), keep=["change_id"])
         facts = models.with_dimension_keys(models.with_potential(staged), products, outlets, keep=["change_id"])
         changed = broadcast_stored_if_small(applied.select(*LISTING).toDF(*models.FACT_GRAIN))
-        draft.replace_matching("fact_sales", changed, described(facts))
+        draft.replace_matching("fact_sales", changed, described(facts), Buckets.by(store.spark, models.FACT_GRAIN))
     return draft.read("fact_sales")
 
 
@@ -65,6 +70,6 @@ def _unknown_listings(changes: DataFrame, products: DataFrame, outlets: DataFram
 def _record(draft: Draft, changes: DataFrame) -> DataFrame:
     """Quarantine the changes that are not `usable`. Of the others, record and return those that take effect."""
     return in_parallel(draft.store.spark, {
-        "applied": lambda: append_newer(draft, LEDGER_TABLE, changes.where("usable").drop("usable")),
+        "applied": lambda: record_newer(draft, LEDGER_TABLE, changes.where("usable").drop("usable")),
         "refused": lambda: append_unseen(draft, QUARANTINE_TABLE, changes.where("NOT usable").drop("usable")),
     })["applied"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.catalogue import FAT_LABELS
 from shelfline.functions.sql import literal, literals, named
 from shelfline.operators.rows import side_by_side
-from shelfline.plans.cleaning.repairs import clean
+from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.sources.store import Store
 from shelfline.sources.tables import small_table
 
@@ -19,14 +19,6 @@ CLEAN_TABLE = "clean_sales"
 REPORT_SCHEMA = "source_table string, check_name string, violations bigint, passed boolean, publishable boolean"
 
 
-class QualityGateError(Exception):
-    """Cleaned rows were refused. `failures` has the number of violations of every failed check."""
-
-    def __init__(self, failures: Mapping[str, int]):
-        super().__init__("; ".join(f"{check}: {count} violations" for check, count in failures.items()))
-        self.failures = dict(failures)
-
-
 @dataclass(frozen=True)
 class GateOutcome:
     """The cleaned rows, read from the clean table if they were published, and each check's violations."""
@@ -42,10 +34,6 @@ class GateOutcome:
     def passed(self) -> bool:
         return not self.failures
 
-    def raise_if_refused(self) -> None:
-        if not self.passed:
-            raise QualityGateError(self.failures)
-
 
 def count_violations(raw: DataFrame, cleaned: DataFrame) -> dict[str, int]:
     """Run all five checks in one pass over the cleaned rows."""
@@ -64,13 +52,15 @@ def count_violations(raw: DataFrame, cleaned: DataFrame) -> dict[str, int]:
 
 
 def clean_and_publish(raw: DataFrame, store: Store, table: str = CLEAN_TABLE) -> GateOutcome:
-    """Clean the rows and replace the table with them, but only if they pass every check."""
-    cleaned = clean(raw)
+    """Clean the rows and replace the table and its fill values, but only if the rows pass every check."""
+    cleaner = Cleaner.learn(raw)
+    cleaned = cleaner.clean(raw)
     outcome = GateOutcome(cleaned, count_violations(raw, cleaned))
     if not outcome.passed:
-        log.warning("%s was not published: %s", table, QualityGateError(outcome.failures))
+        log.warning("%s was not published. Violations by check: %s", table, outcome.failures)
         return outcome
-    return GateOutcome(store.publish(table, cleaned), outcome.violations)
+    with store.update() as draft:
+        return GateOutcome(draft.replace_all({table: cleaned, **cleaner.tables})[table], outcome.violations)
 
 
 def gate_report(spark: SparkSession, outcomes: Mapping[str, GateOutcome]) -> DataFrame:

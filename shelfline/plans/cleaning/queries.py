@@ -32,25 +32,25 @@ def clean_quality_gate(spark: SparkSession, data_dir: str, warehouse: str | None
 def impute_weight_median(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the sales extract with weights filled by category median, and report the fill per category."""
     history = read_table(spark, data_dir, "sales_history")
-    return reports.weight_report(history, _store_repaired(history, WEIGHT, warehouse))
+    return reports.weight_report(history, _store_repaired("sales_history", history, WEIGHT, warehouse))
 
 
 def impute_size_mode(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the sales extract with sizes filled by each format's commonest, and report the fill per format."""
     history = read_table(spark, data_dir, "sales_history")
-    return reports.size_report(history, _store_repaired(history, SIZE, warehouse))
+    return reports.size_report(history, _store_repaired("sales_history", history, SIZE, warehouse))
 
 
 def impute_visibility_mean(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the sales extract with zero visibility replaced by the category mean, and report the effect."""
     history = read_table(spark, data_dir, "sales_history")
-    return reports.visibility_report(history, _store_repaired(history, VISIBILITY, warehouse))
+    return reports.visibility_report(history, _store_repaired("sales_history", history, VISIBILITY, warehouse))
 
 
 def approx_weight_imputation(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the catalogue with weights filled by an estimated median, which takes a single pass to find."""
     raw = read_table(spark, data_dir, "raw_sales")
-    medians = _store_repaired(raw, replace(WEIGHT, statistic=approximate_median_weights), warehouse)
+    medians = _store_repaired("raw_sales", raw, replace(WEIGHT, statistic=approximate_median_weights), warehouse)
     report = reports.weight_report(raw.where("item_type IS NOT NULL"), medians)
     return report.selectExpr("item_type", "known_rows", "median_weight AS fill_weight", "filled_rows")
 
@@ -72,9 +72,9 @@ def repairs_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repairs_by_outlet(raw, Cleaner.learn(raw, (WEIGHT, VISIBILITY)))
 
 
-def _store_repaired(rows: DataFrame, repair: Repair, warehouse: str | None) -> Lookup:
+def _store_repaired(source: str, rows: DataFrame, repair: Repair, warehouse: str | None) -> Lookup:
     """Write the rows with one column repaired, and return the fill values that were used."""
     fills = repair.learn(rows)
     store = open_store(rows.sparkSession, warehouse, "imputed")
-    store.publish(f"{repair.column}_filled", repair.apply(rows, fills))
+    store.publish(f"{source}_{repair.column}_filled", repair.apply(rows, fills))
     return fills

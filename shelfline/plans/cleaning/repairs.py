@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalogue import UNKNOWN_SIZE
 from shelfline.functions.missing import filled_text, finite, positive
-from shelfline.functions.numbers import significant
+from shelfline.functions.numbers import exact_mean
 from shelfline.functions.retail import fat_label
 from shelfline.functions.sql import derive, literal, named
 from shelfline.functions.statistics import approximate_quantiles, commonest
-from shelfline.operators.joins import Lookup
+from shelfline.operators.joins import Lookup, broadcast_stored_if_small
 from shelfline.operators.ranks import quantiles_of, value_ranks
 from shelfline.session import in_parallel
+from shelfline.sources.store import Snapshot
 
 
 def median_weights(raw: DataFrame) -> DataFrame:
@@ -35,11 +36,9 @@ def approximate_median_weights(raw: DataFrame) -> DataFrame:
 def mean_visibilities(raw: DataFrame) -> DataFrame:
     """Each category's mean positive visibility.
 
-    The last bits of a floating-point sum depend on the order of the rows. They are dropped, so that they
-    cannot decide how a mean on a half, such as 0.00185, is later rounded.
+    The sum is exact, so the order of the rows cannot decide how a mean on a half, such as 0.00185, is later rounded.
     """
-    mean = significant(f"avg({positive('item_visibility')})", 13)
-    return raw.groupBy("item_type").agg(*named(mean_visibility=mean))
+    return raw.groupBy("item_type").agg(*named(mean_visibility=exact_mean(positive("item_visibility"))))
 
 
 def commonest_sizes(raw: DataFrame) -> DataFrame:
@@ -103,6 +102,18 @@ class Cleaner:
         learned = in_parallel(raw.sparkSession, {repair.fill: partial(repair.learn, raw) for repair in repairs})
         return cls({repair: learned[repair.fill] for repair in repairs})
 
+    @classmethod
+    def read(cls, stored: Snapshot) -> "Cleaner":
+        """The cleaner whose `tables` a store holds."""
+        return cls({
+            repair: Lookup(repair.key, broadcast_stored_if_small(stored.read(repair.fill))) for repair in ALL_REPAIRS
+        })
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The fill values, to be stored beside what was built with them."""
+        return {repair.fill: lookup.entries for repair, lookup in self.fills.items()}
+
     def with_fills(self, rows: DataFrame) -> DataFrame:
         """The unchanged rows, each with the fill values of its category and format."""
         for lookup in self.fills.values():

@@ -25,6 +25,7 @@ _FACT_TOTALS = {
     "shelf_count": "count(item_shelf_fraction)",
 }
 _ROLLED_UP = {"skus": "count(*)", **{total: f"sum({total})" for total in _FACT_TOTALS}}
+_KPIS = ("total_skus", "total_outlets", "total_potential", "pct_premium", "pct_budget", "total_categories")
 
 _POTENTIAL = whole("sum(potential)")
 _MEAN_PRICE = rounded_ratio("sum(price_sum)", "sum(price_count)", 2)
@@ -44,26 +45,26 @@ def executive_kpis(star: Star, segments: DataFrame) -> DataFrame:
     by_item = segments.agg(*named(
         total_skus="coalesce(sum(skus), 0)",
         total_potential=_POTENTIAL,
-        pct_premium=_tier_percent("Premium", "fact_count"),
-        pct_budget=_tier_percent("Budget", "fact_count"),
+        pct_premium=_tier_percent("Premium"),
+        pct_budget=_tier_percent("Budget"),
         total_categories="count(DISTINCT item_category)",
     ))
     by_outlet = star.pairs.agg(*named(total_outlets="count(DISTINCT outlet_id)"))
-    return side_by_side([by_item, by_outlet]).select(
-        "total_skus", "total_outlets", "total_potential", "pct_premium", "pct_budget", "total_categories"
-    )
+    return side_by_side([by_item, by_outlet]).select(*_KPIS)
 
 
 def approximate_kpis(star: Star) -> DataFrame:
-    """The headline row with estimated distinct counts, which needs no shuffle by item or outlet."""
-    return star.facts_with("item_category", "price_tier").agg(*named(
+    """The headline row with estimated distinct counts. Outlets are sketched where they are read, without a shuffle."""
+    per_item = star.facts.groupBy("item_id").agg(*named(**_FACT_TOTALS))
+    by_item = per_item.join(star.products("item_category", "price_tier"), "item_id").agg(*named(
         total_skus=distinct_estimate("item_id"),
-        total_outlets=distinct_estimate("outlet_id"),
-        total_potential=whole(f"sum({POTENTIAL})"),
-        pct_premium=_tier_percent("Premium", "1"),
-        pct_budget=_tier_percent("Budget", "1"),
+        total_potential=_POTENTIAL,
+        pct_premium=_tier_percent("Premium"),
+        pct_budget=_tier_percent("Budget"),
         total_categories=distinct_estimate("item_category"),
     ))
+    by_outlet = star.pairs.agg(*named(total_outlets=distinct_estimate("outlet_id")))
+    return side_by_side([by_item, by_outlet]).select(*_KPIS)
 
 
 def price_tier_breakdown(segments: DataFrame) -> DataFrame:
@@ -121,5 +122,5 @@ def tier_by_outlet(star: Star) -> DataFrame:
     return tiers.orderBy(F.asc_nulls_last("outlet_tier"), "price_tier")
 
 
-def _tier_percent(tier: str, facts: str) -> str:
-    return rounded_ratio(f"100 * sum(IF(price_tier = {literal(tier)}, {facts}, 0))", f"sum({facts})", 1)
+def _tier_percent(tier: str) -> str:
+    return rounded_ratio(f"100 * sum(IF(price_tier = {literal(tier)}, fact_count, 0))", "sum(fact_count)", 1)

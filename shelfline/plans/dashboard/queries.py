@@ -1,104 +1,105 @@
-"""Entry points for the dashboard's figures, computed from the raw catalogue in a data folder."""
+"""Entry points for the dashboard's figures.
+
+Given a warehouse that has marts, they read those, merged changes included. Otherwise they are computed from the raw
+catalogue in the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans.cleaning.repairs import clean
 from shelfline.plans.dashboard import insights, metrics, serving, views
-from shelfline.plans.marts.build import build_marts
+from shelfline.plans.marts.build import built_marts
 from shelfline.plans.marts.star import read_star
 from shelfline.sources.store import open_store
-from shelfline.sources.tables import read_table
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Items, outlets, categories, total potential and the Premium and Budget shares of the listings."""
-    star = read_star(spark, data_dir)
+    star = read_star(spark, data_dir, warehouse)
     return metrics.executive_kpis(star, metrics.segment_totals(star))
 
 
-def approx_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_executive_kpis(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The headline figures with sketched distinct counts; potential and shares stay exact."""
-    return metrics.approximate_kpis(read_star(spark, data_dir))
+    return metrics.approximate_kpis(read_star(spark, data_dir, warehouse))
 
 
-def price_tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_tier_breakdown(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Items, potential and mean price for each price tier."""
-    return metrics.price_tier_breakdown(metrics.segment_totals(read_star(spark, data_dir), "price_tier"))
+    return metrics.price_tier_breakdown(metrics.segment_totals(read_star(spark, data_dir, warehouse), "price_tier"))
 
 
-def shelf_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelf_by_category(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean shelf fraction, mean price, items and potential for each category."""
-    return metrics.shelf_by_category(metrics.segment_totals(read_star(spark, data_dir), "item_category"))
+    return metrics.shelf_by_category(metrics.segment_totals(read_star(spark, data_dir, warehouse), "item_category"))
 
 
-def shelf_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelf_scatter(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean shelf fraction for each category, price and tier."""
-    return metrics.shelf_scatter(read_star(spark, data_dir))
+    return metrics.shelf_scatter(read_star(spark, data_dir, warehouse))
 
 
-def outlet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_profile(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean price, breadth, potential and mean shelf for each format, city tier and size."""
-    return metrics.outlet_profile(read_star(spark, data_dir))
+    return metrics.outlet_profile(read_star(spark, data_dir, warehouse))
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Potential for each category and price tier."""
-    return metrics.revenue_by_category(metrics.segment_totals(read_star(spark, data_dir)))
+    return metrics.revenue_by_category(metrics.segment_totals(read_star(spark, data_dir, warehouse)))
 
 
-def tier_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_by_outlet(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Potential for each city tier and price tier."""
-    return metrics.tier_by_outlet(read_star(spark, data_dir))
+    return metrics.tier_by_outlet(read_star(spark, data_dir, warehouse))
 
 
-def outlet_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_type_totals(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Potential for each format, as the sum of its rounded rows in the outlet profile."""
-    return views.outlet_type_totals(outlet_profile(spark, data_dir))
+    return views.outlet_type_totals(outlet_profile(spark, data_dir, warehouse))
 
 
-def tier_outlet_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_outlet_pivot(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Potential with city tiers as rows and price tiers as columns."""
-    return views.tier_outlet_pivot(tier_by_outlet(spark, data_dir))
+    return views.tier_outlet_pivot(tier_by_outlet(spark, data_dir, warehouse))
 
 
-def top_ten_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ten_categories(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The ten categories with the highest potential."""
-    return views.top_categories(revenue_by_category(spark, data_dir))
+    return views.top_categories(revenue_by_category(spark, data_dir, warehouse))
 
 
-def top_category_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_category_segments(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How the potential of the ten leading categories splits over the price tiers."""
-    return views.top_category_segments(revenue_by_category(spark, data_dir))
+    return views.top_category_segments(revenue_by_category(spark, data_dir, warehouse))
 
 
-def category_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_efficiency(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Potential per item for each category, which shows where few items yield much."""
-    return metrics.category_efficiency(metrics.segment_totals(read_star(spark, data_dir)))
+    return metrics.category_efficiency(metrics.segment_totals(read_star(spark, data_dir, warehouse)))
 
 
-def tier_sku_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_sku_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each price tier's share of the distinct items."""
-    return views.tier_sku_share(views.items_per_tier(read_star(spark, data_dir)))
+    return views.tier_sku_share(views.items_per_tier(read_star(spark, data_dir, warehouse)))
 
 
 def dashboard_insights(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The leading tier, outlet group and categories. The same findings are stored as four sentences."""
-    return serving.publish_insights(_findings(spark, data_dir), open_store(spark, warehouse, "insights"))
+    return serving.publish_insights(_findings(spark, data_dir, warehouse), open_store(spark, warehouse, "insights"))
 
 
-def insight_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def insight_sentences(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The four findings of the dashboard in words."""
-    return insights.sentences(_findings(spark, data_dir))
+    return insights.sentences(_findings(spark, data_dir, warehouse))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the marts, store the seven datasets computed from them, and report what each holds."""
-    marts = open_store(spark, warehouse, "marts")
-    build_marts(clean(read_table(spark, data_dir, "raw_sales")), marts)
+    """Store the seven datasets computed from the marts, which are built only if absent, and report on each."""
+    marts = built_marts(spark, data_dir, warehouse)
     datasets = serving.refresh_dashboard(marts.snapshot(), open_store(spark, warehouse, "dashboard"))
     return serving.refresh_report(datasets)
 
 
-def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = read_star(spark, data_dir)
+def _findings(spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
+    star = read_star(spark, data_dir, warehouse)
     return insights.findings(metrics.segment_totals(star), metrics.outlet_profile(star))

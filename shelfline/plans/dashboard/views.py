@@ -18,9 +18,9 @@ _TOTAL = "coalesce(sum(total_potential), 0D)"
 
 
 def outlet_type_totals(outlet_profile: DataFrame) -> DataFrame:
-    """Potential per outlet format."""
+    """Potential per outlet format, lowest first."""
     formats = outlet_profile.where("outlet_type IS NOT NULL").groupBy("outlet_type")
-    return formats.agg(*named(total_potential=_TOTAL))
+    return formats.agg(*named(total_potential=_TOTAL)).orderBy("total_potential", "outlet_type")
 
 
 def tier_outlet_pivot(tier_by_outlet: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from shelfline.operators.joins import broadcast_if_small, broadcast_stored_if_sm
 from shelfline.operators.rows import union_all
 from shelfline.plans.loading.ingest import RAW_COLUMNS, RAW_TABLE, REJECTED_COLUMNS, REJECTED_TABLE
 from shelfline.session import in_parallel
+from shelfline.sources.buckets import Buckets
 from shelfline.sources.delivery import IS_ACCEPTED, parse_lines
 from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Store
@@ -40,7 +41,7 @@ def diff_delivery(raw: DataFrame, lines: DataFrame) -> DataFrame:
 def replace_outlets(lines: DataFrame, store: Store, initial: DataFrame | None = None) -> DataFrame:
     """Replace the stored rows of every outlet that the delivery covers, and report on each outlet.
 
-    Files without such an outlet are not rewritten. Lines that are bad or name no outlet are quarantined.
+    Only those outlets' buckets are rewritten. Lines that are bad or name no outlet are quarantined.
     A store that has no raw table yet starts as a copy of `initial`.
     """
     reason = "coalesce(reject_reason, IF(outlet_identifier IS NULL, 'no outlet', NULL))"
@@ -50,10 +51,11 @@ def replace_outlets(lines: DataFrame, store: Store, initial: DataFrame | None =
     new = parsed.where(IS_ACCEPTED).select(*RAW_COLUMNS)
     rejected = parsed.where(f"NOT {IS_ACCEPTED}").select(*REJECTED_COLUMNS)
     covered = materialize(new.select("outlet_identifier").distinct())
+    outlets, buckets = broadcast_stored_if_small(covered), Buckets.by(store.spark, LISTING)
     with store.update() as draft:
         before = draft.read(RAW_TABLE) if RAW_TABLE in draft or initial is None else initial
         in_parallel(store.spark, {
-            "rows": lambda: draft.replace_matching(RAW_TABLE, broadcast_stored_if_small(covered), new, initial),
+            "rows": lambda: draft.replace_matching(RAW_TABLE, outlets, new, buckets, initial),
             "rejects": lambda: draft.replace(REJECTED_TABLE, rejected),
         })
     return _outlet_report(before, draft.read(RAW_TABLE), covered)

@@ -1,21 +1,24 @@
 """Building and publishing the star schema."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.catalogue import AS_OF_YEAR, CATALOGUE
 from shelfline.functions.sql import literal, named
+from shelfline.operators.joins import broadcast_stored_if_small
 from shelfline.operators.rows import union_all
 from shelfline.plans.cleaning.gate import CLEAN_TABLE
+from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.plans.marts import models
 from shelfline.plans.marts.descriptions import described
+from shelfline.plans.marts.models import MART_TABLES, STAGING_VIEW
+from shelfline.plans.marts.names import clean_source, updating_marts
 from shelfline.session import run_together
-from shelfline.sources.store import Store, open_store
-from shelfline.sources.tables import require_schema
-
-STAGING_VIEW = "stg_sales"
-MART_TABLES = ("dim_product", "dim_outlet", "fact_sales")
+from shelfline.sources.buckets import Buckets
+from shelfline.sources.store import Snapshot, Store, open_store
+from shelfline.sources.tables import read_table, require_schema
 
 
 class ModelBuildError(Exception):
@@ -35,41 +38,65 @@ def expose_staging(clean: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     return staged
 
 
-def build_marts(clean: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:
-    """Write both dimensions and then the facts, and publish the three as one version.
+def build_marts(
+    clean: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR, beside: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Write both dimensions and then the facts, and publish the three and any tables `beside` them as one version.
 
-    Returns the staging view and the stored tables by name.
+    Returns the staging view and the stored marts by name. The record of merged changes starts over.
     """
     staged = expose_staging(clean, as_of_year)
-    with store.update(from_scratch=True) as marts:
+    with updating_marts(store, from_scratch=True) as marts:
         marts.notes["as_of_year"] = as_of_year
-        dimensions = run_together(store.spark, {
+        first = run_together(store.spark, {
             "dim_product": lambda: marts.replace("dim_product", described(models.dim_product(staged))),
-            "dim_outlet": lambda: marts.replace("dim_outlet", described(models.dim_outlet(staged))),
+            "dim_outlet": lambda: broadcast_stored_if_small(
+                marts.replace("dim_outlet", described(models.dim_outlet(staged)))
+            ),
+            **{name: partial(marts.replace, name, rows) for name, rows in (beside or {}).items()},
         })
-        failed = {name: job.exception() for name, job in dimensions.items() if job.exception()}
+        failed = {name: job.exception() for name, job in first.items() if job.exception()}
         if failed:
             raise ModelBuildError(failed, skipped=["fact_sales"]) from next(iter(failed.values()))
-        products, outlets = dimensions["dim_product"].result(), dimensions["dim_outlet"].result()
-        facts = marts.replace("fact_sales", described(models.fact_sales(staged, products, outlets)))
-    return {STAGING_VIEW: staged, "dim_product": products, "dim_outlet": outlets, "fact_sales": facts}
+        facts = models.fact_sales(staged, first["dim_product"].result(), first["dim_outlet"].result())
+        marts.replace("fact_sales", described(facts), Buckets.by(store.spark, models.FACT_GRAIN))
+    return {STAGING_VIEW: staged, **{table: marts.read(table) for table in MART_TABLES}}
+
+
+def build_from_raw(raw: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:
+    """Clean a catalogue without a gate and build the marts. The clean rows and fill values are stored with them."""
+    cleaner = Cleaner.learn(raw)
+    cleaned = cleaner.clean(raw)
+    return build_marts(cleaned, store, as_of_year, {CLEAN_TABLE: cleaned, **cleaner.tables})
+
+
+def build_from_clean_table(store: Store, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:
+    """Build the marts from their warehouse's published clean table. Its fill values are stored with them."""
+    clean = store.beside("clean").snapshot()
+    return build_marts(clean.read(CLEAN_TABLE), store, as_of_year, Cleaner.read(clean).tables)
+
+
+def stored_marts(spark: SparkSession, warehouse: str | None) -> Snapshot | None:
+    """The warehouse's current marts; None if there is no warehouse or they have not been built."""
+    marts = warehouse and open_store(spark, warehouse, "marts").snapshot()
+    return marts if marts and all(table in marts for table in MART_TABLES) else None
+
+
+def built_marts(spark: SparkSession, data_dir: str, warehouse: str | None) -> Store:
+    """The warehouse's store of marts. Only if it has none yet are they built, from the data folder's catalogue."""
+    store = open_store(spark, warehouse, "marts")
+    if not stored_marts(spark, warehouse):
+        build_from_raw(read_table(spark, data_dir, "raw_sales"), store)
+    return store
 
 
 def stored_models(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The four models of a warehouse that has been built, by name. The staging view is registered again."""
     marts = open_store(spark, warehouse, "marts").snapshot()
-    clean = open_store(spark, warehouse, "clean").read(CLEAN_TABLE)
-    staged = expose_staging(clean, marts.notes.get("as_of_year", AS_OF_YEAR))
+    staged = expose_staging(clean_source(marts).read(CLEAN_TABLE), marts.notes.get("as_of_year", AS_OF_YEAR))
     return {STAGING_VIEW: staged, **{table: marts.read(table) for table in MART_TABLES}}
 
 
-def replace_facts(facts: DataFrame, store: Store) -> DataFrame:
-    """Publish a rebuilt fact table beside the stored dimensions. The record of merged changes starts over."""
-    with store.update() as marts:
-        marts.drop(*(table for table in marts.tables if table not in MART_TABLES))
-        return marts.replace("fact_sales", described(facts))
-
-
 def build_report(built: Mapping[str, DataFrame]) -> DataFrame:
     """Per model: how it is kept, and its rows, items, outlets and summed prices."""
     return union_all([_model_summary(name, rows) for name, rows in built.items()])

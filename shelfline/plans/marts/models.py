@@ -14,6 +14,9 @@ from shelfline.functions.sql import derive
 from shelfline.operators.joins import attach
 from shelfline.operators.rows import least_numbers, least_row
 
+STAGING_VIEW = "stg_sales"
+MART_TABLES = ("dim_product", "dim_outlet", "fact_sales")
+
 FACT_GRAIN = ("item_id", "outlet_id")
 IS_LISTING = "item_id IS NOT NULL AND outlet_id IS NOT NULL"
 POTENTIAL = "weighted_revenue_potential"
@@ -28,21 +31,25 @@ POTENTIAL_FACTORS = FACT_MEASURES[:2]
 
 def stg_sales(clean: DataFrame, as_of_year: int = AS_OF_YEAR, keep: Sequence[str] = ()) -> DataFrame:
     """Clean rows with business names, fixed-point measures and the outlet's age, plus the columns `keep`."""
-    return clean.selectExpr(
-        "item_identifier AS item_id",
-        "outlet_identifier AS outlet_id",
-        "item_type AS item_category",
-        "item_fat_content AS fat_content",
-        f"{retail.weight_kg('item_weight')} AS item_weight_kg",
-        f"{retail.shelf_fraction('item_visibility')} AS item_shelf_fraction",
-        f"{retail.price('item_mrp')} AS item_mrp",
-        "outlet_type",
-        "outlet_size",
-        "outlet_location_type AS outlet_tier",
-        "outlet_establishment_year AS outlet_year_opened",
-        f"try_subtract({int(as_of_year)}, outlet_establishment_year) AS outlet_age_years",
-        *keep,
-    )
+    return clean.selectExpr(*(f"{value} AS {name}" for name, value in staging_columns(as_of_year).items()), *keep)
+
+
+def staging_columns(as_of_year: int) -> dict[str, str]:
+    """The staging view's columns, as expressions over the clean table."""
+    return {
+        "item_id": "item_identifier",
+        "outlet_id": "outlet_identifier",
+        "item_category": "item_type",
+        "fat_content": "item_fat_content",
+        "item_weight_kg": retail.weight_kg("item_weight"),
+        "item_shelf_fraction": retail.shelf_fraction("item_visibility"),
+        "item_mrp": retail.price("item_mrp"),
+        "outlet_type": "outlet_type",
+        "outlet_size": "outlet_size",
+        "outlet_tier": "outlet_location_type",
+        "outlet_year_opened": "outlet_establishment_year",
+        "outlet_age_years": f"try_subtract({int(as_of_year)}, outlet_establishment_year)",
+    }
 
 
 def dim_product(staged: DataFrame, order: Sequence[str] = PRODUCT_ORDER) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Entry points for the models. Those that write take a warehouse folder, or use a new one."""
+"""Entry points for the models. Those that write take a warehouse folder, or use a new one.
+
+Stored facts always agree with the stored dimensions: where a warehouse has facts, the three are rebuilt together.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.catalogue import AS_OF_YEAR
-from shelfline.operators.joins import broadcast_if_small
-from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, WEIGHT, clean
-from shelfline.plans.marts import build, models
+from shelfline.catalogue import AS_OF_YEAR, CATALOGUE_COLUMNS
+from shelfline.operators.rows import union_all
+from shelfline.plans.cleaning.repairs import SIZE, WEIGHT, clean
+from shelfline.plans.marts import build, models, names
 from shelfline.plans.marts.descriptions import described
-from shelfline.plans.marts.star import DerivedStar
-from shelfline.session import in_parallel
+from shelfline.sources.delivery import IS_ACCEPTED, parse_lines
+from shelfline.sources.scratch import materialize
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
@@ -19,7 +22,9 @@ def stg_sales(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR)
 
 
 def dim_product(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build and store the product dimension alone: one row per item, with its price tier."""
+    """Build and store the product dimension: one row per item, with its price tier."""
+    if build.stored_marts(spark, warehouse):
+        return _rebuild(spark, data_dir, warehouse)["dim_product"]
     staged = models.stg_sales(clean(read_table(spark, data_dir, "raw_sales"), (WEIGHT,)))
     return open_store(spark, warehouse, "marts").publish("dim_product", described(models.dim_product(staged)))
 
@@ -27,26 +32,42 @@ def dim_product(spark: SparkSession, data_dir: str, warehouse: str | None = None
 def dim_outlet(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
-    """Build and store the outlet dimension alone: one row per outlet, with its age and format rank."""
+    """Build and store the outlet dimension: one row per outlet, with its age and format rank."""
+    if build.stored_marts(spark, warehouse):
+        return _rebuild(spark, data_dir, warehouse, as_of_year)["dim_outlet"]
     staged = models.stg_sales(clean(read_table(spark, data_dir, "raw_sales"), (SIZE,)), as_of_year)
     return open_store(spark, warehouse, "marts").publish("dim_outlet", described(models.dim_outlet(staged)))
 
 
 def fact_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build and store the fact table alone: one row per listing, with its keys and revenue potential."""
-    raw = read_table(spark, data_dir, "raw_sales")
-    star = DerivedStar(raw)
-    inputs = in_parallel(spark, {
-        "staged": lambda: models.stg_sales(clean(raw, (WEIGHT, VISIBILITY))),
-        "products": lambda: star.products("product_key", "price_tier"),
-        "outlets": lambda: broadcast_if_small(star.outlets("outlet_key", "outlet_type_rank")),
-    })
-    return build.replace_facts(models.fact_sales(**inputs), open_store(spark, warehouse, "marts"))
+    """Build and store the facts with their dimensions: one row per listing, with its keys and revenue potential."""
+    return _rebuild(spark, data_dir, warehouse)["fact_sales"]
 
 
 def build_marts(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """Build all four models from the cleaned catalogue, and report what each of them holds."""
-    cleaned = clean(read_table(spark, data_dir, "raw_sales"))
-    return build.build_report(build.build_marts(cleaned, open_store(spark, warehouse, "marts"), as_of_year))
+    return build.build_report(_rebuild(spark, data_dir, warehouse, as_of_year))
+
+
+def publish_sql_marts(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, prefix: str = names.PREFIX
+) -> DataFrame:
+    """Build the models from the catalogue and then from the delivery, and describe what their SQL names show."""
+    store, delivered = open_store(spark, warehouse, "marts"), parse_lines(read_table(spark, data_dir, "catalog_lines"))
+    build.build_from_raw(read_table(spark, data_dir, "raw_sales"), store)
+    names.publish_names(store, prefix)
+    first = names.data_dictionary(spark, prefix)
+    build.build_from_raw(materialize(delivered.where(IS_ACCEPTED).select(*CATALOGUE_COLUMNS)), store)
+    builds = enumerate([first, names.data_dictionary(spark, prefix)], start=1)
+    return union_all([dictionary.selectExpr(f"{number} AS build_no", "*") for number, dictionary in builds])
+
+
+def _rebuild(
+    spark: SparkSession, data_dir: str, warehouse: str | None, as_of_year: int | None = None
+) -> dict[str, DataFrame]:
+    """Build all models, by default as of the year they had. A warehouse also gets what later updates need."""
+    raw, store = read_table(spark, data_dir, "raw_sales"), open_store(spark, warehouse, "marts")
+    year = store.snapshot().notes.get("as_of_year", AS_OF_YEAR) if as_of_year is None else as_of_year
+    return build.build_from_raw(raw, store, year) if warehouse else build.build_marts(clean(raw), store, year)

@@ -5,9 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators.joins import attach, broadcast_if_small
+from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small
 from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, clean
 from shelfline.plans.marts import models
+from shelfline.plans.marts.build import stored_marts
 from shelfline.session import in_parallel
 from shelfline.sources.store import Snapshot
 from shelfline.sources.tables import read_table
@@ -75,7 +76,7 @@ class StoredStar(Star):
         return self._marts.read("dim_product").select("item_id", *attributes)
 
     def outlets(self, *attributes: str) -> DataFrame:
-        return self._marts.read("dim_outlet").select("outlet_id", *attributes)
+        return broadcast_stored_if_small(self._marts.read("dim_outlet").select("outlet_id", *attributes))
 
 
 class DerivedStar(Star):
@@ -126,6 +127,7 @@ class DerivedStar(Star):
         return models.listings(attach(self._with_shelves, items, ["item_id"], "left_semi"), models.POTENTIAL_FACTORS)
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star over the raw catalogue in a data folder."""
-    return DerivedStar(read_table(spark, data_dir, "raw_sales"))
+def read_star(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> Star:
+    """The warehouse's marts with all changes merged into them or, if it has none, the star over the raw catalogue."""
+    marts = stored_marts(spark, warehouse)
+    return StoredStar(marts) if marts else DerivedStar(read_table(spark, data_dir, "raw_sales"))

@@ -39,9 +39,9 @@ def assortment_gaps(star: Star, outlets_per_block: int = OUTLETS_PER_BLOCK) -> D
     )
 
 
-def similar_outlets(raw: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
+def similar_outlets(star: Star, threshold: float = SIMILAR_FROM) -> DataFrame:
     """All pairs of outlets whose shared items make up at least `threshold` of the items in either."""
-    pairs = similar_sets(raw, "outlet_identifier", "item_identifier", threshold)
+    pairs = similar_sets(star.pairs, "outlet_id", "item_id", threshold)
     return pairs.toDF("outlet_a", "outlet_b", "shared_items", "similarity")
 
 

@@ -6,7 +6,7 @@ from shelfline.functions.numbers import ratio
 from shelfline.functions.retail import surrogate_key
 from shelfline.functions.sql import derive, named, stacked
 from shelfline.functions.statistics import correlation, slope
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.ordered import OrderedGroups
 from shelfline.operators.rows import top_per_group, with_blank_row
 from shelfline.plans.marts.star import Star
@@ -106,6 +106,6 @@ def rebalance_shelves(star: Star) -> DataFrame:
     factors = brackets.select("outlet_id", *named(outlet_factor="low + (high - low) * short_by / (short_by + over_by)"))
 
     new_shelf = "least(greatest(outlet_factor * double(price), double(old_shelf) / 2), double(old_shelf) * 2)"
-    return attach(ordered.rows.where("is_lower"), factors, ["outlet_id"]).select(
+    return attach(ordered.rows.where("is_lower"), broadcast_if_small(factors), ["outlet_id"]).select(
         "outlet_id", "item_id", "old_shelf", *named(new_shelf=new_shelf, new_potential=f"double(price) * {new_shelf}")
     )

@@ -12,6 +12,8 @@ from shelfline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+TEST_REPORT_TABLE = "test_report"
+
 REQUIRED_COLUMNS = {
     "stg_sales": (
         "item_id", "outlet_id", "item_category", "fat_content", "item_weight_kg", "item_shelf_fraction",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
 from shelfline.plans.cleaning.repairs import clean
-from shelfline.plans.marts.build import build_marts
+from shelfline.plans.marts.build import build_marts, stored_marts, stored_models
 from shelfline.plans.quality import audits, suspects
 from shelfline.plans.quality.checks import failing_values
 from shelfline.plans.quality.model_tests import MODEL_TESTS, run_model_tests
@@ -12,14 +12,14 @@ from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
 
-def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models in a folder of their own and run the 52 declared tests on them."""
-    return run_model_tests(_trial_build(spark, data_dir)).results
+def model_tests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Run the 52 declared tests on the warehouse's models or, without any, on a trial build from the catalogue."""
+    return run_model_tests(_models(spark, data_dir, warehouse)).results
 
 
-def model_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_test_failures(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The values behind every failing model test, each with the number of rows that hold it."""
-    return failing_values(_trial_build(spark, data_dir), MODEL_TESTS)
+    return failing_values(_models(spark, data_dir, warehouse), MODEL_TESTS)
 
 
 def dq_unique_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +60,7 @@ def suspect_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.suspect_measures(read_table(spark, data_dir, "raw_sales"))
 
 
-def _trial_build(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _models(spark: SparkSession, data_dir: str, warehouse: str | None) -> dict[str, DataFrame]:
+    if stored_marts(spark, warehouse):
+        return stored_models(spark, warehouse)
     return build_marts(clean(read_table(spark, data_dir, "raw_sales")), open_store(spark, None, "marts"))

@@ -17,6 +17,11 @@ class Folder:
         """The absolute path, without scheme and host."""
         return self._root.toUri().getPath()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with scheme and host."""
+        return self._root.toString()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._root)
@@ -27,6 +32,14 @@ class Folder:
         prefix = f"{self.uri_path.rstrip('/')}/"
         return [match.getPath().toUri().getPath().removeprefix(prefix) for match in matches]
 
+    def find_at_any_depth(self, pattern: str) -> list[str]:
+        """The relative paths whose last name matches a glob pattern."""
+        found, parents = [], ""
+        while self._fs.globStatus(self._path_of(self._root, f"{parents}*")):
+            found += self.find(parents + pattern)
+            parents += "*/"
+        return found
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         matches = self._fs.globStatus(self._path_of(self._root, pattern))

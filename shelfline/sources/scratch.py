@@ -4,11 +4,10 @@ Writing a result there computes it once, survives the loss of executors and tell
 size, so that it is broadcast only if it is below Spark's broadcast threshold.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +16,7 @@ from shelfline.functions.sql import named
 from shelfline.sources.files import Folder
 
 _scope: ContextVar[list["_OwnFolder"] | None] = ContextVar("scratch_scope", default=None)
+_local_default: str | None = None
 
 
 class _OwnFolder(Folder):
@@ -34,16 +34,21 @@ class _OwnFolder(Folder):
         self._fs.delete(self._root, True)
 
 
+def use_when_local(folder: str) -> None:
+    """Name the folder that stands in for `spark.checkpoint.dir` where a session on one machine lacks the setting."""
+    global _local_default
+    _local_default = folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not folder and context.master.split("[")[0] == "local":
+        folder = _local_default
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -76,6 +81,13 @@ def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame
     return stored, observation.get
 
 
+def outcome_of(steps: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Store what the steps lead to, and remove everything that they materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(store, steps())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what the block materializes when it ends, so that a long-running job does not pile up copies."""

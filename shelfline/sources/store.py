@@ -1,15 +1,18 @@
 """Folders of Parquet tables that change together or not at all.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here Spark writes to a new
-folder instead, and a small numbered manifest, created last, names the files that make up each table. A job
+folder instead, and a small numbered pointer, created last, names each table's current folders. A job
 that stops early has changed nothing that readers see. Nothing is ever deleted, so earlier versions stay
 readable. A store takes one writer at a time.
+
+Tables that are updated by key are partitioned into buckets, and an update replaces only the buckets it touches.
 """
 
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import partial
 from typing import Any
 
@@ -17,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline.session import in_parallel
+from shelfline.sources.buckets import BUCKET, Buckets, bucket_of_folder
 from shelfline.sources.files import Folder
 from shelfline.sources.scratch import new_folder
 from shelfline.sources.tables import small_table
 
-MANIFESTS = "_versions"
-SMALL_FILE_BYTES = 8 * 2**20
+POINTERS = "_versions"
 
 
 class Snapshot:
@@ -40,11 +43,21 @@ class Snapshot:
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """The table's rows. One that was never written is an error, or empty if a schema is given."""
         if table in self:
-            return self._scan(self._paths(table), self._schema(table))
+            return self._scan(self.folders(table), self._schema(table))
         if if_absent is None:
             raise LookupError(f"{self.store.path} has no table {table}")
         return small_table(self.store.spark, [], if_absent)
 
+    def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of a bucketed table that equal a row of `keys` in its columns. No other bucket is opened."""
+        touched = self._buckets(table).holding(keys)
+        folders = [folder for folder in self.folders(table) if bucket_of_folder(folder) in (None, *touched)]
+        return self._scan(folders, self._schema(table)).join(keys, keys.columns, "left_semi")
+
+    def folders(self, table: str) -> list[str]:
+        """Where the table's rows lie, relative to the store."""
+        return self.tables[table]["paths"] if table in self else []
+
     def create_views(self) -> None:
         """Let `spark.sql` read every table under its name."""
         for table in self.tables:
@@ -53,21 +66,22 @@ class Snapshot:
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def _paths(self, table: str) -> list[str]:
-        return self.tables[table]["paths"] if table in self else []
+    def _buckets(self, table: str) -> Buckets | None:
+        layout = self.tables.get(table, {}).get("buckets")
+        return layout and Buckets(**layout)
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        if not paths:
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
             return small_table(self.store.spark, [], schema)
-        return self.store.spark.read.schema(schema).parquet(*(f"{self.store.path}/{path}" for path in paths))
+        return self.store.spark.read.schema(schema).parquet(*(f"{self.store.path}/{folder}" for folder in folders))
 
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; different tables may be written at once."""
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Create the table or replace all its rows. Returns them as stored."""
-        return self._write(table, rows, kept=[])
+        return self._point_to(table, rows.schema, [], self._write(table, rows, buckets), buckets)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables at the same time."""
@@ -79,59 +93,79 @@ class Draft(Snapshot):
             self.tables.pop(table, None)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create the table or add to it. Returns the added rows as stored."""
-        return self._write(table, rows, kept=self._paths(table))
+        """Create the table or add a folder to it. Returns the added rows as stored."""
+        return self._point_to(table, rows.schema, self.folders(table), self._write(table, rows), self._buckets(table))
 
     def append_routed(self, rows: DataFrame, route: str, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
         """In one pass, add each row to the table that its column `route` names.
 
         `columns` lists the tables with the columns that each keeps. Returns the added rows by table.
         """
-        folder = uuid.uuid4().hex
-        rows.write.partitionBy(route).parquet(f"{self.store.path}/{folder}")
+        parent = uuid.uuid4().hex
+        rows.write.partitionBy(route).parquet(f"{self.store.path}/{parent}")
         added = {}
         for table, names in columns.items():
-            path = f"{folder}/{route}={table}"
+            folder = f"{parent}/{route}={table}"
             # Spark makes no folder for a table that received no row.
-            Folder(self.store.spark, f"{self.store.path}/{path}").create()
+            Folder(self.store.spark, f"{self.store.path}/{folder}").create()
             schema = StructType([rows.schema[name] for name in names])
-            added[table] = self._add(table, schema, self._paths(table), path)
+            added[table] = self._point_to(table, schema, self.folders(table), [folder], self._buckets(table))
         return added
 
-    def replace_matching(self, table: str, keys: DataFrame, rows: DataFrame, initial: DataFrame | None = None) -> None:
-        """Remove the stored rows that equal a row of `keys` in its columns, and add `rows`.
+    def replace_matching(
+        self, table: str, keys: DataFrame, rows: DataFrame, buckets: Buckets, initial: DataFrame | None = None
+    ) -> None:
+        """Remove the stored rows that equal a row of `keys` in its columns, and add `rows`, which have such keys.
 
-        Only the files that hold such a key are rewritten. `rows` may bring new columns. A table that does
-        not exist yet starts from the rows `initial`, which saves writing them twice.
+        Only the keys' buckets are read and written. Rows that a load added outside the buckets are sorted into
+        them first, once. `rows` may bring new columns. A table keeps the buckets that it has, and one that does not
+        exist yet starts from the rows `initial`, which saves writing them twice.
         """
+        buckets, kept = self._buckets(table) or buckets, []
+        affected = rows.limit(0) if initial is None else initial
         if table in self:
-            stored = self.read(table)
-            matches = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-            touched, kept = _files_with_and_without(stored, matches)
-            affected = self._scan(touched, stored.schema)
-        else:
-            affected, kept = rows.limit(0) if initial is None else initial, []
+            placed = {folder: bucket_of_folder(folder) for folder in self.folders(table)}
+            touched = {None, *buckets.holding(keys)}
+            if loaded := [folder for folder, bucket in placed.items() if bucket is None]:
+                touched |= buckets.holding(self._scan(loaded, self._schema(table)))
+            kept = [folder for folder, bucket in placed.items() if bucket not in touched]
+            affected = self._scan([folder for folder in placed if placed[folder] in touched], self._schema(table))
         survivors = affected.join(keys, keys.columns, "left_anti").select(*affected.columns)
-        self._write(table, survivors.unionByName(rows, allowMissingColumns=True), kept)
-
-    def compact(self, table: str) -> None:
-        """Merge the small files that many small writes leave behind. The rows stay the same."""
-        stored = self.read(table)
-        in_large_files = stored.where(f"_metadata.file_size >= {SMALL_FILE_BYTES}").select("_metadata.file_path")
-        large, small = _files_with_and_without(stored, in_large_files)
-        if len(small) > 1:
-            self._write(table, self._scan(small, stored.schema).hint("rebalance"), kept=large)
-
-    def _write(self, table: str, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        path = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.store.path}/{path}")
-        return self._add(table, rows.schema, kept, path)
-
-    def _add(self, table: str, schema: StructType, kept: Sequence[str], path: str) -> DataFrame:
-        """Make the table its `kept` files and a new folder. A column that only some of them have is null elsewhere."""
+        merged = survivors.unionByName(rows, allowMissingColumns=True)
+        self._point_to(table, merged.schema, kept, self._write(table, merged, buckets), buckets)
+
+    def redo_appends(self, table: str, count: int, rows: DataFrame) -> DataFrame:
+        """Put these rows in the place of the last so many appends. Returns them as stored."""
+        earlier = self.folders(table)[:-count]
+        return self._point_to(table, rows.schema, earlier, self._write(table, rows), self._buckets(table))
+
+    def combine_appends(self, table: str, count: int) -> None:
+        """Rewrite the last so many appends as one, unless the table has buckets. The rows stay the same."""
+        latest = self.folders(table)[-count:]
+        if len(latest) > 1 and not self._buckets(table):
+            self.redo_appends(table, count, self._scan(latest, self._schema(table)).hint("rebalance"))
+
+    def _write(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> list[str]:
+        """Write the rows to a new folder, or to one for each bucket that gets any."""
+        folder = f"{table}/{uuid.uuid4().hex}"
+        path = f"{self.store.path}/{folder}"
+        if buckets is None:
+            rows.write.parquet(path)
+            return [folder]
+        buckets.assign(rows).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        return [f"{folder}/{name}" for name in Folder(self.store.spark, path).find(f"{BUCKET}=*")]
+
+    def _point_to(
+        self, table: str, schema: StructType, kept: Sequence[str], added: Sequence[str], buckets: Buckets | None
+    ) -> DataFrame:
+        """Make the table these folders, and return the added rows. A column that only some have is null elsewhere."""
         only_in_kept = [field for field in self._schema(table) if field.name not in schema.names] if kept else []
-        self.tables[table] = {"schema": StructType([*schema, *only_in_kept]).jsonValue(), "paths": [*kept, path]}
-        return self._scan([path], schema)
+        self.tables[table] = {
+            "schema": StructType([*schema, *only_in_kept]).jsonValue(),
+            "paths": [*kept, *added],
+            "buckets": buckets and asdict(buckets),
+        }
+        return self._scan(added, schema)
 
 
 class Store:
@@ -140,15 +174,19 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._manifests = Folder(spark, f"{self.path}/{MANIFESTS}")
+        self._pointers = Folder(spark, f"{self.path}/{POINTERS}")
+
+    def beside(self, name: str) -> "Store":
+        """Another store of the same warehouse."""
+        return Store(self.spark, f"{self.path.rpartition('/')[0]}/{name}")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest version, or an earlier one. A store that was never written has no tables."""
-        name = self._manifests.last_name("*.json") if version is None else _manifest_name(version)
+        name = self._pointers.last_name("*.json") if version is None else _pointer_name(version)
         if name is None:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self._manifests.read_text(name))
-        return Snapshot(self, manifest["version"], manifest["tables"], manifest["notes"])
+        pointer = json.loads(self._pointers.read_text(name))
+        return Snapshot(self, pointer["version"], pointer["tables"], pointer["notes"])
 
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A table of the latest version."""
@@ -164,8 +202,8 @@ class Store:
         tables = {} if from_scratch else current.tables
         draft = Draft(self, current.version + 1, tables, current.notes)
         yield draft
-        manifest = json.dumps({"version": draft.version, "tables": draft.tables, "notes": draft.notes})
-        self._manifests.create_text(_manifest_name(draft.version), manifest, f"{uuid.uuid4().hex}.draft")
+        pointer = json.dumps({"version": draft.version, "tables": draft.tables, "notes": draft.notes})
+        self._pointers.create_text(_pointer_name(draft.version), pointer, f"{uuid.uuid4().hex}.draft")
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table, and return its rows as stored."""
@@ -180,31 +218,19 @@ class Store:
         if keep < 1:
             raise ValueError("The latest version must be kept")
         latest = self.snapshot().version
-        used = {
-            "/".join(path.split("/")[:2])
-            for version in range(max(latest - keep, 0) + 1, latest + 1)
-            for table in self.snapshot(version).tables.values()
-            for path in table["paths"]
-        }
-        written = Folder(self.spark, self.path).find("[^_]*/[^_.]*")
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        versions = map(self.snapshot, range(max(latest - keep, 0) + 1, latest + 1))
+        used = {folder for version in versions for table in version.tables for folder in version.folders(table)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        root = Folder(self.spark, self.path)
+        buckets = [folder for folder in root.find(f"*/*/{BUCKET}=*") if folder.rpartition("/")[0] in partly_used]
+        written = [*root.find("[^_]*/[^_.]*"), *buckets]
+        return [f"{self.path}/{folder}" for folder in written if folder not in used and folder not in partly_used]
 
 
 def open_store(spark: SparkSession, warehouse: str | None, name: str) -> Store:
     """The store `name` of a warehouse folder. Without one, a store that lasts until the application ends."""
-    return Store(spark, f"{warehouse}/{name}" if warehouse else new_folder(spark, name))
+    return Store(spark, f"{warehouse or new_folder(spark, name)}/{name}")
 
 
-def _manifest_name(version: int) -> str:
+def _pointer_name(version: int) -> str:
     return f"{version:012d}.json"
-
-
-def _files_with_and_without(stored: DataFrame, chosen_rows: DataFrame) -> tuple[list[str], list[str]]:
-    """The table's files that the column file_path of `chosen_rows` names, and all its other files."""
-    chosen = {_relative(row.file_path) for row in chosen_rows.select("file_path").distinct().collect()}
-    return sorted(chosen), sorted({_relative(file) for file in stored.inputFiles()} - chosen)
-
-
-def _relative(file: str) -> str:
-    """A data file's path within its store, where every file lies two folders deep."""
-    return "/".join(file.split("/")[-3:])

@@ -1,7 +1,5 @@
 """The four jobs over the stream of change messages. Each gives the same tables for any order of arrival."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,12 +17,14 @@ from shelfline.catalogue import (
 from shelfline.functions import retail
 from shelfline.functions.missing import filled_text, finite
 from shelfline.functions.sql import literals, named
-from shelfline.operators.joins import attach, broadcast_if_small
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.rows import union_all
 from shelfline.plans.changes import history
-from shelfline.plans.changes.ledger import CHANGE_ORDER, append_newer, append_unseen
+from shelfline.plans.changes.ledger import CHANGE_ORDER, append_unseen, record_newer
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.session import in_parallel
+from shelfline.sources.buckets import Buckets
+from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Draft, Store
 from shelfline.streaming.runner import Pace, start_updates
 
@@ -110,7 +110,7 @@ def result_table(store: Store, table: str) -> DataFrame:
 def _update_tier_totals(states: DataFrame, draft: Draft) -> None:
     """Add each listing's new state to the totals, and take out the state that it supersedes."""
     state = ("is_live", "outlet_tier", "price_tier", "potential")
-    applied = append_newer(draft, _STATES_TABLE, states, remember=state)
+    applied = record_newer(draft, _STATES_TABLE, states, remember=state)
     movements = [
         rows.where("is_live").selectExpr(
             "outlet_tier", "price_tier", f"{sign}L AS listing_count", f"{sign} * potential AS total_potential"
@@ -140,20 +140,19 @@ def _update_daily_quality(flagged: DataFrame, draft: Draft) -> None:
 
 
 def _update_crossings(changes: DataFrame, draft: Draft) -> None:
-    """Work out again the alerts of the listings that the batch touches.
+    """Work out again the alerts of the listings that the batch touches, from those listings' buckets alone.
 
     A change that arrives out of order may come between two that were compared before, so an earlier alert
     can be corrected or withdrawn.
     """
     too_late = f"{_DELAY} > {TOO_LATE_FOR_ALERTS_SECONDS}"
-    has_history = _EVENTS_TABLE in draft
-    new_events = in_parallel(draft.store.spark, {
-        "events": partial(append_unseen, draft, _EVENTS_TABLE, history.price_events(changes.where(f"NOT {too_late}"))),
-        "late": partial(append_unseen, draft, LATE_CHANGES_TABLE, changes.where(too_late)),
-    })["events"]
-    if not has_history:
-        draft.replace(CROSSINGS_TABLE, history.tier_crossings(new_events))
-        return
-    touched = broadcast_if_small(new_events.select(*LISTING).distinct())
-    events = attach(draft.read(_EVENTS_TABLE), touched, LISTING, "left_semi")
-    draft.replace_matching(CROSSINGS_TABLE, touched, history.tier_crossings(events))
+    events = history.price_events(changes.where(f"NOT {too_late}"))
+    touched = broadcast_if_small(events.select(*LISTING).distinct())
+    if _EVENTS_TABLE in draft:
+        events = events.unionByName(draft.read_matching(_EVENTS_TABLE, touched))
+    events, buckets = materialize(events.distinct()), Buckets.by(draft.store.spark, LISTING)
+    in_parallel(draft.store.spark, {
+        "events": lambda: draft.replace_matching(_EVENTS_TABLE, touched, events, buckets),
+        "alerts": lambda: draft.replace_matching(CROSSINGS_TABLE, touched, history.tier_crossings(events), buckets),
+        "late": lambda: append_unseen(draft, LATE_CHANGES_TABLE, changes.where(too_late)),
+    })

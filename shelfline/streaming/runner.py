@@ -19,7 +19,7 @@ class Pace:
     """How a stream runs. Without `interval`, such as '1 minute', it stops once it has caught up.
 
     A backlog is taken `files_per_batch` at a time, which bounds the work that a stop can undo. After every
-    `compact_every` batches the small files that they have written are merged.
+    `compact_every` batches the small folders that they have appended become one.
     """
 
     interval: str | None = None
@@ -53,7 +53,7 @@ def start_updates(
             draft.notes["batch_id"] = batch_id
             if (batch_id + 1) % pace.compact_every == 0:
                 for table in list(draft.tables):
-                    draft.compact(table)
+                    draft.combine_appends(table, pace.compact_every)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{store.path}/_checkpoint")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

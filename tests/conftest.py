@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from shelfline.operators.ordered import SMALL_GROUP_SETTING
 from shelfline.session import start_session
 from shelfline.sources.files import Folder
-from shelfline.sources.store import Store
+from shelfline.sources.store import Snapshot, Store
 
 settings.register_profile(
     "spark", max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -73,3 +73,13 @@ def stopped():
             yield
 
     return before_publishing
+
+
+@pytest.fixture
+def scanned_folders(monkeypatch) -> list[set[str]]:
+    """The folders of each read of a store, in order."""
+    reads, scan = [], Snapshot._scan
+    monkeypatch.setattr(
+        Snapshot, "_scan", lambda snapshot, folders, schema: reads.append(set(folders)) or scan(snapshot, folders, schema)
+    )
+    return reads

@@ -4,11 +4,10 @@ from decimal import Decimal
 import pytest
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
-from shelfline.plans.changes import history, ledger, merge, queries, trend
-from shelfline.plans.cleaning.repairs import Cleaner
+from shelfline.plans.changes import history, merge, queries, trend
 from shelfline.plans.loading.ingest import RAW_TABLE
 from shelfline.plans.marts import queries as marts
-from shelfline.plans.marts.build import build_marts
+from shelfline.plans.marts.build import build_from_raw
 from shelfline.plans.quality.checks import NotNull, Relationship, run_checks
 from shelfline.sql_statements import statement
 from tests.awkward import awkward_tables
@@ -33,8 +32,7 @@ def overlapping_batches(spark, tables):
     return [frame(spark, batch, "listing_changes") for batch in (changes[:120], changes[200:], changes[80:220])]
 
 
-def test_merging_in_batches_equals_merging_at_once(spark, store, tables, folder, monkeypatch):
-    monkeypatch.setattr(ledger, "PRUNE_EVERY", 3)
+def test_merging_in_batches_equals_merging_at_once(spark, store, tables, folder):
     for batch in overlapping_batches(spark, tables):
         merged = merge.merge_into_raw(batch, store, initial=frame(spark, tables["raw_sales"]))
     expected = run_sql(statement("merge_listing_changes"), folder)
@@ -51,15 +49,13 @@ def test_an_older_change_does_not_bring_back_a_deleted_listing(spark, store):
 
 
 def test_facts_merged_in_batches_with_a_stop_stay_valid(spark, store, tables, folder, stopped):
-    raw = frame(spark, tables["raw_sales"])
-    cleaner = Cleaner.learn(raw)
-    built = build_marts(cleaner.clean(raw), store)
+    built = build_from_raw(frame(spark, tables["raw_sales"]), store)
     batches = overlapping_batches(spark, tables)
     with stopped():
-        merge.merge_into_facts(batches[0], cleaner, store)
+        merge.merge_into_facts(batches[0], store)
     assert_same_rows(store.read("fact_sales"), built["fact_sales"])
     for batch in batches:
-        merged = merge.merge_into_facts(batch, cleaner, store)
+        merged = merge.merge_into_facts(batch, store)
 
     expected = run_sql(statement("incremental_fact_merge"), folder)
     assert_same_rows(merged.select(*expected.column_names), expected)

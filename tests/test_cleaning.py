@@ -3,7 +3,7 @@ import random
 import pytest
 
 from shelfline.plans.cleaning import queries
-from shelfline.plans.cleaning.gate import CLEAN_TABLE, QualityGateError, clean_and_publish, count_violations
+from shelfline.plans.cleaning.gate import CLEAN_TABLE, clean_and_publish, count_violations
 from shelfline.plans.cleaning.repairs import Cleaner, clean
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
@@ -53,12 +53,10 @@ def test_later_rows_are_cleaned_with_the_statistics_that_were_learned(spark):
 
 def test_refused_rows_leave_the_clean_table_and_report_every_failure(spark, store):
     accepted = clean_and_publish(frame(spark, PUBLISHABLE), store)
-    accepted.raise_if_refused()
+    assert accepted.passed
     unfit = [listing(item_fat_content="Lite", item_type="Jam", item_weight=None), listing(item_fat_content=None)]
     refused = clean_and_publish(frame(spark, unfit), store)
-    with pytest.raises(QualityGateError) as error:
-        refused.raise_if_refused()
-    assert error.value.failures == {"fat_values": 4, "weight_filled": 1}
+    assert refused.failures == {"fat_values": 4, "weight_filled": 1}
     assert refused.rows.count() == 2
     assert_same_rows(store.read(CLEAN_TABLE), accepted.rows)
 
@@ -87,7 +85,7 @@ def test_a_single_repair_stores_all_rows_with_only_its_column_changed(spark, tmp
     good = listing(item_outlet_sales=1.0)
     dirty = good | {"item_weight": None, "outlet_size": "", "item_visibility": 0.0, "item_fat_content": "LF"}
     query(spark, write_tables(tmp_path / "data", sales_history=[good, dirty]), str(tmp_path))
-    stored = open_store(spark, str(tmp_path), "imputed").read(f"{column}_filled")
+    stored = open_store(spark, str(tmp_path), "imputed").read(f"sales_history_{column}_filled")
     assert_same_rows(stored, frame(spark, [good, dirty | {column: good[column]}], "sales_history"))
 
 
@@ -97,7 +95,7 @@ def test_an_estimated_median_is_within_half_a_percent_of_the_middle(spark, tmp_p
     rows = [listing(item_type=name, item_weight=w) for name, weights in known.items() for w in [*weights, None, NAN]]
     folder = write_tables(tmp_path / "data", raw_sales=[*rows, listing(item_type=None, item_weight=None)])
     report = by_key(queries.approx_weight_imputation(spark, folder, str(tmp_path)), "item_type")
-    stored = open_store(spark, str(tmp_path), "imputed").read("item_weight_filled")
+    stored = open_store(spark, str(tmp_path), "imputed").read("raw_sales_item_weight_filled")
 
     assert report.pop("Air") == {"item_type": "Air", "known_rows": 0, "fill_weight": None, "filled_rows": 0}
     assert set(report) == {"Tea", "Jam", "Tins"}

@@ -2,6 +2,7 @@ import pytest
 
 from shelfline.plans.cleaning.repairs import clean
 from shelfline.plans.dashboard import insights, queries, serving
+from shelfline.plans.exploration.queries import avg_sales_by_outlet
 from shelfline.plans.marts.build import build_marts
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
@@ -50,6 +51,13 @@ def test_datasets_are_listed_in_the_order_in_which_they_are_shown(spark, small_c
     assert [row[0] for row in query(spark, small_chain).collect()] == first_column
 
 
+def test_bars_are_listed_from_the_lowest(spark, tmp_path):
+    rows = [listing(name, name, outlet_type=name, item_mrp=x, item_outlet_sales=x) for name, x in zip("abc", (90., 30., 60.))]
+    folder = write_tables(tmp_path, raw_sales=rows, sales_history=rows)
+    assert [row.outlet_type for row in queries.outlet_type_totals(spark, folder).collect()] == ["b", "c", "a"]
+    assert [row.label for row in avg_sales_by_outlet(spark, folder).collect()] == ["Small", "b", "c", "a"]
+
+
 def test_a_chart_adds_up_the_rounded_figures_of_its_table(spark, tmp_path):
     halves = [listing(outlet=tier, outlet_location_type=tier, item_mrp=5.0) for tier in ("Tier 1", "Tier 2")]
     folder = write_tables(tmp_path, raw_sales=halves)

@@ -4,9 +4,11 @@ from decimal import Decimal
 import pytest
 
 from shelfline.plans.cleaning.repairs import clean
+from shelfline.plans.dashboard.metrics import approximate_kpis
 from shelfline.plans.marts import models
 from shelfline.plans.marts.build import MART_TABLES, ModelBuildError, build_marts
 from shelfline.plans.marts.star import DerivedStar, StoredStar, read_star
+from shelfline.sources.store import Store
 from shelfline.sources.tables import SchemaError
 from tests.awkward import awkward_tables
 from tests.helpers import assert_same_rows, by_key, data_dir, frame, listing, plan_of, tuples
@@ -56,9 +58,24 @@ def test_a_derived_star_scans_only_the_columns_that_it_is_asked_for(spark):
     assert sorted(re.findall(r"(\w+):", columns) for columns in scanned) == [
         ["item_identifier", "item_mrp"],
         ["item_identifier", "item_visibility", "item_type", "item_mrp", "outlet_identifier"],
+        ["item_type", "mean_visibility"],
     ]
 
 
+def test_facts_are_chosen_by_hashing_and_meet_measured_outlets_without_a_shuffle(strained, tmp_path):
+    star, store = read_star(strained, data_dir("sf0.001")), Store(strained, str(tmp_path))
+    assert "Sort" not in plan_of(star.facts)
+    build_marts(frame(strained, [listing()]), store)
+    for labelled in (star, StoredStar(store.snapshot())):
+        assert set(re.findall(r"\w+Join", plan_of(labelled.facts_with("outlet_tier")))) == {"BroadcastHashJoin"}
+
+
+def test_estimated_kpis_reduce_the_facts_per_item_before_they_meet_the_products(strained):
+    plan = plan_of(approximate_kpis(read_star(strained, data_dir("sf0.001"))))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len([columns for columns in shuffled if "outlet_id" in columns]) == 1
+
+
 def test_every_column_of_the_view_and_the_tables_is_described(spark, store):
     build_marts(frame(spark, [listing()]), store)
     store.snapshot().create_views()

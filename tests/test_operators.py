@@ -7,11 +7,10 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
 
 from shelfline.operators.clustering import refine_clusters
 from shelfline.operators.effects import crossed_effects
-from shelfline.operators.joins import INLINE_TEXT_BYTES, Lookup, attach, broadcast_if_small, salted_join, without_known
+from shelfline.operators.joins import Lookup, attach, broadcast_if_small, salted_join, without_known
 from shelfline.operators.ordered import OrderedGroups
 from shelfline.operators.ranks import exact_quantiles, quantiles_of, value_ranks
 from shelfline.operators.rows import latest_row, least_numbers, least_row, side_by_side, top_per_group
@@ -145,14 +144,11 @@ def test_without_known_drops_the_keys_that_are_there(spark):
     assert tuples(without_known(spark.range(3, 7), spark.range(5).union(spark.range(5)), ["id"])) == [(5,), (6,)]
 
 
-@pytest.mark.parametrize(("inline_entries", "long_key", "is_joined"), [
-    (9, "x" * 2000, False), (2, "x", True), (9, "x" * (INLINE_TEXT_BYTES + 1), True),
-], ids=["small", "too many entries", "too long a key"])
-def test_a_lookup_gives_the_same_values_in_the_plan_and_by_a_join(spark, inline_entries, long_key, is_joined):
+@pytest.mark.parametrize("long_key", ["x", "x" * 20_000], ids=["short keys", "a long key"])
+def test_a_lookup_gives_each_key_its_value_and_a_null_key_none(spark, long_key):
     entries = [("a", 0.1 + 0.2), ("it's \"odd\" \\ ${x}", 2.0), (long_key, 3.0), ("", None)]
-    lookup = Lookup.of(table_of(spark, "key string, n double", [*entries, (None, 9.0)]), "key", "n", inline_entries)
+    lookup = Lookup.of(table_of(spark, "key string, n double", [*entries, (None, 9.0)]), "key", "n")
     expected = {*entries, ("absent", None), (None, None)}
-    assert isinstance(lookup.entries, DataFrame) == is_joined
     assert set(tuples(lookup.add_to(table_of(spark, "key string", expected)))) == expected
 
 

@@ -6,11 +6,18 @@ import pytest
 
 from shelfline.catalogue import CATALOGUE, CATALOGUE_COLUMNS
 from shelfline.session import in_parallel
-from shelfline.sources.scratch import materialize, materialize_and_measure, scratch_scope, shared_folder
+from shelfline.sources.buckets import Buckets
+from shelfline.sources.scratch import materialize, materialize_and_measure, outcome_of, scratch_scope, shared_folder
 from shelfline.sources.store import Store
 from shelfline.sources.tables import SchemaError, conform, require_schema
 from tests.helpers import frame, listing, records, tuples
 
+BUCKETS = Buckets("id", "outlet", count=16)
+
+
+def listed(spark, first, end):
+    return spark.range(first, end).selectExpr("id", "id div 10 AS outlet")
+
 
 def ids(rows):
     return sorted(row.id for row in rows.collect())
@@ -49,6 +56,12 @@ def test_a_scope_removes_only_its_own_scratch_tables_from_any_thread(spark):
     assert earlier.exists() and not any(file.exists() for file in made.values())
 
 
+def test_an_outcome_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+    rows = outcome_of(lambda: steps.append(first_file(step := materialize(spark.range(3)))) or step)
+    assert ids(rows) == [0, 1, 2] and not steps[0].exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -93,13 +106,18 @@ def test_routed_rows_reach_their_tables_and_a_table_may_get_none(spark, store):
     assert ids(store.read("unused")) == []
 
 
-def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, tmp_path):
+def test_replacing_keys_sorts_loaded_rows_into_buckets_and_then_rewrites_only_theirs(spark, tmp_path):
     store = Store(spark, str(tmp_path / "a folder+%20é"))
-    before = set(store.publish("t", spark.range(0, 40, numPartitions=4)).inputFiles())
+    store.publish("t", listed(spark, 0, 200))
+    with store.update() as draft:
+        draft.replace_matching("t", listed(spark, 3, 6), listed(spark, 4, 5).selectExpr("*", "'new' AS note"), BUCKETS)
+    before = set(store.snapshot().folders("t"))
     with store.update() as draft:
-        draft.replace_matching("t", spark.range(3, 6), spark.range(4, 5).selectExpr("id", "'new' AS note"))
-    assert len(before & set(store.read("t").inputFiles())) == 3
-    assert set(tuples(store.read("t"))) == {(4, "new"), *((id, None) for id in range(40) if id not in (3, 4, 5))}
+        draft.replace_matching("t", listed(spark, 19, 20).select("outlet"), listed(spark, 19, 20), BUCKETS)
+    assert len(before) == 16 and len(before - set(store.snapshot().folders("t"))) == 4
+    gone = {3, 4, 5, *range(10, 19)}
+    assert set(tuples(store.read("t"), "id", "note")) == {(4, "new"), *((id, None) for id in set(range(200)) - gone)}
+    assert ids(store.snapshot().read_matching("t", listed(spark, 2, 5))) == [2, 4]
 
 
 def test_an_append_keeps_the_columns_that_it_lacks(spark, store):
@@ -113,19 +131,21 @@ def test_only_folders_that_no_kept_version_reads_are_unused(spark, store, stoppe
     assert store.unused_folders() == []
     replaced = first_file(store.publish("t", spark.range(4))).parent
     with store.update(from_scratch=True) as draft:
-        draft.append_routed(spark.range(0, 4, numPartitions=2).selectExpr("id", "'t' AS to"), "to", {"t": ["id"]})
+        draft.append_routed(spark.range(4).selectExpr("id", "'u' AS to"), "to", {"u": ["id"]})
+        draft.replace("t", listed(spark, 0, 40), BUCKETS)
+    bucket = first_file(draft.read_matching("t", listed(spark, 0, 1))).parent
     with store.update() as draft:
-        draft.replace_matching("t", spark.range(1), spark.range(9, 10))
+        draft.replace_matching("t", listed(spark, 0, 1), listed(spark, 0, 1), BUCKETS)
     with stopped(), store.update() as draft:
         abandoned = first_file(draft.replace("t", spark.range(1))).parent
-    assert set(store.unused_folders()) == {str(replaced), str(abandoned)}
+    assert set(store.unused_folders()) == {str(replaced), str(bucket), str(abandoned)}
     assert store.unused_folders(keep=3) == [str(abandoned)]
 
 
-def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
+def test_combining_appends_keeps_the_rows_in_fewer_files(spark, store):
     with store.update() as draft:
         for start in (0, 10, 20):
             draft.append("t", spark.range(start, start + 10, numPartitions=3))
-        draft.compact("t")
+        draft.combine_appends("t", 3)
     assert ids(store.read("t")) == list(range(30))
     assert len(store.read("t").inputFiles()) == 1

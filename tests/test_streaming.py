@@ -6,6 +6,7 @@ import pytest
 
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.plans.loading.ingest import RAW_TABLE, REJECTED_TABLE, load_log
+from shelfline.sources.buckets import bucket_of_folder
 from shelfline.sources.files import Folder
 from shelfline.sources.store import Store
 from shelfline.sources.tables import read_table
@@ -85,6 +86,25 @@ def test_a_change_that_arrives_out_of_order_corrects_the_alerts(strained, tmp_pa
     assert tuples(store.read(changes.LATE_CHANGES_TABLE), "change_id") == [(4,)]
 
 
+@pytest.mark.parametrize(("name", "expected"), [
+    ("stream_tier_potential", [("Tier 1", "Mid-Range", 396, 3960), ("Tier 1", "Premium", 3, 60)]),
+    ("stream_tier_crossings", [(1001, "I1", "O1"), (1002, "I2", "O2"), (1003, "I3", "O3")]),
+])
+def test_a_small_batch_reads_only_its_own_bucket_of_the_state(spark, tmp_path, store, scanned_folders, name, expected):
+    def deliver(*messages):
+        write_parquet(tmp_path / "inbox" / f"{messages[0]['change_id']}.parquet", "listing_changes", messages)
+        scanned_folders.clear()
+        start(read_changes(spark, str(tmp_path / "inbox"), Pace()), store).awaitTermination()
+        return {bucket_of_folder(folder) for folders in scanned_folders for folder in folders} - {None}
+
+    start, table = JOBS[name]
+    deliver(*(change(n, 0, f"I{n // 20}", f"O{n % 20}") for n in range(400)))
+    assert len(deliver(change(1000, 1, "I0", "O0", change_type="delete"))) == 1
+    for n in (1, 2, 3):
+        assert len(deliver(change(1000 + n, n, f"I{n}", f"O{n}", item_mrp=200.0))) == 1
+    assert [row[:len(expected[0])] for row in tuples(store.read(table))] == expected
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stream_that_has_had_no_file_yet_has_an_empty_table(spark, tmp_path, name):
     write_parquet(tmp_path / "raw_sales.parquet", "raw_sales", [listing()])
@@ -108,6 +128,6 @@ def test_arriving_files_are_loaded_exactly_once_and_leave_no_scratch(spark, tmp_
     run()
     run()
     assert tuples(load_log(store)) == [("a.csv", 3, 2, 1, 200.0, "partial"), ("b.csv", 1, 1, 0, None, "complete")]
-    assert tuples(store.read(RAW_TABLE), "file_name", "line_no") == [("a.csv", 2), ("a.csv", 3), ("b.csv", 2)]
+    assert tuples(store.read(RAW_TABLE), "file_name", "item_mrp") == [("a.csv", 100), ("a.csv", 100), ("b.csv", None)]
     assert tuples(store.read(REJECTED_TABLE), "file_name", "line_no") == [("a.csv", 4)]
     assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch_before
