@@ -14,7 +14,8 @@ from shelfline.functions.statistics import commonest, sample_skewness
 from shelfline.operators.rows import side_by_side
 from shelfline.plans.exploration import profile
 from shelfline.session import in_parallel
-from shelfline.sources.store import Store
+from shelfline.sources.scratch import scratch_scope
+from shelfline.sources.store import Draft, Store
 from shelfline.sources.tables import conform
 
 _SALES = finite(SALES)
@@ -41,17 +42,23 @@ def sales_by_category(history: DataFrame) -> DataFrame:
 
 
 def sales_by_outlet_attribute(history: DataFrame) -> DataFrame:
-    """Mean sales per outlet format and per outlet size. Missing labels are left out, not imputed."""
+    """Mean sales per outlet format and per outlet size, lowest first. Missing labels are left out, not imputed."""
     labelled = history.selectExpr(f"{_SALES} AS sales", stacked([
         {"attribute": literal(column), "label": filled_text(column)} for column in ("outlet_type", "outlet_size")
     ]))
     return labelled.where("label IS NOT NULL").groupBy("attribute", "label").agg(*named(
         value_count="count(sales)", avg_sales="avg(sales)"
-    ))
+    )).orderBy("attribute", F.asc_nulls_last("avg_sales"), "label")
 
 
 def write_study(extract: DataFrame, store: Store) -> DataFrame:
     """Replace the store's tables with the whole study, and return its headline row."""
+    with scratch_scope(), store.update(from_scratch=True) as draft:
+        return add_study(extract, draft)
+
+
+def add_study(extract: DataFrame, draft: Draft) -> DataFrame:
+    """Write the study's tables into a version of a store, and return its headline row."""
     history = conform(extract, SALES_HISTORY, "the sales extract")
     analyses = {
         "columns": profile.profile_columns,
@@ -63,15 +70,15 @@ def write_study(extract: DataFrame, store: Store) -> DataFrame:
         "sales_by_category": sales_by_category,
         "sales_by_outlet": sales_by_outlet_attribute,
     }
-    with store.update(from_scratch=True) as draft:
-        def write(name: str) -> DataFrame:
-            return draft.replace(name, analyses[name](history))
-
-        tables = in_parallel(store.spark, {name: partial(write, name) for name in analyses})
-        return draft.replace_all({
-            "missing_values": profile.null_profile(tables["columns"]),
-            "headline": _headline(history, tables),
-        })["headline"]
+
+    def write(name: str) -> DataFrame:
+        return draft.replace(name, analyses[name](history))
+
+    tables = in_parallel(draft.store.spark, {name: partial(write, name) for name in analyses})
+    return draft.replace_all({
+        "missing_values": profile.null_profile(tables["columns"]),
+        "headline": _headline(history, tables),
+    })["headline"]
 
 
 def _headline(history: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

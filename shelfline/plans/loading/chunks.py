@@ -2,53 +2,68 @@
 
 from pyspark.sql import DataFrame
 
+from shelfline.catalogue import CATALOGUE_COLUMNS
 from shelfline.functions.sql import derive, named
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.ordered import OrderedGroups
 from shelfline.plans.loading.ingest import RAW_COLUMNS, RAW_TABLE, ReconciliationError
 from shelfline.sources.delivery import IS_ACCEPTED, parse_lines
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import Store
 
 CHUNK_ROWS = 2000
 CHUNK_LOG_TABLE = "chunk_log"
 
+# Summed over rows, this stands for their values whatever their order.
+_ROW_HASH = f"cast(xxhash64({', '.join(f'{name} IS NULL, {name}' for name in CATALOGUE_COLUMNS)}) AS decimal(28, 0))"
+
 
 def load_in_chunks(lines: DataFrame, store: Store, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Add each file's good leading chunks to the raw table, and return the stored log per file.
+    """Make each file's rows in the raw table its good leading chunks, and return the stored log per file.
 
-    All chunks of a run are published together, so a stop leaves none of them half loaded. Lines that an
-    earlier run loaded are skipped: after a file is mended, the same call resumes it where it stopped.
+    All chunks of a run are published together, so a stop leaves none of them half loaded. If the rows stored under
+    a file's name are its own first lines, judged by their content, the load resumes after them. Otherwise the name
+    was used by another file, whose rows are replaced.
     """
-    parsed = OrderedGroups.of(parse_lines(lines).drop("line_text"), ["file_name"], ["line_no"])
-    with store.update() as draft:
-        stored = draft.read(RAW_TABLE, parsed.rows.select(*RAW_COLUMNS).schema)
-        loaded_before = stored.groupBy("file_name").agg(*named(loaded_up_to="max(line_no)"))
-        files = lines.select("file_name").distinct()
-        plan = materialize(
-            files.join(_plan(parsed, chunk_rows), "file_name", "left").join(loaded_before, "file_name", "left")
-        )
-        due = attach(parsed.rows, plan, ["file_name"]).where(
-            "coalesce(line_no < resume_line_no, true) AND coalesce(line_no > loaded_up_to, true)"
+    with scratch_scope(), store.update() as draft:
+        ordered = OrderedGroups.of(parse_lines(lines).drop("line_text"), ["file_name"], ["line_no"])
+        numbered = ordered.with_totals(lines="1").rows
+        stored = draft.read(RAW_TABLE, numbered.select(*RAW_COLUMNS).schema)
+        files = lines.select("file_name").distinct().join(_plan(numbered, chunk_rows), "file_name", "left")
+        plan = broadcast_if_small(files.join(_content(stored, "stored"), "file_name", "left").fillna(
+            0, ["source_rows", "rejected_rows", "planned_rows", "stored_rows"]
+        ))
+        good = attach(numbered, plan, ["file_name"]).where("running_lines <= planned_rows")
+        hashes = good.groupBy("file_name").agg(*named(
+            planned_hash=f"sum({_ROW_HASH})", own_hash=f"sum({_ROW_HASH}) FILTER (WHERE running_lines <= stored_rows)"
+        ))
+        plan = broadcast_if_small(derive(plan.join(hashes, "file_name", "left"), resumes="own_hash <=> stored_hash"))
+
+        reused = plan.where("NOT resumes")
+        if not reused.isEmpty():
+            draft.replace(RAW_TABLE, attach(stored, reused, ["file_name"], "left_anti"))
+        due = attach(numbered, plan, ["file_name"]).where(
+            "running_lines <= planned_rows AND running_lines > IF(resumes, stored_rows, 0)"
         )
         draft.append(RAW_TABLE, due.select(*RAW_COLUMNS))
 
-        inserted = draft.read(RAW_TABLE).groupBy("file_name").agg(*named(inserted_rows="count(*)"))
-        counted = plan.join(inserted, "file_name", "left").fillna(
-            0, ["source_rows", "rejected_rows", "planned_rows", "inserted_rows"]
-        )
+        counted = plan.join(_content(draft.read(RAW_TABLE), "inserted"), "file_name", "left").fillna(0, "inserted_rows")
         report = draft.replace(CHUNK_LOG_TABLE, derive(
-            counted.drop("loaded_up_to"), status="IF(inserted_rows = source_rows, 'complete', 'partial')"
+            counted, status="IF(inserted_rows = source_rows, 'complete', 'partial')"
         ))
-        astray = report.where("inserted_rows <> planned_rows").select("file_name").take(1)
+        astray = report.where("inserted_rows <> planned_rows OR NOT inserted_hash <=> planned_hash").take(1)
         if astray:
             raise ReconciliationError(f"The raw table does not hold exactly the good chunks of {astray[0].file_name}")
     return report.select("file_name", "source_rows", "rejected_rows", "inserted_rows", "resume_line_no", "status")
 
 
-def _plan(parsed: OrderedGroups, chunk_rows: int) -> DataFrame:
+def _content(raw: DataFrame, name: str) -> DataFrame:
+    """Per file of a raw table: `<name>_rows` and `<name>_hash`."""
+    return raw.groupBy("file_name").agg(*named(**{f"{name}_rows": "count(*)", f"{name}_hash": f"sum({_ROW_HASH})"}))
+
+
+def _plan(numbered: DataFrame, chunk_rows: int) -> DataFrame:
     """Per file with data lines: how many there are, how many can be loaded, and where loading stops."""
-    numbered = parsed.with_totals(lines="1").rows
     chunks = numbered.groupBy("file_name", *named(chunk=f"(running_lines - 1) div {chunk_rows}")).agg(*named(
         line_count="count(*)", rejected=f"count_if(NOT {IS_ACCEPTED})", first_line_no="min(line_no)"
     ))

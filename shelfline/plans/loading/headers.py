@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
 from shelfline.functions.sql import ascii_lower, literal, literals, named
-from shelfline.sources.delivery import unquoted
 
 # A comma and the name after it. Unlike a data line, a header with a stray quote is still taken apart.
 _NAME = r',((?:[^",]++|"[^"]*+"?)*+)'
 _BYTE_ORDER_MARK = "\\A\ufeff"
 
+# A first line without its byte order mark; null if nothing is left.
+HEADER_TEXT = f"nullif(regexp_replace(line_text, {literal(_BYTE_ORDER_MARK)}, ''), '')"
+
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: how its header, in lower case, differs from the declared columns."""
-    header = f"nullif(regexp_replace(line_text, {literal(_BYTE_ORDER_MARK)}, ''), '')"
-    fields = f"regexp_extract_all(',' || {header}, {literal(_NAME)}, 1)"
-    name = f"""IF(length(field) > 1 AND endswith(field, '"'), {unquoted("field")}, field)"""
+    fields = f"regexp_extract_all(',' || {HEADER_TEXT}, {literal(_NAME)}, 1)"
+    name = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     names = f"coalesce(transform({fields}, field -> {ascii_lower(name)}), array())"
     files = lines.select("file_name").distinct().join(lines.where("line_no = 1"), "file_name", "left")
     headers = files.select("file_name", *named(names=names))

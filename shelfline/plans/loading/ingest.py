@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, Observation
 from shelfline.catalogue import CATALOGUE_COLUMNS
 from shelfline.functions.sql import derive, literal, named
 from shelfline.operators.rows import union_all
-from shelfline.sources.delivery import IS_ACCEPTED, IS_DATA_LINE, parse_lines
+from shelfline.session import in_parallel
+from shelfline.sources.delivery import (
+    IS_ACCEPTED,
+    IS_DATA_LINE,
+    PLACE,
+    line_shifts,
+    number_lines,
+    parse_lines,
+    parse_text,
+)
+from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
@@ -17,12 +27,13 @@ RAW_TABLE = "raw_sales"
 REJECTED_TABLE = "rejected_lines"
 LOAD_LOG_TABLE = "load_log"
 
-# A raw row remembers the line that it came from.
-RAW_COLUMNS = (*CATALOGUE_COLUMNS, "file_name", "line_no")
+# A raw row remembers the file that it came from.
+RAW_COLUMNS = (*CATALOGUE_COLUMNS, "file_name")
 REJECTED_COLUMNS = ("file_name", "line_no", "line_text", "reject_reason")
 LOAD_LOG_SCHEMA = (
     "file_name string, source_rows bigint, loaded_rows bigint, rejected_rows bigint, mrp_total double, status string"
 )
+_UNPARSED = "unparsed_lines"
 _STATUS = "IF(loaded_rows = source_rows, 'complete', 'partial')"
 
 
@@ -44,24 +55,42 @@ class LoadTotals:
 
 
 def load_delivery(lines: DataFrame, store: Store) -> LoadTotals:
-    """Full refresh: the raw table, the rejected lines and the load log become those of this delivery."""
-    with store.update(from_scratch=True) as draft:
+    """Full refresh: the raw table, the rejected lines and the load log become those of a `scan_delivery`."""
+    with scratch_scope(), store.update(from_scratch=True) as draft:
         return append_lines(lines, draft)
 
 
 def append_lines(lines: DataFrame, draft: Draft) -> LoadTotals:
-    """Add good lines to the raw table and the others to the quarantine, parsing each line once.
+    """Add the good lines of a scan to the raw table and the bad ones to the quarantine.
 
-    The data lines are counted on their way in, and must equal the rows read back from the two tables.
+    Each line is read, parsed and written once, with its place. Only then is it known which lines are headers, and
+    only the few lines that did not parse are numbered. All lines are counted on their way in, and must be accounted
+    for by what is read back.
     """
     source = Observation()
     routed = derive(
-        parse_lines(lines.observe(source, *named(data_lines=f"count_if({IS_DATA_LINE})"))),
-        target=f"IF({IS_ACCEPTED}, {literal(RAW_TABLE)}, {literal(REJECTED_TABLE)})",
+        parse_text(lines.observe(source, *named(lines="count(*)"))),
+        target=f"IF({IS_ACCEPTED}, {literal(RAW_TABLE)}, {literal(_UNPARSED)})",
         line_text=f"IF({IS_ACCEPTED}, NULL, line_text)",
     )
-    written = draft.append_routed(routed, "target", {RAW_TABLE: RAW_COLUMNS, REJECTED_TABLE: REJECTED_COLUMNS})
-    totals = LoadTotals(source.get["data_lines"], **_log_files(written[RAW_TABLE], written[REJECTED_TABLE], draft))
+    parsed, unparsed = draft.append_routed(routed, "target", {
+        RAW_TABLE: (*CATALOGUE_COLUMNS, *PLACE), _UNPARSED: (*PLACE, "line_text", "reject_reason")
+    }).values()
+    draft.drop(_UNPARSED)
+
+    shifts = line_shifts(union_all([parsed, unparsed]))
+    unparsed = number_lines(unparsed, shifts)
+    rejected, no_data, parsed_headers = in_parallel(draft.store.spark, {
+        "rejected": lambda: draft.append(REJECTED_TABLE, unparsed.where(IS_DATA_LINE).select(*REJECTED_COLUMNS)),
+        "no data": unparsed.where(f"NOT ({IS_DATA_LINE})").count,
+        "headers": number_lines(parsed, shifts).where("line_no = 1").count,
+    }).values()
+    if parsed_headers:
+        # A first line is a header even if it reads like a listing.
+        below_headers = number_lines(parsed, shifts).where("line_no > 1")
+        parsed = draft.redo_appends(RAW_TABLE, 1, below_headers.select(*parsed.columns))
+
+    totals = LoadTotals(source.get["lines"] - no_data - parsed_headers, **_log_files(parsed, rejected, draft))
     if totals.loaded_rows + totals.rejected_rows != totals.source_rows:
         raise ReconciliationError(f"The stored rows do not add up to the delivered lines: {totals}")
     log.info("Load %s: %d of %d lines", totals.status, totals.loaded_rows, totals.source_rows)
@@ -85,7 +114,11 @@ def load_log(store: Store, group: str = "file_name") -> DataFrame:
 
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """Per file and reason: the lines that a load would reject, and the first of them to look at."""
-    rejected = parse_lines(lines).where(f"NOT {IS_ACCEPTED}")
+    return count_reasons(parse_lines(lines).where(f"NOT {IS_ACCEPTED}"))
+
+
+def count_reasons(rejected: DataFrame) -> DataFrame:
+    """The same from the rejected lines themselves."""
     return rejected.groupBy("file_name", "reject_reason").agg(*named(
         line_count="count(*)", first_line_no="min(line_no)"
     ))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.catalogue import HAS_IDENTIFIERS
 from shelfline.functions.sql import literal
 from shelfline.operators.rows import union_all
-from shelfline.plans.loading import chunks, headers, ingest, partial
+from shelfline.plans.loading import chunks, headers, ingest, partial, study
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reject_reasons(read_table(spark, data_dir, "catalog_lines"))
 
 
+def csv_preload_study(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store a study of the delivered files without loading them, and return each column's kind, gaps and range."""
+    return study.study_lines(read_table(spark, data_dir, "catalog_lines"), open_store(spark, warehouse, "preload"))
+
+
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the delivery would add, remove or change in the outlets that it covers."""
     return partial.diff_delivery(read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "catalog_lines"))

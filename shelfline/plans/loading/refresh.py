@@ -6,12 +6,11 @@ from shelfline.catalogue import AS_OF_YEAR
 from shelfline.plans.cleaning.gate import clean_and_publish, gate_report
 from shelfline.plans.dashboard import metrics
 from shelfline.plans.loading.ingest import RAW_TABLE, load_delivery, stored_catalogue
-from shelfline.plans.marts.build import build_marts
+from shelfline.plans.marts.build import build_from_clean_table
 from shelfline.plans.marts.star import StoredStar
-from shelfline.plans.quality.model_tests import run_model_tests
+from shelfline.plans.quality.model_tests import TEST_REPORT_TABLE, run_model_tests
 from shelfline.session import in_parallel
-from shelfline.sources.delivery import read_delivery
-from shelfline.sources.scratch import scratch_scope
+from shelfline.sources.delivery import scan_delivery
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import small_table
 
@@ -30,14 +29,13 @@ def full_refresh(spark: SparkSession, input_folder: str, warehouse: str, as_of_y
     was stopped is simply started again.
     """
     raw, clean, marts, reports = (open_store(spark, warehouse, name) for name in ("raw", "clean", "marts", "reports"))
-    with scratch_scope():
-        load = load_delivery(read_delivery(spark, input_folder), raw)
+    load = load_delivery(scan_delivery(spark, input_folder), raw)
     gate = clean_and_publish(stored_catalogue(raw), clean)
     summary = {"loaded_rows": load.loaded_rows, "rejected_rows": load.rejected_rows, "gate_passed": gate.passed}
     tables = {"gate_report": gate_report(spark, {RAW_TABLE: gate})}
 
     if gate.passed:
-        models = build_marts(gate.rows, marts, as_of_year)
+        models = build_from_clean_table(marts, as_of_year)
         star = StoredStar(marts.snapshot())
         outcome = in_parallel(spark, {
             "tests": lambda: run_model_tests(models),
@@ -45,7 +43,7 @@ def full_refresh(spark: SparkSession, input_folder: str, warehouse: str, as_of_y
             "fact_rows": star.facts.count,
         })
         summary |= {"fact_rows": outcome["fact_rows"], "failed_tests": len(outcome["tests"].failed), **outcome["kpis"]}
-        tables["test_report"] = outcome["tests"].results
+        tables[TEST_REPORT_TABLE] = outcome["tests"].results
 
     tables["run_summary"] = small_table(spark, [summary], SUMMARY_SCHEMA)
     with reports.update(from_scratch=True) as draft:

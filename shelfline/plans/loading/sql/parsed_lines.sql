@@ -1,16 +1,10 @@
+-- uses: line_fields
 -- The data lines with their typed values and, if they cannot be loaded, the reason.
 WITH split AS (
-    SELECT file_name, line_no,
-        regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*)?,)*') AS balanced,
-        list_transform(
-            list_transform(
-                regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1),
-                lambda f: IF(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)
-            ),
-            lambda f: IF(f IN ('', 'NA', 'N/A', 'NaN', 'null', 'NULL', 'None'), NULL, f)
-        ) AS fields
-    FROM catalog_lines
-    WHERE line_no > 1 AND line_text <> ''
+    SELECT file_name, line_no, balanced,
+        list_transform(texts, lambda f: IF(f IN ('', 'NA', 'N/A', 'NaN', 'null', 'NULL', 'None'), NULL, f)) AS fields
+    FROM line_fields
+    WHERE line_no > 1
 ), typed AS (
     SELECT *, list_transform(fields, lambda f: IF(
         regexp_full_match(f, ' *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *') AND isfinite(try_cast(f AS DOUBLE)),

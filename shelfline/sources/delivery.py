@@ -1,13 +1,15 @@
 """Deliveries: folders of CSV files with a header line and one listing per line.
 
-A delivery is read as numbered lines, and each line is then bound by position to the declared schema.
+A delivery is read as lines of text, and each line is then bound by position to the declared schema.
 Spark's CSV reader is not used for this, because it reports no line numbers, knows only one token for a
 missing value and accepts a line that was cut off inside a quote.
 """
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType
 
 from shelfline.catalogue import CATALOGUE, CATALOGUE_COLUMNS
 from shelfline.functions.missing import finite
@@ -19,14 +21,23 @@ from shelfline.sources.scratch import materialize
 # The ways in which exports write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL", "None")
 
+# Where a scanned line comes from. A piece is the part of a file that one task reads, named by its first byte, and
+# the places of its lines are consecutive numbers.
+PLACE = ("file_name", "piece", "place")
+
 IS_DATA_LINE = "line_no > 1 AND line_text <> ''"
 IS_ACCEPTED = "reject_reason IS NULL"
 
 # The list of pieces has a row per 128 MB of text, so this much is enough for some 100 TB in large files.
 _PIECE_LIST_BYTES = 256 * 2**20
 
+# Spark does not read these names. Those of the second pattern are markers that tools leave, and hold no rows.
+_HIDDEN_NAMES = "{[_.]*,*._COPYING_}"
+_MARKER = re.compile(r"(.*/)?(_SUCCESS|\.DS_Store|\.[^/]*\.crc)")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
+_FIELD = r'"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|'
+_QUOTED_AND_REST = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 _WELL_QUOTED = rf"\A(?:(?:{_FIELD}),)*+\z"
 _NUMBER_FORMS = {
     DoubleType(): r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z",
@@ -34,45 +45,72 @@ _NUMBER_FORMS = {
 }
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below a folder: file_name (relative to it), line_no from 1 and line_text."""
-    return number_lines(scan_text(spark.read, folder), folder)
+class DeliveryError(Exception):
+    """A delivery holds files that would be passed over. Nothing was read."""
+
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files below a folder: file_name (relative to it), line_no from 1 and line_text.
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The text of the files below a folder, through a batch or stream reader, for `number_lines`."""
-    text = reader.options(recursiveFileLookup=True, lineSep="\n").text(str(folder))
-    return text.selectExpr("value", "_metadata.file_path", "_metadata.file_block_start")
+    The lines are stored first, since a second scan could cut the files differently. A job that can do without
+    their numbers saves that copy with `scan_delivery`.
+    """
+    placed = materialize(scan_delivery(spark, folder))
+    return number_lines(placed, line_shifts(placed)).select("file_name", "line_no", "line_text")
 
 
-def number_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Give each line its number without bringing a file into one task.
+def scan_delivery(
+    spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader | None = None
+) -> DataFrame:
+    """Every line below a folder, headers included, with its `PLACE` and line_text. It may be evaluated only once.
 
-    A task reads each piece of a file in order, so a line's number is its place in its piece plus the
-    lines of all earlier pieces. The places are stored first: a second scan could cut the files differently.
+    A delivery is refused if it has files that Spark would skip because of their names.
     """
-    placed = materialize(derive(text, place="monotonically_increasing_id()"))
-    piece = ["file_path", "file_block_start"]
-    pieces = placed.groupBy(*piece).agg(*named(first_place="min(place)", line_count="count(*)"))
-    lines_through = "sum(line_count) OVER (PARTITION BY file_path ORDER BY file_block_start)"
-    shifts = pieces.select(*piece, *named(
-        file_name=_path_below("file_path", Folder(text.sparkSession, folder).uri_path),
-        shift=f"{lines_through} - line_count - first_place + 1",
-    ))
-    return placed.join(broadcast_if_small(shifts, _PIECE_LIST_BYTES), piece).select("file_name", *named(
-        line_no="place + shift",
+    root = Folder(spark, folder)
+    if hidden := [name for name in root.find_at_any_depth(_HIDDEN_NAMES) if not _MARKER.fullmatch(name)]:
+        raise DeliveryError(f"Spark cannot read files with these names; rename or remove them: {', '.join(hidden)}")
+    text = (reader or spark.read).options(recursiveFileLookup=True, lineSep="\n").text(str(folder))
+    lines = text.select(*named(
+        file_name=_path_below("_metadata.file_path", root.uri_path),
+        piece="_metadata.file_block_start",
         line_text="IF(endswith(value, char(13)), left(value, length(value) - 1), value)",
     ))
+    return lines if lines.isStreaming else with_places(lines)
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add `place` to lines as they are scanned. A stream gets it batch by batch."""
+    return derive(lines, place="monotonically_increasing_id()")
+
+
+def line_shifts(placed: DataFrame) -> DataFrame:
+    """From the places of all lines: per piece, what must be added to a place to give the line's number."""
+    pieces = placed.groupBy(*PLACE[:2]).agg(*named(first_place="min(place)", line_count="count(*)"))
+    lines_through = "sum(line_count) OVER (PARTITION BY file_name ORDER BY piece)"
+    shifts = pieces.select(*PLACE[:2], *named(shift=f"{lines_through} - line_count - first_place + 1"))
+    return broadcast_if_small(shifts, _PIECE_LIST_BYTES)
+
+
+def number_lines(placed: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add line_no to any of the lines, without bringing a file into one task."""
+    return derive(placed.join(shifts, list(PLACE[:2])), line_no="place + shift").drop("shift")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with their catalogue columns and a reject_reason, which is null for a good line."""
-    split = lines.where(IS_DATA_LINE).selectExpr("*", f"{csv_fields('line_text')} AS fields")
+    """The data lines among numbered lines, as `parse_text` gives them."""
+    return parse_text(lines.where(IS_DATA_LINE))
+
+
+def parse_text(lines: DataFrame) -> DataFrame:
+    """Each line with its catalogue columns and a reject_reason, which is null for a good line."""
+    split = lines.selectExpr("*", f"{csv_fields('line_text')} AS fields")
     texts = split.selectExpr("*", *(
-        f"{_unless_missing(f'get(fields, {index})')} AS {column}" for index, column in enumerate(CATALOGUE_COLUMNS)
+        f"{unless_missing(f'get(fields, {index})')} AS {column}" for index, column in enumerate(CATALOGUE_COLUMNS)
     ))
     numeric = [field for field in CATALOGUE if field.dataType != StringType()]
-    typed = texts.selectExpr("*", *(f"{_number(field)} AS parsed_{field.name}" for field in numeric))
+    typed = texts.selectExpr("*", *(
+        f"{as_number(field.name, field.dataType)} AS parsed_{field.name}" for field in numeric
+    ))
     bad_numbers = " ".join(
         f"WHEN {name} IS NOT NULL AND {finite(f'double(parsed_{name})')} IS NULL THEN 'bad number in {name}'"
         for name in (field.name for field in numeric)
@@ -87,28 +125,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def csv_fields(line: str) -> str:
-    """The unquoted fields of a CSV line; null if its quotes do not balance."""
-    quoted_fields = f"regexp_extract_all({line} || ',', {literal(f'({_FIELD}),')}, 1)"
+    """The unquoted fields of a CSV line; null if it leaves a quote open. Text after a closing quote is kept."""
+    fields = f"regexp_extract_all({line} || ',', {literal(f'({_FIELD}),')}, 1)"
+    inside, rest = (f"regexp_extract(field, {literal(_QUOTED_AND_REST)}, {group})" for group in (1, 2))
     return (
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') """
-        f"WHEN {line} || ',' RLIKE {literal(_WELL_QUOTED)} "
-        f"THEN transform({quoted_fields}, field -> {unquoted('field')}) END"
+        f"WHEN {line} || ',' RLIKE {literal(_WELL_QUOTED)} THEN transform({fields}, "
+        f"""field -> IF(startswith(field, '"'), replace({inside}, '""', '"') || {rest}, field)) END"""
     )
 
 
-def unquoted(field: str) -> str:
-    """A CSV field without its enclosing quotes, and with doubled quotes made single."""
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
-
-
-def _unless_missing(field: str) -> str:
+def unless_missing(field: str) -> str:
+    """The field's text, or null if it is one of the ways to write a missing value."""
     return f"IF(array_contains(array({literals(MISSING_TOKENS)}), {field}), NULL, {field})"
 
 
-def _number(field: StructField) -> str:
-    """The field's text as a number. A plain cast would also take words, hexadecimal and suffixes."""
-    number = f"try_cast({field.name} AS {field.dataType.simpleString()})"
-    return f"CASE WHEN {field.name} RLIKE {literal(_NUMBER_FORMS[field.dataType])} THEN {number} END"
+def as_number(text: str, kind: DataType) -> str:
+    """The text as a double or an integer, else null. A plain cast would also take words, hexadecimal and suffixes."""
+    return f"CASE WHEN {text} RLIKE {literal(_NUMBER_FORMS[kind])} THEN try_cast({text} AS {kind.simpleString()}) END"
 
 
 def _path_below(file_uri: str, folder_path: str) -> str:

@@ -3,12 +3,12 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.plans.loading.ingest import append_lines
-from shelfline.sources.delivery import number_lines, scan_text
+from shelfline.sources.delivery import scan_delivery, with_places
 from shelfline.sources.store import Store
 from shelfline.streaming.runner import Pace, start_updates
 
 
 def start_file_ingest(folder: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Append each new file below the folder to the raw table once, quarantining its bad lines."""
-    text = scan_text(pace.reader(store.spark), folder)
-    return start_updates(text, store, lambda batch, draft: append_lines(number_lines(batch, folder), draft), pace)
+    lines = scan_delivery(store.spark, folder, pace.reader(store.spark))
+    return start_updates(lines, store, lambda batch, draft: append_lines(with_places(batch), draft), pace)

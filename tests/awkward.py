@@ -34,7 +34,7 @@ BAD_LINES = [
     csv_line() + ",",
     csv_line(item_type='"Teas, Le'),
     csv_line(outlet_type='"Grocery Store'),
-    csv_line(item_type='"Tea"s'),
+    csv_line(outlet_type='"Grocery ""Store'),
     *(csv_line(item_mrp=text) for text in ("7%", "1e999", "Infinity", "0x1p3", "5d", " ", " NA", "1_000", "\t5")),
     *(csv_line(outlet_establishment_year=text) for text in ("1999.0", "2e3", "2147483648")),
 ]
@@ -44,6 +44,7 @@ ODD_GOOD_LINES = [
     'NA,"N/A",NaN,null,NULL,None,"",NA,N/A,none,n/a',
     csv_line(item=" I1 ", item_type='"Tins, 9"""', item_mrp=" +1.5E2 ", item_visibility='".5"', item_weight="5."),
     csv_line(item_type='Tins 9" \\', outlet_establishment_year=" -2147483648"),
+    csv_line(item_type='"Tea, ""loose""" bags'),
     csv_line(item_type='"' + 'x""' * 3000 + '"'),
 ]
 

@@ -15,8 +15,17 @@ from shelfline.plans.loading.headers import check_headers
 from shelfline.plans.loading.ingest import RAW_TABLE, REJECTED_TABLE, LoadTotals, load_delivery, stored_catalogue
 from shelfline.plans.loading.partial import replace_outlets
 from shelfline.plans.loading.refresh import full_refresh
-from shelfline.sources.delivery import MISSING_TOKENS, parse_lines, read_delivery
-from shelfline.sources.store import open_store
+from shelfline.plans.loading.study import study_folder
+from shelfline.sources import scratch
+from shelfline.sources.delivery import (
+    MISSING_TOKENS,
+    DeliveryError,
+    parse_lines,
+    parse_text,
+    read_delivery,
+    scan_delivery,
+)
+from shelfline.sources.store import Store, open_store
 from tests.awkward import BAD_LINES, ODD_GOOD_LINES
 from tests.helpers import HEADER, by_key, csv_line, frame, listing, numbered, records, tuples, write_files
 
@@ -33,6 +42,11 @@ def lines_of(spark, **files):
     return frame(spark, numbered(files), "catalog_lines")
 
 
+def scan_of(spark, **files):
+    """The same lines as if each file had been scanned in one piece."""
+    return lines_of(spark, **files).selectExpr("file_name", "0L AS piece", "line_no + 40 AS place", "line_text")
+
+
 @given(rows=st.lists(st.builds(
     listing, FIELD_TEXT, item_type=FIELD_TEXT, outlet_type=FIELD_TEXT | st.none(),
     item_mrp=st.floats(allow_nan=False, allow_infinity=False) | st.none(),
@@ -58,10 +72,33 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
     assert records(lines.orderBy("file_name", "line_no")) == numbered(files)
 
 
+def test_a_file_in_many_pieces_is_loaded_without_a_copy_of_its_text(spark, tmp_path, monkeypatch):
+    copied, materialize = [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda rows: copied.extend(rows.columns) or materialize(rows))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    body = ["bad" if n % 250 == 0 else "" if n % 7 == 0 else csv_line(f"I{n}") for n in range(2, 1000)]
+    folder = write_files(tmp_path / "in", {"long.csv": [HEADER, *body], "bare.csv": [csv_line("title"), csv_line()]})
+    store = open_store(session, str(tmp_path), "raw")
+    good = sorted(line.split(",")[0] for line in [*body, csv_line()] if "," in line)
+    assert load_delivery(scan_delivery(session, folder), store) == LoadTotals(len(good) + 3, len(good), 3)
+    assert [item for item, in tuples(stored_catalogue(store), "item_identifier")] == good
+    assert tuples(store.read(REJECTED_TABLE), "line_no") == [(250,), (500,), (750,)]
+    assert copied == ["file_name", "piece", "shift"]
+
+
+def test_files_that_spark_would_skip_are_named_and_markers_are_not(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": GOOD_DELIVERY, "_SUCCESS": [], ".gone.csv.crc": []})
+    assert read_delivery(spark, folder).count() == len(GOOD_DELIVERY)
+    write_files(tmp_path / "in", {"_b.csv": GOOD_DELIVERY, "north/east/.c.csv": GOOD_DELIVERY})
+    with pytest.raises(DeliveryError, match=r": _b.csv, north/east/.c.csv$"):
+        scan_delivery(spark, folder)
+
+
 def test_windows_line_ends_and_a_byte_order_mark_are_not_data(spark, tmp_path, store):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_bytes(f"\ufeff{HEADER}\r\n{csv_line()}\r\n\r\n{csv_line()}".encode())
-    assert load_delivery(read_delivery(spark, str(tmp_path / "in")), store).status == "complete"
+    assert load_delivery(scan_delivery(spark, str(tmp_path / "in")), store).status == "complete"
     assert records(stored_catalogue(store)) == [listing(), listing()]
 
 
@@ -71,16 +108,16 @@ def test_compressed_files_are_read_too(spark, tmp_path):
 
 
 def test_a_load_replaces_the_last_one_and_quarantines_bad_lines(spark, store):
-    load_delivery(lines_of(spark, old=[HEADER, csv_line("old"), "bad"]), store)
-    totals = load_delivery(lines_of(spark, a=[HEADER, csv_line(), "1,2", csv_line()], b=[HEADER]), store)
+    load_delivery(scan_of(spark, old=[HEADER, csv_line("old"), "bad"]), store)
+    totals = load_delivery(scan_of(spark, a=[HEADER, csv_line(), "1,2", csv_line()], b=[HEADER]), store)
     assert (totals, totals.status) == (LoadTotals(source_rows=3, loaded_rows=2, rejected_rows=1), "partial")
     assert records(stored_catalogue(store)) == [listing(), listing()]
     assert tuples(store.read(REJECTED_TABLE)) == [("a", 3, "1,2", "wrong field count")]
 
 
 def test_a_stopped_load_leaves_the_old_rows_and_a_rerun_loads_once(spark, store, stopped):
-    load_delivery(lines_of(spark, a=[HEADER, csv_line("old")]), store)
-    delivery = lines_of(spark, a=[HEADER, csv_line("new")])
+    load_delivery(scan_of(spark, a=[HEADER, csv_line("old")]), store)
+    delivery = scan_of(spark, a=[HEADER, csv_line("new")])
     with stopped():
         load_delivery(delivery, store)
     assert records(stored_catalogue(store)) == [listing("old")]
@@ -93,7 +130,8 @@ def test_a_task_that_dies_halfway_is_neither_loaded_nor_counted_twice(spark, sto
     first_attempt = "java_method('java.lang.System', 'setProperty', 'shelfline.test.attempted', 'yes') = 'null'"
     lines = spark.range(1, 1002, numPartitions=2).selectExpr(
         "'a.csv' AS file_name",
-        "id AS line_no",
+        "0L AS piece",
+        "id AS place",
         f"IF(id = 900 AND {first_attempt}, raise_error('lost'), '{csv_line()}') AS line_text",
     )
     assert load_delivery(lines, store) == LoadTotals(source_rows=1000, loaded_rows=1000, rejected_rows=0)
@@ -102,9 +140,9 @@ def test_a_task_that_dies_halfway_is_neither_loaded_nor_counted_twice(spark, sto
 
 
 def test_a_load_that_loses_a_line_is_not_published(spark, store, monkeypatch):
-    monkeypatch.setattr(ingest, "parse_lines", lambda lines: parse_lines(lines).where("line_no <> 3"))
+    monkeypatch.setattr(ingest, "parse_text", lambda lines: parse_text(lines).where("place <> 43"))
     with pytest.raises(ingest.ReconciliationError):
-        load_delivery(lines_of(spark, a=GOOD_DELIVERY), store)
+        load_delivery(scan_of(spark, a=GOOD_DELIVERY), store)
     assert RAW_TABLE not in store.snapshot()
 
 
@@ -124,6 +162,30 @@ def test_a_chunked_load_stops_at_the_first_bad_chunk_and_resumes_there(either_se
     assert tuples(store.read(RAW_TABLE), "item_identifier") == [(f"I{number}",) for number in range(10)]
 
 
+def test_a_new_file_under_an_old_name_ends_with_exactly_its_own_rows(spark, store):
+    load_in_chunks(lines_of(spark, daily=[HEADER, *map(csv_line, ["A1", "A2"])], other=[HEADER, csv_line("X")]), store)
+    for items in (["B1", "B2", "B3"], []):
+        report = load_in_chunks(lines_of(spark, daily=[HEADER, *map(csv_line, items)]), store)
+        assert tuples(report) == [("daily", len(items), 0, len(items), None, "complete")]
+        assert tuples(store.read(RAW_TABLE), "item_identifier") == [(item,) for item in [*items, "X"]]
+
+
+def test_a_folder_is_studied_whatever_its_columns(spark, tmp_path):
+    extract = [f"Item_Outlet_Sales,{HEADER}", f"10,{csv_line()}", f"30,{csv_line()}"]
+    report = Store(spark, str(tmp_path / "report"))
+    study_folder(spark, write_files(tmp_path / "sales", {"sales.csv": extract}), report.path)
+    assert tuples(report.read("headline"), "row_count", "sales_mean") == [(2, 20.0)]
+    assert tuples(report.read("reject_reasons")) == [("sales.csv", "wrong field count", 2, 2)]
+
+    files = {"a.csv": ['\ufeff"N", Note,', "1,x,", "4,7,NA", "2,x,", "9,,", "1,2", '1,"x,'], "open.csv": ['"n', "1"]}
+    assert tuples(study_folder(spark, write_files(tmp_path / "other", files), report.path)) == [
+        ("a.csv", 1, "n", 4, 2, 0, 4, 4, "number", 1.0, 3.0, 9.0),
+        ("a.csv", 2, " note", 4, 2, 1, 1, 2, "text", 7.0, 7.0, 7.0),
+        ("a.csv", 3, "", 4, 2, 4, 0, 0, "empty", None, None, None),
+    ]
+    assert set(report.snapshot().tables) == {"column_profiles", "header_check", REJECTED_TABLE, "reject_reasons"}
+
+
 def test_headers_are_compared_with_the_declared_columns(spark):
     names = list(CATALOGUE_COLUMNS)
     report = check_headers(lines_of(
@@ -144,7 +206,7 @@ def test_headers_are_compared_with_the_declared_columns(spark):
 
 
 def test_a_partial_delivery_replaces_whole_outlets_or_nothing(spark, store, stopped):
-    load_delivery(lines_of(spark, a=[*GOOD_DELIVERY, csv_line("I3", "")]), store)
+    load_delivery(scan_of(spark, a=[*GOOD_DELIVERY, csv_line("I3", "")]), store)
     before = tuples(stored_catalogue(store))
     delivery = lines_of(spark, b=[HEADER, csv_line("I9", "O1"), csv_line("I9", "O3"), csv_line("I9", "NA"), "bad"])
     with stopped():
