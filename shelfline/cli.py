@@ -6,23 +6,28 @@ the steps that follow.
 
 import inspect
 import logging
+import tempfile
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.catalogue import AS_OF_YEAR
-from shelfline.plans.cleaning.gate import CLEAN_TABLE, clean_and_publish, gate_report
+from shelfline.catalogue import AS_OF_YEAR, LISTING_CHANGES
+from shelfline.plans.changes import upkeep
+from shelfline.plans.cleaning.gate import clean_and_publish, gate_report
 from shelfline.plans.dashboard import serving
 from shelfline.plans.loading import chunks, ingest, partial
 from shelfline.plans.loading.refresh import full_refresh
-from shelfline.plans.marts.build import MART_TABLES, build_marts, build_report, stored_models
+from shelfline.plans.loading.study import PROFILE_TABLE, study_folder
+from shelfline.plans.marts.build import build_from_clean_table, build_report, stored_marts, stored_models
+from shelfline.plans.marts.names import PREFIX, data_dictionary, publish_names
 from shelfline.plans.quality.model_tests import run_model_tests
 from shelfline.registry import QUERIES
 from shelfline.session import start_session
-from shelfline.sources.delivery import read_delivery
-from shelfline.sources.store import open_store
-from shelfline.sources.tables import small_table
+from shelfline.sources.delivery import read_delivery, scan_delivery
+from shelfline.sources.scratch import use_when_local
+from shelfline.sources.store import Store, open_store
+from shelfline.sources.tables import conform, small_table
 from shelfline.streaming.deliveries import start_file_ingest
 from shelfline.streaming.runner import Pace
 
@@ -36,15 +41,27 @@ def refresh(spark: SparkSession, given: Namespace) -> Outcome:
     return summary, summary.first().gate_passed
 
 
+def study(spark: SparkSession, given: Namespace) -> Outcome:
+    """Profile a folder of CSV files and check it against the load, without loading it. Shows one of the tables."""
+    study_folder(spark, given.input, given.report)
+    return Store(spark, given.report).read(given.table), True
+
+
+def diff(spark: SparkSession, given: Namespace) -> Outcome:
+    """Show the listings that a folder of CSV files would add, remove or change in the raw table."""
+    raw = ingest.stored_catalogue(open_store(spark, given.warehouse, "raw"))
+    return partial.diff_delivery(raw, read_delivery(spark, given.input)), True
+
+
 def load(spark: SparkSession, given: Namespace) -> Outcome:
     """Load a folder of CSV files into the raw table."""
-    lines, store = read_delivery(spark, given.input), open_store(spark, given.warehouse, "raw")
+    store = open_store(spark, given.warehouse, "raw")
     if given.mode == "chunked":
-        report = chunks.load_in_chunks(lines, store)
+        report = chunks.load_in_chunks(read_delivery(spark, given.input), store)
         return report, report.where("status <> 'complete'").isEmpty()
     if given.mode == "outlets":
-        return partial.replace_outlets(lines, store), True
-    ingest.load_delivery(lines, store)
+        return partial.replace_outlets(read_delivery(spark, given.input), store), True
+    ingest.load_delivery(scan_delivery(spark, given.input), store)
     return ingest.load_log(store), True
 
 
@@ -64,8 +81,20 @@ def clean(spark: SparkSession, given: Namespace) -> Outcome:
 
 def build(spark: SparkSession, given: Namespace) -> Outcome:
     """Build the dimensions and the fact table from the clean table."""
-    cleaned = open_store(spark, given.warehouse, "clean").read(CLEAN_TABLE)
-    return build_report(build_marts(cleaned, open_store(spark, given.warehouse, "marts"), given.as_of_year)), True
+    return build_report(build_from_clean_table(open_store(spark, given.warehouse, "marts"), given.as_of_year)), True
+
+
+def update(spark: SparkSession, given: Namespace) -> Outcome:
+    """Merge a batch of changes into the facts, refresh the dashboard and test the models."""
+    changes = conform(spark.read.parquet(given.changes), LISTING_CHANGES, given.changes)
+    tests = upkeep.update_warehouse(changes, given.warehouse)
+    return upkeep.served_tiers(spark, given.warehouse), tests.passed
+
+
+def publish(spark: SparkSession, given: Namespace) -> Outcome:
+    """Give the staging view and the marts stable names in Spark's catalog, and show their data dictionary."""
+    publish_names(open_store(spark, given.warehouse, "marts"), given.prefix)
+    return data_dictionary(spark, given.prefix), True
 
 
 def check(spark: SparkSession, given: Namespace) -> Outcome:
@@ -89,7 +118,7 @@ def sql(spark: SparkSession, given: Namespace) -> Outcome:
     }
     for snapshot in stores.values():
         snapshot.create_views()
-    if CLEAN_TABLE in stores["clean"] and all(table in stores["marts"] for table in MART_TABLES):
+    if stored_marts(spark, given.warehouse):
         stored_models(spark, given.warehouse)
     if stores["dashboard"].tables:
         for name, rows in serving.chart_tables(stores["dashboard"]).items():
@@ -104,9 +133,10 @@ def unused(spark: SparkSession, given: Namespace) -> Outcome:
 
 
 def query(spark: SparkSession, given: Namespace) -> Outcome:
-    """Run a named query over the Parquet tables in a data folder."""
+    """Run a named query over the Parquet tables in a data folder, or over a warehouse."""
     options = {name: value for name, value in vars(given).items() if name in ("warehouse", "as_of_year")}
-    return QUERIES[given.name](spark, given.data, **options), True
+    rows = QUERIES[given.name](spark, given.data, **options)
+    return rows, "passed" not in rows.columns or rows.where("NOT passed").isEmpty()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -114,6 +144,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
+    use_when_local(tempfile.gettempdir())
     rows, in_order = given.command(start_session(given.master), given)
     if given.output:
         rows.write.save(given.output, format=given.format, header=True)
@@ -140,6 +171,12 @@ def _parser() -> ArgumentParser:
         return options
 
     _add_year(add(refresh, reads_files=True))
+    preload = commands.add_parser("study", help=study.__doc__, parents=[shared])
+    preload.set_defaults(command=study)
+    preload.add_argument("--input", required=True, help="the folder of CSV files")
+    preload.add_argument("--report", required=True, help="the folder that holds the report's tables")
+    preload.add_argument("--table", default=PROFILE_TABLE, help="such as header_check, reject_reasons or headline")
+    add(diff, reads_files=True)
     add(load, reads_files=True).add_argument(
         "--mode", default="full", choices=("full", "chunked", "outlets"),
         help="replace all rows, add each file up to its first bad chunk, or replace only the delivered outlets",
@@ -147,6 +184,8 @@ def _parser() -> ArgumentParser:
     add(watch, reads_files=True).add_argument("--every", help="keep looking at this interval, such as '1 minute'")
     add(clean)
     _add_year(add(build))
+    add(update).add_argument("--changes", required=True, help="a Parquet file or folder of change messages")
+    add(publish).add_argument("--prefix", default=PREFIX, help="the names are <prefix>_marts.fact_sales and so on")
     add(check)
     add(dashboard)
     add(sql).add_argument("statement")
@@ -158,10 +197,10 @@ def _parser() -> ArgumentParser:
     for name, function in QUERIES.items():
         options = names.add_parser(name, help=function.__doc__, description=function.__doc__, parents=[shared])
         options.set_defaults(command=query)
-        options.add_argument("--data", required=True, help="the folder of Parquet input tables")
+        options.add_argument("--data", default=".", help="the folder of Parquet input tables; by default this one")
         parameters = inspect.signature(function).parameters
         if "warehouse" in parameters:
-            options.add_argument("--warehouse", help="keep what the query stores in this folder")
+            options.add_argument("--warehouse", help="read the marts from this folder, and keep there what is stored")
         if "as_of_year" in parameters:
             _add_year(options)
     return parser

@@ -4,16 +4,23 @@ The merges go on from the tables of the given warehouse folder. Where it has non
 given, they start from the catalogue in the data folder.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.catalogue import CATALOGUE_COLUMNS
-from shelfline.plans.changes import history, merge, trend
-from shelfline.plans.cleaning.repairs import Cleaner
-from shelfline.plans.marts.build import MART_TABLES, build_marts
+from shelfline.functions.sql import literal
+from shelfline.operators.rows import union_all
+from shelfline.plans.changes import bridge, history, merge, trend, upkeep
+from shelfline.plans.dashboard.serving import refresh_dashboard
+from shelfline.plans.marts.build import build_from_raw, built_marts
 from shelfline.plans.marts.models import FACT_GRAIN, POTENTIAL
+from shelfline.sources.scratch import new_folder
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
+FIRST_UPDATE_BEFORE = datetime(2024, 4, 1, tzinfo=UTC)
+
 
 def merge_listing_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the changes into the stored raw table, and return it with the change that set each row."""
@@ -24,14 +31,27 @@ def merge_listing_changes(spark: SparkSession, data_dir: str, warehouse: str | N
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the changes into the stored fact table, and return its main columns."""
-    raw, store = read_table(spark, data_dir, "raw_sales"), open_store(spark, warehouse, "marts")
-    cleaner = Cleaner.learn(raw)
-    if not set(MART_TABLES).issubset(store.snapshot().tables):
-        build_marts(cleaner.clean(raw), store)
-    merged = merge.merge_into_facts(read_table(spark, data_dir, "listing_changes"), cleaner, store)
+    changes = read_table(spark, data_dir, "listing_changes")
+    merged = merge.merge_into_facts(changes, built_marts(spark, data_dir, warehouse))
     return merged.select(*FACT_GRAIN, "price_tier", "item_mrp", "item_shelf_fraction", POTENTIAL, "change_id")
 
 
+def incremental_refresh_run(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, cut_off: datetime = FIRST_UPDATE_BEFORE
+) -> DataFrame:
+    """Build the marts anew, update them with the changes sent before and from a cut-off, and report each stage."""
+    warehouse, changes = warehouse or new_folder(spark, "warehouse"), read_table(spark, data_dir, "listing_changes")
+    marts = open_store(spark, warehouse, "marts")
+    build_from_raw(read_table(spark, data_dir, "raw_sales"), marts)
+    refresh_dashboard(marts.snapshot(), open_store(spark, warehouse, "dashboard"))
+    stages = {"built": upkeep.served_tiers(spark, warehouse)}
+    upkeep.update_warehouse(changes.where(changes.sent_at < cut_off), warehouse, retest=False)
+    stages["first_update"] = upkeep.served_tiers(spark, warehouse)
+    upkeep.update_warehouse(changes.where(changes.sent_at >= cut_off), warehouse)
+    stages["second_update"] = upkeep.served_tiers(spark, warehouse)
+    return union_all([tiers.selectExpr(f"{literal(stage)} AS stage", "*") for stage, tiers in stages.items()])
+
+
 def listing_price_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store and return the validity periods of each listing's price, which a full refresh loses."""
     periods = history.price_periods(read_table(spark, data_dir, "listing_changes"))
@@ -42,3 +62,9 @@ def potential_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's live listings and total potential at the end of each day on which a listing changed."""
     raw, changes = read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "listing_changes")
     return trend.potential_by_day(raw, changes)
+
+
+def potential_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How added and removed listings, new prices, new shelf shares and gaps moved each outlet's potential."""
+    raw, changes = read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "listing_changes")
+    return bridge.potential_bridge(raw, changes)

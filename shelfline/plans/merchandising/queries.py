@@ -1,67 +1,77 @@
-"""Entry points for the merchandising analyses, computed from the raw catalogue in a data folder."""
+"""Entry points for the merchandising analyses.
+
+Given a warehouse that has marts, they read those, merged changes included. Otherwise they are computed from the raw
+catalogue in the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans.marts.star import read_star
-from shelfline.plans.merchandising import assortment, rankings, shelf
+from shelfline.plans.merchandising import assortment, formats, rankings, shelf
 from shelfline.sources.tables import read_table
 
 
-def shelf_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelf_price_correlation(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Whether dearer items get more shelf space, within each category and across the chain."""
-    return shelf.shelf_price_correlation(read_star(spark, data_dir))
+    return shelf.shelf_price_correlation(read_star(spark, data_dir, warehouse))
 
 
-def tier_shelf_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_shelf_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each outlet, whether a price tier gets more or less shelf than its share of the listings."""
-    return shelf.tier_shelf_index(read_star(spark, data_dir))
+    return shelf.tier_shelf_index(read_star(spark, data_dir, warehouse))
 
 
-def misaligned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def misaligned_listings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Budget items that take more shelf than the Premium items of their category in the same outlet."""
-    return shelf.misaligned_listings(read_star(spark, data_dir))
+    return shelf.misaligned_listings(read_star(spark, data_dir, warehouse))
 
 
-def shelf_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelf_scatter_sample(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """A reproducible, weighted sample of facts per category and price tier, small enough to plot."""
-    return shelf.scatter_sample(read_star(spark, data_dir))
+    return shelf.scatter_sample(read_star(spark, data_dir, warehouse))
 
 
-def shelf_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelf_rebalance(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Shelf shares that follow price, without dropping an item or changing an outlet's total space."""
-    return shelf.rebalance_shelves(read_star(spark, data_dir))
+    return shelf.rebalance_shelves(read_star(spark, data_dir, warehouse))
 
 
-def top_items_per_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_items_per_outlet(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each outlet's ten items with the highest potential."""
-    return rankings.top_items_per_outlet(read_star(spark, data_dir))
+    return rankings.top_items_per_outlet(read_star(spark, data_dir, warehouse))
 
 
-def outlet_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_scorecard(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every outlet's breadth and potential, compared with the other outlets of its format."""
-    return rankings.outlet_scorecard(read_star(spark, data_dir))
+    return rankings.outlet_scorecard(read_star(spark, data_dir, warehouse))
 
 
-def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_abc_classes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """All items ranked by chain-wide potential and classed A, B or C by cumulative share."""
-    return rankings.abc_classes(read_star(spark, data_dir))
+    return rankings.abc_classes(read_star(spark, data_dir, warehouse))
 
 
-def potential_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def potential_cube(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Potential and distinct items by category, price tier, format and city tier, with all subtotals."""
-    return rankings.potential_cube(read_star(spark, data_dir))
+    return rankings.potential_cube(read_star(spark, data_dir, warehouse))
+
+
+def format_potential_drivers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Why a format has more or less potential per outlet than the chain: breadth, mix, prices or shelf space."""
+    return formats.potential_drivers(read_star(spark, data_dir, warehouse))
 
 
-def potential_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def potential_vs_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each format, how well potential ranks listings by their recorded sales."""
-    return rankings.potential_vs_sales(read_star(spark, data_dir), read_table(spark, data_dir, "sales_history"))
+    history = read_table(spark, data_dir, "sales_history")
+    return rankings.potential_vs_sales(read_star(spark, data_dir, warehouse), history)
 
 
-def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def assortment_gaps(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Items that an outlet lacks although at least half of the comparable outlets list them."""
-    return assortment.assortment_gaps(read_star(spark, data_dir))
+    return assortment.assortment_gaps(read_star(spark, data_dir, warehouse))
 
 
-def similar_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_outlets(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Pairs of outlets with largely the same assortment, which could share a shelf plan."""
-    return assortment.similar_outlets(read_table(spark, data_dir, "raw_sales"))
+    return assortment.similar_outlets(read_star(spark, data_dir, warehouse))

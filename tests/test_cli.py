@@ -35,6 +35,21 @@ def test_the_status_says_whether_a_dirty_delivery_got_through(tmp_path, command,
     assert main([*command, "--input", folder, "--warehouse", str(tmp_path / "warehouse")]) == status
 
 
+@pytest.mark.parametrize("name", ["clean_quality_gate", "model_tests"])
+def test_a_named_check_signals_refused_data(tmp_path, name):
+    assert main(["query", name, "--data", write_tables(tmp_path, raw_sales=[listing(item_fat_content="Lite")])]) == 1
+
+
+def test_a_folder_is_checked_before_it_is_loaded(tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    main(["load", "--input", write_files(tmp_path / "old", {"a.csv": DELIVERY}), *warehouse])
+    folder = write_files(tmp_path / "new", {"a.csv": [HEADER.replace("item_mrp", "price"), DELIVERY[1]]})
+    assert main(["study", "--input", folder, "--report", str(tmp_path / "report"), "--table", "header_check"]) == 0
+    assert main(["diff", "--input", folder, *warehouse]) == 0
+    shown = capsys.readouterr().out
+    assert "[item_mrp]" in shown and "removed" in shown
+
+
 def test_a_named_query_writes_its_result(spark, tmp_path):
     folder, output = write_tables(tmp_path / "data", raw_sales=[listing()]), str(tmp_path / "out")
     assert main(["query", "dim_outlet", "--data", folder, "--as-of-year", "2010", "--output", output]) == 0
