@@ -82,20 +82,15 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 def failing_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check and value that fails it: the `failing_value` as text and its `row_count`.
 
-    All row checks of a model share a single scan.
+    A model is scanned once for all its row checks and once for all its key checks.
     """
     row_checks: dict[str, list[RowCheck]] = {}
-    found = []
     for check in checks:
         if isinstance(check, RowCheck):
             row_checks.setdefault(check.model, []).append(check)
-            continue
-        if isinstance(check, Relationship):
-            values = orphans(models[check.model], models[check.parent], check.column)
-        else:
-            values = value_counts(models[check.model], check.column).where("row_count > 1")
-        found.append(values.select(*named(**_failure(check, check.column)), "row_count"))
-    return union_all([*found, *(_failing_in_rows(models[model], checks) for model, checks in row_checks.items())])
+    found = [_failing_in_rows(models[model], own) for model, own in row_checks.items()]
+    key_checks = [check for check in checks if not isinstance(check, RowCheck)]
+    return union_all([*found, _failing_keys(models, key_checks)] if key_checks else found)
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -133,6 +128,32 @@ def _failing_in_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     return unfolded.where("row_count > 0").groupBy(*CHECK_KEY, "failing_value").agg(*named(row_count="sum(row_count)"))
 
 
+def _failing_keys(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Count every key's rows in each model with one aggregation, which takes the place of the anti-joins too."""
+    columns: dict[str, set[str]] = {}
+    failures = []
+    for check in checks:
+        columns.setdefault(check.model, set()).add(check.column)
+        fails = f"in_{check.model} > 1"
+        if isinstance(check, Relationship):
+            columns.setdefault(check.parent, set()).add(check.column)
+            fails = f"in_{check.parent} = 0"
+        rows = f"IF(key_column = {literal(check.column)} AND {fails}, in_{check.model}, 0)"
+        failures.append({**_failure(check, "key"), "row_count": rows})
+    keys = union_all([
+        models[model].selectExpr(
+            f"{literal(model)} AS holder",
+            stacked([{"key_column": literal(column), "key": f"string({column})"} for column in sorted(own)]),
+        )
+        for model, own in columns.items()
+    ])
+    counts = keys.where("key IS NOT NULL").groupBy("key_column", "key").agg(
+        *named(**{f"in_{model}": f"count_if(holder = {literal(model)})" for model in columns})
+    )
+    suspects = counts.where(" OR ".join(f"{failure['row_count']} > 0" for failure in failures))
+    return suspects.selectExpr(stacked(failures)).where("row_count > 0")
+
+
 def _failure(check: Check, value: str) -> dict[str, str]:
     names = {column: literal(name) for column, name in check.key.items()}
     return {**names, "failing_value": f"string({value})"}

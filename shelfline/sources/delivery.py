@@ -66,18 +66,22 @@ def scan_delivery(
 
     A delivery is refused if it has files that Spark would skip because of their names.
     """
-    root = Folder(spark, folder)
-    if hidden := [name for name in root.find_at_any_depth(_HIDDEN_NAMES) if not _MARKER.fullmatch(name)]:
+    if hidden := hidden_files(spark, folder):
         raise DeliveryError(f"Spark cannot read files with these names; rename or remove them: {', '.join(hidden)}")
     text = (reader or spark.read).options(recursiveFileLookup=True, lineSep="\n").text(str(folder))
     lines = text.select(*named(
-        file_name=_path_below("_metadata.file_path", root.uri_path),
+        file_name=_path_below("_metadata.file_path", Folder(spark, folder).uri_path),
         piece="_metadata.file_block_start",
         line_text="IF(endswith(value, char(13)), left(value, length(value) - 1), value)",
     ))
     return lines if lines.isStreaming else with_places(lines)
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders below a folder that Spark skips because of their names, markers aside."""
+    return [name for name in Folder(spark, folder).find_at_any_depth(_HIDDEN_NAMES) if not _MARKER.fullmatch(name)]
+
+
 def with_places(lines: DataFrame) -> DataFrame:
     """Add `place` to lines as they are scanned. A stream gets it batch by batch."""
     return derive(lines, place="monotonically_increasing_id()")

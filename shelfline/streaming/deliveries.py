@@ -1,14 +1,24 @@
 """Loading CSV files as they arrive."""
 
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.plans.loading.ingest import append_lines
-from shelfline.sources.delivery import scan_delivery, with_places
-from shelfline.sources.store import Store
+from shelfline.sources.delivery import hidden_files, scan_delivery, with_places
+from shelfline.sources.store import Draft, Store
 from shelfline.streaming.runner import Pace, start_updates
 
+log = logging.getLogger(__name__)
+
 
 def start_file_ingest(folder: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Append each new file below the folder to the raw table once, quarantining its bad lines."""
-    lines = scan_delivery(store.spark, folder, pace.reader(store.spark))
-    return start_updates(lines, store, lambda batch, draft: append_lines(with_places(batch), draft), pace)
+    def load(batch: DataFrame, draft: Draft) -> None:
+        # Senders upload under hidden names and then rename, so these must not stop a running stream.
+        if hidden := hidden_files(store.spark, folder):
+            log.warning("Not loaded until they are renamed: %s", ", ".join(hidden))
+        append_lines(with_places(batch), draft)
+
+    return start_updates(scan_delivery(store.spark, folder, pace.reader(store.spark)), store, load, pace)

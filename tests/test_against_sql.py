@@ -3,8 +3,10 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfline.registry import QUERIES
 from shelfline.sql_statements import sql_files, statement
@@ -27,17 +29,27 @@ def folders(tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, strained, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """The frame and rows of each selected query and dataset. Alone, such small jobs leave most cores idle,
-    so several run at a time."""
+    """For each selected query and dataset, the frames that it wrote or returned, and its rows. Alone, such small
+    jobs leave most cores idle, so several run at a time."""
+    written: ContextVar[list[DataFrame]] = ContextVar("written")
+    write = DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        written.get([]).append(writer._df)
+        write(writer, path)
+
     def run(name: str, dataset: str):
+        written.set([])
         rows = QUERIES[name](strained if dataset.endswith("strain") else spark, folders[dataset])
-        return rows, rows.toArrow()
+        return [*written.get(), rows], rows.toArrow()
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys((params["name"], params["dataset"]) for params in selected)
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -49,6 +61,6 @@ def test_query_matches_its_statement(results, folders, name, dataset):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("dataset", ["awkward under strain", "empty"])
-def test_plan_has_no_nested_loop_and_no_python(results, name, dataset):
-    rows, _ = results[name, dataset].result()
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(rows))
+def test_no_plan_has_a_nested_loop_or_python(results, name, dataset):
+    frames, _ = results[name, dataset].result()
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", "".join(map(plan_of, frames)))
