@@ -18,8 +18,17 @@ from pyspark.sql import functions as F
 from shelfline.functions.sql import derive, literal, named
 from shelfline.llm.arrays import from_lists, offsets_of, owners, ranges, sorted_set, to_lists
 from shelfline.llm.block_max_wand import BlockMaxIndex
-from shelfline.llm.steps import balanced_join, checkpoint, checkpoint_and_measure, text_function
+from shelfline.llm.steps import (
+    DOCUMENT,
+    balanced_join,
+    checkpoint,
+    checkpoint_and_measure,
+    keyed,
+    packed,
+    text_function,
+)
 from shelfline.llm.texts import Texts, gram_hashes
+from shelfline.operators.rows import union_all
 
 ENTRY_WORDS = 64
 # Overlap is counted in runs of at least this many words.
@@ -66,20 +75,29 @@ def find_leaks(
     and of the answer that were found; that of an empty part is 0. Case, spacing and punctuation do not matter.
     Null texts, questions and answers are empty. Repeated items count once, and other columns are ignored.
     """
-    rows = docs.selectExpr("doc_id", "binary(text) AS text", f"cast(array() AS {_LEAKS}) AS leaks")
-    for shard, leaks_in in enumerate(_searches(items, thresholds, words_per_shard)):
-        # Storing the rows between shards keeps one shard at a time in an executor's memory.
-        rows = (checkpoint(rows) if shard else rows).withColumn("leaks", F.concat("leaks", leaks_in("text")))
-    return rows.selectExpr("doc_id", "sort_array(leaks) AS leaks")
+    rows = _with_leaks(docs.select("doc_id", "text"), _searches(items, thresholds, words_per_shard))
+    return rows.selectExpr("row.doc_id", "sort_array(array_distinct(leaks)) AS leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thresholds(), words_per_shard: int = WORDS_PER_SHARD
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns. They are not shuffled."""
-    for shard, leaks_in in enumerate(_searches(items, thresholds, words_per_shard)):
-        docs = (checkpoint(docs) if shard else docs).where(F.size(leaks_in(F.expr("binary(text)"))) == 0)
-    return docs
+    """The rows in which `find_leaks` finds nothing, with all their columns."""
+    return _with_leaks(docs, _searches(items, thresholds, words_per_shard)).where("size(leaks) = 0").select("row.*")
+
+
+def _with_leaks(docs: DataFrame, searches: Iterator[Callable[..., Column]]) -> DataFrame:
+    """Each `row` with its `leaks`. With one shard the documents are not shuffled.
+
+    Every further shard takes a scan of its own, so that an executor holds one at a time, and its few finds are joined.
+    """
+    first = next(searches, lambda text: F.array().cast(_LEAKS))
+    rows = packed(docs, "binary(text) AS text").withColumn("leaks", first("text")).drop("text")
+    finds = [checkpoint(keyed(docs).select(*DOCUMENT, F.explode(search("text")).alias("leak"))) for search in searches]
+    if not finds:
+        return rows
+    more = union_all(finds).groupBy(*DOCUMENT).agg(*named(more="collect_set(leak)"))
+    return derive(rows.join(more, DOCUMENT, "left"), leaks="coalesce(leaks || more, leaks)")
 
 
 def _searches(items: DataFrame, thresholds: Thresholds, words_per_shard: int) -> Iterator[Callable[..., Column]]:

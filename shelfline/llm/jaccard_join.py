@@ -42,11 +42,13 @@ from shelfline.llm.steps import (
     map_partitions,
     map_texts,
     one_row_each,
+    packed,
 )
 from shelfline.llm.texts import Texts, gram_hashes
 from shelfline.llm.token_groups import GROUP_TYPE, TokenGroup
 from shelfline.operators.joins import broadcast_stored_if_small, salted_join
 from shelfline.session import shuffle_tasks
+from shelfline.sources.scratch import outcome_of
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -66,15 +68,16 @@ def near_duplicate_components(
     to. A null or wordless text has no shingles and links with nothing. Repeated rows each get their result, and a
     null id ranks last. Shingles and sets are compared by 64-bit hashes. Other columns are ignored.
     """
-    return _with_first_documents(docs, words, percent, group_sets).selectExpr(
+    return outcome_of(lambda: _with_first_documents(docs, words, percent, group_sets), checkpoint).selectExpr(
         "doc_id", "size AS n_shingles", f"IF(first.doc_key = {NO_ID}, doc_id, first.doc_key) AS component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row of each component of `near_duplicate_components`, that with the smallest id, with all its columns."""
-    placed = _with_first_documents(docs, words, percent, GROUP_SETS)
-    return one_row_each(docs, placed.where("doc_key = first.doc_key AND text_key = first.text_key"))
+    placed = outcome_of(lambda: _with_first_documents(docs, words, percent, GROUP_SETS), checkpoint)
+    firsts = placed.where("doc_key = first.doc_key AND text_key = first.text_key")
+    return one_row_each(packed(docs), DOCUMENT).join(firsts, DOCUMENT, "left_semi").select("row.*")
 
 
 def _with_first_documents(docs: DataFrame, words: int, percent: int, group_sets: int) -> DataFrame:
@@ -108,7 +111,7 @@ def _with_first_documents(docs: DataFrame, words: int, percent: int, group_sets:
     firsts = placed.groupBy("component").agg(*named(first="min(first)"))
     by_set = balanced_join(placed.drop("first"), firsts, ["component"], spread_by="set_id")
     rows = balanced_join(members.drop("prefix"), by_set, ["set_id"], spread_by="doc_key", how="left")
-    return derive(rows, first="coalesce(first, struct(doc_key, text_key))")
+    return rows.select("doc_id", *DOCUMENT, "size", *named(first="coalesce(first, struct(doc_key, text_key))"))
 
 
 def _shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -42,6 +42,7 @@ from shelfline.llm.texts import Texts, overlapping_longs
 from shelfline.operators.joins import broadcast_stored_if_small
 from shelfline.operators.rows import union_all
 from shelfline.session import shuffle_tasks
+from shelfline.sources.scratch import outcome_of
 
 MIN_BYTES = 400
 # The distinct text that one key may bring to a shard. A key with more is split by finer keys.
@@ -63,21 +64,26 @@ def remove_long_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key_bytes:
     if not 8 <= min_bytes <= KEY_BYTES or key_bytes > KEY_BYTES:
         raise ValueError(f"min_bytes must be at least 8, and neither it nor key_bytes may exceed {KEY_BYTES}")
     texts = keyed(docs)
-    pieces = _pieces_with_bounded_keys(texts, min_bytes, key_bytes)
+    spans = outcome_of(lambda: _matched_ranges(texts, min_bytes, key_bytes), checkpoint)
+    return map_texts(
+        texts.join(spans, DOCUMENT, "left"),
+        _cut_out,
+        "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>",
+    )
+
+
+def _matched_ranges(texts: DataFrame, window: int, key_bytes: int) -> DataFrame:
+    """Per document with a long match, the `starts` and `ends` of ranges that together cover all of them."""
+    pieces = _pieces_with_bounded_keys(texts, window, key_bytes)
     distinct = pieces.groupBy("key", "digest", "text").count()
-    sharded = distinct.repartition(shuffle_tasks(docs.sparkSession), "key").sortWithinPartitions("key")
+    sharded = distinct.repartition(shuffle_tasks(texts.sparkSession), "key").sortWithinPartitions("key")
     matches = checkpoint(map_partitions(
-        sharded, partial(_long_matches, window=min_bytes), "key long, digest long, offset long, length long"
+        sharded, partial(_long_matches, window=window), "key long, digest long, offset long, length long"
     ))
     placed = balanced_join(pieces.drop("text"), matches, ["key", "digest"], spread_by="doc_key, start")
-    spans = placed.groupBy(*DOCUMENT).agg(
+    return placed.groupBy(*DOCUMENT).agg(
         *named(starts="collect_list(start + offset)", ends="collect_list(start + offset + length)")
     )
-    return map_texts(
-        texts.join(spans, DOCUMENT, "left"),
-        _cut_out,
-        "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>",
-    )
 
 
 def _pieces_with_bounded_keys(texts: DataFrame, window: int, key_bytes: int) -> DataFrame:

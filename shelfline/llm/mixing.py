@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.sql import derive, literal, literals, named
-from shelfline.llm.steps import checkpoint, checkpoint_and_measure
+from shelfline.llm.steps import NO_ID, checkpoint, checkpoint_and_measure, one_row_each, packed
 from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small
 from shelfline.session import shuffle_tasks
 
@@ -53,10 +53,10 @@ class Mix:
         only in other columns than id, source and text, one stands for all.
         """
         times = self._taken().where("taken > 0 AND 2 * taken >= size")
-        times = times.selectExpr("doc_id", "row_key", "int(round(taken / size)) AS times")
-        rows = docs.selectExpr("doc_id", f"{_ROW_KEY} AS row_key", "struct(*) AS row")
-        once = derive(rows, copy="row_number() OVER (PARTITION BY row_key, doc_id ORDER BY row_key)").where("copy = 1")
-        return attach(once, times, ["row_key", "doc_id"]).selectExpr("inline(array_repeat(row, times))")
+        times = times.select("row_key", *named(doc_key=f"coalesce(doc_id, {NO_ID})", times="int(round(taken / size))"))
+        keys = ["row_key", "doc_key"]
+        once = one_row_each(packed(docs, f"{_ROW_KEY} AS row_key"), keys)
+        return once.join(times, keys).selectExpr("inline(array_repeat(row, times))")
 
     def _taken(self) -> DataFrame:
         document = ["row_key", "doc_id"]

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 import shelfline
-from shelfline.functions.sql import derive
+from shelfline.functions.sql import derive, partition_by
 from shelfline.llm.arrays import bounded_slices, offsets_of
 from shelfline.llm.texts import Texts
 from shelfline.session import shuffle_tasks
@@ -50,11 +50,15 @@ def keyed(docs: DataFrame, *more: str) -> DataFrame:
     return docs.selectExpr("doc_id", *_DOCUMENT_KEYS, "binary(coalesce(text, '')) AS text", *more)
 
 
-def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """For each document whose `DOCUMENT` keys are chosen, one of its rows with all columns."""
-    rows = docs.selectExpr(*_DOCUMENT_KEYS, "struct(*) AS row")
-    first = derive(rows, copy="row_number() OVER (PARTITION BY doc_key, text_key ORDER BY doc_key)").where("copy = 1")
-    return first.join(chosen, DOCUMENT, "left_semi").select("row.*")
+def packed(docs: DataFrame, *more: str) -> DataFrame:
+    """The `DOCUMENT` keys and more expressions, with all columns in the struct `row`, where no name can clash."""
+    return docs.selectExpr(*_DOCUMENT_KEYS, *more, "struct(*) AS row")
+
+
+def one_row_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row per key. A join on the same keys needs no further shuffle."""
+    copy = f"row_number() OVER ({partition_by(keys)} ORDER BY {keys[0]})"
+    return derive(rows, copy=copy).where("copy = 1").drop("copy")
 
 
 def map_partitions(
