@@ -29,7 +29,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._known: dict[bytes, bytes] = {}
-        probe = Texts.of(pa.array([_PROBE]))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = Texts.of(pa.array([_PROBE, *added]))
         self.by_words = np.array_equal(self._encode_by_words(probe).data, self._encode_whole(probe).data)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ class Encoder:
         packed = np.fromiter(map(self._known.get, words), object, len(words))
         unknown = np.flatnonzero(np.equal(packed, None))
         packed[unknown] = self._encode_whole(Texts.of(distinct.take(unknown))).to_binary().to_numpy(False)
-        short = ((word, ids) for word, ids in zip(words[unknown], packed[unknown]) if len(word) <= REMEMBERED_WORD_BYTES)
+        short = (entry for entry in zip(words[unknown], packed[unknown]) if len(entry[0]) <= REMEMBERED_WORD_BYTES)
         self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
         return pa.array(packed, pa.large_binary())
 

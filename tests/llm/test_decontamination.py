@@ -37,7 +37,9 @@ def test_retrieval_equals_scoring_every_entry(seed, entries, threshold):
 @pytest.mark.parametrize("words_per_shard", [10**6, 700])
 def test_leaks_are_found_anywhere_in_a_text_and_lookalikes_are_not(strained, words_per_shard):
     random = Random(12)
-    items = [(n, prose(random, random.choice([6, 20, 50, 150])), prose(random, random.choice([3, 15]))) for n in range(25)]
+    items = [
+        (n, prose(random, random.choice([6, 20, 50, 150])), prose(random, random.choice([3, 15]))) for n in range(25)
+    ]
     texts, planted = [], set()
     for item, question, answer in items:
         words = f"{question} {answer}".split()
@@ -63,7 +65,9 @@ def test_the_question_and_the_answer_are_verified_apart(spark):
 def test_odd_rows_and_odd_items(spark):
     random = Random(15)
     text = prose(random, 30)
-    items = table_of(spark, ITEMS, [(1, text, None), (1, text, None), (2, None, None), (3, "yes", ""), (None, "", text)])
+    items = table_of(spark, ITEMS, [
+        (1, text, None), (1, text, None), (2, None, None), (3, "yes", ""), (None, "", text),
+    ])
     docs = documents(spark, [
         (1, None), (2, ""), (3, "yes"), (4, text), (4, text), (None, text), (5, f"{prose(random, 300_000)} {text}"),
     ])
@@ -78,7 +82,9 @@ def test_odd_rows_and_odd_items(spark):
 
 def test_the_last_of_several_sentences_is_the_answer(spark):
     benchmark = table_of(spark, "item_id long, text string", [(1, "One. Two?\nThree."), (2, "Only one. "), (3, None)])
-    assert tuples(split_off_answers(benchmark)) == [(1, "One. Two?\n", "Three."), (2, "Only one. ", ""), (3, None, None)]
+    assert tuples(split_off_answers(benchmark)) == [
+        (1, "One. Two?\n", "Three."), (2, "Only one. ", ""), (3, None, None),
+    ]
 
 
 def test_the_report_finds_what_a_substring_search_does_without_a_shuffle(spark):
@@ -86,4 +92,6 @@ def test_the_report_finds_what_a_substring_search_does_without_a_shuffle(spark):
     report, items = contamination_report(spark, folder), tuples(read_corpus_table(spark, folder, "benchmark"))
     docs = tuples(read_corpus_table(spark, folder), "doc_id", "text")
     assert "Exchange" not in plan_of(report)
-    assert leaked_items(report) == {(id, item) for id, text in docs for item, asked in items if asked.lower() in text.lower()}
+    assert leaked_items(report) == {
+        (id, item) for id, text in docs for item, asked in items if asked.lower() in text.lower()
+    }

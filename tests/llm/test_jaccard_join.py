@@ -44,7 +44,8 @@ def test_components_match_brute_force_however_the_sets_are_grouped(strained, wor
     base, passage, drifting, texts = prose(random, 150), prose(random, 60), prose(random, 120), []
     for _ in range(60):
         drifting = edited(random, drifting, random.choice([1, 2, 2, 3, 4]))
-        texts += [drifting, edited(random, base, random.randint(1, 6)), f"{prose(random, random.randint(3, 25))} {passage}"]
+        texts += [drifting, edited(random, base, random.randint(1, 6))]
+        texts.append(f"{prose(random, random.randint(3, 25))} {passage}")
     for size in range(5, 65):
         own = prose(random, size)
         texts += [own, f"{own} {prose(random, (size - words + 1) // 4 + random.randint(0, 1))}"]

@@ -78,8 +78,9 @@ def test_the_plan_is_native_and_has_no_nested_loop(mix):
 
 
 def test_odd_rows_and_whole_documents(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (1, "c", "x"), (None, "d", "x"), (2, None, "x"), (3, "w " * 400_000, None)]
-    docs = documents(spark, rows)
+    docs = documents(spark, [
+        (1, "a b", "x"), (1, "a b", "x"), (1, "c", "x"), (None, "d", "x"), (2, None, "x"), (3, "w " * 400_000, None),
+    ])
     mix = mix_sources(docs, volume=1.2)
     assert tuples(mix.usage(), "doc_id", "size", "taken") == [
         (1, 1, 2), (1, 2, 4), (2, 0, 0), (3, 400_000, 479_997), (None, 1, 2),

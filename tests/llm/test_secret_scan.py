@@ -65,7 +65,8 @@ def test_odd_rows_are_scanned_and_redacted(spark, scanner):
 
 
 @pytest.mark.parametrize(("findings", "verdict"), [
-    ([], True), ([(None, None, "changeme", None, False), ("a", "b", None, "c", True), ("a", "b", "c", "d", None)], False),
+    ([], True),
+    ([(None, None, "changeme", None, False), ("a", "b", None, "c", True), ("a", "b", "c", "d", None)], False),
 ])
 def test_labels_that_all_agree_need_no_forest(spark, findings, verdict):
     scanner = SecretScanner.fit(table_of(spark, FINDINGS, findings))

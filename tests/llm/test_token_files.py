@@ -47,7 +47,9 @@ def test_the_encoder_gives_the_librarys_ids(tokenizers, name, by_words, texts):
     ]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(("encoding", "stored_as"), [
+    ("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED"),
+])
 def test_files_are_ordered_laid_out_as_asked_and_read_selectively(spark, tmp_path, ids_of, encoding, stored_as):
     random = Random(7)
     rows = [(n, prose(random, random.randint(0, 300)), f"s{n % 3}") for n in range(-50, 250)]

@@ -69,6 +69,7 @@ def test_held_out_accuracy_on_the_sample(spark):
 def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path):
     folder = data_dir("sf0.01")
     read_corpus_table(spark, folder).repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    flipped = read_corpus_table(spark, folder, "labels").selectExpr("doc_id", f"IF({HELD_OUT}, 1 - toxic, toxic) AS toxic")
+    labels = read_corpus_table(spark, folder, "labels")
+    flipped = labels.selectExpr("doc_id", f"IF({HELD_OUT}, 1 - toxic, toxic) AS toxic")
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     assert_same_rows(toxicity_report(spark, str(tmp_path)), toxicity_report(spark, folder))

@@ -53,14 +53,14 @@ def test_paragraphs_end_at_blank_lines(spark):
 
 
 def test_the_rank_decides_before_the_id(spark):
-    docs = documents(spark, [(1, "same line", None), (2, "same line", "7"), (3, "same line", "5"), (4, "same line", "5")])
+    docs = documents(spark, [(1, "same", None), (2, "same", "7"), (3, "same", "5"), (4, "same", "5")])
     assert tuples(remove_repeated_units(docs, rank="source").where("text <> ''"), "doc_id") == [(3,)]
 
 
 def test_a_passage_pasted_into_a_line_goes_and_a_stock_phrase_stays(spark):
     random = Random(3)
     passage = " ".join(f"{prose(random, 7)}," for _ in range(8))
-    texts = [f"{prose(random, 20)} {middle} {prose(random, 20)}.\nAll rights kept." for middle in (passage, passage, "")]
+    texts = [f"{prose(random, 20)} {middle} {prose(random, 20)}.\nRead more." for middle in (passage, passage, "")]
     cleaned = remove_repeated_units(documents(spark, enumerate(texts)), "clause", PASSAGE_WORDS)
     assert tuples(cleaned.selectExpr("doc_id", "size(removed)")) == [(0, 0), (1, 1), (2, 0)]
 
