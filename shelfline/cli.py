@@ -6,7 +6,6 @@ the steps that follow.
 
 import inspect
 import logging
-import tempfile
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -25,7 +24,6 @@ from shelfline.plans.quality.model_tests import run_model_tests
 from shelfline.registry import QUERIES
 from shelfline.session import start_session
 from shelfline.sources.delivery import read_delivery, scan_delivery
-from shelfline.sources.scratch import use_when_local
 from shelfline.sources.store import Store, open_store
 from shelfline.sources.tables import conform, small_table
 from shelfline.streaming.deliveries import start_file_ingest
@@ -144,7 +142,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
-    use_when_local(tempfile.gettempdir())
     rows, in_order = given.command(start_session(given.master), given)
     if given.output:
         rows.write.save(given.output, format=given.format, header=True)

@@ -8,7 +8,8 @@ WITH events AS (
     SELECT item_id, outlet_id, price_tier, price, potential, NULL, NULL, true, 0 FROM wide_facts
 ), states AS (
     SELECT *
-    FROM events JOIN (VALUES ('built', 0), ('first_update', 1), ('second_update', 2)) s(stage, step) ON known_from <= step
+    FROM events
+    JOIN (VALUES ('built', 0), ('first_update', 1), ('second_update', 2)) s(stage, step) ON known_from <= step
     QUALIFY row_number() OVER (
         PARTITION BY stage, item_id, outlet_id ORDER BY changed_at DESC NULLS LAST, change_id DESC
     ) = 1

@@ -27,7 +27,8 @@ def published_names(prefix: str = PREFIX) -> dict[str, str]:
     """Each model's name in the catalog."""
     if not re.fullmatch(r"\w+", prefix, re.ASCII):
         raise ValueError(f"A prefix may hold only letters, digits and underscores: {prefix!r}")
-    return {STAGING_VIEW: f"{prefix}_staging.{STAGING_VIEW}", **{name: f"{prefix}_marts.{name}" for name in MART_TABLES}}
+    layers = {STAGING_VIEW: "staging", **dict.fromkeys(MART_TABLES, "marts")}
+    return {model: f"{prefix}_{layer}.{model}" for model, layer in layers.items()}
 
 
 def publish_names(store: Store, prefix: str = PREFIX) -> None:

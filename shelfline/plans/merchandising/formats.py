@@ -22,7 +22,11 @@ def potential_drivers(star: Star) -> DataFrame:
     ))
     # Exact sums per item and format are all that the items' means are needed for, so no fact meets them.
     cells = facts.groupBy("item_id", "outlet_type").agg(*named(
-        facts="count(*)", potential="sum(potential)", price="sum(price)", shelf="sum(shelf)", priced="sum(price * shelf)"
+        facts="count(*)",
+        potential="sum(potential)",
+        price="sum(price)",
+        shelf="sum(shelf)",
+        priced="sum(price * shelf)",
     ))
     items = cells.groupBy("item_id").agg(*named(
         item_potential=ratio("sum(potential)", "sum(facts)"), item_price=ratio("sum(price)", "sum(facts)")

@@ -4,6 +4,7 @@ Writing a result there computes it once, survives the loss of executors and tell
 size, so that it is broadcast only if it is below Spark's broadcast threshold.
 """
 
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,7 +17,6 @@ from shelfline.functions.sql import named
 from shelfline.sources.files import Folder
 
 _scope: ContextVar[list["_OwnFolder"] | None] = ContextVar("scratch_scope", default=None)
-_local_default: str | None = None
 
 
 class _OwnFolder(Folder):
@@ -34,18 +34,15 @@ class _OwnFolder(Folder):
         self._fs.delete(self._root, True)
 
 
-def use_when_local(folder: str) -> None:
-    """Name the folder that stands in for `spark.checkpoint.dir` where a session on one machine lacks the setting."""
-    global _local_default
-    _local_default = folder
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
+    """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting.
+
+    It then uses the system's temporary folder, in which nothing is left when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder and context.master.split("[")[0] == "local":
-        folder = _local_default
+        folder = tempfile.gettempdir()
     if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return folder.rstrip("/")

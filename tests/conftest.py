@@ -79,7 +79,10 @@ def stopped():
 def scanned_folders(monkeypatch) -> list[set[str]]:
     """The folders of each read of a store, in order."""
     reads, scan = [], Snapshot._scan
-    monkeypatch.setattr(
-        Snapshot, "_scan", lambda snapshot, folders, schema: reads.append(set(folders)) or scan(snapshot, folders, schema)
-    )
+
+    def note_and_scan(snapshot, folders, schema):
+        reads.append(set(folders))
+        return scan(snapshot, folders, schema)
+
+    monkeypatch.setattr(Snapshot, "_scan", note_and_scan)
     return reads

@@ -52,7 +52,8 @@ def test_datasets_are_listed_in_the_order_in_which_they_are_shown(spark, small_c
 
 
 def test_bars_are_listed_from_the_lowest(spark, tmp_path):
-    rows = [listing(name, name, outlet_type=name, item_mrp=x, item_outlet_sales=x) for name, x in zip("abc", (90., 30., 60.))]
+    amounts = {"a": 90.0, "b": 30.0, "c": 60.0}
+    rows = [listing(name, name, outlet_type=name, item_mrp=x, item_outlet_sales=x) for name, x in amounts.items()]
     folder = write_tables(tmp_path, raw_sales=rows, sales_history=rows)
     assert [row.outlet_type for row in queries.outlet_type_totals(spark, folder).collect()] == ["b", "c", "a"]
     assert [row.label for row in avg_sales_by_outlet(spark, folder).collect()] == ["Small", "b", "c", "a"]

@@ -46,8 +46,11 @@ def test_a_change_to_loaded_files_is_seen_by_named_queries_and_by_plain_sql(spar
 
     nowhere = str(tmp_path / "no data")
     assert QUERIES["executive_kpis"](spark, nowhere, warehouse).first().total_potential == 75
-    assert tuples(QUERIES["top_items_per_outlet"](spark, nowhere, warehouse), "weighted_revenue_potential") == [(5,), (70,)]
-    joined = "SELECT f.item_mrp, s.item_mrp AS was FROM shop_marts.fact_sales f JOIN shop_staging.stg_sales s USING (item_id)"
+    leaders = QUERIES["top_items_per_outlet"](spark, nowhere, warehouse)
+    assert tuples(leaders, "weighted_revenue_potential") == [(5,), (70,)]
+    joined = """
+        SELECT f.item_mrp, s.item_mrp AS was FROM shop_marts.fact_sales f JOIN shop_staging.stg_sales s USING (item_id)
+    """
     assert tuples(spark.sql(joined)) == [(50, 50), (700, 100)]
 
     spark.sql("DROP DATABASE shop_marts CASCADE")
@@ -62,7 +65,8 @@ def test_refreshing_and_testing_leave_merged_changes_in_place(spark, folder, war
     QUERIES["incremental_fact_merge"](spark, folder, warehouse)
     marts = open_store(spark, warehouse, "marts")
     version = marts.snapshot().version
-    assert by_key(QUERIES["dashboard_refresh"](spark, folder, warehouse), "dataset")["executive_kpis"]["potential_total"] == 75
+    refreshed = by_key(QUERIES["dashboard_refresh"](spark, folder, warehouse), "dataset")
+    assert refreshed["executive_kpis"]["potential_total"] == 75
     assert QUERIES["model_tests"](spark, folder, warehouse).where("passed").count() == 52
     assert (marts.snapshot().version, marts.read(merge.QUARANTINE_TABLE).count()) == (version, 1)
 
@@ -70,7 +74,8 @@ def test_refreshing_and_testing_leave_merged_changes_in_place(spark, folder, war
 @pytest.mark.parametrize("rebuilt", ["fact_sales", "dim_product"])
 def test_facts_agree_with_the_dimensions_after_either_is_rebuilt(spark, tmp_path, folder, warehouse, rebuilt):
     QUERIES["build_marts"](spark, folder, warehouse, as_of_year=2030)
-    QUERIES[rebuilt](spark, write_tables(tmp_path / "later", raw_sales=[listing(item_mrp=9.0), listing("I3")]), warehouse)
+    later = write_tables(tmp_path / "later", raw_sales=[listing(item_mrp=9.0), listing("I3")])
+    QUERIES[rebuilt](spark, later, warehouse)
     marts = open_store(spark, warehouse, "marts")
     for table in ("fact_sales", "dim_product"):
         assert tuples(marts.read(table), "item_id", "price_tier") == [("I1", "Budget"), ("I3", "Mid-Range")]
@@ -98,10 +103,11 @@ def test_published_names_show_only_the_latest_whole_build(spark, tmp_path, wareh
     folder = write_tables(tmp_path / "data", raw_sales=CATALOGUE, catalog_lines=lines)
     dictionary = QUERIES["publish_sql_marts"](spark, folder, warehouse, prefix="site")
     assert dictionary.where("description <> ''").count() == 76
-    assert tuples(dictionary.where("column_name = 'item_mrp'").drop("column_name", "description")) == [
-        (1, "site_marts.dim_product", 6, "decimal(12,2)", 2, 2), (1, "site_marts.fact_sales", 8, "decimal(12,2)", 2, 2),
-        (1, "site_staging.stg_sales", 7, "decimal(12,2)", 2, 2), (2, "site_marts.dim_product", 6, "decimal(12,2)", 2, 1),
-        (2, "site_marts.fact_sales", 8, "decimal(12,2)", 1, 0), (2, "site_staging.stg_sales", 7, "decimal(12,2)", 3, 1),
+    prices = dictionary.where("column_name = 'item_mrp' AND data_type = 'decimal(12,2)'")
+    assert tuples(prices, "build_no", "table_name", "position", "row_count", "filled_rows") == [
+        (1, "site_marts.dim_product", 6, 2, 2), (1, "site_marts.fact_sales", 8, 2, 2),
+        (1, "site_staging.stg_sales", 7, 2, 2), (2, "site_marts.dim_product", 6, 2, 1),
+        (2, "site_marts.fact_sales", 8, 1, 0), (2, "site_staging.stg_sales", 7, 3, 1),
     ]
     with stopped():
         QUERIES["build_marts"](spark, folder, warehouse)

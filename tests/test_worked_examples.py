@@ -15,13 +15,15 @@ def run(spark, tmp_path):
 
 def test_a_tie_at_tenth_place_goes_to_the_least_name(run):
     prices = {**{f"C{n}": 1000.0 - 10 * n for n in range(9)}, "Tie B": 500.0, "Tie A": 500.0, "Last": 10.0}
-    leaders = run("top_ten_categories", raw_sales=[listing(name, item_type=name, item_mrp=p) for name, p in prices.items()])
+    rows = [listing(name, item_type=name, item_mrp=price) for name, price in prices.items()]
+    leaders = run("top_ten_categories", raw_sales=rows)
     assert sorted(tuples(leaders)) == [*((n + 1, f"C{n}", 100.0 - n) for n in range(9)), (10, "Tie A", 50.0)]
 
 
 def test_tied_values_share_their_mean_rank(run):
     # Potential ranks 1, 2.5, 2.5, 4 against sales ranks 1, 2, 3.5, 3.5.
-    rows = [listing(f"I{n}", item_mrp=x, item_outlet_sales=y) for n, (x, y) in enumerate(zip((1, 2, 2, 9), (1, 5, 6, 6)))]
+    pairs = [(1, 1), (2, 5), (2, 6), (9, 6)]
+    rows = [listing(f"I{n}", item_mrp=price, item_outlet_sales=sales) for n, (price, sales) in enumerate(pairs)]
     found = run("potential_vs_sales", raw_sales=rows, sales_history=rows)
     assert tuples(found, "observations", "spearman") == [(4, pytest.approx(3.75 / 4.5))]
 
@@ -100,7 +102,8 @@ def test_the_bridge_has_a_step_for_each_kind_of_change(run):
         change(3, 0, "blanked", item_mrp=None), change(4, 0, "new", item_mrp=70.0, item_visibility=0.0),
         change(5, 0, "never listed", "O2", change_type="delete"),
     ]
-    assert tuples(run("potential_bridge", raw_sales=raw, listing_changes=changes)) == [("O1", 40, 7, 10, 2, 18, -10, 47)]
+    bridge = run("potential_bridge", raw_sales=raw, listing_changes=changes)
+    assert tuples(bridge) == [("O1", 40, 7, 10, 2, 18, -10, 47)]
 
 
 def test_a_formats_effects_add_up_to_its_distance_from_the_chain(run):
