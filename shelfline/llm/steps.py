@@ -2,8 +2,10 @@
 
 import io
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from math import ceil, log
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -17,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 import shelfline
-from shelfline.functions.sql import derive, partition_by
+from shelfline.functions.sql import derive, key_hash, literals, partition_by
 from shelfline.llm.arrays import bounded_slices, offsets_of
 from shelfline.llm.texts import Texts
 from shelfline.session import shuffle_tasks
@@ -126,18 +128,20 @@ def balanced_join(
 ) -> DataFrame:
     """Join `rows`, of which one key may hold any share, to a table with few rows per key.
 
-    The busiest keys are spread over lanes by a hash of `spread_by`. There are as many of them as tasks, which
-    bounds the broadcast and leaves every other key less than one task's share. The rows are read once more to
+    The busiest keys are spread over lanes by a hash of `spread_by`. There are as many of them as tasks, so their
+    hashes fit in the plan, and every other key has less than one task's share. The rows are read once more to
     find them, unless `counts` has each key's `count`.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks, key = shuffle_tasks(rows.sparkSession), key_hash(keys)
     counts = rows.groupBy(*keys).count() if counts is None else counts
-    busiest = counts.where(f"count > {ROWS_PER_LANE}").orderBy(F.desc("count")).limit(tasks)
-    lanes = busiest.selectExpr(*keys, f"int(least(ceil(count / {ROWS_PER_LANE}), {tasks})) AS _lane")
-    lanes = F.broadcast(checkpoint(lanes))
-    spread = derive(rows.join(lanes, keys, "left"), _lane=f"pmod(hash({spread_by}), coalesce(_lane, 1))")
-    repeated = derive(table.join(lanes, keys, "left"), _lane="explode(sequence(0, coalesce(_lane, 1) - 1))")
-    return spread.join(repeated, [*keys, "_lane"], how).drop("_lane")
+    busy, by_lanes = counts.where(f"count > {ROWS_PER_LANE}").selectExpr(key, "count"), defaultdict(list)
+    for hashed, count in busy.orderBy(F.desc("count")).take(tasks):
+        # Rounding to powers of four leaves few sets to look a key up in.
+        by_lanes[min(4 ** ceil(log(count / ROWS_PER_LANE, 4)), tasks)].append(hashed)
+    cases = [f"IF({key} IN ({literals(hashes)}), {lanes}, NULL)" for lanes, hashes in by_lanes.items()]
+    lanes = f"coalesce({', '.join([*cases, '1'])})"
+    spread = derive(rows, _lane=f"pmod(hash({spread_by}), {lanes})")
+    return spread.join(derive(table, _lane=f"explode(sequence(0, {lanes} - 1))"), [*keys, "_lane"], how).drop("_lane")
 
 
 def ship_library(spark: SparkSession) -> None:
