@@ -39,13 +39,20 @@ def expose_staging(clean: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 
 
 def build_marts(
-    clean: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR, beside: Mapping[str, DataFrame] | None = None
+    clean: DataFrame,
+    store: Store,
+    as_of_year: int = AS_OF_YEAR,
+    cleaner: Cleaner | None = None,
+    keep_clean: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write both dimensions and then the facts, and publish the three and any tables `beside` them as one version.
+    """Write both dimensions and then the facts, and publish the three as one version.
 
-    Returns the staging view and the stored marts by name. The record of merged changes starts over.
+    Given the `cleaner` that made the rows, the marts can take changes: its fill values are stored with them, the
+    facts are partitioned into buckets, and the record of merged changes starts over. With `keep_clean` the clean
+    rows are stored too. Returns the staging view and the stored marts by name.
     """
     staged = expose_staging(clean, as_of_year)
+    beside = {**(cleaner.tables if cleaner else {}), **({CLEAN_TABLE: clean} if keep_clean else {})}
     with updating_marts(store, from_scratch=True) as marts:
         marts.notes["as_of_year"] = as_of_year
         first = run_together(store.spark, {
@@ -53,27 +60,26 @@ def build_marts(
             "dim_outlet": lambda: broadcast_stored_if_small(
                 marts.replace("dim_outlet", described(models.dim_outlet(staged)))
             ),
-            **{name: partial(marts.replace, name, rows) for name, rows in (beside or {}).items()},
+            **{name: partial(marts.replace, name, rows) for name, rows in beside.items()},
         })
         failed = {name: job.exception() for name, job in first.items() if job.exception()}
         if failed:
             raise ModelBuildError(failed, skipped=["fact_sales"]) from next(iter(failed.values()))
         facts = models.fact_sales(staged, first["dim_product"].result(), first["dim_outlet"].result())
-        marts.replace("fact_sales", described(facts), Buckets.by(store.spark, models.FACT_GRAIN))
+        marts.replace("fact_sales", described(facts), cleaner and Buckets.by(store.spark, models.FACT_GRAIN))
     return {STAGING_VIEW: staged, **{table: marts.read(table) for table in MART_TABLES}}
 
 
 def build_from_raw(raw: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:
     """Clean a catalogue without a gate and build the marts. The clean rows and fill values are stored with them."""
     cleaner = Cleaner.learn(raw)
-    cleaned = cleaner.clean(raw)
-    return build_marts(cleaned, store, as_of_year, {CLEAN_TABLE: cleaned, **cleaner.tables})
+    return build_marts(cleaner.clean(raw), store, as_of_year, cleaner, keep_clean=True)
 
 
 def build_from_clean_table(store: Store, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:
     """Build the marts from their warehouse's published clean table. Its fill values are stored with them."""
     clean = store.beside("clean").snapshot()
-    return build_marts(clean.read(CLEAN_TABLE), store, as_of_year, Cleaner.read(clean).tables)
+    return build_marts(clean.read(CLEAN_TABLE), store, as_of_year, Cleaner.read(clean))
 
 
 def stored_marts(spark: SparkSession, warehouse: str | None) -> Snapshot | None:
