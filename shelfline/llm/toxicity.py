@@ -3,8 +3,8 @@ ordinary text does.
 
 Two things make the difference measurable. Each word is written as an eight-byte code, so that zstandard matches
 whole words and not chance runs of letters. And each dictionary is trained on the words that mark its kind of text,
-since even a toxic document is mostly ordinary. How many bytes make a window suspect, and how suspect windows add up
-to a probability, is calibrated on documents that the dictionaries have not seen.
+since even a toxic document is mostly ordinary. How many bytes make a window suspect, and which density of them
+means which probability, is calibrated on documents that the dictionaries have not seen.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -29,7 +29,7 @@ MAX_TRAINING_DOCS = 10_000
 # Of the words in those documents, so many of the most widespread can enter a dictionary.
 MAX_VOCABULARY = 200_000
 WINDOW_WORDS = 16
-# The densest stretch of so many windows counts too, so that a toxic part is not lost in a long text.
+# A text is judged by its worst stretch of so many windows, so its length neither hides a toxic part nor counts as one.
 STRETCH_WINDOWS = 24
 TOXIC_FROM = 0.3
 
@@ -39,9 +39,12 @@ _MIN_CONTRAST = 8
 _EVIDENCE_LEVELS = (4.0, 6.0, 8.0, 12.0)
 _SAVINGS_LEVELS = (2, 4, 8)
 _FOLDS = 5
+# Every stretch is taken to have so many more ordinary windows, which tempers the verdict on very short texts.
+_BENEFIT_OF_DOUBT = 4
 
 _FILLER = b"<filler>" * 6
-_COMPRESSION = {"compression_level": -1, "hash_log": 17, "min_match": 7, "target_length": 1, "write_dict_id": 0}
+# The faster strategies overlook a few words in a hundred.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_GREEDY, "hash_log": 17, "chain_log": 16, "search_log": 4, "min_match": 6}
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the savings from which a window is suspect, and the weights that make a probability."""
+    """The dictionaries, the savings from which a window is suspect, and the logistic curve over their density."""
 
     dictionaries: Dictionaries
     min_savings: int
@@ -88,10 +91,10 @@ class ToxicityModel:
                 (fold, level): Dictionaries.train(words, *(holders.sum(axis=0) - holders[fold]), level)
                 for fold, level in product(range(_FOLDS), _EVIDENCE_LEVELS)
             }
-            is_toxic, features = _unseen_features(sample, trials)
+            is_toxic, densities = _unseen_densities(sample, trials)
         # Each kind weighs as much as in all the labels, not as in the sample.
         importance = (totals / np.maximum(np.bincount(is_toxic, minlength=2), 1))[is_toxic]
-        fits = {setting: _fit_logistic(rows, is_toxic, importance) for setting, rows in features.items()}
+        fits = {setting: _fit_logistic(density, is_toxic, importance) for setting, density in densities.items()}
         level, min_savings = min(fits, key=lambda setting: fits[setting][0])
         return cls(Dictionaries.train(words, *holders.sum(axis=0), level), min_savings, fits[level, min_savings][1])
 
@@ -109,8 +112,8 @@ class ToxicityModel:
     def _scorer(self, spark: SparkSession) -> Callable[..., Column]:
         def scores(texts: Texts) -> pa.Array:
             words = texts.plain_words()
-            features = _features(*self.dictionaries.savings(words.offsets, words.hashes()), self.min_savings)
-            return pa.array(_sigmoid((features * self.weights).sum(axis=1)) * (words.counts > 0))
+            density = _worst_density(*self.dictionaries.savings(words.offsets, words.hashes()), self.min_savings)
+            return pa.array(_sigmoid(self.weights[0] + self.weights[1] * density) * (words.counts > 0))
 
         return text_function(spark, scores, "double")
 
@@ -163,29 +166,26 @@ def _dictionary(words: np.ndarray, own: np.ndarray, other: np.ndarray, evidence:
 
 def _sizes(windows: Sequence[bytes], dictionary: bytes) -> np.ndarray:
     """The compressed length of each window. Codes look random, so a dictionary's entropy tables are left unused."""
-    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, **_COMPRESSION)
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     prepared = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
-def _features(offsets: np.ndarray, savings: np.ndarray, min_savings: int) -> np.ndarray:
-    """Per text: a constant, whether and how often it has suspect windows, how dense they get, and its length."""
-    windows, before = np.diff(offsets), offsets_of(savings >= min_savings)
-    suspect, text = np.diff(before[offsets]), owners(windows)
-    densest = np.zeros(len(windows), np.int64)
+def _worst_density(offsets: np.ndarray, savings: np.ndarray, min_savings: int) -> np.ndarray:
+    """Per text: the bytes that suspect windows save in its worst stretch, per window of a stretch."""
+    windows, before = np.diff(offsets), offsets_of(savings * (savings >= min_savings))
+    text, worst = owners(windows), np.zeros(len(windows), np.int64)
     stretch_ends = np.minimum(np.arange(len(savings)) + STRETCH_WINDOWS, offsets[text + 1])
-    np.maximum.at(densest, text, before[stretch_ends] - before[:-1])
-    return np.column_stack([
-        np.ones(len(windows)), suspect > 0, np.log1p(suspect), np.log1p(densest), np.log1p(windows) * (suspect > 0)
-    ])
+    np.maximum.at(worst, text, before[stretch_ends] - before[:-1])
+    return worst / (np.minimum(windows, STRETCH_WINDOWS) + _BENEFIT_OF_DOUBT)
 
 
-def _unseen_features(
+def _unseen_densities(
     sample: DataFrame, trials: dict[tuple[int, float], Dictionaries]
 ) -> tuple[np.ndarray, dict[tuple[float, int], np.ndarray]]:
-    """The sample's labels, and for each setting its features under dictionaries trained on the other folds."""
+    """The sample's labels, and for each setting its densities under dictionaries trained on the other folds."""
     settings = list(product(_EVIDENCE_LEVELS, _SAVINGS_LEVELS))
     shared = sample.sparkSession.sparkContext.broadcast(trials)
 
@@ -196,23 +196,22 @@ def _unseen_features(
                 for part in bounded_slices(from_lists(own["words"])[0], SLICE_BYTES // 8):
                     coded = from_lists(own["words"][part])
                     savings = {level: shared.value[fold, level].savings(*coded) for level in _EVIDENCE_LEVELS}
-                    features = np.hstack([_features(*savings[level], least) for level, least in settings])
-                    yield {"min_hash": own["min_hash"][part], "toxic": own["toxic"][part], "features": list(features)}
+                    found = np.column_stack([_worst_density(*savings[level], least) for level, least in settings])
+                    yield {"min_hash": own["min_hash"][part], "toxic": own["toxic"][part], "densities": list(found)}
 
-    table = map_partitions(sample, describe, "min_hash long, toxic int, features array<float>").toArrow()
+    table = map_partitions(sample, describe, "min_hash long, toxic int, densities array<double>").toArrow()
     table = table.sort_by([("min_hash", "ascending"), ("toxic", "ascending")])
-    width = _features(np.zeros(1, np.int64), np.empty(0), 0).shape[1]
-    features = from_lists(table["features"].combine_chunks())[1].reshape(len(table), len(settings), width)
-    return table["toxic"].to_numpy(), dict(zip(settings, features.astype(np.float64).transpose(1, 0, 2)))
+    densities = from_lists(table["densities"].combine_chunks())[1].reshape(len(table), len(settings))
+    return table["toxic"].to_numpy(), dict(zip(settings, densities.T))
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and weights of a logistic regression that leans a little towards "nothing is toxic"."""
+def _fit_logistic(density: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss, and the intercept and slope, of a logistic curve that leans a little towards "nothing is toxic"."""
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
         return importance @ (np.logaddexp(0, margins) - labels * margins) + pull * np.sum((weights - prior) ** 2) / 2
 
-    pull, identity = 0.02, np.eye(features.shape[1])
+    features, pull, identity = np.column_stack([np.ones(len(density)), density]), 0.002, np.eye(2)
     weights = prior = -4 * identity[0]
     for _ in range(30):
         predicted = _sigmoid(features @ weights)
