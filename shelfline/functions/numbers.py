@@ -44,12 +44,15 @@ def percent(part: str, total: str) -> str:
 def exact_mean(number: str) -> str:
     """An aggregate: the mean of finite doubles as they are written, whatever the order of the rows.
 
-    The values are added as decimals. Only those that a decimal cannot hold in full are added in floating point.
+    Values below a thousand are added exactly, in units of the twelfth decimal and five digits at a time, so that no
+    sum overflows. Only what is left over, which for most data is nothing, is added in floating point.
     """
-    fits = f"abs({number}) >= 1e-5D AND abs({number}) < 1e6D"
-    exact = f"sum(cast(IF({fits}, {number}, 0D) AS decimal(28, 22)))"
+    units = f"bigint(rint(IF(abs({number}) < 1e3D, {number}, 0D) * 1e12D))"
+    total = " + ".join(f"sum({units} div {place} % 100000) * {place}BD" for place in (1, 10**5))
+    total += f" + sum({units} div {10**10}) * {10**10}BD"
     count = f"nullif(count({number}), 0)"
-    return f"double({exact} / {count}) + coalesce(sum(IF({fits}, 0D, {number})), 0D) / {count}"
+    exact = f"cast(cast({total} AS decimal(28, 0)) / {count} AS decimal(25, 9)) * 0.000000000001BD"
+    return f"double({exact}) + sum({number} - {units} / 1e12D) / {count}"
 
 
 def magnitude_step(number: str, per_doubling: int) -> str:

@@ -5,7 +5,7 @@ from functools import reduce
 from math import prod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructField
 
 from shelfline.functions.sql import derive, key_hash, named, partition_by
 
@@ -29,24 +29,12 @@ def latest_row(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
 def least_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per group, the decimal or int columns `order` of the row that is least by them, nulls last.
 
-    The columns become the digits of one wide decimal. Unlike a struct, Spark can take its minimum by hashing.
+    Rows are compared by one wide decimal that has the columns as its digits. Unlike a struct, that lets Spark
+    aggregate by hashing, without a sort.
     """
-    kinds = {column: rows.schema[column].dataType for column in order}
-    decimals = {column: kind if isinstance(kind, DecimalType) else DecimalType() for column, kind in kinds.items()}
-    if prod(2 * 10**kind.precision for kind in decimals.values()) >= 10**38:
-        raise ValueError(f"{', '.join(order)} do not fit into one decimal")
-    terms, unpacked, weight = [], [], 1
-    for column, kind in reversed(decimals.items()):
-        # A digit counts the column's smallest units from its lowest value up. The highest digit stands for null.
-        limit, unit = 10**kind.precision, f"{10**-kind.scale:.{kind.scale}f}BD"
-        terms.append(f"(coalesce(bigint({column} * {10**kind.scale}BD), {limit}L) + {limit - 1}L) * {weight}BD")
-        units = f"nullif(digit_{column} - {limit - 1}L, {limit}L)"
-        unpacked.append((column, f"packed % {weight * 2 * limit}BD div {weight}BD", f"{units} * {unit}"))
-        weight *= 2 * limit
-    least = rows.groupBy(*by).agg(*named(packed=f"min({' + '.join(terms)})"))
-    return derive(least, **{f"digit_{column}": digit for column, digit, _ in unpacked}).selectExpr(
-        *by, *(f"cast({value} AS {kinds[column].simpleString()}) AS {column}" for column, _, value in unpacked[::-1])
-    )
+    fields = [rows.schema[column] for column in order]
+    later = {column: f"min_by({column}, {_packed(fields[:place + 1])})" for place, column in enumerate(order) if place}
+    return rows.groupBy(*by).agg(*named(**{order[0]: f"min({order[0]})"}, **later))
 
 
 def least_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], varying: str) -> DataFrame:
@@ -81,6 +69,21 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return rows.unionByName(rows.sparkSession.range(0, 1, numPartitions=1).drop("id"), allowMissingColumns=True)
 
 
+def _packed(fields: Sequence[StructField]) -> str:
+    """One exact decimal that sorts like these columns. A null counts as just above its column's highest value."""
+    kinds = [field.dataType if isinstance(field.dataType, DecimalType) else DecimalType() for field in fields]
+    if prod(2 * 10**kind.precision for kind in kinds) >= 10**37:
+        raise ValueError(f"{', '.join(field.name for field in fields)} do not fit into one decimal")
+    limit = 10 ** (kinds[-1].precision - kinds[-1].scale)
+    last = f"coalesce({fields[-1].name}, {limit}BD)"
+    if len(fields) == 1:
+        return last
+    # The smallest step of the leading columns is stretched to the whole range of the last.
+    leading = f"({_packed(fields[:-1])}) * {2 * limit * 10 ** kinds[-2].scale}BD"
+    digits = len(str(limit * prod(2 * 10**kind.precision for kind in kinds[:-1])))
+    return f"cast({leading} AS decimal({digits}, 0)) + {last}"
+
+
 def _choose(rows: DataFrame, by: Sequence[str], aggregate: str) -> DataFrame:
     """One struct `chosen` per group. Each task chooses before the shuffle, so a hot group costs nothing."""
     return rows.groupBy(*named(key_hash=key_hash(by)), *by).agg(*named(chosen=aggregate))

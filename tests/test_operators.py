@@ -3,7 +3,8 @@
 import math
 import random
 from collections import defaultdict
-from itertools import accumulate, combinations
+from decimal import Decimal
+from itertools import accumulate, combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -31,6 +32,16 @@ def nulls_last(row):
     return [(value is None, value or type(value)()) for value in row]
 
 
+def test_least_numbers_are_exact_at_the_ends_of_their_ranges(either_session):
+    def extremes(scale):
+        return [*(Decimal(units).scaleb(-scale) for units in (1 - 10**12, 2 - 10**12, 10**12 - 2, 10**12 - 1)), None]
+
+    ascending = list(product(*map(extremes, (2, 4, 3))))
+    rows = [(key, *values) for key, pair in enumerate(pairwise(ascending)) for values in (*pair[::-1], pair[1])]
+    table = table_of(either_session, "key int, a decimal(12, 2), b decimal(12, 4), c decimal(12, 3)", rows)
+    assert [row[1:] for row in least_numbers(table, ["key"], "abc").orderBy("key").collect()] == ascending[:-1]
+
+
 def test_least_numbers_come_from_one_row_with_nulls_last(spark):
     chance = random.Random(1)
     rows = [(f"k{chance.randrange(60)}", *chance.choices([None, -2, 0, 3], k=3)) for _ in range(200)]
