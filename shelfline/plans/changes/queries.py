@@ -15,7 +15,7 @@ from shelfline.plans.changes import bridge, history, merge, trend, upkeep
 from shelfline.plans.dashboard.serving import refresh_dashboard
 from shelfline.plans.marts.build import build_from_raw, built_marts
 from shelfline.plans.marts.models import FACT_GRAIN, POTENTIAL
-from shelfline.sources.scratch import new_folder
+from shelfline.sources.scratch import new_folder, scratch_scope
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
@@ -52,6 +52,7 @@ def incremental_refresh_run(
     return union_all([tiers.selectExpr(f"{literal(stage)} AS stage", "*") for stage, tiers in stages.items()])
 
 
+@scratch_scope()
 def listing_price_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store and return the validity periods of each listing's price, which a full refresh loses."""
     periods = history.price_periods(read_table(spark, data_dir, "listing_changes"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.plans.dashboard import insights, metrics, serving, views
 from shelfline.plans.marts.build import built_marts
 from shelfline.plans.marts.star import read_star
+from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import open_store
 
 
@@ -83,6 +84,7 @@ def tier_sku_share(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return views.tier_sku_share(views.items_per_tier(read_star(spark, data_dir, warehouse)))
 
 
+@scratch_scope()
 def dashboard_insights(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The leading tier, outlet group and categories. The same findings are stored as four sentences."""
     return serving.publish_insights(_findings(spark, data_dir, warehouse), open_store(spark, warehouse, "insights"))

@@ -11,7 +11,7 @@ from shelfline.plans.loading.ingest import RAW_COLUMNS, RAW_TABLE, REJECTED_COLU
 from shelfline.session import in_parallel
 from shelfline.sources.buckets import Buckets
 from shelfline.sources.delivery import IS_ACCEPTED, parse_lines
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import materialize, outcome_of
 from shelfline.sources.store import Store
 
 
@@ -44,6 +44,10 @@ def replace_outlets(lines: DataFrame, store: Store, initial: DataFrame | None =
     Only those outlets' buckets are rewritten. Lines that are bad or name no outlet are quarantined.
     A store that has no raw table yet starts as a copy of `initial`.
     """
+    return outcome_of(lambda: _replace_outlets(lines, store, initial))
+
+
+def _replace_outlets(lines: DataFrame, store: Store, initial: DataFrame | None) -> DataFrame:
     reason = "coalesce(reject_reason, IF(outlet_identifier IS NULL, 'no outlet', NULL))"
     parsed = materialize(derive(
         parse_lines(lines), reject_reason=reason, line_text=f"IF({reason} IS NULL, NULL, line_text)"

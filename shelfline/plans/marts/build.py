@@ -17,6 +17,7 @@ from shelfline.plans.marts.models import MART_TABLES, STAGING_VIEW
 from shelfline.plans.marts.names import clean_source, updating_marts
 from shelfline.session import run_together
 from shelfline.sources.buckets import Buckets
+from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import Snapshot, Store, open_store
 from shelfline.sources.tables import read_table, require_schema
 
@@ -51,16 +52,16 @@ def build_marts(
     facts are partitioned into buckets, and the record of merged changes starts over. With `keep_clean` the clean
     rows are stored too. Returns the staging view and the stored marts by name.
     """
-    staged = expose_staging(clean, as_of_year)
-    beside = {**(cleaner.tables if cleaner else {}), **({CLEAN_TABLE: clean} if keep_clean else {})}
     with updating_marts(store, from_scratch=True) as marts:
         marts.notes["as_of_year"] = as_of_year
+        staged = expose_staging(marts.replace(CLEAN_TABLE, clean) if keep_clean else clean, as_of_year)
+        fills = cleaner.tables if cleaner else {}
         first = run_together(store.spark, {
             "dim_product": lambda: marts.replace("dim_product", described(models.dim_product(staged))),
             "dim_outlet": lambda: broadcast_stored_if_small(
                 marts.replace("dim_outlet", described(models.dim_outlet(staged)))
             ),
-            **{name: partial(marts.replace, name, rows) for name, rows in beside.items()},
+            **{name: partial(marts.replace, name, rows) for name, rows in fills.items()},
         })
         failed = {name: job.exception() for name, job in first.items() if job.exception()}
         if failed:
@@ -72,8 +73,9 @@ def build_marts(
 
 def build_from_raw(raw: DataFrame, store: Store, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:
     """Clean a catalogue without a gate and build the marts. The clean rows and fill values are stored with them."""
-    cleaner = Cleaner.learn(raw)
-    return build_marts(cleaner.clean(raw), store, as_of_year, cleaner, keep_clean=True)
+    with scratch_scope():
+        cleaner = Cleaner.learn(raw)
+        return build_marts(cleaner.clean(raw), store, as_of_year, cleaner, keep_clean=True)
 
 
 def build_from_clean_table(store: Store, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from shelfline.plans.marts.build import build_marts, stored_marts, stored_models
 from shelfline.plans.quality import audits, suspects
 from shelfline.plans.quality.checks import failing_values
 from shelfline.plans.quality.model_tests import MODEL_TESTS, run_model_tests
+from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 
@@ -38,6 +39,7 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unaccepted_labels(read_table(spark, data_dir, "sales_history"))
 
 
+@scratch_scope()
 def dq_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Split the cleaned sales extract into passing and failing rows; return the latter with their reasons."""
     cleaned = clean(read_table(spark, data_dir, "sales_history"))
