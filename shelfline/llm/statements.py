@@ -26,12 +26,15 @@ WITH RECURSIVE split AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \x09-\x0D]+'
     ) AS words
     FROM documents
+), numbered AS (
+    SELECT doc_id, len(words) AS total, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
 ), shingles AS (
-    SELECT doc_id, unnest(list_distinct(list_transform(
-        range(greatest(len(words) - 4, 1)), lambda place: array_to_string(words[place + 1:place + 5], ' ')
-    ))) AS shingle
-    FROM split
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own, lead(word, 4) OVER own
+    ) AS shingle
+    FROM numbered
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 5 <= total
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
 ), meetings AS (
