@@ -1,7 +1,9 @@
 """Turning batches of texts into token ids with the `tokenizers` library."""
 
+import os
+from array import array
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +13,11 @@ from shelfline.llm.arrays import offsets_of
 from shelfline.llm.texts import Texts, is_capital, is_letter, is_space
 
 # A worker remembers the ids of so many words of at most so many bytes.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_WORD_BYTES = 40
 
+# The library's result for a single word takes about a kilobyte.
+_TEXTS_AT_ONCE = 2048
 _PROBE = "The  cat's Hat, sat.\n\tOn 12,5 mats... It's A,b.C É Été\r\n(Quoted) x"
 
 
@@ -40,9 +44,13 @@ class Encoder:
 
     def _encode_whole(self, texts: Texts) -> Texts:
         """Each text's ids, packed into four bytes each."""
-        strings = texts.to_strings().to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return Texts(np.fromiter(chain.from_iterable(ids), "<i4").view(np.uint8), 4 * offsets_of([*map(len, ids)]))
+        strings, ids, counts = texts.to_strings(), array("i"), []
+        for first in range(0, len(strings), _TEXTS_AT_ONCE):
+            some = strings[first:first + _TEXTS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                counts.append(len(encoding))
+        return Texts(np.array(ids, "<i4").view(np.uint8), 4 * offsets_of(counts))
 
     def _encode_by_words(self, texts: Texts) -> Texts:
         data = texts.data.copy()
@@ -71,4 +79,6 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """This process's encoder for a tokenizer file's text, so that tasks share what it remembers."""
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

@@ -23,7 +23,7 @@ from shelfline.llm.texts import Texts
 from shelfline.operators.joins import broadcast_stored_if_small
 from shelfline.session import shuffle_tasks
 
-_ENCODED_BYTES_AT_ONCE = 2**21
+_ENCODED_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
