@@ -140,12 +140,12 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> tuple
 def _word_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most widespread words, and the number of documents that hold each, by fold, kind and word."""
     cells = {
-        f"in_{fold}_{kind}": f"count_if(fold = {fold} AND toxic = {kind})"
+        f"in_{fold}_{kind}": f"int(count_if(fold = {fold} AND toxic = {kind}))"
         for fold, kind in product(range(_FOLDS), (0, 1))
     }
     held = sample.selectExpr("fold", "toxic", "explode(array_distinct(words)) AS word")
     counts = held.groupBy("word").agg(*named(documents="count(*)", **cells)).where("documents > 1")
-    table = counts.orderBy(F.desc("documents"), "word").limit(MAX_VOCABULARY).toArrow()
+    table = counts.orderBy(F.desc("documents"), "word").limit(MAX_VOCABULARY).drop("documents").toArrow()
     return table["word"].to_numpy(), np.stack([table[cell].to_numpy() for cell in cells]).reshape(_FOLDS, 2, len(table))
 
 
