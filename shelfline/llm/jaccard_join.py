@@ -9,7 +9,8 @@ learned partitioning. The steps:
 4. The matrix, which has a cell for each token of each union, gives the pairs of groups that can hold a link.
 5. For such a pair, a member's overlap with the other union bounds its similarity, and decides whether to open it.
 
-The grouping only decides how much work there is. No step loses a link that would change a component.
+The grouping only decides how much work there is. No step loses a link that would change a component, and where the
+links themselves are asked for, step 3 is left out.
 """
 
 from collections.abc import Iterator
@@ -80,8 +81,30 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     return one_row_each(packed(docs), DOCUMENT).join(firsts, DOCUMENT, "left_semi").select("row.*")
 
 
-def _with_first_documents(docs: DataFrame, words: int, percent: int, group_sets: int) -> DataFrame:
-    """Each row's keys and set size, and the keys of the `first` document of its component."""
+def similar_pairs(
+    docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, group_sets: int = GROUP_SETS
+) -> DataFrame:
+    """The links behind `near_duplicate_components`: first_id, doc_id, n_shared, n_union and `similarity`.
+
+    Documents with equal sets are a class, for which the smallest id stands. Each other member has one row, with that
+    id and a similarity of 1. Every two linked classes have one row, the smaller id first, so the result grows with
+    the square of a family of different near copies, but only in line with exact ones.
+
+    A null or wordless text is in no pair, and a null id ranks last. Rows that repeat an id and a text are one
+    document, while different texts under one id can be paired with each other. Other columns are ignored.
+    """
+    pairs = outcome_of(lambda: _pairs_of_documents(docs, words, percent, group_sets), checkpoint)
+    return pairs.selectExpr(
+        f"nullif(least(a, b), {NO_ID}) AS first_id",
+        f"nullif(greatest(a, b), {NO_ID}) AS doc_id",
+        "n_shared",
+        "n_union",
+        "n_shared / n_union AS similarity",
+    )
+
+
+def _grouped_sets(docs: DataFrame, words: int, percent: int, group_sets: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's set, the distinct sets, and the groups of those that may have a link."""
     if not 0 < percent <= 100 or words < 1:
         raise ValueError("percent must be from 1 to 100, and words at least 1")
     texts = keyed(docs)
@@ -97,8 +120,35 @@ def _with_first_documents(docs: DataFrame, words: int, percent: int, group_sets:
         lambda batch, texts: {"set_id": batch["set_id"], "tokens": to_lists(*_shingle_sets(texts, words))},
         "set_id long, tokens array<long>",
     )
-    groups = checkpoint(_groups(checkpoint(shingled.dropDuplicates(["set_id"])), percent, group_sets))
+    return members, sets, checkpoint(_groups(checkpoint(shingled.dropDuplicates(["set_id"])), percent, group_sets))
+
 
+def _pairs_of_documents(docs: DataFrame, words: int, percent: int, group_sets: int) -> DataFrame:
+    """The keys `a` and `b`, n_shared and n_union of each copy with its first document, and of linked first ones."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for queries, group in _sides(batch):
+                yield queries.pairs_with(group, percent)
+
+    members, sets, groups = _grouped_sets(docs, words, percent, group_sets)
+    labels = broadcast_stored_if_small(groups.selectExpr("group_id", "group_id AS label"))
+    within = groups.where("size(group.sizes) > 1").selectExpr("group_id AS query", "group_id AS target")
+    loaded = _side_by_side(groups, _qualifying_pairs(groups, labels, percent).unionByName(within))
+    stored = links = checkpoint(map_partitions(loaded, compare, "a long, b long, n_shared long, n_union long"))
+    for end, other in ("ab", "ba"):
+        firsts = sets.selectExpr(f"set_id AS {end}", "first.doc_key")
+        links = balanced_join(links, firsts, [end], other, counts=stored.groupBy(end).count())
+        links = links.drop(end).withColumnRenamed("doc_key", end)
+
+    copies = balanced_join(members.select("set_id", *DOCUMENT).distinct(), sets, ["set_id"], spread_by="doc_key")
+    return links.unionByName(copies.where("first <> struct(doc_key, text_key)").selectExpr(
+        "first.doc_key AS a", "doc_key AS b", "size AS n_shared", "size AS n_union"
+    ))
+
+
+def _with_first_documents(docs: DataFrame, words: int, percent: int, group_sets: int) -> DataFrame:
+    """Each row's keys and set size, and the keys of the `first` document of its component."""
+    members, sets, groups = _grouped_sets(docs, words, percent, group_sets)
     ties = checkpoint(_open(groups, _pairs_with_leaders(groups), percent))
     labels = groups.selectExpr("group_id", "group_id AS node").join(connected_components(ties), "node", "left")
     labels = checkpoint(labels.selectExpr("group_id", "coalesce(component, group_id) AS label"))
@@ -254,11 +304,19 @@ def _open(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Edges (`a`, `b`) between roots that stand for all the links in these pairs of groups."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            sides = zip(TokenGroup.from_arrow(batch["queries"]), TokenGroup.from_arrow(batch["group"]))
-            a, b = np.concatenate([queries.links_to(group, percent) for queries, group in sides]).T
+            a, b = np.concatenate([queries.links_to(group, percent) for queries, group in _sides(batch)]).T
             yield {"a": a, "b": b}
 
+    return map_partitions(_side_by_side(groups, pairs), compare, "a long, b long")
+
+
+def _side_by_side(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair (`query`, `target`) with the content of both its groups, as `queries` and `group`."""
     pairs = checkpoint(pairs)
     loaded = balanced_join(pairs, groups.selectExpr("group_id AS query", "group AS queries"), ["query"], "target")
     targets, counts = groups.selectExpr("group_id AS target", "group"), pairs.groupBy("target").count()
-    return map_partitions(balanced_join(loaded, targets, ["target"], "query", counts=counts), compare, "a long, b long")
+    return balanced_join(loaded, targets, ["target"], "query", counts=counts)
+
+
+def _sides(batch: pa.RecordBatch) -> Iterator[tuple[TokenGroup, TokenGroup]]:
+    return zip(TokenGroup.from_arrow(batch["queries"]), TokenGroup.from_arrow(batch["group"]))

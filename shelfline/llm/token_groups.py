@@ -15,6 +15,9 @@ GROUP_TYPE = (
 
 _TOKENS_AT_ONCE = 4096
 
+# Per pair of similar sets: the member's number in each of the two groups, and how many tokens they share.
+_Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class TokenGroup:
@@ -36,8 +39,8 @@ class TokenGroup:
             return cls(set_ids, set_ids, sizes, tokens, np.arange(len(tokens)))
         union, cells, holders = np.unique(tokens, return_inverse=True, return_counts=True)
         group, shared = cls(set_ids, set_ids, sizes, union, cells), np.flatnonzero(holders > 1)
-        least = least_connected(len(set_ids), *np.nonzero(group._linked(shared, group, shared, percent)))
-        return cls(set_ids, set_ids[least], sizes, union, cells)
+        a, b, _ = group._linked(shared, group, shared, percent)
+        return cls(set_ids, set_ids[least_connected(len(set_ids), a, b)], sizes, union, cells)
 
     @classmethod
     def from_arrow(cls, column: pa.StructArray) -> Iterator["TokenGroup"]:
@@ -61,22 +64,22 @@ class TokenGroup:
         return self.tokens[2 * np.bincount(self.cells) > len(self.sizes)]
 
     def links_to(self, group: "TokenGroup", percent: int) -> np.ndarray:
-        """Pairs of roots that connect all that the links from these members into another group connect.
-
-        A member's overlap with the other's union bounds its overlap with every set there, so the group is opened
-        only for the members whose bound reaches the threshold.
-        """
-        bounds = np.add.reduceat(np.isin(self.tokens, group.tokens, True)[self.cells], offsets_of(self.sizes)[:-1])
-        qualifies = 100 * bounds >= percent * self.sizes
-        if not qualifies.any():
+        """Pairs of roots that connect all that the links from these members into another group connect."""
+        asking, found, _ = self._matches(group, percent)
+        if not len(asking):
             return np.empty((0, 2), np.int64)
-        queries = self if qualifies.all() else self.select(qualifies)
-        _, here, there = np.intersect1d(queries.tokens, group.tokens, assume_unique=True, return_indices=True)
-        asking, found = np.nonzero(queries._linked(here, group, there, percent))
-        roots, numbers = np.unique(np.append(queries.roots, group.roots), return_inverse=True)
-        least = least_connected(len(roots), numbers[asking], numbers[len(queries.roots) + found])
+        roots, numbers = np.unique(np.append(self.roots, group.roots), return_inverse=True)
+        least = least_connected(len(roots), numbers[asking], numbers[len(self.roots) + found])
         return np.column_stack([roots, roots[least]])[roots != roots[least]]
 
+    def pairs_with(self, group: "TokenGroup", percent: int) -> dict[str, np.ndarray]:
+        """Each link into a group, which may be this one, once: the set ids `a` and `b`, n_shared and n_union."""
+        asking, found, shared = self._matches(group, percent)
+        if np.array_equal(self.set_ids, group.set_ids):
+            asking, found, shared = (values[asking < found] for values in (asking, found, shared))
+        union = self.sizes[asking] + group.sizes[found] - shared
+        return {"a": self.set_ids[asking], "b": group.set_ids[found], "n_shared": shared, "n_union": union}
+
     def prefix_entries(self, rarest_first: np.ndarray, percent: int) -> dict[str, np.ndarray]:
         """Which of the given tokens can be the first that a member shares with a similar set in another group.
 
@@ -102,13 +105,29 @@ class TokenGroup:
             "probes": np.logical_or.reduceat(reach >= sizes, first),
         }
 
-    def _linked(self, here: np.ndarray, other: "TokenGroup", there: np.ndarray, percent: int) -> np.ndarray:
+    def _matches(self, group: "TokenGroup", percent: int) -> _Matches:
+        """Which members are similar to which of the group's.
+
+        A member's overlap with the other's union bounds its overlap with every set there, so the group is opened
+        only for the members whose bound reaches the threshold.
+        """
+        bounds = np.add.reduceat(np.isin(self.tokens, group.tokens, True)[self.cells], offsets_of(self.sizes)[:-1])
+        qualifies = 100 * bounds >= percent * self.sizes
+        if not qualifies.any():
+            return tuple(np.empty((3, 0), np.int64))
+        queries = self if qualifies.all() else self.select(qualifies)
+        _, here, there = np.intersect1d(queries.tokens, group.tokens, assume_unique=True, return_indices=True)
+        asking, found, shared = queries._linked(here, group, there, percent)
+        return np.flatnonzero(qualifies)[asking], found, shared
+
+    def _linked(self, here: np.ndarray, other: "TokenGroup", there: np.ndarray, percent: int) -> _Matches:
         """Which members are similar to which of the other's, given the places of the shared tokens in both unions."""
         overlaps = np.zeros((len(self.sizes), len(other.sizes)), np.int64)
         for first in range(0, len(here), _TOKENS_AT_ONCE):
             part = slice(first, first + _TOKENS_AT_ONCE)
             overlaps += (self._incidence(here[part]) @ other._incidence(there[part]).T).astype(np.int64)
-        return (100 + percent) * overlaps >= percent * np.add.outer(self.sizes, other.sizes)
+        asking, found = np.nonzero((100 + percent) * overlaps >= percent * np.add.outer(self.sizes, other.sizes))
+        return asking, found, overlaps[asking, found]
 
     def _incidence(self, places: np.ndarray) -> np.ndarray:
         """A matrix of ones and zeros: which member holds which of these tokens."""

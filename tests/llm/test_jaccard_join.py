@@ -5,7 +5,7 @@ import pytest
 
 from shelfline.llm import jaccard_join
 from shelfline.llm.components import connected_components
-from shelfline.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
+from shelfline.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from shelfline.llm.queries import near_duplicate_report
 from shelfline.llm.statements import NEAR_DUPLICATE_REPORT
 from tests.helpers import assert_same_rows, data_dir, table_of, tuples
@@ -21,9 +21,13 @@ def least_reachable(nodes, links):
     return {node: min(reached) for node, reached in members.items()}
 
 
-def brute_force(texts, words=5, percent=80):
+def shingle_sets(texts, words=5):
     split = [text.encode().lower().split() for text in texts]
-    sets = [{tuple(own[at:at + words]) for at in range(max(len(own) - words + 1, bool(own)))} for own in split]
+    return [{tuple(own[at:at + words]) for at in range(max(len(own) - words + 1, bool(own)))} for own in split]
+
+
+def brute_force(texts, words=5, percent=80):
+    sets = shingle_sets(texts, words)
     least = least_reachable(range(len(sets)), (
         (a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x and 100 * len(x & y) >= percent * len(x | y)
     ))
@@ -82,8 +86,36 @@ def test_odd_rows(spark):
     assert [id for id, in tuples(kept, "doc_id")] == [1, 10, 2, 3, 4, 5, 6, 7, 9, None]
 
 
+def test_pairs_match_brute_force_within_and_across_groups(strained):
+    random = Random(12)
+    base, drifting, texts = prose(random, 150), prose(random, 120), []
+    for size in range(5, 65):
+        drifting, own = edited(random, drifting, random.randint(1, 3)), prose(random, size)
+        texts += [base, edited(random, base, random.randint(1, 4)), drifting]
+        texts += [own, f"{own} {prose(random, (size - 4) // 4 + random.randint(0, 1))}"]
+    random.shuffle(texts)
+    sets = shingle_sets(texts)
+    firsts = [sets.index(own) for own in sets]
+    pairs = [*combinations(sorted(set(firsts)), 2), *((first, n) for n, first in enumerate(firsts) if first < n)]
+    sized = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+    expected = [(a, b, shared, union, shared / union) for a, b, shared, union in sized if 100 * shared >= 80 * union]
+    assert sorted(tuples(similar_pairs(documents(strained, enumerate(texts)), group_sets=8))) == sorted(expected)
+
+
+def test_pairs_of_odd_rows(spark):
+    long_text = " ".join(map(str, range(300_004)))
+    docs = documents(spark, [
+        (1, None), (2, " \n"), (10, ""), (3, "A b"), (3, "A b"), (4, "a\tB"), (4, "a\tB"), (5, "É"), (6, "é"),
+        (None, "é"), (8, long_text), (7, f"{long_text} more"), (9, "a b c d e f g h"), (9, "a b c d e f g h i"),
+    ])
+    assert sorted(tuples(similar_pairs(docs), "first_id", "doc_id", "n_shared", "n_union")) == [
+        (3, 4, 1, 1), (6, None, 1, 1), (7, 8, 300_000, 300_001), (9, 9, 4, 5)
+    ]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_components(documents(spark, [])).count() == 0
+    assert similar_pairs(documents(spark, [])).count() == 0
 
 
 def test_the_report_matches_its_statement(spark):
