@@ -31,6 +31,9 @@ DOCUMENT = ["doc_key", "text_key"]
 NO_ID = 2**63 - 1
 # How much text array code takes at once. Its working memory is a few dozen times this, or the longest text.
 SLICE_BYTES = 2**20
+# How much Spark sends to Python at once. Both sides keep buffers of several times this, outside the JVM's heap.
+BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A hot key gets one more task for every so many rows.
 ROWS_PER_LANE = 256
 
@@ -67,7 +70,7 @@ def map_partitions(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run `step` over each partition's batches. It yields arrays by column name, which are cast to the schema."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = DataType.fromDDL(schema)
     target = to_arrow_schema(struct)
 
@@ -90,7 +93,7 @@ def map_texts(rows: DataFrame, step: Callable[[pa.RecordBatch, Texts], Columns],
 
 def text_function(spark: SparkSession, step: Callable[[Texts], pa.Array], kind: str) -> Callable[[str], Column]:
     """A column function that gives one value of this SQL type per text."""
-    ship_library(spark)
+    _prepare(spark)
     result = DataType.fromDDL(kind)
     target = to_arrow_type(result)
 
@@ -159,6 +162,13 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for array code. Frames run later, so the batch size stays set; a user's own choice is kept."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _text_slices(column: pa.Array) -> Iterator[slice]:
     return bounded_slices(offsets_of(pc.binary_length(column).fill_null(0).to_numpy()), SLICE_BYTES)
 

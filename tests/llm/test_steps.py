@@ -1,11 +1,12 @@
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfline.llm.arrays import bounded_slices, offsets_of
-from shelfline.llm.steps import balanced_join, checkpoint
+from shelfline.llm.steps import BATCH_BYTES, BATCH_BYTES_SETTING, balanced_join, checkpoint, map_partitions
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import texts_of
 
@@ -50,3 +51,15 @@ def test_a_checkpoint_leaves_the_sessions_settings_as_they_were(spark):
     before = spark.conf.get("spark.sql.parquet.compression.codec")
     assert checkpoint(spark.range(5).distinct()).count() == 5
     assert spark.conf.get("spark.sql.parquet.compression.codec") == before
+
+
+@pytest.mark.parametrize("chosen", [None, 2 * BATCH_BYTES])
+def test_long_texts_reach_python_in_bounded_batches(spark, chosen):
+    session, text_bytes = spark.newSession(), 200_000
+    if chosen:
+        session.conf.set(BATCH_BYTES_SETTING, chosen)
+    rows = session.range(100, numPartitions=1).selectExpr(f"repeat('x', {text_bytes}) AS text")
+    sizes = map_partitions(rows, lambda batches: ({"rows": [batch.num_rows]} for batch in batches), "rows long")
+    total, largest = sizes.selectExpr("sum(rows)", "max(rows)").first()
+    assert total == 100
+    assert largest * text_bytes == pytest.approx(chosen or BATCH_BYTES, abs=2 * text_bytes)
