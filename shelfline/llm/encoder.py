@@ -7,7 +7,9 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfline.llm.arrays import offsets_of
 from shelfline.llm.texts import Texts, is_capital, is_letter, is_space
@@ -18,6 +20,8 @@ REMEMBERED_WORD_BYTES = 40
 
 # The library's result for a single word takes about a kilobyte.
 _TEXTS_AT_ONCE = 2048
+# The small letters of Latin-1, which neither composing nor lower-casing changes.
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PROBE = "The  cat's Hat, sat.\n\tOn 12,5 mats... It's A,b.C É Été\r\n(Quoted) x"
 
 
@@ -25,15 +29,21 @@ class Encoder:
     """A tokenizer that adds no special tokens, and neither pads nor truncates.
 
     Most of the library's time goes into normalising and splitting. If a tokenizer gives the same ids for a probe
-    text as for its words one by one, in lower case, then each distinct word is encoded once and remembered.
+    text as for its words one by one, in lower case, then each distinct word is encoded once and remembered. If a
+    second probe allows, words of small letters alone skip both steps and go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[bytes, bytes] = {}
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        plain = pa.array([_SMALL_LETTERS, *_SMALL_LETTERS, *(f"a{token.lower()}a" for token in added)])
+        plain = Texts.of(plain.filter(_is_plain(plain)))
+        self.has_shortcut = self._encode_plain(plain).to_binary() == self._encode_whole(plain).to_binary()
         probe = Texts.of(pa.array([_PROBE, *added]))
         self.by_words = np.array_equal(self._encode_by_words(probe).data, self._encode_whole(probe).data)
 
@@ -52,6 +62,24 @@ class Encoder:
                 counts.append(len(encoding))
         return Texts(np.array(ids, "<i4").view(np.uint8), 4 * offsets_of(counts))
 
+    def _encode_plain(self, words: Texts) -> Texts:
+        """The same for words that need no normalising or splitting."""
+        strings, ids, counts = words.to_strings(), array("i"), np.zeros(len(words), np.int64)
+        for first in range(0, len(strings), _TEXTS_AT_ONCE):
+            some = strings[first:first + _TEXTS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._model.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            counts[first:first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        return Texts(np.array(ids, "<i4").view(np.uint8), 4 * offsets_of(counts))
+
+    def _encode_new(self, words: Texts) -> pa.Array:
+        """The packed ids of words, each by the fastest way that suits it."""
+        strings = words.to_strings()
+        is_plain = _is_plain(strings) & self.has_shortcut
+        others = self._encode_whole(Texts.of(strings.filter(~is_plain))).to_binary()
+        plain = self._encode_plain(Texts.of(strings.filter(is_plain))).to_binary()
+        return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(is_plain, stable=True)))
+
     def _encode_by_words(self, texts: Texts) -> Texts:
         data = texts.data.copy()
         letters = np.append(is_letter(data), False)
@@ -70,12 +98,16 @@ class Encoder:
         words = distinct.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, words), object, len(words))
         unknown = np.flatnonzero(np.equal(packed, None))
-        packed[unknown] = self._encode_whole(Texts.of(distinct.take(unknown))).to_binary().to_numpy(False)
+        packed[unknown] = self._encode_new(Texts.of(distinct.take(unknown))).to_numpy(zero_copy_only=False)
         short = (entry for entry in zip(words[unknown], packed[unknown]) if len(entry[0]) <= REMEMBERED_WORD_BYTES)
         self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
         return pa.array(packed, pa.large_binary())
 
 
+def _is_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, f"^[{_SMALL_LETTERS}]+$").to_numpy(zero_copy_only=False)
+
+
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """This process's encoder for a tokenizer file's text, so that tasks share what it remembers."""

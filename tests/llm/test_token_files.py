@@ -9,16 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from shelfline.llm.encoder import encoder_for
+from shelfline.llm.encoder import Encoder, encoder_for
 from shelfline.llm.queries import TOKENIZER_FILE, read_corpus_table, token_file_report
 from shelfline.llm.token_files import Layout, write_token_files
 from tests.helpers import data_dir, plan_of, records, tuples
 from tests.llm.corpus import documents, prose, texts_of
 
 TRICKY = ["a", "J", "Σ", "É", "s", "'", ".", ",", "!", "7", " ", "\n", "\x1c", "\xa0", "̌", "́", "字", "😀",
-          "<|endoftext|>", "<|Endoftext|>"]
+          "<|endoftext|>", "<|Endoftext|>", "é", "ß", "ÿ", "÷", "the"]
 
 
 def tokenizer_file(name=TOKENIZER_FILE):
@@ -41,12 +41,24 @@ def ids_of(tokenizers):
 def test_the_encoder_gives_the_librarys_ids(tokenizers, name, by_words, texts):
     encoder = encoder_for(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     offsets, ids = encoder.encode(texts_of(*texts))
-    assert encoder.by_words == by_words
+    assert encoder.by_words == by_words and encoder.has_shortcut
     assert [list(own) for own in np.split(ids, offsets[1:-1])] == [
         tokenizers[name].encode(text, add_special_tokens=False).ids for text in texts
     ]
 
 
+@pytest.mark.parametrize("change", ["strip accents", "add a word"])
+def test_a_tokenizer_that_alters_small_letters_gets_no_shortcut(change):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file()), "a café bazzqar in zürich"
+    if change == "add a word":
+        tokenizer.add_tokens(["zzq"])
+    else:
+        tokenizer.normalizer = normalizers.BertNormalizer(strip_accents=True)
+    encoder = Encoder(tokenizer.to_str())
+    assert not encoder.has_shortcut
+    assert list(encoder.encode(texts_of(text))[1]) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize(("encoding", "stored_as"), [
     ("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED"),
 ])
