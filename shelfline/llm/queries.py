@@ -23,7 +23,7 @@ from shelfline.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-# Half of a 50-word passage. Where one is pasted into a line, its first and last clause join other words.
+# A shorter repeat counts as a stock phrase, and stays.
 PASSAGE_WORDS = 25
 # A quarter of the documents, whose labels are kept from the model so that it can be judged on them.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
@@ -48,8 +48,9 @@ def long_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the passages that it repeats from earlier text, clause by clause, and a digest of the rest."""
-    return remove_repeated_units(read_corpus_table(spark, data_dir), "clause", PASSAGE_WORDS).selectExpr(
+    """Per document, the passages that it repeats from earlier text, to the word, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir)
+    return remove_repeated_units(docs, "clause", PASSAGE_WORDS, passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         f"octet_length(text) + {_REMOVED_BYTES} AS n_bytes",
         f"{_REMOVED_BYTES} AS n_removed",

@@ -106,6 +106,21 @@ class Texts:
         texts = Texts.of(pc.replace_substring_regex(lowered, r"[^\x00-\x7f\pL\pM\pN]", " "))
         return texts.words(is_letter(texts.data) | (texts.data - np.uint8(ord("0")) < 10) | (texts.data > 127))
 
+    def plain_word_ranges(self) -> tuple["Words", np.ndarray, np.ndarray]:
+        """The plain words, and where each starts and ends in these texts' own bytes."""
+        valid = self
+        try:
+            self.to_binary().cast(pa.large_string())
+        except pa.ArrowInvalid:
+            # A question mark for each broken byte leaves the others in their places.
+            escaped = [text.decode(errors="surrogateescape") for text in self.to_binary().to_pylist()]
+            valid = Texts(np.frombuffer("".join(escaped).encode(errors="replace"), np.uint8), self.offsets)
+        words = valid.plain_words()
+        # Normalising changes the size of some characters, but never their number.
+        places = np.append(np.flatnonzero(valid.data >> 6 != 2), len(valid.data))
+        characters_before = offsets_of(words.data >> 6 != 2)
+        return words, places[characters_before[words.starts]], places[characters_before[words.ends]]
+
     def words(self, inside: np.ndarray, breaks: np.ndarray | None = None) -> "Words":
         """The runs of the bytes marked `inside`. A new run also begins at every position in `breaks`."""
         joined = np.zeros(len(inside) + 1, bool)

@@ -17,20 +17,27 @@ from shelfline.llm.arrays import (
     scramble,
     sorted_set,
 )
+from shelfline.llm.passages import first_windows, repeated_words
 from shelfline.llm.steps import DOCUMENT, Columns, checkpoint, columns_of, keyed, map_texts
 from shelfline.llm.texts import Texts, Words, is_space
+from shelfline.sources.scratch import outcome_of
 
 # Every unit but the paragraph ends at a line break, and also at white space that follows one of these marks.
 UNIT_MARKS = {"paragraph": b"", "line": b"", "sentence": b".!?", "clause": b".!?,;:"}
 
 
-def remove_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 1, rank: str = "0") -> DataFrame:
+def remove_repeated_units(
+    docs: DataFrame, unit: str = "line", min_words: int = 1, rank: str = "0", passage_words: int | None = None
+) -> DataFrame:
     """Keep the earliest occurrence of each unit in the corpus and remove the others.
 
     Units are compared by their words, whatever their case, spacing and punctuation. Earliest means by the numeric
     SQL expression `rank` (null last), then by doc_id, then by place. Consecutive later occurrences are removed only
     if together they have `min_words`, which keeps stock phrases. Units without words count for nothing, and go only
-    from the middle of such a stretch. Use the smaller units to find passages that were pasted into a line.
+    from the middle of such a stretch.
+
+    A pasted passage may begin and end inside units. With `passage_words`, every run of so many words that also starts
+    at an earlier place goes too, from its first word to its last, however it is divided into units.
 
     Returns one row per input row: doc_id, the remaining `text`, and `removed`, the ranges cut out as UTF-8 byte
     offsets in the original text, end exclusive. A null text is empty. Rows that repeat an id and a text are one
@@ -38,6 +45,8 @@ def remove_repeated_units(docs: DataFrame, unit: str = "line", min_words: int =
     """
     if unit not in UNIT_MARKS:
         raise ValueError(f"unit must be one of {', '.join(UNIT_MARKS)}")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
 
     def list_units(batch: pa.RecordBatch, texts: Texts) -> Columns:
         units = _Units.of(texts, unit)
@@ -52,7 +61,10 @@ def remove_repeated_units(docs: DataFrame, unit: str = "line", min_words: int =
         is_later[places + np.repeat(units.offsets[:-1], np.diff(offsets))] = False
         stretches = run_offsets(is_later, owners(np.diff(units.offsets)))
         goes = is_later[stretches[:-1]] & (np.diff(units.words.offsets[stretches]) >= min_words)
-        starts, ends = units.starts[stretches[:-1][goes]], units.ends[stretches[1:][goes] - 1]
+        if passage_words:
+            starts, ends = _with_passages(batch, texts, units, np.repeat(goes, np.diff(stretches)), passage_words)
+        else:
+            starts, ends = units.starts[stretches[:-1][goes]], units.ends[stretches[1:][goes] - 1]
         kept = texts.without(starts, ends).to_binary()
         return {"doc_id": batch["doc_id"], "text": kept, "removed": texts.span_lists(starts, ends)}
 
@@ -61,8 +73,11 @@ def remove_repeated_units(docs: DataFrame, unit: str = "line", min_words: int =
     # Each task sends one row per digest, and only the winners travel on, so a common unit is never a hot key.
     winners = units.groupBy("high", "low").agg(*named(first="min(struct(rank, doc_key, text_key, place))"))
     earliest = checkpoint(winners.select("first.*").groupBy(*DOCUMENT).agg(*named(earliest="collect_list(place)")))
+    rows = keyed(docs).join(earliest, DOCUMENT, "left")
+    if passage_words:
+        rows = rows.join(outcome_of(lambda: first_windows(ranked, passage_words), checkpoint), DOCUMENT, "left")
     cleaned = map_texts(
-        keyed(docs).join(earliest, DOCUMENT, "left"),
+        rows,
         remove_later,
         "doc_id long, text binary, removed array<struct<start: long, end: long>>",
     )
@@ -94,6 +109,18 @@ class _Units:
         return tuple(np.add.reduceat(half, first_words).view(np.int64) for half in (high, scramble(high)))
 
 
+def _with_passages(
+    batch: pa.RecordBatch, texts: Texts, units: _Units, unit_goes: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges of the units that go and of the repeated passages, joined where no word stays between them."""
+    words, starts, ends = texts.plain_word_ranges()
+    starts[units.words.offsets[:-1]], ends[units.words.offsets[1:] - 1] = units.starts, units.ends
+    word_goes = np.repeat(unit_goes, units.words.counts) | repeated_words(batch, words, width)
+    runs = run_offsets(word_goes, owners(words.counts))
+    goes = word_goes[runs[:-1]]
+    return starts[runs[:-1][goes]], ends[runs[1:][goes] - 1]
+
+
 def _cuts(texts: Texts, unit: str) -> np.ndarray:
     """The byte positions between units, from the batch's first byte to its end."""
     after_mark = np.zeros(len(texts.data) + 1, bool)

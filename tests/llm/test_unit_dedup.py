@@ -4,10 +4,10 @@ from random import Random
 
 import pytest
 
-from shelfline.llm.queries import PASSAGE_WORDS
+from shelfline.llm.queries import PASSAGE_WORDS, repeated_passage_report
 from shelfline.llm.unit_dedup import remove_repeated_units
 from tests.helpers import by_key, tuples
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, texts_of
 
 UNIT_ENDS = {"line": r"(?<=\n)", "sentence": r"(?<=\n)|(?<=[.!?] )", "clause": r"(?<=\n)|(?<=[.!?,;:] )"}
 
@@ -65,6 +65,54 @@ def test_a_passage_pasted_into_a_line_goes_and_a_stock_phrase_stays(spark):
     assert tuples(cleaned.selectExpr("doc_id", "size(removed)")) == [(0, 0), (1, 1), (2, 0)]
 
 
+def test_the_report_removes_each_passage_to_the_word_however_its_clauses_fall(spark, tmp_path):
+    random, texts, expected = Random(5), [], []
+    for clauses in [(16, 24, 16), (30, 30), (51,), (28, 3, 28), (5, 20, 20, 6), (PASSAGE_WORDS,), (PASSAGE_WORDS - 1,)]:
+        passage, before = ", ".join(prose(random, words) for words in clauses), f"{prose(random, 9)} İẞ — "
+        texts += [f"{prose(random, 9)} one {passage} two.", f"{before}{passage} three {prose(random, 9)}."]
+        span = {"start": len(before.encode()), "end": len((before + passage).encode())}
+        expected += [[], [span] if sum(clauses) >= PASSAGE_WORDS else []]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_key(repeated_passage_report(spark, str(tmp_path)), "doc_id")
+    assert [found[n]["removed_spans"] for n in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize("width", [2, PASSAGE_WORDS])
+def test_passages_match_brute_force(strained, width):
+    random = Random(width)
+    stock = [prose(random, 90).split() for _ in range(6)] + [["la"] * 90, ["do", "ré", "mi"] * 30]
+    texts = [
+        [word for words in random.choices(stock, k=n % 4) for word in words[random.randrange(50):random.randrange(90)]]
+        for n in range(120)
+    ]
+    seen, expected = set(), {}
+    for n, words in reversed(list(enumerate(texts))):
+        gone = set()
+        for start in range(len(words) - width + 1):
+            if (window := tuple(words[start:start + width])) in seen:
+                gone.update(range(start, start + width))
+            seen.add(window)
+        expected[n] = [word for place, word in enumerate(words) if place not in gone]
+    marks = [" ", " ", " ", ", ", "\n", " — "]
+    rows = [(n, "".join(word + random.choice(marks) for word in words) or None) for n, words in enumerate(texts)]
+    cleaned = remove_repeated_units(documents(strained, rows * 2), "clause", 10**6, "-doc_id", passage_words=width)
+    found = [(n, re.findall(r"\w+", text)) for n, text in tuples(cleaned, "doc_id", "text")]
+    assert sorted(found) == sorted([*expected.items()] * 2)
+
+
+def test_words_are_located_in_the_original_bytes():
+    # The broken bytes are made up for the test.
+    texts = texts_of("İẞ—Ⱥx “é”", None, b"a\x80\x80b\xe2\x82", b"\xacc")
+    _, starts, ends = texts.plain_word_ranges()
+    assert texts.excerpts(starts, ends).to_strings().to_pylist() == ["İẞ", "Ⱥx", "é", "a", "b", "c"]
+
+
+def test_passages_in_texts_without_a_whole_one(spark):
+    for rows in ([], [(1, None)], [(1, "--")], [(1, "a b"), (2, "a b")]):
+        cleaned = remove_repeated_units(documents(spark, rows), "clause", 3, passage_words=3)
+        assert tuples(cleaned) == [(id, text or "", []) for id, text in rows]
+
+
 def test_odd_rows(spark):
     long_line = prose(Random(4), 300_000)
     rows = [(1, None), (2, ""), (3, "a\na"), (3, "a\na"), (3, "b"), (None, "b\nc"), (4, f"{long_line}\n{long_line}")]
