@@ -47,6 +47,17 @@ class BlockMaxIndex:
                 found.append((queries.start + query, block * BLOCK_ENTRIES + place, score))
         return found
 
+    def scores(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """One query's score for each of these entries, however low."""
+        blocks = ranges(self._lists[terms], self._lists[terms + 1] - self._lists[terms])
+        scores = np.zeros(len(entries))
+        for place, entry in enumerate(entries):
+            bit = 1 << entry % BLOCK_ENTRIES
+            own = blocks[(self._block_numbers[blocks] == entry // BLOCK_ENTRIES) & (self._masks[blocks] & bit > 0)]
+            postings = self._first_postings[own] + np.bitwise_count(self._masks[own] & (bit - 1))
+            scores[place] = self._impacts[postings].sum()
+        return scores
+
     def _wand(self, visits: np.ndarray, blocks: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Walk the cursors of all visits side by side, from pivot to pivot, and score only the pivots.
 

@@ -2,7 +2,8 @@
 
 Items are indexed in *entries* of at most 64 words. Documents are cut into passages of twice that length that
 overlap by half, so a copied entry lies whole in some passage. Scores are divided by what an entry scores for its
-own text, so one threshold suits long and short items.
+own text, so one threshold suits long and short items. A quotation may be too small a part of an entry to reach
+that threshold, so long verbatim runs are also looked up by their hashes.
 """
 
 from collections import defaultdict
@@ -11,12 +12,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.sql import derive, literal, named
-from shelfline.llm.arrays import from_lists, offsets_of, owners, ranges, sorted_set, to_lists
+from shelfline.llm.arrays import from_lists, offsets_of, owners, ranges, run_offsets, sorted_set, to_lists
 from shelfline.llm.block_max_wand import BlockMaxIndex
 from shelfline.llm.steps import (
     DOCUMENT,
@@ -35,7 +37,7 @@ ENTRY_WORDS = 64
 RUN_WORDS = 4
 # A shorter item cannot be told from chance, and is not looked for.
 MIN_ITEM_WORDS = 8
-# The index goes to the executors in shards of about this many words, some 60 bytes each.
+# The index goes to the executors in shards of about this many words, some 100 bytes each.
 WORDS_PER_SHARD = 1_000_000
 
 # The usual BM25 constants: how fast repeats of a term stop counting, and how much length matters.
@@ -51,11 +53,13 @@ _LEAK = pa.struct({
 @dataclass(frozen=True)
 class Thresholds:
     """An item has leaked if a passage has `score` of an entry's own score, and the passages that do so repeat
-    `overlap` of its question or of its answer, and `words` of its words (all, if it has fewer)."""
+    `overlap` of its question or of its answer, and `words` of its words (all, if it has fewer).
+    It has also leaked, whatever its score and length, if the text repeats `run` consecutive words of it."""
 
     score: float = 0.45
     overlap: float = 0.5
     words: int = 13
+    run: int = 13
 
 
 def split_off_answers(benchmark: DataFrame) -> DataFrame:
@@ -120,7 +124,9 @@ def _searches(items: DataFrame, thresholds: Thresholds, words_per_shard: int) ->
     postings = _postings(items, thresholds.words) if shards else None
     for shard in range(shards):
         own = f"pmod(hash(item), {shards}) = {shard}"
-        searcher = spark.sparkContext.broadcast(_Searcher(items.where(own).toArrow(), postings.where(own).toArrow()))
+        searcher = spark.sparkContext.broadcast(
+            _Searcher(items.where(own).toArrow(), postings.where(own).toArrow(), thresholds.run)
+        )
         yield text_function(spark, partial(lambda held, texts: held.value.leaks(texts, thresholds), searcher), _LEAKS)
 
 
@@ -157,10 +163,17 @@ def _postings(items: DataFrame, min_words: int) -> DataFrame:
     ))
 
 
+def _runs(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every `width` consecutive words within one text: their hash, their text and their first word."""
+    counts = np.maximum(np.diff(offsets) - width + 1, 0)
+    starts = ranges(offsets[:-1], counts)
+    return gram_hashes(hashes, width)[starts].view(np.int64), owners(counts), starts
+
+
 class _Searcher:
     """One shard's items and index."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
+    def __init__(self, items: pa.Table, postings: pa.Table, run_words: int):
         items = items.sort_by("item")
         self._item_ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
         self._offsets, self._words = from_lists(items["words"].combine_chunks())
@@ -169,6 +182,10 @@ class _Searcher:
         entries, numbers = np.unique(entries, axis=0, return_inverse=True)
         self._item_of = np.searchsorted(items["item"].to_numpy(), entries[:, 1])
         self._index = BlockMaxIndex(postings["term"].to_numpy(), numbers.ravel(), postings["impact"].to_numpy())
+        runs, holders, _ = _runs(self._words.view(np.uint64), self._offsets, run_words)
+        runs, self._holders = np.unique(np.column_stack([runs, holders]), axis=0).T
+        self._run_words, self._holder_offsets = run_words, run_offsets(runs)
+        self._runs = pd.Index(runs[self._holder_offsets[:-1]])
 
     def leaks(self, texts: Texts, thresholds: Thresholds) -> pa.Array:
         words = texts.plain_words()
@@ -178,16 +195,27 @@ class _Searcher:
         starts = words.offsets[text_of] + ENTRY_WORDS * ranges(0, passages)
         ends = np.minimum(starts + 2 * ENTRY_WORDS, words.offsets[text_of + 1])
 
-        retrieved = defaultdict(list)
-        for passage, entry, score in self._index.retrieve(*self._queries(hashes, starts, ends), thresholds.score):
+        offsets, terms = self._queries(hashes, starts, ends)
+        retrieved, quoted = defaultdict(list), defaultdict(set)
+        for passage, entry, score in self._index.retrieve(offsets, terms, thresholds.score):
             retrieved[text_of[passage], self._item_of[entry]].append((score, hashes[starts[passage]:ends[passage]]))
 
+        first_passages = offsets_of(passages)
+        for text, item, place in self._quotations(hashes, words.offsets):
+            quoted[text, item].add(first_passages[text] + min(place // ENTRY_WORDS, passages[text] - 1))
+        for (text, item), holding in quoted.items():
+            entries = np.flatnonzero(self._item_of == item)
+            for passage in holding:
+                score = self._index.scores(terms[offsets[passage]:offsets[passage + 1]], entries).max()
+                retrieved[text, item].append((score, hashes[starts[passage]:ends[passage]]))
+
         leaks = [[] for _ in range(len(texts))]
         for (text, item), hits in retrieved.items():
             scores, excerpts = zip(*hits)
             is_found = self._found_words(item, excerpts)
             overlaps = [part.sum() / max(len(part), 1) for part in np.split(is_found, [self._asked[item]])]
-            if max(overlaps) >= thresholds.overlap and is_found.sum() >= min(thresholds.words, len(is_found)):
+            is_covered = max(overlaps) >= thresholds.overlap and is_found.sum() >= min(thresholds.words, len(is_found))
+            if is_covered or (text, item) in quoted:
                 leaks[text].append((self._item_ids[item], round(max(scores), 6), *overlaps))
         return pa.array(leaks, pa.list_(_LEAK))
 
@@ -199,6 +227,14 @@ class _Searcher:
         pairs = sorted_set(owners(counts) << 32 | terms[terms >= 0][ranges(known_before[starts], counts)])
         return np.searchsorted(pairs, np.arange(len(starts) + 1) << 32), pairs & (2**32 - 1)
 
+    def _quotations(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the item and the place in the text of each long run of words that the two share."""
+        runs, texts, starts = _runs(hashes, offsets, self._run_words)
+        runs = self._runs.get_indexer(runs)
+        for hit in np.flatnonzero(runs >= 0):
+            for item in self._holders[self._holder_offsets[runs[hit]]:self._holder_offsets[runs[hit] + 1]]:
+                yield texts[hit], item, starts[hit] - offsets[texts[hit]]
+
     def _found_words(self, item: int, passages: tuple[np.ndarray, ...]) -> np.ndarray:
         """Which of the item's words lie in a run that one of the passages repeats."""
         runs = gram_hashes(self._words[self._offsets[item]:self._offsets[item + 1]].view(np.uint64), RUN_WORDS)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from shelfline.llm.arrays import offsets_of
 from shelfline.llm.block_max_wand import BlockMaxIndex
-from shelfline.llm.decontamination import drop_contaminated, find_leaks, split_off_answers
+from shelfline.llm.decontamination import Thresholds, drop_contaminated, find_leaks, split_off_answers
 from shelfline.llm.queries import contamination_report, read_corpus_table
 from tests.helpers import data_dir, plan_of, records, table_of, tuples
 from tests.llm.corpus import documents, edited, prose
@@ -62,6 +62,31 @@ def test_the_question_and_the_answer_are_verified_apart(spark):
     assert tuples(found) == [(0, 9, 1.0, 1.0, 0.0), (1, 9, 1.0, 0.0, 1.0), (2, 9, 1.0, 1.0, 1.0)]
 
 
+def test_a_long_quotation_is_a_leak_whatever_its_share_and_score(spark):
+    random = Random(16)
+    questions = [prose(random, 59), prose(random, 300)]
+    quotations = [(0, 17, 25), (1, 80, 140), (1, 54, 13), (1, 287, 13), (1, 54, 12)]
+    texts = [
+        f"{prose(random, 120)} begin {' '.join(questions[item].split()[first:first + count])}"
+        for item, first, count in quotations
+    ]
+    # This text goes on where the last quotation stops, but no run crosses from one text into the next.
+    texts.append(" ".join(questions[1].split()[66:72]))
+    docs = documents(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")
+    items = table_of(spark, ITEMS, [(item, question, "") for item, question in enumerate(questions)])
+    found = find_leaks(docs, items).selectExpr("doc_id", "inline(leaks)")
+    found = tuples(found, "doc_id", "item_id", "question_overlap", "score")
+    assert [leak[:3] for leak in found] == [(0, 0, 25 / 59), (1, 1, 140 / 300), (2, 1, 13 / 300), (3, 1, 13 / 300)]
+    assert found[1][3] == 1 and 0 < found[2][3] < Thresholds().score
+
+
+def test_chosen_entries_are_scored_however_low():
+    random = np.random.default_rng(17)
+    impacts = random.random((30, 40)) * (random.random((30, 40)) < 0.3)
+    index, terms = BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0]), np.arange(0, 30, 3)
+    assert index.scores(terms, np.arange(40)) == pytest.approx(impacts[index.vocabulary[terms]].sum(axis=0))
+
+
 def test_odd_rows_and_odd_items(spark):
     random = Random(15)
     text = prose(random, 30)
