@@ -23,6 +23,7 @@ from shelfline.plans.marts.names import PREFIX, data_dictionary, publish_names
 from shelfline.plans.quality.model_tests import run_model_tests
 from shelfline.registry import QUERIES
 from shelfline.session import start_session
+from shelfline.sources.compaction import rewrite_tables
 from shelfline.sources.delivery import read_delivery, scan_delivery
 from shelfline.sources.store import Store, open_store
 from shelfline.sources.tables import conform, small_table
@@ -124,9 +125,14 @@ def sql(spark: SparkSession, given: Namespace) -> Outcome:
     return spark.sql(given.statement), True
 
 
-def unused(spark: SparkSession, given: Namespace) -> Outcome:
-    """List the folders of a store that only old versions or stopped jobs have used."""
-    folders = open_store(spark, given.warehouse, given.store).unused_folders(given.keep)
+def compact(spark: SparkSession, given: Namespace) -> Outcome:
+    """Rewrite the tables of a store into few files, and list the folders that now hold them."""
+    store = open_store(spark, given.warehouse, given.store)
+    if tables := list(store.snapshot().tables):
+        with store.update() as draft:
+            rewrite_tables(draft, tables)
+    current = store.snapshot()
+    folders = [f"{store.path}/{folder}" for table in tables for folder in current.folders(table)]
     return small_table(spark, ({"folder": folder} for folder in folders), "folder string"), True
 
 
@@ -186,9 +192,7 @@ def _parser() -> ArgumentParser:
     add(check)
     add(dashboard)
     add(sql).add_argument("statement")
-    housekeeping = add(unused)
-    housekeeping.add_argument("store", help="such as raw, clean or marts")
-    housekeeping.add_argument("--keep", type=int, default=2, help="how many versions must stay readable")
+    add(compact).add_argument("store", help="such as raw, clean or marts")
 
     names = commands.add_parser("query", help=query.__doc__).add_subparsers(required=True, dest="name", metavar="NAME")
     for name, function in QUERIES.items():

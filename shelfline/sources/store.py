@@ -50,7 +50,7 @@ class Snapshot:
 
     def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows of a bucketed table that equal a row of `keys` in its columns. No other bucket is opened."""
-        touched = self._buckets(table).holding(keys)
+        touched = self.buckets(table).holding(keys)
         folders = [folder for folder in self.folders(table) if bucket_of_folder(folder) in (None, *touched)]
         return self._scan(folders, self._schema(table)).join(keys, keys.columns, "left_semi")
 
@@ -58,6 +58,11 @@ class Snapshot:
         """Where the table's rows lie, relative to the store."""
         return self.tables[table]["paths"] if table in self else []
 
+    def buckets(self, table: str) -> Buckets | None:
+        """How the table is partitioned, if it is."""
+        layout = self.tables.get(table, {}).get("buckets")
+        return layout and Buckets(**layout)
+
     def create_views(self) -> None:
         """Let `spark.sql` read every table under its name."""
         for table in self.tables:
@@ -66,10 +71,6 @@ class Snapshot:
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def _buckets(self, table: str) -> Buckets | None:
-        layout = self.tables.get(table, {}).get("buckets")
-        return layout and Buckets(**layout)
-
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return small_table(self.store.spark, [], schema)
@@ -94,7 +95,7 @@ class Draft(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Create the table or add a folder to it. Returns the added rows as stored."""
-        return self._point_to(table, rows.schema, self.folders(table), self._write(table, rows), self._buckets(table))
+        return self._point_to(table, rows.schema, self.folders(table), self._write(table, rows), self.buckets(table))
 
     def append_routed(self, rows: DataFrame, route: str, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
         """In one pass, add each row to the table that its column `route` names.
@@ -109,7 +110,7 @@ class Draft(Snapshot):
             # Spark makes no folder for a table that received no row.
             Folder(self.store.spark, f"{self.store.path}/{folder}").create()
             schema = StructType([rows.schema[name] for name in names])
-            added[table] = self._point_to(table, schema, self.folders(table), [folder], self._buckets(table))
+            added[table] = self._point_to(table, schema, self.folders(table), [folder], self.buckets(table))
         return added
 
     def replace_matching(
@@ -121,7 +122,7 @@ class Draft(Snapshot):
         them first, once. `rows` may bring new columns. A table keeps the buckets that it has, and one that does not
         exist yet starts from the rows `initial`, which saves writing them twice.
         """
-        buckets, kept = self._buckets(table) or buckets, []
+        buckets, kept = self.buckets(table) or buckets, []
         affected = rows.limit(0) if initial is None else initial
         if table in self:
             placed = {folder: bucket_of_folder(folder) for folder in self.folders(table)}
@@ -137,13 +138,7 @@ class Draft(Snapshot):
     def redo_appends(self, table: str, count: int, rows: DataFrame) -> DataFrame:
         """Put these rows in the place of the last so many appends. Returns them as stored."""
         earlier = self.folders(table)[:-count]
-        return self._point_to(table, rows.schema, earlier, self._write(table, rows), self._buckets(table))
-
-    def combine_appends(self, table: str, count: int) -> None:
-        """Rewrite the last so many appends as one, unless the table has buckets. The rows stay the same."""
-        latest = self.folders(table)[-count:]
-        if len(latest) > 1 and not self._buckets(table):
-            self.redo_appends(table, count, self._scan(latest, self._schema(table)).hint("rebalance"))
+        return self._point_to(table, rows.schema, earlier, self._write(table, rows), self.buckets(table))
 
     def _write(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> list[str]:
         """Write the rows to a new folder, or to one for each bucket that gets any."""
@@ -210,22 +205,6 @@ class Store:
         with self.update() as draft:
             return draft.replace(table, rows)
 
-    def unused_folders(self, keep: int = 1) -> list[str]:
-        """The written folders that none of the last `keep` versions reads, for the operator to remove.
-
-        The folders of a job that is still writing are among them, so ask only while the store is idle.
-        """
-        if keep < 1:
-            raise ValueError("The latest version must be kept")
-        latest = self.snapshot().version
-        versions = map(self.snapshot, range(max(latest - keep, 0) + 1, latest + 1))
-        used = {folder for version in versions for table in version.tables for folder in version.folders(table)}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        root = Folder(self.spark, self.path)
-        buckets = [folder for folder in root.find(f"*/*/{BUCKET}=*") if folder.rpartition("/")[0] in partly_used]
-        written = [*root.find("[^_]*/[^_.]*"), *buckets]
-        return [f"{self.path}/{folder}" for folder in written if folder not in used and folder not in partly_used]
-
 
 def open_store(spark: SparkSession, warehouse: str | None, name: str) -> Store:
     """The store `name` of a warehouse folder. Without one, a store that lasts until the application ends."""

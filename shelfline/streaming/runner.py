@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfline.catalogue import LISTING_CHANGES
+from shelfline.sources.compaction import rewrite_tables
 from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import Draft, Store
 
@@ -18,13 +19,13 @@ NO_AGE_LIMIT = "36500d"
 class Pace:
     """How a stream runs. Without `interval`, such as '1 minute', it stops once it has caught up.
 
-    A backlog is taken `files_per_batch` at a time, which bounds the work that a stop can undo. After every
-    `compact_every` batches the small folders that they have appended become one.
+    A backlog is taken `files_per_batch` at a time, which bounds the work that a stop can undo. With `compact_every`,
+    the tables that grow by appends are rewritten whole after every so many batches, at a cost that follows their size.
     """
 
     interval: str | None = None
     files_per_batch: int = 10_000
-    compact_every: int = 50
+    compact_every: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(maxFileAge=NO_AGE_LIMIT, maxFilesPerTrigger=self.files_per_batch)
@@ -51,9 +52,9 @@ def start_updates(
         with scratch_scope(), store.update() as draft:
             apply(batch, draft)
             draft.notes["batch_id"] = batch_id
-            if (batch_id + 1) % pace.compact_every == 0:
-                for table in list(draft.tables):
-                    draft.combine_appends(table, pace.compact_every)
+            if pace.compact_every and (batch_id + 1) % pace.compact_every == 0:
+                appended = [name for name in draft.tables if len(draft.folders(name)) > 1 and not draft.buckets(name)]
+                rewrite_tables(draft, appended)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{store.path}/_checkpoint")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

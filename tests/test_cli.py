@@ -25,7 +25,7 @@ def test_the_steps_from_files_to_a_queried_dashboard(tmp_path, capsys):
     kiosk = write_files(tmp_path / "kiosk", {"b.csv": [HEADER, csv_line(outlet="O2", outlet_type="Kiosk")]})
     assert "added" in run("load", "--mode", "outlets", "--input", kiosk)[1]
     assert (run("clean")[0], run("check")[0]) == (0, 1)
-    assert run("unused", "clean", "--keep", "1")[1].count("/clean_sales/") == 1
+    assert run("compact", "clean")[1].count("/clean_sales/") == 1
 
 
 @pytest.mark.parametrize(("command", "status"), [(["refresh"], 1), (["load", "--mode", "chunked"], 1), (["watch"], 0)])

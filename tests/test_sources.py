@@ -7,6 +7,7 @@ import pytest
 from shelfline.catalogue import CATALOGUE, CATALOGUE_COLUMNS
 from shelfline.session import in_parallel
 from shelfline.sources.buckets import Buckets
+from shelfline.sources.compaction import rewrite_tables
 from shelfline.sources.scratch import materialize, materialize_and_measure, outcome_of, scratch_scope, shared_folder
 from shelfline.sources.store import Store
 from shelfline.sources.tables import SchemaError, conform, require_schema
@@ -127,25 +128,29 @@ def test_an_append_keeps_the_columns_that_it_lacks(spark, store):
     assert tuples(store.read("t")) == [(0, "first"), (1, None)]
 
 
-def test_only_folders_that_no_kept_version_reads_are_unused(spark, store, stopped):
-    assert store.unused_folders() == []
-    replaced = first_file(store.publish("t", spark.range(4))).parent
-    with store.update(from_scratch=True) as draft:
+def test_rewritten_tables_keep_their_rows_and_buckets_and_need_no_earlier_folder(spark, store, stopped):
+    with store.update() as draft:
         draft.append_routed(spark.range(4).selectExpr("id", "'u' AS to"), "to", {"u": ["id"]})
         draft.replace("t", listed(spark, 0, 40), BUCKETS)
-    bucket = first_file(draft.read_matching("t", listed(spark, 0, 1))).parent
-    with store.update() as draft:
-        draft.replace_matching("t", listed(spark, 0, 1), listed(spark, 0, 1), BUCKETS)
+        draft.append("t", listed(spark, 40, 50))
+    before = store.snapshot()
     with stopped(), store.update() as draft:
-        abandoned = first_file(draft.replace("t", spark.range(1))).parent
-    assert set(store.unused_folders()) == {str(replaced), str(bucket), str(abandoned)}
-    assert store.unused_folders(keep=3) == [str(abandoned)]
+        rewrite_tables(draft, ["t", "u"])
+    assert store.snapshot().tables == before.tables
+    with store.update() as draft:
+        rewrite_tables(draft, ["t", "u"])
+    after = store.snapshot()
+    for table, count in (("t", 50), ("u", 4)):
+        assert ids(after.read(table)) == ids(before.read(table)) == list(range(count))
+        assert after.buckets(table) == before.buckets(table)
+        assert not set(after.folders(table)) & set(before.folders(table))
+    assert ids(after.read_matching("t", listed(spark, 39, 42))) == [39, 40, 41]
 
 
 def test_combining_appends_keeps_the_rows_in_fewer_files(spark, store):
     with store.update() as draft:
         for start in (0, 10, 20):
             draft.append("t", spark.range(start, start + 10, numPartitions=3))
-        draft.combine_appends("t", 3)
+        rewrite_tables(draft, ["t"])
     assert ids(store.read("t")) == list(range(30))
     assert len(store.read("t").inputFiles()) == 1
