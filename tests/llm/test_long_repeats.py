@@ -4,11 +4,14 @@ from hashlib import sha256
 from os.path import commonprefix
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfline.llm.long_repeats import _pieces_with_bounded_keys, remove_long_repeats
+from shelfline.llm import phrase_matches
+from shelfline.llm.long_repeats import _long_matches, _pieces_with_bounded_keys, remove_long_repeats
 from shelfline.llm.queries import long_repeat_report, read_corpus_table
 from shelfline.llm.run_length_index import RunLengthIndex
 from shelfline.llm.steps import keyed
@@ -52,6 +55,30 @@ def test_copies_lengthen_the_runs_without_adding_any():
     assert len(RunLengthIndex.of(texts_of(*[text] * 50)).heads) == len(RunLengthIndex.of(texts_of(text)).heads)
 
 
+def test_the_index_takes_far_fewer_symbols_than_the_pieces_have_bytes(monkeypatch):
+    text, indexed, build = prose(Random(3), 100).encode(), [], RunLengthIndex.of
+    monkeypatch.setattr(RunLengthIndex, "of", lambda texts: indexed.append(len(texts.data)) or build(texts))
+    [found] = _long_matches(iter([pa.record_batch({"key": [1], "digest": [1], "text": [text], "count": [2]})]), 400)
+    assert set(zip(found["offset"], found["length"])) == {(0, len(text))}
+    assert 0 < sum(indexed) < len(text) / 2
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+@pytest.mark.parametrize("window", [8, 30, 90])
+def test_matches_of_phrases_are_exact_to_the_byte(monkeypatch, window, colliding):
+    if colliding:
+        monkeypatch.setattr(phrase_matches, "_window_hashes", lambda data, starts, _: data[starts].astype(np.uint64))
+    for random in map(Random, range(60)):
+        base = random.choice([prose(random, 50).encode(), random.randbytes(300), random.randbytes(5) * 60, bytes(300)])
+        texts = [
+            b"".join(base[(at := random.randrange(300)):at + random.randint(1, 3 * window)] for _ in range(parts))
+            for parts in random.choices([1, 2, 3], k=6)
+        ]
+        windows = [text[at:at + window] for text in texts for at in range(len(text))]
+        counts = Counter(own for own in windows if len(own) == window)
+        assert list(phrase_matches.repeated_windows(texts_of(*texts), window)) == [counts[own] > 1 for own in windows]
+
+
 def test_odd_rows_match_brute_force(either_session):
     random = Random(1)
     base, passage = prose(random, 300), "x" + prose(random, 200).encode("ascii", "ignore").decode()
