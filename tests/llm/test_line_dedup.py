@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from shelfline.llm.line_dedup import remove_repeated_lines
+from shelfline.llm.line_dedup import LineIndex, remove_repeated_lines
 from shelfline.llm.perfect_hash import PerfectHash
 from shelfline.llm.queries import repeated_line_report
 from shelfline.llm.statements import REPEATED_LINE_REPORT
@@ -65,6 +65,25 @@ def test_an_empty_index_drops_nothing(spark, broadcast_bytes, rows):
     assert [(row.doc_id, row.text) for row in found.collect()] == rows
 
 
+@pytest.mark.parametrize("options", [{}, {"places_bytes": -1}], ids=["places sent", "places joined"])
+def test_a_large_index_reads_the_texts_once_more_and_moves_them_only_if_many_lines_go(strained, options):
+    rows = [(n % 40 or None, f"only in number {n}\nshared by a few {n % 7}") for n in [*range(50), 30, 30]]
+    docs = documents(strained, rows).localCheckpoint()
+    found = remove_repeated_lines(docs, broadcast_bytes=-1, **options)
+    assert plan_of(found).count(") MapInArrow") == 1 and ("Exchange" in plan_of(found)) == bool(options)
+    assert Counter(
+        (row["doc_id"], row["text"], row["n_lines"], tuple(row["dropped"])) for row in records(found)
+    ) == Counter(brute_force(rows, 2))
+
+
+def test_lines_that_never_repeat_add_no_shards_to_a_small_index(spark, monkeypatch):
+    counts = []
+    monkeypatch.setattr(LineIndex, "probe_in_place", lambda index, texts, *_: counts.append(index.shard_count) or texts)
+    rows = [(n, f"only in number {n}\na very common line") for n in range(200)]
+    remove_repeated_lines(documents(spark, rows), lines_per_shard=10)
+    assert counts == [1]
+
+
 def test_the_report_matches_its_statement_without_a_join(spark):
     report = repeated_line_report(spark, data_dir("sf0.01"))
     assert "Join" not in plan_of(report) and "Exchange" not in plan_of(report)
