@@ -60,14 +60,16 @@ def build_marts(
             "dim_product": lambda: marts.replace("dim_product", described(models.dim_product(staged))),
             "dim_outlet": lambda: broadcast_stored_if_small(
                 marts.replace("dim_outlet", described(models.dim_outlet(staged)))
+                .select("outlet_id", *models.FROM_OUTLET)
             ),
             **{name: partial(marts.replace, name, rows) for name, rows in fills.items()},
         })
         failed = {name: job.exception() for name, job in first.items() if job.exception()}
         if failed:
             raise ModelBuildError(failed, skipped=["fact_sales"]) from next(iter(failed.values()))
-        facts = models.fact_sales(staged, first["dim_product"].result(), first["dim_outlet"].result())
-        marts.replace("fact_sales", described(facts), cleaner and Buckets.by(store.spark, models.FACT_GRAIN))
+        buckets = cleaner and Buckets.by(store.spark, models.FACT_GRAIN)
+        facts = models.fact_sales(staged, first["dim_product"].result(), first["dim_outlet"].result(), buckets)
+        marts.replace("fact_sales", described(facts), buckets, dealt=True)
     return {STAGING_VIEW: staged, **{table: marts.read(table) for table in MART_TABLES}}
 
 

@@ -13,6 +13,7 @@ from shelfline.functions import retail
 from shelfline.functions.sql import derive
 from shelfline.operators.joins import attach
 from shelfline.operators.rows import least_numbers, least_row
+from shelfline.sources.buckets import PART, Buckets
 
 STAGING_VIEW = "stg_sales"
 MART_TABLES = ("dim_product", "dim_outlet", "fact_sales")
@@ -27,6 +28,9 @@ OUTLET_ORDER = ("outlet_type", "outlet_tier", "outlet_size", "outlet_year_opened
 FACT_MEASURES = ("item_mrp", "item_shelf_fraction", "item_weight_kg")
 # The leading measures, which are all that potential depends on.
 POTENTIAL_FACTORS = FACT_MEASURES[:2]
+# What a fact takes from each dimension.
+FROM_PRODUCT = ("product_key", "price_tier")
+FROM_OUTLET = ("outlet_key", "outlet_type_rank")
 
 
 def stg_sales(clean: DataFrame, as_of_year: int = AS_OF_YEAR, keep: Sequence[str] = ()) -> DataFrame:
@@ -91,9 +95,28 @@ def with_dimension_keys(
     rows: DataFrame, products: DataFrame, outlets: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Listings as fact rows, with the keys, price tier and format rank of their dimension rows."""
-    keyed = attach(rows, products.select("item_id", "product_key", "price_tier"), ["item_id"])
-    keyed = attach(keyed, outlets.select("outlet_id", "outlet_key", "outlet_type_rank"), ["outlet_id"])
-    return keyed.selectExpr(
+    return _as_facts(_with_product(rows, products), outlets, keep)
+
+
+def fact_sales(staged: DataFrame, products: DataFrame, outlets: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    """One row per listing. Its price tier is its item's, which may differ from that of its own price.
+
+    Given `buckets`, the shuffle that brings a listing's rows together also deals them to tasks by bucket. The fact
+    and outlet keys, which are long and hardly compress, are added after it.
+    """
+    if buckets is None:
+        return with_dimension_keys(listings(staged), products, outlets)
+    rows = _with_product(staged.where(IS_LISTING).select(*FACT_GRAIN, *FACT_MEASURES), products)
+    least = least_numbers(buckets.deal(rows, staged.count()), [PART, *FACT_GRAIN, *FROM_PRODUCT], FACT_MEASURES)
+    return _as_facts(with_potential(least), outlets)
+
+
+def _with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    return attach(rows, products.select("item_id", *FROM_PRODUCT), ["item_id"])
+
+
+def _as_facts(rows: DataFrame, outlets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return attach(rows, outlets.select("outlet_id", *FROM_OUTLET), ["outlet_id"]).selectExpr(
         f"{retail.surrogate_key(*FACT_GRAIN)} AS fact_key",
         "product_key",
         "outlet_key",
@@ -104,8 +127,3 @@ def with_dimension_keys(
         POTENTIAL,
         *keep,
     )
-
-
-def fact_sales(staged: DataFrame, products: DataFrame, outlets: DataFrame) -> DataFrame:
-    """One row per listing. Its price tier is its item's, which may differ from that of its own price."""
-    return with_dimension_keys(listings(staged), products, outlets)

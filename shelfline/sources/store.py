@@ -26,6 +26,8 @@ from shelfline.sources.scratch import new_folder
 from shelfline.sources.tables import small_table
 
 POINTERS = "_versions"
+# Most of a fact's bytes are hexadecimal keys, which the default codec cannot shrink.
+COMPRESSION = "zstd"
 
 
 class Snapshot:
@@ -80,9 +82,12 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; different tables may be written at once."""
 
-    def replace(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
-        """Create the table or replace all its rows. Returns them as stored."""
-        return self._point_to(table, rows.schema, [], self._write(table, rows, buckets), buckets)
+    def replace(self, table: str, rows: DataFrame, buckets: Buckets | None = None, dealt: bool = False) -> DataFrame:
+        """Create the table or replace all its rows. Returns them as stored.
+
+        Rows that are `dealt` to tasks by bucket already are not shuffled again.
+        """
+        return self._point_to(table, rows.schema, [], self._write(table, rows, buckets, dealt), buckets)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables at the same time."""
@@ -140,14 +145,15 @@ class Draft(Snapshot):
         earlier = self.folders(table)[:-count]
         return self._point_to(table, rows.schema, earlier, self._write(table, rows), self.buckets(table))
 
-    def _write(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, buckets: Buckets | None = None, dealt: bool = False) -> list[str]:
         """Write the rows to a new folder, or to one for each bucket that gets any."""
         folder = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.store.path}/{folder}"
         if buckets is None:
-            rows.write.parquet(path)
+            rows.write.option("compression", COMPRESSION).parquet(path)
             return [folder]
-        buckets.assign(rows).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        placed = buckets.assign(rows) if dealt else buckets.assign(rows).hint("rebalance", BUCKET)
+        placed.write.option("compression", COMPRESSION).partitionBy(BUCKET).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.store.spark, path).find(f"{BUCKET}=*")]
 
     def _point_to(

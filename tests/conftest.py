@@ -3,12 +3,13 @@ from contextlib import contextmanager
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from shelfline.operators.ordered import SMALL_GROUP_SETTING
 from shelfline.session import start_session
 from shelfline.sources.files import Folder
 from shelfline.sources.store import Snapshot, Store
+from tests.helpers import plan_of
 
 settings.register_profile(
     "spark", max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -86,3 +87,16 @@ def scanned_folders(monkeypatch) -> list[set[str]]:
 
     monkeypatch.setattr(Snapshot, "_scan", note_and_scan)
     return reads
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The plan of the last write to each table of a store."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans[path.split("/")[-2]] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -6,7 +6,7 @@ import pytest
 from shelfline.plans.cleaning.repairs import clean
 from shelfline.plans.dashboard.metrics import approximate_kpis
 from shelfline.plans.marts import models
-from shelfline.plans.marts.build import MART_TABLES, ModelBuildError, build_marts
+from shelfline.plans.marts.build import MART_TABLES, ModelBuildError, build_from_raw, build_marts
 from shelfline.plans.marts.star import DerivedStar, StoredStar, read_star
 from shelfline.sources.store import Store
 from shelfline.sources.tables import SchemaError
@@ -70,6 +70,15 @@ def test_facts_are_chosen_by_hashing_and_meet_measured_outlets_without_a_shuffle
         assert set(re.findall(r"\w+Join", plan_of(labelled.facts_with("outlet_tier")))) == {"BroadcastHashJoin"}
 
 
+def test_facts_reach_their_buckets_in_two_shuffles_before_they_get_their_long_keys(strained, tmp_path, written_plans):
+    raw, store = frame(strained, awkward_tables(seed=5)["raw_sales"]), Store(strained, str(tmp_path))
+    facts = build_from_raw(raw, store)["fact_sales"]
+    shuffled = re.findall(r"\) Exchange\nInput .*outlet_id.*", written_plans["fact_sales"])
+    assert len(shuffled) == 2 and not re.search("fact_key|outlet_key", "".join(shuffled))
+    assert len(facts.inputFiles()) == len(store.snapshot().folders("fact_sales"))
+    assert_same_rows(facts, build_marts(clean(raw), store)["fact_sales"])
+
+
 def test_estimated_kpis_reduce_the_facts_per_item_before_they_meet_the_products(strained):
     plan = plan_of(approximate_kpis(read_star(strained, data_dir("sf0.001"))))
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
