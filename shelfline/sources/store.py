@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfline.operators.joins import split_by_keys
 from shelfline.session import in_parallel
 from shelfline.sources.buckets import BUCKET, Buckets, bucket_of_folder
 from shelfline.sources.files import Folder
@@ -28,6 +29,8 @@ from shelfline.sources.tables import small_table
 POINTERS = "_versions"
 # Most of a fact's bytes are hexadecimal keys, which the default codec cannot shrink.
 COMPRESSION = "zstd"
+# An update gathers the rows of smaller files anew, so that repeated updates do not pile such files up.
+LARGE_FILE_BYTES = 2**20
 
 
 class Snapshot:
@@ -125,9 +128,10 @@ class Draft(Snapshot):
 
         Only the keys' buckets are read and written. Rows that a load added outside the buckets are sorted into
         them first, once. `rows` may bring new columns. A table keeps the buckets that it has, and one that does not
-        exist yet starts from the rows `initial`, which saves writing them twice.
+        exist yet starts from the rows `initial`, which saves writing them twice. Most rows that stay in a large
+        file are copied to its successor without a shuffle.
         """
-        buckets, kept = self.buckets(table) or buckets, []
+        buckets, kept, staying = self.buckets(table) or buckets, [], None
         affected = rows.limit(0) if initial is None else initial
         if table in self:
             placed = {folder: bucket_of_folder(folder) for folder in self.folders(table)}
@@ -136,9 +140,15 @@ class Draft(Snapshot):
                 touched |= buckets.holding(self._scan(loaded, self._schema(table)))
             kept = [folder for folder, bucket in placed.items() if bucket not in touched]
             affected = self._scan([folder for folder in placed if placed[folder] in touched], self._schema(table))
+            is_large = f"_metadata.file_size >= {LARGE_FILE_BYTES}"
+            if not loaded and len(kept) < len(placed) and not affected.where(is_large).isEmpty():
+                suspects, staying = split_by_keys(affected.where(is_large), keys)
+                affected = affected.where(f"NOT {is_large}").unionByName(suspects)
         survivors = affected.join(keys, keys.columns, "left_anti").select(*affected.columns)
-        merged = survivors.unionByName(rows, allowMissingColumns=True)
-        self._point_to(table, merged.schema, kept, self._write(table, merged, buckets), buckets)
+        merged = buckets.gather(survivors.unionByName(rows, allowMissingColumns=True))
+        if staying is not None:
+            merged = merged.unionByName(staying, allowMissingColumns=True)
+        self._point_to(table, merged.schema, kept, self._write(table, merged, buckets, dealt=True), buckets)
 
     def redo_appends(self, table: str, count: int, rows: DataFrame) -> DataFrame:
         """Put these rows in the place of the last so many appends. Returns them as stored."""
@@ -152,7 +162,7 @@ class Draft(Snapshot):
         if buckets is None:
             rows.write.option("compression", COMPRESSION).parquet(path)
             return [folder]
-        placed = buckets.assign(rows) if dealt else buckets.assign(rows).hint("rebalance", BUCKET)
+        placed = buckets.assign(rows if dealt else buckets.gather(rows))
         placed.write.option("compression", COMPRESSION).partitionBy(BUCKET).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.store.spark, path).find(f"{BUCKET}=*")]
 

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from shelfline.catalogue import CATALOGUE, CATALOGUE_COLUMNS
+from shelfline.operators.joins import split_by_keys
 from shelfline.session import in_parallel
 from shelfline.sources.buckets import Buckets
 from shelfline.sources.compaction import rewrite_tables
@@ -121,6 +122,29 @@ def test_replacing_keys_sorts_loaded_rows_into_buckets_and_then_rewrites_only_th
     assert ids(store.snapshot().read_matching("t", listed(spark, 2, 5))) == [2, 4]
 
 
+def test_replacing_keys_leaves_most_rows_of_large_files_out_of_every_shuffle(either_session, tmp_path, monkeypatch):
+    store, buckets = Store(either_session, str(tmp_path)), Buckets("id", "outlet", count=2)
+    with store.update() as draft:
+        draft.replace("t", listed(either_session, 0, 50_000).selectExpr("*", "sha2(string(id), 512) AS code"), buckets)
+    gathered, gather = [], Buckets.gather
+    monkeypatch.setattr(Buckets, "gather", lambda self, rows: gathered.append(rows.count()) or gather(self, rows))
+    with store.update() as draft:
+        new = listed(either_session, 0, 10).selectExpr("*", "'new' AS note")
+        draft.replace_matching("t", listed(either_session, 0, 1000), new, buckets)
+    assert 10 <= sum(gathered) < 5000
+    assert ids(store.read("t").select("id")) == [*range(10), *range(1000, 50_000)]
+    assert store.read("t").selectExpr("count(code)", "count(note)").first() == (49_000, 10)
+    assert ids(store.snapshot().read_matching("t", listed(either_session, 1000, 1002))) == [1000, 1001]
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_splitting_by_keys_loses_no_row_and_clears_none_that_matches(spark, count):
+    rows = spark.range(2000).selectExpr("id", "nullif(id, 1999) AS key")
+    suspects, cleared = map(ids, split_by_keys(rows, spark.range(count).selectExpr("int(id) AS key")))
+    assert sorted(suspects + cleared) == list(range(2000))
+    assert suspects[:count] == list(range(count)) and len(suspects) <= 1.5 * count
+
+
 def test_an_append_keeps_the_columns_that_it_lacks(spark, store):
     with store.update() as draft:
         draft.append("t", spark.range(1).selectExpr("id", "'first' AS note"))
