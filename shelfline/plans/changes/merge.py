@@ -4,11 +4,13 @@ A merge publishes the table, its ledger and its quarantine as one version, and t
 hold a changed listing. Any batching, order or repetition of the changes ends in the same rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfline.catalogue import CATALOGUE_COLUMNS, HAS_IDENTIFIERS, IS_DELETE, LISTING
 from shelfline.functions.sql import derive
-from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small
+from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small, split_by_keys
 from shelfline.plans.changes.ledger import append_unseen, record_newer
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.plans.loading.ingest import RAW_TABLE
@@ -22,6 +24,10 @@ from shelfline.sources.store import Draft, Store
 
 LEDGER_TABLE = "applied_changes"
 QUARANTINE_TABLE = "quarantined_changes"
+# The columns of a change that have no bearing on its fact.
+_NOT_IN_FACTS = (
+    "sent_at", "item_fat_content", "outlet_establishment_year", "outlet_size", "outlet_location_type", "outlet_type",
+)
 
 
 def merge_into_raw(changes: DataFrame, store: Store, initial: DataFrame | None = None) -> DataFrame:
@@ -45,15 +51,17 @@ def merge_into_facts(changes: DataFrame, store: Store) -> DataFrame:
     """
     with scratch_scope(), updating_marts(store) as draft:
         cleaner = Cleaner.read(draft)
-        products, outlets = draft.read("dim_product"), broadcast_stored_if_small(draft.read("dim_outlet"))
+        products, _ = split_by_keys(draft.read("dim_product"), changes.selectExpr("item_identifier AS item_id"))
+        outlets = broadcast_stored_if_small(draft.read("dim_outlet").select("outlet_id", *models.FROM_OUTLET))
         unknown = broadcast_if_small(_unknown_listings(changes, products, outlets))
         marked = attach(changes, unknown, LISTING, "left").fillna({"usable": True})
-        applied = _record(draft, marked)
+        applied = _record(draft, marked, unused=_NOT_IN_FACTS)
 
         staged = models.stg_sales(cleaner.clean(applied.where(f"NOT {IS_DELETE}")), keep=["change_id"])
         facts = models.with_dimension_keys(models.with_potential(staged), products, outlets, keep=["change_id"])
         changed = broadcast_stored_if_small(applied.select(*LISTING).toDF(*models.FACT_GRAIN))
-        draft.replace_matching("fact_sales", changed, described(facts), Buckets.by(store.spark, models.FACT_GRAIN))
+        buckets = Buckets.by(store.spark, models.FACT_GRAIN).as_grid()
+        draft.replace_matching("fact_sales", changed, described(facts), buckets)
     return draft.read("fact_sales")
 
 
@@ -67,9 +75,13 @@ def _unknown_listings(changes: DataFrame, products: DataFrame, outlets: DataFram
     )
 
 
-def _record(draft: Draft, changes: DataFrame) -> DataFrame:
-    """Quarantine the changes that are not `usable`. Of the others, record and return those that take effect."""
-    return in_parallel(draft.store.spark, {
-        "applied": lambda: record_newer(draft, LEDGER_TABLE, changes.where("usable").drop("usable")),
+def _record(draft: Draft, changes: DataFrame, unused: Sequence[str] = ()) -> DataFrame:
+    """Quarantine the changes that are not `usable`. Of the others, record and return those that take effect.
+
+    Their `unused` columns are spared the shuffle and come back null. The quarantine keeps whole rows.
+    """
+    applied = in_parallel(draft.store.spark, {
+        "applied": lambda: record_newer(draft, LEDGER_TABLE, changes.where("usable").drop("usable", *unused)),
         "refused": lambda: append_unseen(draft, QUARANTINE_TABLE, changes.where("NOT usable").drop("usable")),
     })["applied"]
+    return derive(applied, **{column: f"cast(NULL AS {kind})" for column, kind in changes.dtypes if column in unused})

@@ -2,6 +2,7 @@
 
 Every item has exactly one category and one price tier. So the facts are reduced to one row per item
 before they meet the product dimension, and item counts can be added up instead of counted distinct.
+Datasets that are computed together can share one join with the products instead: see `segmented_facts`.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,14 @@ from shelfline.catalogue import PRICE_TIERS
 from shelfline.functions.numbers import ratio, rounded_ratio, whole
 from shelfline.functions.sql import derive, literal, literals, named
 from shelfline.functions.statistics import distinct_estimate
-from shelfline.operators.rows import side_by_side
-from shelfline.plans.marts.models import POTENTIAL
-from shelfline.plans.marts.star import Star
+from shelfline.operators.joins import attach, broadcast_if_small
+from shelfline.operators.rows import distinct_per_group, side_by_side
+from shelfline.plans.marts.models import POTENTIAL, POTENTIAL_FACTORS, with_potential
+from shelfline.plans.marts.star import PRODUCT_ATTRIBUTES, Star
+from shelfline.sources.scratch import materialize
+
+# Narrow facts compress so well that a task sized by its shuffled bytes could not sort them in memory.
+_FACTS_PER_TASK = 1_000_000
 
 # Sums and counts over facts. Being exact and additive, they can be rolled up any number of times.
 _FACT_TOTALS = {
@@ -32,9 +38,27 @@ _MEAN_PRICE = rounded_ratio("sum(price_sum)", "sum(price_count)", 2)
 _MEAN_SHELF = rounded_ratio("sum(shelf_sum)", "sum(shelf_count)", 4)
 
 
-def segment_totals(star: Star, *attributes: str) -> DataFrame:
-    """Items and fact totals per combination of product attributes, by default category and price tier."""
-    attributes = attributes or ("item_category", "price_tier")
+def segmented_facts(star: Star) -> DataFrame:
+    """Each fact's category, tier, price, shelf fraction and potential. One fact of each item is `first_of_item`.
+
+    They are materialized, so that several datasets share one join with the products. Without identifiers and in the
+    order of their prices, they take a few bytes each.
+    """
+    tasks = max(star.facts.count() // _FACTS_PER_TASK + 1, star.spark.sparkContext.defaultParallelism)
+    by_item = star.facts.select("item_id", *POTENTIAL_FACTORS).repartition(tasks, "item_id")
+    marked = derive(by_item, first_of_item="row_number() OVER (PARTITION BY item_id ORDER BY item_mrp) = 1")
+    labelled = marked.join(star.products(*PRODUCT_ATTRIBUTES), "item_id").drop("item_id")
+    return with_potential(materialize(labelled.sortWithinPartitions(*PRODUCT_ATTRIBUTES, "item_mrp")))
+
+
+def segment_totals(star: Star, *attributes: str, segmented: DataFrame | None = None) -> DataFrame:
+    """Items and fact totals per combination of product attributes, by default category and price tier.
+
+    The star's `segmented` facts, if they are at hand, spare the join with the products.
+    """
+    attributes = attributes or PRODUCT_ATTRIBUTES
+    if segmented is not None:
+        return segmented.groupBy(*attributes).agg(*named(skus="count_if(first_of_item)", **_FACT_TOTALS))
     per_item = star.facts.groupBy("item_id").agg(*named(**_FACT_TOTALS))
     labelled = per_item.join(star.products(*attributes), "item_id")
     return labelled.groupBy(*attributes).agg(*named(**_ROLLED_UP))
@@ -97,28 +121,34 @@ def category_efficiency(segments: DataFrame) -> DataFrame:
     return derive(categories, efficiency=ratio("total_potential", "skus"))
 
 
-def shelf_scatter(star: Star) -> DataFrame:
+def shelf_scatter(star: Star, segmented: DataFrame | None = None) -> DataFrame:
     """Mean shelf fraction per category, price and tier: the points of the price-against-shelf plot."""
     mean_shelf = rounded_ratio("sum(item_shelf_fraction)", "count(item_shelf_fraction)", 4)
-    points = star.facts_with("item_category", "price_tier").groupBy("item_category", "item_mrp", "price_tier")
+    facts = star.facts_with(*PRODUCT_ATTRIBUTES) if segmented is None else segmented
+    points = facts.groupBy("item_category", "item_mrp", "price_tier")
     return points.agg(*named(avg_shelf=mean_shelf)).select("item_category", "item_mrp", "avg_shelf", "price_tier")
 
 
 def outlet_profile(star: Star) -> DataFrame:
-    """Mean price, distinct items, potential and mean shelf per format, city tier and size."""
+    """Mean price, distinct items, potential and mean shelf per format, city tier and size.
+
+    The facts are summed up where they are read. To count the items, each is shuffled with one bit per group.
+    """
     group = ("outlet_type", "outlet_tier", "outlet_size")
-    per_item = star.facts_with(*group).groupBy(*group, "item_id").agg(*named(**_FACT_TOTALS))
-    profile = per_item.groupBy(*group).agg(*named(
-        avg_mrp=_MEAN_PRICE, catalog_breadth="count(*)", total_potential=_POTENTIAL, avg_shelf=_MEAN_SHELF
+    outlets = broadcast_if_small(star.outlets(*group))
+    groups = broadcast_if_small(derive(outlets.select(*group).distinct(), group_no="monotonically_increasing_id()"))
+    facts, pairs = (attach(attach(rows, outlets, ["outlet_id"]), groups, group) for rows in (star.facts, star.pairs))
+    totals = facts.groupBy("group_no", *group).agg(*named(**_FACT_TOTALS))
+    profile = totals.join(distinct_per_group(pairs, "group_no", "item_id"), "group_no").groupBy(*group).agg(*named(
+        avg_mrp=_MEAN_PRICE, catalog_breadth="sum(distinct_count)", total_potential=_POTENTIAL, avg_shelf=_MEAN_SHELF
     ))
     return profile.orderBy(F.desc("total_potential"), *group)
 
 
 def tier_by_outlet(star: Star) -> DataFrame:
     """Potential per city tier and price tier."""
-    per_outlet = star.facts_with("price_tier").groupBy("outlet_id", "price_tier")
-    labelled = star.label(per_outlet.agg(*named(potential=f"sum({POTENTIAL})")), "outlet_tier")
-    tiers = labelled.groupBy("outlet_tier", "price_tier").agg(*named(total_potential=_POTENTIAL))
+    group = ("outlet_tier", "price_tier")
+    tiers = star.facts_with(*group).groupBy(*group).agg(*named(total_potential=whole(f"sum({POTENTIAL})")))
     return tiers.orderBy(F.asc_nulls_last("outlet_tier"), "price_tier")
 
 

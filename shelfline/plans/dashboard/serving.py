@@ -8,6 +8,7 @@ from shelfline.functions.sql import literal, named
 from shelfline.operators.rows import union_all
 from shelfline.plans.dashboard import insights, metrics, views
 from shelfline.plans.marts.star import StoredStar
+from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.store import Snapshot, Store
 
 # The exact totals by category and price tier, which four of the datasets share.
@@ -17,14 +18,15 @@ SEGMENTS_TABLE = "segment_totals"
 def refresh_dashboard(marts: Snapshot, store: Store) -> dict[str, DataFrame]:
     """Compute the seven datasets from one version of the marts and publish them as one version."""
     star = StoredStar(marts)
-    with store.update(from_scratch=True) as draft:
+    with scratch_scope(), store.update(from_scratch=True) as draft:
         draft.notes["marts_version"] = marts.version
-        segments = draft.replace(SEGMENTS_TABLE, metrics.segment_totals(star))
+        segmented = metrics.segmented_facts(star)
+        segments = draft.replace(SEGMENTS_TABLE, metrics.segment_totals(star, segmented=segmented))
         return draft.replace_all({
             "executive_kpis": metrics.executive_kpis(star, segments),
             "price_tier_breakdown": metrics.price_tier_breakdown(segments),
             "shelf_by_category": metrics.shelf_by_category(segments),
-            "shelf_scatter": metrics.shelf_scatter(star),
+            "shelf_scatter": metrics.shelf_scatter(star, segmented),
             "outlet_profile": metrics.outlet_profile(star),
             "revenue_by_category": metrics.revenue_by_category(segments),
             "tier_by_outlet": metrics.tier_by_outlet(star),

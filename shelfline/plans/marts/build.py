@@ -67,7 +67,7 @@ def build_marts(
         failed = {name: job.exception() for name, job in first.items() if job.exception()}
         if failed:
             raise ModelBuildError(failed, skipped=["fact_sales"]) from next(iter(failed.values()))
-        buckets = cleaner and Buckets.by(store.spark, models.FACT_GRAIN)
+        buckets = cleaner and Buckets.by(store.spark, models.FACT_GRAIN).as_grid()
         facts = models.fact_sales(staged, first["dim_product"].result(), first["dim_outlet"].result(), buckets)
         marts.replace("fact_sales", described(facts), buckets, dealt=True)
     return {STAGING_VIEW: staged, **{table: marts.read(table) for table in MART_TABLES}}

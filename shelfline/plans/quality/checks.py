@@ -6,7 +6,8 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from shelfline.functions.sql import derive, literal, literals, named, stacked
+from shelfline.functions.sql import derive, key_hash, literal, literals, named, stacked
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.rows import union_all
 from shelfline.sources.tables import small_table
 
@@ -82,7 +83,8 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 def failing_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check and value that fails it: the `failing_value` as text and its `row_count`.
 
-    A model is scanned once for all its row checks and once for all its key checks.
+    A model is scanned once for all its row checks and once for all its keys that relationships name. A key that only
+    has to be unique is read on its own.
     """
     row_checks: dict[str, list[RowCheck]] = {}
     for check in checks:
@@ -131,29 +133,42 @@ def _failing_in_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
 def _failing_keys(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Count every key's rows in each model with one aggregation, which takes the place of the anti-joins too."""
     columns: dict[str, set[str]] = {}
+    related: dict[str, set[str]] = {}
     failures = []
     for check in checks:
         columns.setdefault(check.model, set()).add(check.column)
         fails = f"in_{check.model} > 1"
         if isinstance(check, Relationship):
             columns.setdefault(check.parent, set()).add(check.column)
+            for model in (check.model, check.parent):
+                related.setdefault(model, set()).add(check.column)
             fails = f"in_{check.parent} = 0"
         rows = f"IF(key_column = {literal(check.column)} AND {fails}, in_{check.model}, 0)"
         failures.append({**_failure(check, "key"), "row_count": rows})
-    keys = union_all([
-        models[model].selectExpr(
-            f"{literal(model)} AS holder",
-            stacked([{"key_column": literal(column), "key": f"string({column})"} for column in sorted(own)]),
-        )
-        for model, own in columns.items()
-    ])
-    counts = keys.where("key IS NOT NULL").groupBy("key_column", "key").agg(
+    keys = [_keys_of(models, model, own) for model, own in related.items()]
+    for model, own in columns.items():
+        if only_unique := own - related.get(model, set()):
+            keys.append(_possibly_repeated(_keys_of(models, model, only_unique)))
+    counts = union_all(keys).groupBy("key_column", "key").agg(
         *named(**{f"in_{model}": f"count_if(holder = {literal(model)})" for model in columns})
     )
     suspects = counts.where(" OR ".join(f"{failure['row_count']} > 0" for failure in failures))
     return suspects.selectExpr(stacked(failures)).where("row_count > 0")
 
 
+def _keys_of(models: Mapping[str, DataFrame], model: str, columns: set[str]) -> DataFrame:
+    """One row for each non-null value in these columns of a model."""
+    entries = [{"key_column": literal(column), "key": f"string({column})"} for column in sorted(columns)]
+    return models[model].selectExpr(f"{literal(model)} AS holder", stacked(entries)).where("key IS NOT NULL")
+
+
+def _possibly_repeated(keys: DataFrame) -> DataFrame:
+    """The keys whose hash occurs more than once. All others are unique, and only their hashes had to be shuffled."""
+    hashed = derive(keys, key_hash=key_hash(["key_column", "key"]))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    return hashed.join(broadcast_if_small(repeated), "key_hash", "left_semi").drop("key_hash")
+
+
 def _failure(check: Check, value: str) -> dict[str, str]:
     names = {column: literal(name) for column, name in check.key.items()}
     return {**names, "failing_value": f"string({value})"}

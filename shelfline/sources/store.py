@@ -29,6 +29,15 @@ from shelfline.sources.tables import small_table
 POINTERS = "_versions"
 # Most of a fact's bytes are hexadecimal keys, which the default codec cannot shrink.
 COMPRESSION = "zstd"
+_WRITE_OPTIONS = {
+    "compression": COMPRESSION,
+    # Higher levels chase chance repeats in such keys, and end up larger.
+    "parquet.compression.codec.zstd.level": 2,
+    # The outlet keys of a large chain outgrow the usual dictionary, and would then be written out in every row.
+    "parquet.dictionary.page.size": 8 * 2**20,
+    # Its delta encodings store a key that repeats in neighbouring rows only once.
+    "parquet.writer.version": "v2",
+}
 # An update gathers the rows of smaller files anew, so that repeated updates do not pile such files up.
 LARGE_FILE_BYTES = 2**20
 
@@ -160,10 +169,10 @@ class Draft(Snapshot):
         folder = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.store.path}/{folder}"
         if buckets is None:
-            rows.write.option("compression", COMPRESSION).parquet(path)
+            rows.write.options(**_WRITE_OPTIONS).parquet(path)
             return [folder]
         placed = buckets.assign(rows if dealt else buckets.gather(rows))
-        placed.write.option("compression", COMPRESSION).partitionBy(BUCKET).parquet(path)
+        placed.write.options(**_WRITE_OPTIONS).partitionBy(BUCKET).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.store.spark, path).find(f"{BUCKET}=*")]
 
     def _point_to(
