@@ -24,10 +24,8 @@ from shelfline.sources.store import Draft, Store
 
 LEDGER_TABLE = "applied_changes"
 QUARANTINE_TABLE = "quarantined_changes"
-# The columns of a change that have no bearing on its fact.
-_NOT_IN_FACTS = (
-    "sent_at", "item_fat_content", "outlet_establishment_year", "outlet_size", "outlet_location_type", "outlet_type",
-)
+# The columns of a change that have no bearing on its fact, and by which no fill value is looked up.
+_NOT_IN_FACTS = ("sent_at", "item_fat_content", "outlet_establishment_year", "outlet_size", "outlet_location_type")
 
 
 def merge_into_raw(changes: DataFrame, store: Store, initial: DataFrame | None = None) -> DataFrame:

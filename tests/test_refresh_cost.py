@@ -63,7 +63,7 @@ def test_a_merge_carries_only_what_facts_need_but_quarantines_whole_changes(stra
     merged = merge.merge_into_facts(changes, marts.store)
     assert tuples(merged.where("change_id IS NOT NULL"), "item_id", "outlet_id", "item_mrp") == [("I1", "O1", 700)]
     assert_same_rows(marts.store.read(merge.QUARANTINE_TABLE), changes.where("change_id = 2"))
-    assert "item_mrp" in carried and "outlet_type" not in carried
+    assert "item_mrp" in carried and "outlet_size" not in carried
 
 
 def test_keys_with_equal_hashes_are_not_taken_for_repeats(spark, monkeypatch):
