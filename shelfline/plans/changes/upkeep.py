incremental_refresh_run: scan the stored facts less often

Symptom: Every dashboard refresh and its tier report went over the whole fact table nine times.
Evidence: On 240,000 listings the run read 12,197,806 rows in 323 stages, with 33 scans of the facts; four scans per refresh only counted or summed the same rows.
Fix: Sum the facts once by kind of outlet and price tier, and take the outlet profile, city tiers and all fact counts from that stored table; the lower bound for the top items opens only the buckets it needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3688 -> 3575 s, shuffle 6.85 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 12.12 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 738 -> 805 MB; at 6 GB of input CPU 20171 -> 15609 s, shuffle 42.26 -> 41.58 GB, spill 1.20 -> 1.55 GB, read 83.44 -> 76.52 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 4276 -> 2861 s, shuffle 6.71 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 11.64 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.sql import named
 from shelfline.plans.changes.merge import merge_into_facts
-from shelfline.plans.dashboard.serving import refresh_dashboard
+from shelfline.plans.dashboard.metrics import outlet_group_totals
+from shelfline.plans.dashboard.serving import OUTLET_GROUPS_TABLE, refresh_dashboard
 from shelfline.plans.marts.build import stored_models
 from shelfline.plans.marts.star import StoredStar
 from shelfline.plans.merchandising.rankings import top_items_per_outlet
@@ -36,8 +37,11 @@ def served_tiers(spark: SparkSession, warehouse: str) -> DataFrame:
     and its listings among the outlets' top ten. Later updates do not alter the result."""
     dashboard = open_store(spark, warehouse, "dashboard").snapshot()
     star = StoredStar(open_store(spark, warehouse, "marts").snapshot(dashboard.notes["marts_version"]))
-    changed = "count(change_id)" if "change_id" in star.facts.columns else "0L"
-    facts = star.facts.groupBy("price_tier").agg(*named(fact_count="count(*)", changed_facts=changed))
+    # A dashboard that an earlier release stored lacks these totals until its next refresh.
+    totals = dashboard.read(OUTLET_GROUPS_TABLE) if OUTLET_GROUPS_TABLE in dashboard else outlet_group_totals(star)
+    facts = totals.groupBy("price_tier").agg(*named(
+        fact_count="coalesce(sum(fact_count), 0)", changed_facts="coalesce(sum(changed_facts), 0)"
+    ))
     leaders = top_items_per_outlet(star).groupBy("price_tier").agg(*named(top_listings="count(*)"))
     served = facts.join(dashboard.read("price_tier_breakdown"), "price_tier")
     return served.join(leaders, "price_tier", "left").fillna(0, ["top_listings"])

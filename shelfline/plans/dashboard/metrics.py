@@ -3,6 +3,7 @@
 Every item has exactly one category and one price tier. So the facts are reduced to one row per item
 before they meet the product dimension, and item counts can be added up instead of counted distinct.
 Datasets that are computed together can share one join with the products instead: see `segmented_facts`.
+They can also share one pass that sums the facts up by kind of outlet: see `outlet_group_totals`.
 """
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ _FACT_TOTALS = {
     "shelf_count": "count(item_shelf_fraction)",
 }
 _ROLLED_UP = {"skus": "count(*)", **{total: f"sum({total})" for total in _FACT_TOTALS}}
+_OUTLET_GROUP = ("outlet_type", "outlet_tier", "outlet_size")
 _KPIS = ("total_skus", "total_outlets", "total_potential", "pct_premium", "pct_budget", "total_categories")
 
 _POTENTIAL = whole("sum(potential)")
@@ -38,13 +40,13 @@ _MEAN_PRICE = rounded_ratio("sum(price_sum)", "sum(price_count)", 2)
 _MEAN_SHELF = rounded_ratio("sum(shelf_sum)", "sum(shelf_count)", 4)
 
 
-def segmented_facts(star: Star) -> DataFrame:
+def segmented_facts(star: Star, fact_count: int) -> DataFrame:
     """Each fact's category, tier, price, shelf fraction and potential. One fact of each item is `first_of_item`.
 
     They are materialized, so that several datasets share one join with the products. Without identifiers and in the
-    order of their prices, they take a few bytes each.
+    order of their prices, they take a few bytes each. `fact_count` decides only how many tasks share the work.
     """
-    tasks = max(star.facts.count() // _FACTS_PER_TASK + 1, star.spark.sparkContext.defaultParallelism)
+    tasks = max(fact_count // _FACTS_PER_TASK + 1, star.spark.sparkContext.defaultParallelism)
     by_item = star.facts.select("item_id", *POTENTIAL_FACTORS).repartition(tasks, "item_id")
     marked = derive(by_item, first_of_item="row_number() OVER (PARTITION BY item_id ORDER BY item_mrp) = 1")
     labelled = marked.join(star.products(*PRODUCT_ATTRIBUTES), "item_id").drop("item_id")
@@ -64,6 +66,14 @@ def segment_totals(star: Star, *attributes: str, segmented: DataFrame | None = N
     return labelled.groupBy(*attributes).agg(*named(**_ROLLED_UP))
 
 
+def outlet_group_totals(star: Star) -> DataFrame:
+    """Fact totals per format, city tier, size and price tier. `changed_facts` are those that a change has set."""
+    group = (*_OUTLET_GROUP, "price_tier")
+    facts = star.facts_with(*group)
+    changed = "count(change_id)" if "change_id" in facts.columns else "0L"
+    return facts.groupBy(*group).agg(*named(**_FACT_TOTALS, changed_facts=changed))
+
+
 def executive_kpis(star: Star, segments: DataFrame) -> DataFrame:
     """The headline row. The tier percentages count facts, not items."""
     by_item = segments.agg(*named(
@@ -129,26 +139,31 @@ def shelf_scatter(star: Star, segmented: DataFrame | None = None) -> DataFrame:
     return points.agg(*named(avg_shelf=mean_shelf)).select("item_category", "item_mrp", "avg_shelf", "price_tier")
 
 
-def outlet_profile(star: Star) -> DataFrame:
+def outlet_profile(star: Star, totals: DataFrame | None = None) -> DataFrame:
     """Mean price, distinct items, potential and mean shelf per format, city tier and size.
 
-    The facts are summed up where they are read. To count the items, each is shuffled with one bit per group.
+    The facts are summed up where they are read, unless their `outlet_group_totals` are at hand. To count the items,
+    each is shuffled with one bit per group.
     """
-    group = ("outlet_type", "outlet_tier", "outlet_size")
-    outlets = broadcast_if_small(star.outlets(*group))
+    group = _OUTLET_GROUP
+    outlets = star.outlets(*group)
+    if totals is None:
+        outlets = broadcast_if_small(outlets)
+        totals = attach(star.facts, outlets, ["outlet_id"]).groupBy(*group).agg(*named(**_FACT_TOTALS))
     groups = broadcast_if_small(derive(outlets.select(*group).distinct(), group_no="monotonically_increasing_id()"))
-    facts, pairs = (attach(attach(rows, outlets, ["outlet_id"]), groups, group) for rows in (star.facts, star.pairs))
-    totals = facts.groupBy("group_no", *group).agg(*named(**_FACT_TOTALS))
-    profile = totals.join(distinct_per_group(pairs, "group_no", "item_id"), "group_no").groupBy(*group).agg(*named(
-        avg_mrp=_MEAN_PRICE, catalog_breadth="sum(distinct_count)", total_potential=_POTENTIAL, avg_shelf=_MEAN_SHELF
+    pairs = attach(attach(star.pairs, outlets, ["outlet_id"]), groups, group)
+    breadth = distinct_per_group(pairs, "group_no", "item_id")
+    profile = attach(totals, groups, group).join(breadth, "group_no").groupBy(*group).agg(*named(
+        avg_mrp=_MEAN_PRICE, catalog_breadth="max(distinct_count)", total_potential=_POTENTIAL, avg_shelf=_MEAN_SHELF
     ))
     return profile.orderBy(F.desc("total_potential"), *group)
 
 
-def tier_by_outlet(star: Star) -> DataFrame:
-    """Potential per city tier and price tier."""
+def tier_by_outlet(star: Star, totals: DataFrame | None = None) -> DataFrame:
+    """Potential per city tier and price tier, from the facts' `outlet_group_totals` if they are at hand."""
     group = ("outlet_tier", "price_tier")
-    tiers = star.facts_with(*group).groupBy(*group).agg(*named(total_potential=whole(f"sum({POTENTIAL})")))
+    amounts = derive(star.facts_with(*group), potential=POTENTIAL) if totals is None else totals
+    tiers = amounts.groupBy(*group).agg(*named(total_potential=_POTENTIAL))
     return tiers.orderBy(F.asc_nulls_last("outlet_tier"), "price_tier")
 
 

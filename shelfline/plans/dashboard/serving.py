@@ -13,6 +13,8 @@ from shelfline.sources.store import Snapshot, Store
 
 # The exact totals by category and price tier, which four of the datasets share.
 SEGMENTS_TABLE = "segment_totals"
+# The same by kind of outlet and price tier, which two datasets and all counts of facts share.
+OUTLET_GROUPS_TABLE = "outlet_group_totals"
 
 
 def refresh_dashboard(marts: Snapshot, store: Store) -> dict[str, DataFrame]:
@@ -20,16 +22,19 @@ def refresh_dashboard(marts: Snapshot, store: Store) -> dict[str, DataFrame]:
     star = StoredStar(marts)
     with scratch_scope(), store.update(from_scratch=True) as draft:
         draft.notes["marts_version"] = marts.version
-        segmented = metrics.segmented_facts(star)
+        outlet_groups, measured = draft.replace_and_measure(
+            OUTLET_GROUPS_TABLE, metrics.outlet_group_totals(star), fact_count="coalesce(sum(fact_count), 0)"
+        )
+        segmented = metrics.segmented_facts(star, measured["fact_count"])
         segments = draft.replace(SEGMENTS_TABLE, metrics.segment_totals(star, segmented=segmented))
         return draft.replace_all({
             "executive_kpis": metrics.executive_kpis(star, segments),
             "price_tier_breakdown": metrics.price_tier_breakdown(segments),
             "shelf_by_category": metrics.shelf_by_category(segments),
             "shelf_scatter": metrics.shelf_scatter(star, segmented),
-            "outlet_profile": metrics.outlet_profile(star),
+            "outlet_profile": metrics.outlet_profile(star, outlet_groups),
             "revenue_by_category": metrics.revenue_by_category(segments),
-            "tier_by_outlet": metrics.tier_by_outlet(star),
+            "tier_by_outlet": metrics.tier_by_outlet(star, outlet_groups),
         })
 
 

@@ -2,9 +2,11 @@
 
 from abc import ABC, abstractmethod
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.functions.sql import key_hash
 from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small
 from shelfline.plans.cleaning.repairs import SIZE, VISIBILITY, clean
 from shelfline.plans.marts import models
@@ -47,6 +49,10 @@ class Star(ABC):
         """The facts of the items named in the column item_id."""
         return attach(self.facts, items, ["item_id"], "left_semi")
 
+    def some_facts(self, one_in: int) -> DataFrame:
+        """About one in so many of every outlet's facts."""
+        return _thinned(self.facts, one_in)
+
     def label(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes to rows that have an item_id or outlet_id, joining only the dimensions needed."""
         absent = [attribute for attribute in attributes if attribute not in rows.columns]
@@ -63,6 +69,7 @@ class StoredStar(Star):
     def __init__(self, marts: Snapshot):
         self.spark = marts.store.spark
         self._marts = marts
+        self._measured_outlets: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -76,7 +83,19 @@ class StoredStar(Star):
         return self._marts.read("dim_product").select("item_id", *attributes)
 
     def outlets(self, *attributes: str) -> DataFrame:
-        return broadcast_stored_if_small(self._marts.read("dim_outlet").select("outlet_id", *attributes))
+        if attributes not in self._measured_outlets:
+            outlets = self._marts.read("dim_outlet").select("outlet_id", *attributes)
+            self._measured_outlets[attributes] = broadcast_stored_if_small(outlets)
+        return self._measured_outlets[attributes]
+
+    def some_facts(self, one_in: int) -> DataFrame:
+        """An outlet's items are spread evenly over its run of buckets, so only the first of each run are opened."""
+        buckets = self._marts.buckets("fact_sales")
+        if buckets is None:
+            return super().some_facts(one_in)
+        per_run = ceil(buckets.stride / one_in)
+        opened = [bucket for bucket in range(buckets.count) if bucket % buckets.stride < per_run]
+        return _thinned(self._marts.read_buckets("fact_sales", opened), one_in * per_run // buckets.stride)
 
 
 class DerivedStar(Star):
@@ -131,3 +150,7 @@ def read_star(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     """The warehouse's marts with all changes merged into them or, if it has none, the star over the raw catalogue."""
     marts = stored_marts(spark, warehouse)
     return StoredStar(marts) if marts else DerivedStar(read_table(spark, data_dir, "raw_sales"))
+
+
+def _thinned(facts: DataFrame, one_in: int) -> DataFrame:
+    return facts.where(f"pmod({key_hash(models.FACT_GRAIN)}, {one_in}) = 0")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfline.catalogue import SALES
 from shelfline.functions.missing import finite
 from shelfline.functions.numbers import percent, ratio
-from shelfline.functions.sql import derive, key_hash, named
+from shelfline.functions.sql import derive, named
 from shelfline.functions.statistics import correlation
 from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.ordered import OrderedGroups
@@ -28,19 +28,20 @@ _TOTAL_POTENTIAL = f"cast(coalesce(sum({POTENTIAL}), 0) AS decimal(38, 4))"
 
 def top_items_per_outlet(star: Star, count: int = TOP_ITEMS) -> DataFrame:
     """Each outlet's listings with the highest potential; ties go to the least item."""
-    facts = _contenders(star.facts.where(f"{POTENTIAL} IS NOT NULL"), count)
+    facts = _contenders(star, count)
     # Doubles compare far faster than wide decimals, which then only have to settle the ties.
     leaders = top_per_group(facts, ["outlet_id"], [f"double({POTENTIAL}) DESC", f"{POTENTIAL} DESC", "item_id"], count)
     return star.label(leaders, "price_tier").select("outlet_id", "place", "item_id", "price_tier", POTENTIAL)
 
 
-def _contenders(facts: DataFrame, count: int) -> DataFrame:
+def _contenders(star: Star, count: int) -> DataFrame:
     """The facts without most of those that `count` others of their outlet beat. No leader is lost.
 
     In a large chain a task holds only a few facts of each outlet, so a limit per task would let nearly all of them
     into the shuffle. But whatever lies below the last leader of a part of an outlet's facts cannot lead the whole.
     """
-    part = facts.where(f"pmod({key_hash(FACT_GRAIN)}, {_LISTINGS_PER_PROBE}) = 0")
+    known = f"{POTENTIAL} IS NOT NULL"
+    facts, part = star.facts.where(known), star.some_facts(_LISTINGS_PER_PROBE).where(known)
     amounts = part.select("outlet_id", *named(at_least=f"double({POTENTIAL})"))
     bounds = top_per_group(amounts, ["outlet_id"], ["at_least DESC"], count).where(f"place = {count}").drop("place")
     bounded = attach(facts, broadcast_if_small(bounds), ["outlet_id"], "left")

@@ -10,15 +10,16 @@ Tables that are updated by key are partitioned into buckets, and an update repla
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfline.functions.sql import named
 from shelfline.operators.joins import split_by_keys
 from shelfline.session import in_parallel
 from shelfline.sources.buckets import BUCKET, Buckets, bucket_of_folder
@@ -62,11 +63,14 @@ class Snapshot:
             raise LookupError(f"{self.store.path} has no table {table}")
         return small_table(self.store.spark, [], if_absent)
 
+    def read_buckets(self, table: str, buckets: Collection[int]) -> DataFrame:
+        """The rows in these buckets of a table, and those that a load added outside its buckets."""
+        folders = [folder for folder in self.folders(table) if bucket_of_folder(folder) in (None, *buckets)]
+        return self._scan(folders, self._schema(table))
+
     def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows of a bucketed table that equal a row of `keys` in its columns. No other bucket is opened."""
-        touched = self.buckets(table).holding(keys)
-        folders = [folder for folder in self.folders(table) if bucket_of_folder(folder) in (None, *touched)]
-        return self._scan(folders, self._schema(table)).join(keys, keys.columns, "left_semi")
+        return self.read_buckets(table, self.buckets(table).holding(keys)).join(keys, keys.columns, "left_semi")
 
     def folders(self, table: str) -> list[str]:
         """Where the table's rows lie, relative to the store."""
@@ -101,6 +105,12 @@ class Draft(Snapshot):
         """
         return self._point_to(table, rows.schema, [], self._write(table, rows, buckets, dealt), buckets)
 
+    def replace_and_measure(self, table: str, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `replace`, also returning whole-table aggregates gathered during the same pass."""
+        observation = Observation()
+        stored = self.replace(table, rows.observe(observation, *named(**measures)))
+        return stored, observation.get
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables at the same time."""
         return in_parallel(self.store.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
