@@ -41,18 +41,33 @@ def percent(part: str, total: str) -> str:
     return ratio(f"100D * ({part})", total)
 
 
-def exact_mean(number: str) -> str:
-    """An aggregate: the mean of finite doubles as they are written, whatever the order of the rows.
+def exact_sums(number: str) -> dict[str, str]:
+    """The aggregates behind `exact_mean`, by name. Those of several groups can be added up.
 
     Values below a thousand are added exactly, in units of the twelfth decimal and five digits at a time, so that no
     sum overflows. Only what is left over, which for most data is nothing, is added in floating point.
     """
     units = f"bigint(rint(IF(abs({number}) < 1e3D, {number}, 0D) * 1e12D))"
-    total = " + ".join(f"sum({units} div {place} % 100000) * {place}BD" for place in (1, 10**5))
-    total += f" + sum({units} div {10**10}) * {10**10}BD"
-    count = f"nullif(count({number}), 0)"
+    return {
+        "low_units": f"sum({units} % 100000)",
+        "middle_units": f"sum({units} div {10**5} % 100000)",
+        "high_units": f"sum({units} div {10**10})",
+        "left_over": f"sum({number} - {units} / 1e12D)",
+        "value_count": f"count({number})",
+    }
+
+
+def exact_mean(number: str, summed: bool = False) -> str:
+    """An aggregate: the mean of finite doubles as they are written, whatever the order of the rows.
+
+    Rows that are `summed` already hold the number's `exact_sums` in its place.
+    """
+    sums = exact_sums(number)
+    low, middle, high, left_over, value_count = (f"sum({name})" for name in sums) if summed else sums.values()
+    total = f"{low} * 1BD + {middle} * {10**5}BD + {high} * {10**10}BD"
+    count = f"nullif({value_count}, 0)"
     exact = f"cast(cast({total} AS decimal(28, 0)) / {count} AS decimal(25, 9)) * 0.000000000001BD"
-    return f"double({exact}) + sum({number} - {units} / 1e12D) / {count}"
+    return f"double({exact}) + {left_over} / {count}"
 
 
 def magnitude_step(number: str, per_doubling: int) -> str:

@@ -18,10 +18,13 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 BUCKETS_PER_DOUBLING = 128
 
 
-def value_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def value_ranks(rows: DataFrame, by: Sequence[str], value: str, copies: str = "count(*)") -> DataFrame:
     """One row per group and distinct non-null value, with three counts of the group's rows: `copies`
-    (with this value), `running_copies` (with at most this value) and `total_copies` (with any)."""
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(copies="count(*)"))
+    (with this value), `running_copies` (with at most this value) and `total_copies` (with any).
+
+    Where a row stands for several, `copies` is the aggregate that counts those.
+    """
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(copies=copies))
     return OrderedGroups.of(counts, by, [value]).with_totals(copies="copies").rows
 
 

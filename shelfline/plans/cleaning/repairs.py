@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalogue import UNKNOWN_SIZE
 from shelfline.functions.missing import filled_text, finite, positive
-from shelfline.functions.numbers import exact_mean
+from shelfline.functions.numbers import exact_mean, exact_sums
 from shelfline.functions.retail import fat_label
-from shelfline.functions.sql import derive, literal, named
+from shelfline.functions.sql import derive, literal, named, stacked
 from shelfline.functions.statistics import approximate_quantiles, commonest
 from shelfline.operators.joins import Lookup, broadcast_stored_if_small
 from shelfline.operators.ranks import quantiles_of, value_ranks
 from shelfline.session import in_parallel
+from shelfline.sources.scratch import materialize
 from shelfline.sources.store import Snapshot
 
 
-def median_weights(raw: DataFrame) -> DataFrame:
+def median_weights(raw: DataFrame, tallied: bool = False) -> DataFrame:
     """Each category's median weight, which a few weights keyed in grams do not disturb.
 
     Pack weights repeat so often that one pass reduces the catalogue to a small table of counts.
     """
-    ranks = value_ranks(raw.select("item_type", *named(weight=finite("item_weight"))), ["item_type"], "weight")
+    ranks = value_ranks(derive(raw, weight=finite("item_weight")), ["item_type"], "weight", _row_count(tallied))
     return quantiles_of(ranks, ["item_type"], "weight", {"median_weight": 0.5})
 
 
@@ -33,17 +34,17 @@ def approximate_median_weights(raw: DataFrame) -> DataFrame:
     return raw.groupBy("item_type").agg(*named(median_weight=median))
 
 
-def mean_visibilities(raw: DataFrame) -> DataFrame:
+def mean_visibilities(raw: DataFrame, tallied: bool = False) -> DataFrame:
     """Each category's mean positive visibility.
 
     The sum is exact, so the order of the rows cannot decide how a mean on a half, such as 0.00185, is later rounded.
     """
-    return raw.groupBy("item_type").agg(*named(mean_visibility=exact_mean(positive("item_visibility"))))
+    return raw.groupBy("item_type").agg(*named(mean_visibility=exact_mean(positive("item_visibility"), tallied)))
 
 
-def commonest_sizes(raw: DataFrame) -> DataFrame:
+def commonest_sizes(raw: DataFrame, tallied: bool = False) -> DataFrame:
     """The size that most rows of each outlet format carry, ties to the first by code point."""
-    counts = raw.groupBy("outlet_type", "outlet_size").count()
+    counts = raw.groupBy("outlet_type", "outlet_size").agg(*named(count=_row_count(tallied)))
     return counts.groupBy("outlet_type").agg(*named(commonest_size=commonest(filled_text("outlet_size"), "count")))
 
 
@@ -54,11 +55,13 @@ class Repair:
     column: str
     key: str
     fill: str
-    statistic: Callable[[DataFrame], DataFrame]
+    statistic: Callable[..., DataFrame]
     rule: str
 
-    def learn(self, raw: DataFrame) -> Lookup:
-        return Lookup.of(self.statistic(raw), self.key, self.fill)
+    def learn(self, raw: DataFrame, tally: DataFrame | None = None) -> Lookup:
+        """The fill values of a catalogue. Given the result of `tally_of`, the catalogue is not read again."""
+        fills = self.statistic(raw) if tally is None else self.statistic(tally, tallied=True)
+        return Lookup.of(fills, self.key, self.fill)
 
     def apply(self, rows: DataFrame, fills: Lookup) -> DataFrame:
         """The rows with this one column repaired."""
@@ -90,6 +93,20 @@ SIZE = Repair(
 ALL_REPAIRS = (WEIGHT, VISIBILITY, SIZE)
 
 
+def tally_of(raw: DataFrame) -> DataFrame:
+    """The counts and sums that the statistics of all repairs need, from one pass over the catalogue.
+
+    A row is counted once per repair, with only that repair's key and column, so the groups add up instead of
+    multiplying. No fill value depends on a null key or a null value, and so none on the groups of another repair.
+    """
+    group = ("item_type", "item_weight", "outlet_type", "outlet_size")
+    per_repair = raw.selectExpr(stacked([
+        {column: column if column in (repair.key, repair.column) else "NULL" for column in (*group, "item_visibility")}
+        for repair in ALL_REPAIRS
+    ]))
+    return per_repair.groupBy(*group).agg(*named(copies="count(*)", **exact_sums(positive("item_visibility"))))
+
+
 @dataclass(frozen=True)
 class Cleaner:
     """Fill values learned from one catalogue, ready to clean it or rows that arrive later."""
@@ -98,8 +115,9 @@ class Cleaner:
 
     @classmethod
     def learn(cls, raw: DataFrame, repairs: Sequence[Repair] = ALL_REPAIRS) -> "Cleaner":
-        """Compute the statistics of the given repairs, all at the same time."""
-        learned = in_parallel(raw.sparkSession, {repair.fill: partial(repair.learn, raw) for repair in repairs})
+        """Compute the statistics of the given repairs, all at the same time. A full cleaning reads the rows once."""
+        tally = materialize(tally_of(raw)) if set(repairs) == set(ALL_REPAIRS) else None
+        learned = in_parallel(raw.sparkSession, {repair.fill: partial(repair.learn, raw, tally) for repair in repairs})
         return cls({repair: learned[repair.fill] for repair in repairs})
 
     @classmethod
@@ -135,3 +153,8 @@ class Cleaner:
 def clean(raw: DataFrame, repairs: Sequence[Repair] = ALL_REPAIRS) -> DataFrame:
     """Clean a catalogue with its own statistics. A job that ignores a column may leave its repair out."""
     return Cleaner.learn(raw, repairs).clean(raw)
+
+
+def _row_count(tallied: bool) -> str:
+    """An aggregate: the number of catalogue rows in a group of those rows, or of the rows of their tally."""
+    return "sum(copies)" if tallied else "count(*)"

@@ -54,7 +54,11 @@ def build_marts(
     """
     with updating_marts(store, from_scratch=True) as marts:
         marts.notes["as_of_year"] = as_of_year
-        staged = expose_staging(marts.replace(CLEAN_TABLE, clean) if keep_clean else clean, as_of_year)
+        row_count = None
+        if keep_clean:
+            clean, measured = marts.replace_and_measure(CLEAN_TABLE, clean, row_count="count(*)")
+            row_count = measured["row_count"]
+        staged = expose_staging(clean, as_of_year)
         fills = cleaner.tables if cleaner else {}
         first = run_together(store.spark, {
             "dim_product": lambda: marts.replace("dim_product", described(models.dim_product(staged))),
@@ -68,7 +72,8 @@ def build_marts(
         if failed:
             raise ModelBuildError(failed, skipped=["fact_sales"]) from next(iter(failed.values()))
         buckets = cleaner and Buckets.by(store.spark, models.FACT_GRAIN).as_grid()
-        facts = models.fact_sales(staged, first["dim_product"].result(), first["dim_outlet"].result(), buckets)
+        products, outlets = first["dim_product"].result(), first["dim_outlet"].result()
+        facts = models.fact_sales(staged, products, outlets, buckets, row_count)
         marts.replace("fact_sales", described(facts), buckets, dealt=True)
     return {STAGING_VIEW: staged, **{table: marts.read(table) for table in MART_TABLES}}
 

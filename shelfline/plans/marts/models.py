@@ -98,17 +98,25 @@ def with_dimension_keys(
     return _as_facts(_with_product(rows, products), outlets, keep)
 
 
-def fact_sales(staged: DataFrame, products: DataFrame, outlets: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+def fact_sales(
+    staged: DataFrame,
+    products: DataFrame,
+    outlets: DataFrame,
+    buckets: Buckets | None = None,
+    row_count: int | None = None,
+) -> DataFrame:
     """One row per listing. Its price tier is its item's, which may differ from that of its own price.
 
     Given `buckets`, the shuffle that brings a listing's rows together also deals them to tasks by bucket. The fact
     and outlet keys, which are long and hardly compress, are added after it. The merge join leaves an item's facts next
-    to each other, where their product key takes hardly any room.
+    to each other, where their product key takes hardly any room. The number of tasks follows the staged rows, which
+    are counted unless their `row_count` is given.
     """
     if buckets is None:
         return with_dimension_keys(listings(staged), products, outlets)
     rows = _with_product(staged.where(IS_LISTING).select(*FACT_GRAIN, *FACT_MEASURES), products.hint("merge"))
-    least = least_numbers(buckets.deal(rows, staged.count()), [PART, *FACT_GRAIN, *FROM_PRODUCT], FACT_MEASURES)
+    dealt = buckets.deal(rows, staged.count() if row_count is None else row_count)
+    least = least_numbers(dealt, [PART, *FACT_GRAIN, *FROM_PRODUCT], FACT_MEASURES)
     return _as_facts(with_potential(least), outlets)
 
 

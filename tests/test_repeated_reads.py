@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfline.plans.changes import upkeep
+from shelfline.plans.cleaning.repairs import ALL_REPAIRS, Cleaner
 from shelfline.plans.dashboard.serving import OUTLET_GROUPS_TABLE, refresh_dashboard
 from shelfline.plans.marts.build import build_from_raw
 from shelfline.plans.marts.star import StoredStar
 from shelfline.plans.merchandising.rankings import top_items_per_outlet
-from shelfline.sources.buckets import BUCKETS_SETTING
+from shelfline.sources.buckets import BUCKETS_SETTING, Buckets
 from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 from shelfline.sql_statements import statement
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, listing, plan_of, run_sql, write_tables
+from tests.helpers import INF, NAN, assert_same_rows, frame, listing, plan_of, run_sql, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,27 @@ def test_the_bound_on_the_leaders_opens_few_buckets_and_loses_no_leader(spark, t
     part = star.some_facts(8)
     assert len(part.inputFiles()) <= opened and part.select("outlet_id").distinct().count() == 40
     assert_same_rows(top_items_per_outlet(star), run_sql(statement("top_items_per_outlet"), folder))
+
+
+def test_a_build_reads_the_catalogue_once_to_learn_and_once_to_clean(spark, folder, store, computed, monkeypatch):
+    counts, deal = [], Buckets.deal
+    monkeypatch.setattr(Buckets, "deal", lambda self, rows, count: counts.append(count) or deal(self, rows, count))
+    raw = read_table(spark, folder, "raw_sales")
+    built = build_from_raw(raw, store)
+    assert (scans(computed, "raw_sales"), scans(computed, "clean_sales")) == (2, 3)
+    assert counts == [raw.count()]
+    for name, rows in built.items():
+        assert_same_rows(rows, run_sql(statement(name), folder))
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_fill_values_learned_together_are_exactly_those_learned_one_by_one(either_session, copies):
+    odd = [
+        listing(item_type="Bare", item_weight=NAN, item_visibility=0.0, outlet_type="Kiosk", outlet_size=" "),
+        listing(item_type="Vast", item_weight=-0.0, item_visibility=2500.5, outlet_type=None),
+        listing(item_type=None, item_weight=INF, item_visibility=INF, outlet_size=None),
+    ]
+    raw = frame(either_session, [*awkward_tables(seed=22)["raw_sales"], *odd] * copies).coalesce(1)
+    together = Cleaner.learn(raw).tables
+    for repair in ALL_REPAIRS:
+        assert tuples(together[repair.fill]) == tuples(repair.learn(raw).entries)
