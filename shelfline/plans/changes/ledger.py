@@ -15,21 +15,25 @@ from shelfline.sources.store import Draft
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def record_newer(draft: Draft, ledger: str, changes: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
-    """Enter each listing's latest change in the ledger, unless it already has that or a later one.
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each listing's latest change. No other change of the batch can take effect."""
+    return latest_row(changes, LISTING, CHANGE_ORDER)
+
+
+def record_newer(draft: Draft, ledger: str, latest: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    """Enter each of a batch's `latest_changes` in the ledger, unless it already has that or a later one.
 
     Returns the entered changes. Their struct `superseded` has the `remember` columns of the change that was in
     force before, if any. The ledger has one row per listing, and only the changed listings' buckets are touched.
     Deletes stay in it, so an older change cannot bring a listing back.
     """
     entry = [*CHANGE_ORDER, *remember]
-    candidates = latest_row(changes, LISTING, CHANGE_ORDER)
-    recorded = candidates.limit(0)
+    recorded = latest.limit(0)
     if ledger in draft:
-        candidates = materialize(candidates)
-        recorded = draft.read_matching(ledger, broadcast_stored_if_small(candidates.select(*LISTING)))
+        latest = materialize(latest)
+        recorded = draft.read_matching(ledger, broadcast_stored_if_small(latest.select(*LISTING)))
     in_force = recorded.select(*LISTING, *named(superseded=f"struct({', '.join(entry)})"))
-    newer = materialize(candidates.join(in_force, list(LISTING), "left").where(
+    newer = materialize(latest.join(in_force, list(LISTING), "left").where(
         "superseded IS NULL OR changed_at > superseded.changed_at "
         "OR changed_at = superseded.changed_at AND change_id > superseded.change_id"
     ))

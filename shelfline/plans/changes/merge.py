@@ -4,14 +4,12 @@ A merge publishes the table, its ledger and its quarantine as one version, and t
 hold a changed listing. Any batching, order or repetition of the changes ends in the same rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from shelfline.catalogue import CATALOGUE_COLUMNS, HAS_IDENTIFIERS, IS_DELETE, LISTING
 from shelfline.functions.sql import derive
 from shelfline.operators.joins import attach, broadcast_if_small, broadcast_stored_if_small, split_by_keys
-from shelfline.plans.changes.ledger import append_unseen, record_newer
+from shelfline.plans.changes.ledger import append_unseen, latest_changes, record_newer
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.plans.loading.ingest import RAW_TABLE
 from shelfline.plans.marts import models
@@ -19,7 +17,7 @@ from shelfline.plans.marts.descriptions import described
 from shelfline.plans.marts.names import updating_marts
 from shelfline.session import in_parallel
 from shelfline.sources.buckets import Buckets
-from shelfline.sources.scratch import scratch_scope
+from shelfline.sources.scratch import materialize_and_measure, scratch_scope
 from shelfline.sources.store import Draft, Store
 
 LEDGER_TABLE = "applied_changes"
@@ -34,7 +32,8 @@ def merge_into_raw(changes: DataFrame, store: Store, initial: DataFrame | None =
     A store that has no raw table yet starts as a copy of `initial`.
     """
     with scratch_scope(), store.update() as draft:
-        applied = _record(draft, derive(changes, usable=HAS_IDENTIFIERS))
+        latest = latest_changes(changes.where(HAS_IDENTIFIERS))
+        applied = _record(draft, latest, refused=changes.where(f"NOT ({HAS_IDENTIFIERS})"))
         upserts = applied.where(f"NOT {IS_DELETE}").select(*CATALOGUE_COLUMNS, "change_id")
         changed = broadcast_stored_if_small(applied.select(*LISTING))
         draft.replace_matching(RAW_TABLE, changed, upserts, Buckets.by(store.spark, LISTING), initial)
@@ -45,15 +44,18 @@ def merge_into_facts(changes: DataFrame, store: Store) -> DataFrame:
     """Let each listing's latest change set or remove its fact. Returns the merged fact table.
 
     Changes are cleaned with the fill values stored with the marts. The dimensions are only read: a change that
-    names an item or outlet they do not hold is quarantined until the next full build.
+    names an item or outlet they do not hold is quarantined until the next full build. The batch is first reduced to
+    one change per listing, and only the quarantine reads it again.
     """
     with scratch_scope(), updating_marts(store) as draft:
         cleaner = Cleaner.read(draft)
-        products, _ = split_by_keys(draft.read("dim_product"), changes.selectExpr("item_identifier AS item_id"))
+        latest, measured = materialize_and_measure(latest_changes(changes.drop(*_NOT_IN_FACTS)), row_count="count(*)")
+        items = latest.selectExpr("item_identifier AS item_id")
+        products, _ = split_by_keys(draft.read("dim_product"), items, measured["row_count"])
         outlets = broadcast_stored_if_small(draft.read("dim_outlet").select("outlet_id", *models.FROM_OUTLET))
-        unknown = broadcast_if_small(_unknown_listings(changes, products, outlets))
-        marked = attach(changes, unknown, LISTING, "left").fillna({"usable": True})
-        applied = _record(draft, marked, unused=_NOT_IN_FACTS)
+        unknown = broadcast_if_small(_unknown_listings(latest, products, outlets))
+        usable = attach(latest, unknown, LISTING, "left_anti")
+        applied = _record(draft, usable, refused=attach(changes, unknown, LISTING, "left_semi"))
 
         staged = models.stg_sales(cleaner.clean(applied.where(f"NOT {IS_DELETE}")), keep=["change_id"])
         facts = models.with_dimension_keys(models.with_potential(staged), products, outlets, keep=["change_id"])
@@ -63,23 +65,22 @@ def merge_into_facts(changes: DataFrame, store: Store) -> DataFrame:
     return draft.read("fact_sales")
 
 
-def _unknown_listings(changes: DataFrame, products: DataFrame, outlets: DataFrame) -> DataFrame:
-    """The changed listings whose item or outlet has no key in its dimension, marked as not `usable`."""
-    listings = changes.select(*LISTING).distinct().toDF(*models.FACT_GRAIN)
+def _unknown_listings(latest: DataFrame, products: DataFrame, outlets: DataFrame) -> DataFrame:
+    """From one change per listing: the listings whose item or outlet has no key in its dimension."""
+    listings = latest.select(*LISTING).toDF(*models.FACT_GRAIN)
     listings = attach(listings, products.select("item_id", "product_key"), ["item_id"], "left")
     listings = attach(listings, outlets.select("outlet_id", "outlet_key"), ["outlet_id"], "left")
-    return listings.where("product_key IS NULL OR outlet_key IS NULL").selectExpr(
-        "item_id AS item_identifier", "outlet_id AS outlet_identifier", "false AS usable"
-    )
+    return listings.where("product_key IS NULL OR outlet_key IS NULL").select(*models.FACT_GRAIN).toDF(*LISTING)
 
 
-def _record(draft: Draft, changes: DataFrame, unused: Sequence[str] = ()) -> DataFrame:
-    """Quarantine the changes that are not `usable`. Of the others, record and return those that take effect.
+def _record(draft: Draft, latest: DataFrame, refused: DataFrame) -> DataFrame:
+    """Quarantine the `refused` changes. Of the other listings' `latest`, record and return those that take effect.
 
-    Their `unused` columns are spared the shuffle and come back null. The quarantine keeps whole rows.
+    The quarantine keeps whole rows. Columns that the latest changes were spared come back null.
     """
     applied = in_parallel(draft.store.spark, {
-        "applied": lambda: record_newer(draft, LEDGER_TABLE, changes.where("usable").drop("usable", *unused)),
-        "refused": lambda: append_unseen(draft, QUARANTINE_TABLE, changes.where("NOT usable").drop("usable")),
+        "applied": lambda: record_newer(draft, LEDGER_TABLE, latest),
+        "refused": lambda: append_unseen(draft, QUARANTINE_TABLE, refused),
     })["applied"]
-    return derive(applied, **{column: f"cast(NULL AS {kind})" for column, kind in changes.dtypes if column in unused})
+    spared = {column: f"cast(NULL AS {kind})" for column, kind in refused.dtypes if column not in latest.columns}
+    return derive(applied, **spared)

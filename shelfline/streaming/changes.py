@@ -20,7 +20,7 @@ from shelfline.functions.sql import literals, named
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.rows import union_all
 from shelfline.plans.changes import history
-from shelfline.plans.changes.ledger import CHANGE_ORDER, append_unseen, record_newer
+from shelfline.plans.changes.ledger import CHANGE_ORDER, append_unseen, latest_changes, record_newer
 from shelfline.plans.cleaning.repairs import Cleaner
 from shelfline.session import in_parallel
 from shelfline.sources.buckets import Buckets
@@ -110,7 +110,7 @@ def result_table(store: Store, table: str) -> DataFrame:
 def _update_tier_totals(states: DataFrame, draft: Draft) -> None:
     """Add each listing's new state to the totals, and take out the state that it supersedes."""
     state = ("is_live", "outlet_tier", "price_tier", "potential")
-    applied = record_newer(draft, _STATES_TABLE, states, remember=state)
+    applied = record_newer(draft, _STATES_TABLE, latest_changes(states), remember=state)
     movements = [
         rows.where("is_live").selectExpr(
             "outlet_tier", "price_tier", f"{sign}L AS listing_count", f"{sign} * potential AS total_potential"

@@ -6,7 +6,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from shelfline.plans.changes import upkeep
+from shelfline.plans.changes import merge, upkeep
 from shelfline.plans.cleaning.repairs import ALL_REPAIRS, Cleaner
 from shelfline.plans.dashboard.serving import OUTLET_GROUPS_TABLE, refresh_dashboard
 from shelfline.plans.marts.build import build_from_raw
@@ -17,7 +17,7 @@ from shelfline.sources.store import open_store
 from shelfline.sources.tables import read_table
 from shelfline.sql_statements import statement
 from tests.awkward import awkward_tables
-from tests.helpers import INF, NAN, assert_same_rows, frame, listing, plan_of, run_sql, tuples, write_tables
+from tests.helpers import INF, NAN, assert_same_rows, change, frame, listing, plan_of, run_sql, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +107,21 @@ def test_fill_values_learned_together_are_exactly_those_learned_one_by_one(eithe
     together = Cleaner.learn(raw).tables
     for repair in ALL_REPAIRS:
         assert tuples(together[repair.fill]) == tuples(repair.learn(raw).entries)
+
+
+def test_a_merge_reads_its_batch_once_to_reduce_it_and_once_for_the_quarantine(spark, marts, folder, computed):
+    merged = merge.merge_into_facts(read_table(spark, folder, "listing_changes"), marts)
+    assert scans(computed, "listing_changes") == 2
+    expected = run_sql(statement("incremental_fact_merge"), folder)
+    assert_same_rows(merged.select(*expected.column_names), expected)
+
+
+def test_every_change_to_an_unknown_listing_is_quarantined_once_even_if_superseded(spark, store):
+    build_from_raw(frame(spark, [listing(), listing(None), listing(outlet=None)]), store)
+    unknown = [(None, "O1"), ("I1", None), (None, None), ("new", "O1"), ("I1", "")] * 2
+    refused = [change(number, number, *pair) for number, pair in enumerate(unknown)]
+    accepted = [change(20, 5, item_mrp=7.0), change(21, 4, change_type="delete")]
+    for batch in ([], [*refused, *accepted] * 2):
+        merged = merge.merge_into_facts(frame(spark, batch, "listing_changes"), store)
+    assert tuples(merged, "item_id", "outlet_id", "item_mrp", "change_id") == [("I1", "O1", 7, 20)]
+    assert_same_rows(store.read(merge.QUARANTINE_TABLE), frame(spark, refused, "listing_changes"))
